@@ -51,8 +51,17 @@ def is_real_date(column: str) -> Column:
 
 
 def to_day(column: str) -> Column:
+    """The day that a column of real date ids names.
+
+    Spark may evaluate this ahead of the filter that removes the other ids, so it never fails.
+    """
+    year, month, day = _parts(column)
+    return F.expr(f"date_add(make_date({year}, pmod({month} - 1, 12) + 1, 1), {day} - 1)")
+
+
+def to_day_if_real(column: str) -> Column:
     """The day that a date id column names; null where it names none."""
-    return F.when(is_real_date(column), F.expr("make_date({}, {}, {})".format(*_parts(column))))
+    return F.when(is_real_date(column), to_day(column))
 
 
 def to_date_id(day: Column | str) -> Column:
@@ -78,4 +87,4 @@ def month_id_of_index(column: str) -> Column:
 
 def arrived_late(date_column: str) -> Column:
     """Whether `loaded_at` falls more than one calendar day after the sale date."""
-    return F.datediff(F.col("loaded_at").cast("date"), to_day(date_column)) > 1
+    return F.datediff(F.col("loaded_at").cast("date"), to_day_if_real(date_column)) > 1

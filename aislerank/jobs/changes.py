@@ -10,7 +10,7 @@ from aislerank.operators.lookup import Lookup
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
 from aislerank.plans.sales import KNOWN_CUSTOMER, recent_sales
-from aislerank.plans.scoring import LEVEL1, place, values_by_window
+from aislerank.plans.scoring import LEVEL1, values_by_window, weighted
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import KeyedTable
@@ -106,7 +106,8 @@ class CustomerValues:
         return altered
 
     def _placed(self, lines: DataFrame) -> DataFrame:
-        return place(recent_sales(lines, self._settings).where(self._customers), self._placement)
+        sales = recent_sales(lines, self._settings).where(self._customers)
+        return weighted(self._placement.join(sales))
 
     def _values(self, sales: DataFrame) -> DataFrame:
         values = values_by_window(sales, LEVEL1.member, [self._settings.window()])
@@ -142,7 +143,7 @@ def rfm_values_incremental(
     warehouse = Warehouse.open(spark, source)
     values = CustomerValues(
         f"{output_folder(spark, output_dir)}/incremental_values",
-        catalog.categories_at(warehouse.products, "category_level1"),
+        catalog.categories_at(warehouse.products),
         settings,
         KNOWN_CUSTOMER,
     )

@@ -14,6 +14,7 @@ from aislerank.plans.catalog import CATEGORY
 from aislerank.plans.runs import current_run, current_snapshot
 from aislerank.plans.sales import KNOWN_CUSTOMER
 from aislerank.plans.scoring import HIERARCHY, LEVEL1
+from aislerank.session import shuffle_partitions
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.exports import CSV_OPTIONS, MAX_ORDERED_FILES, export_path
 from aislerank.sinks.folders import output_folder
@@ -106,7 +107,7 @@ def rfm_labels_sorted(
         *VALUE_COLUMNS,
         *LABEL_COLUMNS,
     )
-    files = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_ORDERED_FILES)
+    files = min(shuffle_partitions(spark), MAX_ORDERED_FILES)
     file_order = ["sort_rank", *LEVEL1.member]
     path = export_path(spark, output_dir, "rfm_labels_sorted", settings)
     ordered = ranked.repartitionByRange(files, *file_order).sortWithinPartitions(*file_order)

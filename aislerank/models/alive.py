@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from aislerank.functions.dates import to_day
 from aislerank.operators.lookup import lookup_join
 from aislerank.operators.staging import stage
-from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales
+from aislerank.plans import catalog
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, summarise_per
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import publish
@@ -50,22 +51,25 @@ def customer_alive_model(
     """
     warehouse = Warehouse.open(spark, source)
     sales = completed_sales(warehouse.sales, settings, last=settings.run_day).where(KNOWN_CUSTOMER)
-    histories = stage(
-        at_level(sales, warehouse.products)
-        .withColumn("day", to_day("sale_date_id"))
-        .groupBy("category_level1", "customer_id")
-        .agg(
-            (F.countDistinct("day") - 1).alias("repeat_days"),
-            F.datediff(F.max("day"), F.min("day")).alias("last_day"),
-            F.datediff(F.lit(settings.run_day), F.min("day")).alias("age_days"),
+
+    def history(placed: DataFrame) -> DataFrame:
+        return (
+            placed.withColumn("day", to_day("sale_date_id"))
+            .groupBy("category_level1", "customer_id")
+            .agg(
+                (F.countDistinct("day") - 1).alias("repeat_days"),
+                F.datediff(F.max("day"), F.min("day")).alias("last_day"),
+                F.datediff(F.lit(settings.run_day), F.min("day")).alias("age_days"),
+            )
         )
-    )
 
     def fit_category(key: tuple, pools: pd.DataFrame) -> pd.DataFrame:
         is_large = pools.customers[pools.repeat_days > 0].sum() >= min_repeat_buyers
         fitted = [(*key, *fit_parameters(pools))] if is_large else []
         return pd.DataFrame(fitted, columns=["category_level1", *PARAMETERS])
 
+    placement = catalog.categories_at(warehouse.products)
+    histories = stage(summarise_per("customer_id", sales, placement, history))
     parameters = (
         histories.groupBy(
             "category_level1",

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import date_id, to_day
-from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales
+from aislerank.plans import catalog
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, summarise_per
 from aislerank.plans.scoring import is_scorable
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
@@ -49,14 +50,16 @@ def learned_recency_bands(
         }
         return pd.DataFrame([row])
 
-    return (
-        at_level(sales.where(KNOWN_CUSTOMER), warehouse.products)
-        .groupBy("category_level1", "customer_id")
-        .agg(
+    def before_and_after(placed: DataFrame) -> DataFrame:
+        return placed.groupBy("category_level1", "customer_id").agg(
             F.expr(f"max(if({by_then}, sale_date_id, NULL)) AS last_date_id"),
             F.expr(f"count(DISTINCT if({by_then}, order_id, NULL)) AS order_count"),
             F.expr(f"NOT every({by_then}) AS bought"),
         )
+
+    placement = catalog.categories_at(warehouse.products)
+    return (
+        summarise_per("customer_id", sales.where(KNOWN_CUSTOMER), placement, before_and_after)
         .withColumn("last_purchase", F.datediff(F.lit(window.day), to_day("last_date_id")))
         .where(is_scorable(settings))
         .groupBy("category_level1", "last_purchase")

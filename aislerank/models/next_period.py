@@ -7,8 +7,8 @@ held out, and serves only to judge them.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,10 @@ from aislerank.functions.dates import to_day
 from aislerank.functions.money import or_zero, total
 from aislerank.models.regression import LinearModel, by_predicted_band
 from aislerank.operators.lookup import lookup_join
-from aislerank.operators.staging import stage, stage_measured
-from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales
+from aislerank.operators.staging import stage
+from aislerank.plans import catalog
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, summarise_per
+from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import publish
@@ -36,8 +38,8 @@ HISTORY_FEATURES = {
     "log_long_activity": "log1p(long_activity)",
 }
 
-# Training spend is held below this many standard deviations above its mean, on a log scale.
-SPEND_LIMIT_DEVIATIONS = 2
+# No amount is as large as e to this power; it keeps a wild extrapolation finite.
+MAX_LOG_SPEND = 80.0
 
 
 def repurchase_propensity(
@@ -53,7 +55,6 @@ def repurchase_propensity(
     """
     warehouse = Warehouse.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/repurchase_propensity"
-    sales = at_level(_usable_sales(warehouse, settings), warehouse.products)
     customer = Window.partitionBy("for_training", "customer_id")
     shop_features = {
         "log_shop_silence": F.log1p(F.min("last_purchase").over(customer)),
@@ -62,7 +63,14 @@ def repurchase_propensity(
         "log_shop_long_activity": F.log1p(F.sum("long_activity").over(customer)),
     }
     pair = ["category_level1", "customer_id"]
-    pairs = stage(_histories(sales, pair, settings).withColumns(shop_features))
+    pairs = stage(
+        summarise_per(
+            "customer_id",
+            _usable_sales(warehouse, settings),
+            catalog.categories_at(warehouse.products),
+            lambda placed: _histories(placed, pair, settings).withColumns(shop_features),
+        )
+    )
     category = ["for_training", "category_level1"]
     pace = pairs.groupBy(*category).agg(F.avg("log_days").alias("category_pace"))
     examples = lookup_join(pairs, pace, category)
@@ -91,24 +99,33 @@ def future_spend_model(
 ) -> DataFrame:
     """Each customer's `predicted_nmv` for the next period, beside their past and actual spend.
 
-    A log-linear regression on how lately, how often and for how much they buy. Resellers and
-    mistyped amounts are kept from steering it by limiting the spend that it is trained on. The
-    model is stored, with a table of predicted against actual spend by decile.
+    It is the chance of spending anything times the amount expected then, both regressed on how
+    lately, how often and for how much the customer buys. Amounts are modelled on a log scale, so
+    that resellers and typing errors do not steer the fit. The models are stored, with a table of
+    predicted against actual spend by decile.
     """
     folder = f"{output_folder(spark, output_dir)}/future_spend"
     sales = _usable_sales(Warehouse.open(spark, source), settings)
-    log_spend = F.expr("if(for_training AND actual_nmv > 0, ln(actual_nmv), NULL)")
-    examples, measured = stage_measured(
-        _histories(sales, ["customer_id"], settings),
-        log_limit=F.avg(log_spend) + SPEND_LIMIT_DEVIATIONS * F.stddev_pop(log_spend),
-    )
-    limit = math.exp(measured["log_limit"] or 0)
-    outcome = F.expr(f"least(greatest(double(actual_nmv), 0), {limit!r}D)")
-
+    examples = stage(_histories(sales, ["customer_id"], settings))
+    training = examples.where("for_training")
     features = [*HISTORY_FEATURES, "log_day_spend"]
-    fitted = LinearModel.fit(examples.where("for_training"), features, outcome, "poisson")
-    fitted.save(spark, f"{folder}/model")
-    predicted = LinearModel.load(spark, f"{folder}/model").prediction().alias("predicted_nmv")
+
+    def learn_chance() -> None:
+        fitted = LinearModel.fit(training, features, F.expr("actual_nmv > 0"), "binomial")
+        fitted.save(spark, f"{folder}/chance_model")
+
+    def learn_amount() -> None:
+        spenders, log_spend = training.where("actual_nmv > 0"), F.log("actual_nmv")
+        fitted = LinearModel.fit(spenders, features, log_spend, "gaussian")
+        # The mean of a log-normal amount lies half the variance above the mean of its logarithm.
+        variance = spenders.agg(F.var_pop(log_spend - fitted.prediction())).head()[0] or 0.0
+        unbiased = replace(fitted, intercept=fitted.intercept + variance / 2)
+        unbiased.save(spark, f"{folder}/amount_model")
+
+    concurrently(spark, learn_chance, learn_amount)
+    chance = LinearModel.load(spark, f"{folder}/chance_model").prediction()
+    log_amount = LinearModel.load(spark, f"{folder}/amount_model").prediction()
+    predicted = (chance * F.exp(F.least(log_amount, F.lit(MAX_LOG_SPEND)))).alias("predicted_nmv")
     held_out = examples.where("NOT for_training")
     scored = held_out.select("customer_id", "past_nmv", "actual_nmv", predicted)
     quality = by_predicted_band(
@@ -116,7 +133,7 @@ def future_spend_model(
         "predicted_nmv",
         10,
         F.expr("avg(double(actual_nmv)) AS mean_actual_nmv"),
-        F.avg(outcome).alias("mean_limited_nmv"),
+        F.expr("avg(int(actual_nmv > 0)) AS share_spending"),
     )
     publish(quality, f"{folder}/quality")
     return scored

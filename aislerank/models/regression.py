@@ -12,17 +12,10 @@ from pyspark.sql import functions as F
 
 from aislerank.sinks.folders import Folder
 
-# From a family's linear predictor to its prediction; the limit keeps a wild input finite.
-INVERSE_LINKS = {
-    "gaussian": lambda linear: linear,
-    "binomial": lambda linear: 1 / (1 + F.exp(-linear)),
-    "poisson": lambda linear: F.exp(F.least(linear, F.lit(100.0))),
-}
-
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A generalised linear model as plain numbers, so that scoring is a column expression."""
+    """A "gaussian" or "binomial" regression as plain numbers; scoring is a column expression."""
 
     family: str
     intercept: float
@@ -52,7 +45,8 @@ class LinearModel:
 
     def prediction(self) -> Column:
         terms = [f"{weight!r}D * {feature}" for feature, weight in self.weights.items()]
-        return INVERSE_LINKS[self.family](F.expr(" + ".join([f"{self.intercept!r}D", *terms])))
+        linear = " + ".join([f"{self.intercept!r}D", *terms])
+        return F.expr(f"1 / (1 + exp(-({linear})))" if self.family == "binomial" else linear)
 
 
 def by_predicted_band(scored: DataFrame, prediction: str, bands: int, *figures: Column) -> DataFrame:

@@ -7,15 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislerank.operators.skew import key_census
 from aislerank.operators.staging import stage_measured
 
 BROADCAST_BYTES_SETTING = "spark.aislerank.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A key is split once it fills more than a quarter of an average task, unless it is this small.
-SHARES_PER_TASK = 4
-MIN_SHARE_ROWS = 1000
-
 # A stream cannot be counted beforehand, so every one of its keys is split this many ways.
 STREAM_SALTS = 16
 
@@ -31,25 +28,27 @@ class Lookup:
     def __init__(self, frame: DataFrame, keys: Sequence[str], **metrics: Column):
         self.keys = list(keys)
         self.frame, self.metrics = stage_measured(frame, bytes=_total_bytes(frame), **metrics)
+        self.is_broadcast = (self.metrics["bytes"] or 0) <= _broadcast_limit(frame.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """`facts` joined with the table: inner, left, left_semi or left_anti."""
-        if (self.metrics["bytes"] or 0) <= _broadcast_limit(facts.sparkSession):
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.frame), self.keys, how)
 
+        sides = (facts, self.frame)
         if facts.isStreaming:
-            facts, table = (f.withColumn("salts", F.lit(STREAM_SALTS)) for f in (facts, self.frame))
+            facts, table = (side.withColumn("shares", F.lit(STREAM_SALTS)) for side in sides)
         else:
-            hot = F.broadcast(_hot_keys(facts, self.keys))
-            facts, table = (f.join(hot, self.keys, "left") for f in (facts, self.frame))
+            hot = F.broadcast(key_census(facts, self.keys).hot)
+            facts, table = (side.join(hot, self.keys, "left") for side in sides)
 
         # Salting by input partition, unlike a random number, gives a retried task the same salts.
         # Rows with a null key match nothing, so they are spread as widely as they come.
         null_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        salt = f"if({null_key}, spark_partition_id(), spark_partition_id() % coalesce(salts, 1))"
-        every_salt = "explode(sequence(0, coalesce(salts, 1) - 1))"
-        facts = facts.withColumn("salt", F.expr(salt)).drop("salts")
-        table = table.withColumn("salt", F.expr(every_salt)).drop("salts")
+        salt = f"if({null_key}, spark_partition_id(), spark_partition_id() % coalesce(shares, 1))"
+        every_salt = "explode(sequence(0, coalesce(shares, 1) - 1))"
+        facts = facts.withColumn("salt", F.expr(salt)).drop("shares")
+        table = table.withColumn("salt", F.expr(every_salt)).drop("shares")
         return facts.join(table.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
 
@@ -75,17 +74,3 @@ def _total_bytes(frame: DataFrame) -> Column:
         elif kind.startswith(("array", "struct", "map")):
             sizes.append(f"4 * coalesce(octet_length(string({name})), 0)")
     return F.expr(f"sum({' + '.join(sizes)})")
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one share of the rows, with the number of shares they hold.
-
-    All rows together make `SHARES_PER_TASK` shares per shuffle partition, which bounds the result.
-    """
-    counts = facts.select(*keys).dropna().groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    counts, measured = stage_measured(counts, rows=F.sum("key_rows"))
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max((measured["rows"] or 0) // (SHARES_PER_TASK * tasks), MIN_SHARE_ROWS)
-    return counts.where(F.col("key_rows") > share).select(
-        *keys, F.ceil(F.col("key_rows") / share).cast("int").alias("salts")
-    )

@@ -8,7 +8,7 @@ category with billions of customers.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -39,8 +39,9 @@ class Quantiles(NamedTuple):
 
 
 def rank_of(fraction: float, count: str) -> str:
-    """SQL for ceil(fraction * count), in decimal arithmetic: 0.87 * 100 must be exactly 87."""
-    return f"bigint(ceil({Decimal(str(fraction)):f}BD * {count}))"
+    """SQL for ceil(fraction * count) in whole numbers; in doubles, 0.07 * 100 is above 7."""
+    above, below = Fraction(str(fraction)).as_integer_ratio()
+    return f"(({above} * {count} + {below - 1}) div {below})"
 
 
 def exact_quantiles(

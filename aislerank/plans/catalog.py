@@ -1,8 +1,8 @@
 """Which categories an item belongs to.
 
 The product table is not keyed: an item can have several rows that differ in a name or a category.
-Every function here returns one row per item and category. Where a `weight` is returned, it is the
-number of times the scoring counts an amount for that item.
+The functions here reduce it to one row per item and category. Where a `weight` is returned, it is
+the number of times the scoring counts an amount for that item.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from aislerank.functions.keys import fold_key
 LEVELS = {1: "category_level1", 2: "category_level2", 3: "leaf"}
 CATEGORY = ("type_id", "details_id")
 
-# The pseudo-category above the tree that holds every sale.
-WHOLE_SHOP = "named_struct('type_id', 0, 'details_id', 'ALL')"
-
 
 def each_level() -> Column:
     """Generator: turns a product row into one `type_id`, `details_id` row per level."""
@@ -35,7 +32,7 @@ def known_items(products: DataFrame) -> DataFrame:
     return _items(products).select("item_id").distinct()
 
 
-def categories_at(products: DataFrame, level: str) -> DataFrame:
+def categories_at(products: DataFrame, level: str = "category_level1") -> DataFrame:
     """Each item's categories at one level, in a column named like the level."""
     return _items(products).select("item_id", level).where(f"{level} IS NOT NULL").distinct()
 
@@ -46,6 +43,18 @@ def categories(products: DataFrame) -> DataFrame:
     return placed.where("details_id IS NOT NULL").distinct()
 
 
+def category_lists(products: DataFrame) -> DataFrame:
+    """One row per item, with its categories at all levels in the array `places`."""
+    places = F.collect_list(F.struct(*CATEGORY)).alias("places")
+    return categories(products).groupBy("item_id").agg(places)
+
+
+def each_place_and_overall() -> Column:
+    """Generator over `places`, which may be null, and the pseudo-category of the whole shop."""
+    whole_shop = "named_struct('type_id', 0, 'details_id', 'ALL')"
+    return F.expr(f"inline(concat(coalesce(places, array()), array({whole_shop})))")
+
+
 def folded_categories(products: DataFrame) -> DataFrame:
     """Like `categories`, with spellings of a key merged and blank keys left out."""
     folded = {level: F.nullif(fold_key(level), F.lit("")) for level in LEVELS.values()}
@@ -75,14 +84,16 @@ def hierarchy_weights(products: DataFrame) -> DataFrame:
     k is the number of the item's distinct product rows, and c the number of those in the category.
     Carrying the product as a weight gives the totals of two multiplying joins without their rows.
     """
-    item_rows = F.sum("category_rows").over(Window.partitionBy("item_id", "type_id"))
+    item_rows = F.sum("path_rows").over(Window.partitionBy("item_id"))
     return (
         _items(products)
         .drop("category_level1_name_fa")
         .distinct()
-        .select("item_id", each_level())
-        .groupBy("item_id", *CATEGORY)
-        .agg(F.count("*").alias("category_rows"))
-        .select("item_id", *CATEGORY, (item_rows * F.col("category_rows")).alias("weight"))
+        .groupBy("item_id", *LEVELS.values())
+        .agg(F.count("*").alias("path_rows"))
+        .withColumn("weight", item_rows * F.col("path_rows"))
+        .select("item_id", "weight", each_level())
         .where("details_id IS NOT NULL")
+        .groupBy("item_id", *CATEGORY)
+        .agg(F.sum("weight").alias("weight"))
     )

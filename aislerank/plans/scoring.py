@@ -24,11 +24,11 @@ from aislerank.functions.labels import (
     segment_id,
 )
 from aislerank.functions.money import MONEY
-from aislerank.operators.lookup import Lookup, lookup_join
+from aislerank.operators.lookup import lookup_join
 from aislerank.operators.quantiles import Quantiles, exact_quantiles
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
-from aislerank.plans.sales import completed_sales, dated_between
+from aislerank.plans.sales import completed_sales, dated_between, summarise_per
 from aislerank.session import concurrently
 from aislerank.settings import SalesWindow, Settings
 from aislerank.sources.warehouse import Warehouse
@@ -106,12 +106,11 @@ CLEANED = Scheme(
 WHOLE_BASE = Scheme(name="whole_base", category=(), placement=catalog.known_items)
 
 
-def place(sales: DataFrame, placement: Lookup) -> DataFrame:
-    """Each sale once in every category of its item, with `nmv` multiplied by any weight."""
-    placed = placement.join(sales)
+def weighted(placed: DataFrame) -> DataFrame:
+    """Placed sales with `nmv` multiplied by their `weight`, if the placement has one."""
     if "weight" not in placed.columns:
         return placed
-    return placed.withColumn("nmv", F.expr("nmv * weight")).drop("weight")
+    return placed.withColumn("nmv", F.expr("nmv * weight"))
 
 
 def values_by_window(
@@ -120,8 +119,8 @@ def values_by_window(
     """Recency, order count and spend of each key in every window in which it has a sale.
 
     Rows carry the window's `date_id` and `lookback_days`. Sales are first reduced to orders, which
-    spreads a huge customer over all tasks. Windows travel through both shuffles as columns and
-    become rows only at the end, so twelve of them shuffle no more rows than one.
+    spreads a huge customer over all tasks. Windows travel through both groupings as columns and
+    become rows only at the end, so twelve of them need no more rows than one.
     """
     order_totals, window_values = [], []
     for i, window in enumerate(windows):
@@ -153,15 +152,14 @@ def customer_values(
     warehouse: Warehouse, scheme: Scheme, settings: Settings, windows: Sequence[SalesWindow]
 ) -> DataFrame:
     """The values of every customer with a sale in a category, scorable or not."""
-    lines, placement = concurrently(
-        warehouse.spark,
-        lambda: warehouse.sales,
-        lambda: Lookup(scheme.placement(warehouse.products).where(scheme.scope), ["item_id"]),
-    )
     ends = [window.last for window in windows]
     first, last = min(window.first for window in windows), None if None in ends else max(ends)
-    sales = place(completed_sales(lines, settings, first, last), placement)
-    values = values_by_window(sales, scheme.member, windows)
+    values = summarise_per(
+        "customer_id",
+        completed_sales(warehouse.sales, settings, first, last),
+        scheme.placement(warehouse.products).where(scheme.scope),
+        lambda placed: values_by_window(weighted(placed), scheme.member, windows),
+    )
     return values.selectExpr("date_id", *scheme.member, *VALUE_COLUMNS)
 
 

@@ -12,15 +12,10 @@ from aislerank.operators.lookup import lookup_join
 from aislerank.operators.ordering import with_positions
 from aislerank.operators.quantiles import Quantiles, exact_quantiles, rank_of
 from aislerank.operators.staging import stage
+from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY
-from aislerank.plans.sales import (
-    KNOWN_CUSTOMER,
-    at_all_levels,
-    at_all_levels_and_overall,
-    at_level,
-    completed_sales,
-    recent_sales,
-)
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, recent_sales, summarise_per
+from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
 
@@ -38,21 +33,35 @@ def category_sales_rollup(
     and counts for every period whose months it touches.
     """
     warehouse = Warehouse.open(spark, source)
-    completed = completed_sales(warehouse.sales, settings, last=settings.window().last)
-    sales = at_all_levels_and_overall(completed, warehouse.products).selectExpr(
-        *CATEGORY,
-        "int(sale_date_id div 10000) AS year",
-        "shiftleft(1, int(sale_date_id div 100 % 100) - 1) AS months",
-        "order_id",
-        "customer_id",
-        "nmv",
-    )
+    sales = completed_sales(warehouse.sales, settings, last=settings.window().last)
+    places = catalog.category_lists(warehouse.products)
     year = [*CATEGORY, "year"]
-    monthly = sales.groupBy(*year, "months")
-    parts = monthly.agg(F.count("*").alias("sale_rows"), total().alias("nmv"))
-    for column, name in (("order_id", "orders"), ("customer_id", "customers")):
-        active = sales.groupBy(*year, column).agg(F.bit_or("months").alias("months"))
-        counted = active.groupBy(*year, "months").agg(F.count(column).alias(name))
+
+    def spread(placed: DataFrame) -> DataFrame:
+        return placed.selectExpr(
+            "*",
+            "int(sale_date_id div 10000) AS year",
+            "shiftleft(1, int(sale_date_id div 100 % 100) - 1) AS months",
+        ).select("*", catalog.each_place_and_overall())
+
+    def sums() -> DataFrame:
+        monthly = spread(lookup_join(sales, places, ["item_id"], "left")).groupBy(*year, "months")
+        return monthly.agg(F.count("*").alias("sale_rows"), total().alias("nmv"))
+
+    def distinct_counts(owner: str, name: str) -> DataFrame:
+        def active_months(placed: DataFrame) -> DataFrame:
+            return spread(placed).groupBy(*year, owner).agg(F.bit_or("months").alias("months"))
+
+        active = summarise_per(owner, sales, places, active_months, "left")
+        return active.groupBy(*year, "months").agg(F.count(owner).alias(name))
+
+    parts, *counts = concurrently(
+        spark,
+        sums,
+        lambda: distinct_counts("order_id", "orders"),
+        lambda: distinct_counts("customer_id", "customers"),
+    )
+    for counted in counts:
         parts = parts.unionByName(counted, allowMissingColumns=True)
 
     season = Window.partitionBy(*CATEGORY, "grain", "first_month")
@@ -95,15 +104,16 @@ def value_concentration(
     """
     warehouse = Warehouse.open(spark, source)
     sales = recent_sales(warehouse.sales, settings).where(KNOWN_CUSTOMER)
-    spend = (
-        at_all_levels(sales, warehouse.products)
-        .groupBy(*CATEGORY, "customer_id")
-        .agg(total().alias("nmv"))
-        .where("nmv > 0")
+    spend = summarise_per(
+        "customer_id",
+        sales,
+        catalog.categories(warehouse.products),
+        lambda placed: placed.groupBy(*CATEGORY, "customer_id").agg(total().alias("nmv")),
     )
+    paying = stage(spend.where("nmv > 0"))
     in_top = f"position <= {rank_of(top_fraction, 'group_size')}"
     return (
-        with_positions(spend, CATEGORY, [F.desc("nmv"), "customer_id"], summing="nmv")
+        with_positions(paying, CATEGORY, [F.desc("nmv"), "customer_id"], summing="nmv")
         .groupBy(*CATEGORY)
         .agg(
             F.count("*").alias("customers"),
@@ -133,16 +143,17 @@ def outlier_accounts(
     """
     warehouse = Warehouse.open(spark, source)
     sales = recent_sales(warehouse.sales, settings).where(KNOWN_CUSTOMER)
-    accounts = stage(
-        at_level(sales, warehouse.products)
-        .groupBy("category_level1", "customer_id")
-        .agg(
+    totals = summarise_per(
+        "customer_id",
+        sales,
+        catalog.categories_at(warehouse.products),
+        lambda placed: placed.groupBy("category_level1", "customer_id").agg(
             total().alias("nmv"),
             F.countDistinct("order_id").alias("order_count"),
             F.max("nmv").alias("largest_line"),
-        )
-        .where("nmv IS NOT NULL")
+        ),
     )
+    accounts = stage(totals.where("nmv IS NOT NULL"))
     distances = _with_median(accounts, "nmv", "median_nmv").withColumn(
         "distance", F.expr(f"cast(abs(nmv - median_nmv) AS {MONEY})")
     )

@@ -6,6 +6,8 @@ bounded by the calendar and not by how much its customer buys.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +22,17 @@ from aislerank.functions.labels import LABELS
 from aislerank.functions.money import or_zero, total
 from aislerank.operators.lookup import Lookup
 from aislerank.operators.quantiles import rank_of
+from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY
 from aislerank.plans.sales import (
     KNOWN_CUSTOMER,
-    at_all_levels,
     at_level,
     completed_sales,
     purchase_days,
     recent_sales,
+    summarise_per,
 )
+from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
 
@@ -36,6 +40,13 @@ from aislerank.sources.warehouse import Source, Warehouse
 GAPS = "transform(slice(days, 2, size(days)), (day, i) -> datediff(day, days[i]))"
 
 
+def _purchase_days(sales: DataFrame, placement: DataFrame) -> DataFrame:
+    """Each known customer's purchase `days` in every category of the placement."""
+    category = [column for column in placement.columns if column != "item_id"]
+    known = sales.where(KNOWN_CUSTOMER)
+    return summarise_per("customer_id", known, placement, partial(purchase_days, category=category))
+
+
 def repurchase_intervals(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -45,11 +56,11 @@ def repurchase_intervals(
     default recency bands.
     """
     warehouse = Warehouse.open(spark, source)
-    sales = at_all_levels(recent_sales(warehouse.sales, settings), warehouse.products)
+    sales = recent_sales(warehouse.sales, settings)
     category = Window.partitionBy(*CATEGORY)
     percentiles = {"p25_days": 0.25, "median_days": 0.5, "p90_days": 0.9}
     return (
-        purchase_days(sales, CATEGORY)
+        _purchase_days(sales, catalog.categories(warehouse.products))
         .selectExpr(*CATEGORY, f"posexplode({GAPS}) AS (nth, gap)")
         .groupBy(*CATEGORY, "gap")
         .agg(F.count("*").alias("seen"), F.expr("count_if(nth = 0) AS first_gaps"))
@@ -88,11 +99,17 @@ def cohort_retention(
     customer = ["category_level1", "customer_id"]
     cohort = Window.partitionBy("category_level1", "cohort").orderBy("active_month")
     next_active = F.lead("active_month", 1, last_month + 1).over(cohort)
+
+    def active_months(placed: DataFrame) -> DataFrame:
+        return (
+            placed.groupBy(*customer, month_index("sale_date_id").alias("active_month"))
+            .agg(F.sum("nmv").alias("nmv"))
+            .withColumn("cohort", F.min("active_month").over(Window.partitionBy(*customer)))
+        )
+
+    placement = catalog.categories_at(warehouse.products)
     return (
-        at_level(sales, warehouse.products)
-        .groupBy(*customer, month_index("sale_date_id").alias("active_month"))
-        .agg(F.sum("nmv").alias("nmv"))
-        .withColumn("cohort", F.min("active_month").over(Window.partitionBy(*customer)))
+        summarise_per("customer_id", sales, placement, active_months)
         .groupBy("category_level1", "cohort", "active_month")
         .agg(F.count("*").alias("active"), total().alias("nmv"))
         .withColumns(
@@ -132,7 +149,7 @@ def active_customers_daily(
 
     # Days are numbered with the run day as 0. `lasts` is how long a purchase stays the latest.
     purchases = (
-        purchase_days(at_level(sales, warehouse.products), ["category_level1"])
+        _purchase_days(sales, catalog.categories_at(warehouse.products))
         .selectExpr("category_level1", "days", "posexplode(days) AS (nth, day)")
         .groupBy(
             "category_level1",
@@ -195,7 +212,7 @@ def second_purchase_survival(
     waited = F.datediff(F.coalesce(F.get("days", 1), F.lit(settings.run_day)), F.get("days", 0))
     category = Window.partitionBy("category_level1")
     return (
-        purchase_days(at_level(sales, warehouse.products), ["category_level1"])
+        _purchase_days(sales, catalog.categories_at(warehouse.products))
         .groupBy("category_level1", waited.alias("elapsed_days"))
         .agg(F.count("*").alias("ended"), F.expr("count_if(size(days) > 1) AS came_back"))
         .withColumn("at_risk", F.sum("ended").over(category.orderBy(F.desc("elapsed_days"))))
@@ -222,12 +239,15 @@ def overdue_customers(
     """
     warehouse = Warehouse.open(spark, source)
     pair = ["category_level2", "customer_id"]
-    lookback = completed_sales(warehouse.sales, settings, settings.window().first, settings.run_day)
-    sales = at_level(lookback, warehouse.products, "category_level2")
+    sales = completed_sales(warehouse.sales, settings, settings.window().first, settings.run_day)
+    regulars, placed = concurrently(
+        spark,
+        lambda: _purchase_days(sales, catalog.categories_at(warehouse.products, "category_level2")),
+        lambda: at_level(sales, warehouse.products, "category_level2"),
+    )
     latest = F.array_max("days")
     overdue = Lookup(
-        purchase_days(sales, ["category_level2"])
-        .where("size(days) >= 3")
+        regulars.where("size(days) >= 3")
         .withColumn("usual_gap", F.expr(f"get(sort_array({GAPS}), int(size(days) / 2) - 1)"))
         .select(
             *pair,
@@ -240,7 +260,7 @@ def overdue_customers(
         pair,
     )
     return (
-        overdue.join(sales)
+        overdue.join(placed)
         .groupBy(*overdue.frame.columns, "item_id")
         .agg(F.countDistinct("sale_date_id").alias("item_days"))
         .groupBy(*overdue.frame.columns)

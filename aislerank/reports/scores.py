@@ -11,8 +11,9 @@ from aislerank.functions.dates import to_day
 from aislerank.functions.labels import cut_columns
 from aislerank.functions.money import MONEY, total
 from aislerank.operators.quantiles import exact_quantiles, sketched_quantiles
+from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY
-from aislerank.plans.sales import KNOWN_CUSTOMER, at_all_levels_and_overall, recent_sales
+from aislerank.plans.sales import KNOWN_CUSTOMER, recent_sales, summarise_per
 from aislerank.plans.scoring import (
     CLEANED,
     HIERARCHY,
@@ -59,26 +60,31 @@ def rfm_values_rollup(
     it the table to start other analyses from. It is divided by level.
     """
     warehouse = Warehouse.open(spark, source)
+    sales = recent_sales(warehouse.sales, settings)
     run_day = F.lit(settings.run_day)
-    values = (
-        at_all_levels_and_overall(recent_sales(warehouse.sales, settings), warehouse.products)
-        .groupBy(*CATEGORY, "customer_id")
-        .agg(
-            F.max("sale_date_id").alias("last_date_id"),
-            F.min("sale_date_id").alias("first_date_id"),
-            F.countDistinct("order_id").alias("order_count"),
-            F.count("*").alias("sale_rows"),
-            total().alias("nmv"),
-        )
-        .select(
-            *CATEGORY,
-            "customer_id",
-            F.datediff(run_day, to_day("last_date_id")).alias("last_purchase"),
-            F.datediff(run_day, to_day("first_date_id")).alias("first_purchase"),
-            "order_count",
-            "sale_rows",
-            "nmv",
+
+    def summarise(placed: DataFrame) -> DataFrame:
+        return (
+            placed.select("*", catalog.each_place_and_overall())
+            .groupBy(*CATEGORY, "customer_id")
+            .agg(
+                F.max("sale_date_id").alias("last_date_id"),
+                F.min("sale_date_id").alias("first_date_id"),
+                F.countDistinct("order_id").alias("order_count"),
+                F.count("*").alias("sale_rows"),
+                total().alias("nmv"),
+            )
         )
+
+    places = catalog.category_lists(warehouse.products)
+    values = summarise_per("customer_id", sales, places, summarise, "left").select(
+        *CATEGORY,
+        "customer_id",
+        F.datediff(run_day, to_day("last_date_id")).alias("last_purchase"),
+        F.datediff(run_day, to_day("first_date_id")).alias("first_purchase"),
+        "order_count",
+        "sale_rows",
+        "nmv",
     )
     return publish(values, f"{output_folder(spark, output_dir)}/rfm_values_rollup", "type_id")
 

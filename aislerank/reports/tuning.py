@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislerank.functions.labels import label
+from aislerank.functions.labels import VALUE_COLUMNS, label
 from aislerank.functions.money import total
 from aislerank.operators.quantiles import Quantiles, exact_quantiles, rank_of
 from aislerank.operators.staging import stage
-from aislerank.plans.sales import at_level, completed_sales
+from aislerank.plans import catalog
+from aislerank.plans.sales import completed_sales, summarise_per
 from aislerank.plans.scoring import LEVEL1, customer_values, is_scorable, values_by_window
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
@@ -33,11 +34,14 @@ def window_sensitivity(
     warehouse = Warehouse.open(spark, source)
     windows = [settings.window(first=settings.days_before(days)) for days in sorted(set(lookbacks))]
     sales = completed_sales(warehouse.sales, settings, windows[-1].first, windows[-1].last)
-    values = stage(
-        values_by_window(at_level(sales, warehouse.products), LEVEL1.member, windows)
-        .where(F.col("last_purchase") < max(activity_limits))
-        .select("lookback_days", "category_level1", "last_purchase", "order_count", "nmv")
+    everyone = summarise_per(
+        "customer_id",
+        sales,
+        catalog.categories_at(warehouse.products),
+        lambda placed: values_by_window(placed, LEVEL1.member, windows),
     )
+    active = everyone.where(F.col("last_purchase") < max(activity_limits))
+    values = stage(active.select("lookback_days", "category_level1", *VALUE_COLUMNS))
     kept = (
         values.withColumn("active_days", F.explode(F.lit(sorted(set(activity_limits)))))
         .withColumn("min_orders", F.explode(F.lit(sorted(set(order_minimums)))))

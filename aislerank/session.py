@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -10,10 +10,21 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Planning overheads that these jobs feel, as they run many short steps.
+SESSION_DEFAULTS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def build_session(name: str) -> SparkSession:
-    """A session for command-line runs; master, memory and parallelism come from spark-submit."""
-    return SparkSession.builder.appName(name).getOrCreate()
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for these jobs; master, memory and parallelism normally come from spark-submit."""
+    chosen = {**SESSION_DEFAULTS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.functions.dates import to_day, to_month_id
+from aislerank.functions.dates import to_day_if_real, to_month_id
 from aislerank.operators.lookup import Lookup
 from aislerank.plans import catalog
 from aislerank.session import concurrently
@@ -42,7 +42,7 @@ def stream_sales_ingest(
     )
 
     def land(lines: DataFrame, batch_id: int) -> None:
-        dated = lines.withColumn("sale_date", to_day("cart_finalize_date_id"))
+        dated = lines.withColumn("sale_date", to_day_if_real("cart_finalize_date_id"))
         judged = items.join(dated, "left").select(*dated.columns, verdict.alias("verdict"))
         by_month = (
             judged.where("verdict = 'accepted'")
