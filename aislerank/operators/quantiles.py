@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislerank.operators.lookup import Lookup
+from aislerank.operators.staging import stage_measured
 
 # Histogram resolution: first in steps of the value's logarithm, then in equal parts of a bucket.
 LOG_STEPS = 32
@@ -73,18 +74,17 @@ def exact_quantiles(
         .withColumn("size", F.sum("held").over(Window.partitionBy(*series)))
         .selectExpr("*", f"posexplode(array({ranks})[metric]) AS (cut, rank)")
     )
+    located = _holding_rank(buckets, target)
     while True:
-        located = buckets.where("rank > below AND rank <= below + held").selectExpr(
-            *target, "rank - below AS rank", "held", "low", "high"
-        )
         search = Lookup(located, series, widest=F.expr("max(if(low < high, held, 0))"))
+        settled = search.frame.where("low = high")
         candidates = search.join(values).where("low < high AND value >= low AND value <= high")
         if (search.metrics["widest"] or 0) <= max_sorted_rows:
             break
         part = f"bigint(double(value - low) / double(high - low) * {SUBDIVISIONS})"
-        buckets = _histogram(candidates, [*target, "rank"], part)
+        finer = _histogram(candidates, [*target, "rank"], part)
+        located = _holding_rank(finer, target).unionByName(settled)
 
-    settled = search.frame.where("low = high").selectExpr(*target, "1L AS rank", "low AS value")
     types = dict(frame.dtypes)
     picks = [
         F.expr(
@@ -96,7 +96,7 @@ def exact_quantiles(
     ]
     return (
         candidates.selectExpr(*target, "rank", "value")
-        .unionByName(settled)
+        .unionByName(settled.selectExpr(*target, "1L AS rank", "low AS value"))
         .repartition(*keys)
         .withColumn("place", F.row_number().over(Window.partitionBy(*target).orderBy("value")))
         .where("place = rank")
@@ -115,12 +115,19 @@ def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame
     )
 
 
+def _holding_rank(buckets: DataFrame, target: Sequence[str]) -> DataFrame:
+    """The bucket that holds each target's `rank`, with the rank counted from the bucket's start."""
+    holding = buckets.where("rank > below AND rank <= below + held")
+    return holding.selectExpr(*target, "rank - below AS rank", "held", "low", "high")
+
+
 def sketched_quantiles(
     frame: DataFrame, keys: Sequence[str], wanted: Sequence[Quantiles], rank_error: float
 ) -> DataFrame:
     """Like `exact_quantiles`, in one pass with mergeable sketches of bounded size.
 
     Each result is a value that occurs, at most ceil(rank_error * n) ranks from the exact one.
+    Spark's sketch keeps doubles, so if a result is too large for those, selection takes over.
     """
     # Merging the sketches of many tasks adds error, so each is built several times finer.
     accuracy = int(5 / rank_error)
@@ -129,18 +136,11 @@ def sketched_quantiles(
         for name, column, fractions in wanted
     ]
     picks = [f"{q.name}[{i}] AS {cut}" for q in wanted for i, cut in enumerate(q.cuts())]
-    column_of = {cut: quantiles.column for quantiles in wanted for cut in quantiles.cuts()}
-    estimates = Lookup(
+    sizes = [f"abs({cut})" for quantiles in wanted for cut in quantiles.cuts()]
+    estimates, measured = stage_measured(
         frame.groupBy(*keys).agg(*sketches).selectExpr(*keys, *picks),
-        keys,
-        largest=F.expr(f"max(greatest(0, {', '.join(f'abs({cut})' for cut in column_of)}))"),
+        largest=F.expr(f"max(greatest(0, {', '.join(sizes)}))"),
     )
-    if (estimates.metrics["largest"] or 0) < DOUBLE_SAFE_LIMIT:
-        return estimates.frame
-
-    # The sketch keeps doubles, so huge values have lost digits: look up the originals.
-    originals = [
-        F.expr(f"min_by({column}, abs({column} - {cut})) AS {cut}")
-        for cut, column in column_of.items()
-    ]
-    return estimates.join(frame).groupBy(*keys).agg(*originals)
+    if (measured["largest"] or 0) < DOUBLE_SAFE_LIMIT:
+        return estimates
+    return exact_quantiles(frame, keys, wanted)

@@ -84,7 +84,7 @@ def summarise_per(
 
     def size_up() -> tuple[int, list[int | None]]:
         census = key_census(sales, [owner])
-        tasks = min(census.rows // MIN_TASK_SALES + 1, shuffle_partitions(spark))
+        tasks = min(census.rows // MIN_TASK_SALES + 2, shuffle_partitions(spark))
         return tasks, [row[owner] for row in census.hot.collect()]
 
     items, (tasks, giants) = concurrently(spark, lambda: Lookup(placement, ["item_id"]), size_up)

@@ -2,24 +2,22 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from aislerank.session import build_session
 from tests.shops import awkward_tables, write_shop
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "4")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.buffer.pageSize", "2m")
-        .getOrCreate()
-    )
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.buffer.pageSize": "2m",
+    }
+    session = build_session("tests", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,13 +1,37 @@
-"""Comparing Spark results with SQL that DuckDB runs over the same files."""
+"""Comparing Spark results with SQL that DuckDB runs over the same files, and other helpers."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import Row
+import pyarrow as pa
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from aislerank.definitions import expand
+from aislerank.sinks.tables import Table
+
+# Settings that make small inputs take the paths of large ones.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def frame_of(spark, records, columns):
+    """A frame of tuples that Spark can scan without starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
+
+
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
 
 
 def run_sql(shop, sql):
@@ -51,10 +75,29 @@ def configured(spark, settings):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_commit(table_name, after=0, once_done=False):
+    """The block must end in a simulated crash at a commit to the named table.
+
+    `after` commits to it succeed first. With `once_done`, the crash comes just after the commit.
+    """
+    commit, attempts = Table.commit, count()
+
+    def crashing(table, *arguments):
+        is_due = table.path.endswith(f"/{table_name}") and next(attempts) == after
+        if once_done or not is_due:
+            commit(table, *arguments)
+        if is_due:
+            raise OSError("simulated crash")
+
+    with patch.object(Table, "commit", crashing), pytest.raises(Exception, match="simulated crash"):
+        yield
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
-    return tuple(map(_plain, value)) if isinstance(value, (list, tuple, Row)) else value
+    return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
 
 def _in_order(records):
