@@ -10,7 +10,7 @@ from aislerank.operators.ordering import with_positions
 from aislerank.operators.quantiles import rank_of
 from aislerank.operators.staging import stage
 from aislerank.plans.sales import KNOWN_CUSTOMER
-from aislerank.plans.scoring import LEVEL1, calendar_windows, scorable_values
+from aislerank.plans.scoring import LEVEL1, run_values
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
 
@@ -28,9 +28,7 @@ def campaign_allocation(
     serving all pairs of category and customer in order of spend, skipping a pair whose customer is
     taken or whose category is full.
     """
-    warehouse = Warehouse.open(spark, source)
-    windows = calendar_windows(warehouse, settings, [settings.run_day])
-    values = scorable_values(warehouse, LEVEL1, settings, windows)
+    values = run_values(Warehouse.open(spark, source), LEVEL1, settings)
     paying = values.where(KNOWN_CUSTOMER).where("nmv > 0").select("date_id", *LEVEL1.member, "nmv")
     queue = with_positions(paying, ["date_id"], [F.desc("nmv"), "customer_id", "category_level1"])
     candidates = stage(queue.selectExpr(*LEVEL1.member, "nmv", "position AS turn"))

@@ -3,7 +3,8 @@ WITH bought AS (
     SELECT DISTINCT customer_id, category_level1 AS target_category
     FROM (${level1_sales}) WHERE day >= '2023-06-12'
 ), best AS (
-    SELECT customer_id, details_id AS source_category, count(*) OVER (PARTITION BY details_id) AS size
+    SELECT customer_id, details_id AS source_category,
+           count(*) OVER (PARTITION BY details_id) AS size
     FROM (${hierarchy_runs}) WHERE date_id = 20250701 AND type_id = 1 AND high_value
 ), affinities AS (
     SELECT source_category, target_category, count(*) AS peers, count(*) / min(size) AS affinity

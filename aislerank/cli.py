@@ -86,4 +86,5 @@ def _assignment(text: str) -> tuple[str, Any]:
 
 def _take(options: dict[str, Any], holder: type) -> dict[str, Any]:
     """Remove and return the options that are fields of a dataclass."""
-    return {field.name: options.pop(field.name) for field in fields(holder) if field.name in options}
+    names = [field.name for field in fields(holder)]
+    return {name: options.pop(name) for name in names if name in options}

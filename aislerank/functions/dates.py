@@ -85,6 +85,11 @@ def month_id_of_index(column: str) -> Column:
     return F.expr(f"int({column} div 12 * 100 + {column} % 12 + 1)")
 
 
+def arrival_delay(date_column: str) -> Column:
+    """Calendar days from the sale date to `loaded_at`; null without a real sale date."""
+    return F.datediff(F.col("loaded_at").cast("date"), to_day_if_real(date_column))
+
+
 def arrived_late(date_column: str) -> Column:
-    """Whether `loaded_at` falls more than one calendar day after the sale date."""
-    return F.datediff(F.col("loaded_at").cast("date"), to_day_if_real(date_column)) > 1
+    """Whether a line was loaded later than the day after its sale."""
+    return arrival_delay(date_column) > 1

@@ -17,7 +17,8 @@ from aislerank.functions.dates import to_day
 from aislerank.operators.lookup import lookup_join
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
-from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, summarise_per
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales
+from aislerank.plans.summaries import summarise_per
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import publish

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.dates import date_id, to_day
 from aislerank.plans import catalog
-from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, summarise_per
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales
 from aislerank.plans.scoring import is_scorable
+from aislerank.plans.summaries import summarise_per
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
 
@@ -34,12 +35,12 @@ def learned_recency_bands(
     days, fixed_cuts = settings.active_days, settings.recency_bands
 
     def learn(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
-        customers, buyers = (
-            np.bincount(counts.last_purchase, counts[name], days) for name in ("customers", "buyers")
-        )
+        customers = np.bincount(counts.last_purchase, counts.customers, days)
+        buyers = np.bincount(counts.last_purchase, counts.buyers, days)
         errors = band_errors(customers, buyers) / customers.sum()
         cuts = best_cuts(errors, len(fixed_cuts))
         fixed_loss = _loss(errors, np.minimum(fixed_cuts, days - 1))
+        # Where the fixed bands are among the best, the two losses differ by float noise only.
         row = {
             "category_level1": key[0],
             "customers": counts.customers.sum(),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aislerank.functions.labels import METRICS
 from aislerank.operators.lookup import lookup_join
 from aislerank.plans.sales import KNOWN_CUSTOMER
-from aislerank.plans.scoring import LEVEL1, calendar_windows, scorable_values
+from aislerank.plans.scoring import LEVEL1, run_values
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import publish
@@ -25,7 +25,7 @@ COORDINATES = {
 AXES = [f"z_{metric}" for metric in METRICS]
 
 # Points are pooled on a grid with cells of this width and this many on either side of the mean.
-CELL_WIDTH, CELLS_PER_SIDE = 0.2, 25
+CELL_WIDTH, GRID_REACH = 0.2, 25
 
 RESTARTS, MAX_ITERATIONS = 6, 100
 
@@ -49,9 +49,8 @@ def rfm_clusters(
     warehouse = Warehouse.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/rfm_clusters"
     category = ["category_level1"]
-    windows = calendar_windows(warehouse, settings, [settings.run_day])
     raw = (
-        scorable_values(warehouse, LEVEL1, settings, windows)
+        run_values(warehouse, LEVEL1, settings)
         .where(f"{KNOWN_CUSTOMER} AND nmv IS NOT NULL")
         .selectExpr(*LEVEL1.member, *[f"{rule} AS {name}" for name, rule in COORDINATES.items()])
     )
@@ -72,7 +71,7 @@ def rfm_clusters(
         return pd.DataFrame([(*key, by_spend.tolist())], columns=[*category, "centres"])
 
     cell = [
-        F.expr(f"least(greatest(floor({axis} / {CELL_WIDTH}D), -{CELLS_PER_SIDE}), {CELLS_PER_SIDE})")
+        F.expr(f"least(greatest(floor({axis} / {CELL_WIDTH}D), -{GRID_REACH}), {GRID_REACH})")
         for axis in AXES
     ]
     pooled = [F.count("*").alias("customers"), *[F.avg(axis).alias(axis) for axis in AXES]]

@@ -2,7 +2,7 @@
 
 Both models are backtests. They stand on the previous run day and know nothing after it: they learn
 from history up to one period earlier and what followed it. The period since the previous run is
-held out, and serves only to judge them.
+held out, and serves only to measure them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from aislerank.models.regression import LinearModel, by_predicted_band
 from aislerank.operators.lookup import lookup_join
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
-from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, summarise_per
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales
+from aislerank.plans.summaries import summarise_per
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
@@ -48,7 +49,7 @@ def repurchase_propensity(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The `probability` that a customer buys again in a level-1 category, and whether they `bought`.
+    """The `probability` that a customer buys again in a level-1 category, and if they `bought`.
 
     A logistic regression on the customer's history in the category and in the shop, and on the
     category's pace. The model is stored, with a table of predicted against actual rates by decile.
@@ -79,7 +80,8 @@ def repurchase_propensity(
     fitted = LinearModel.fit(examples.where("for_training"), features, F.col("bought"), "binomial")
     fitted.save(spark, f"{folder}/model")
     probability = LinearModel.load(spark, f"{folder}/model").prediction().alias("probability")
-    scored = examples.where("NOT for_training").select(*pair, "last_purchase", "bought", probability)
+    held_out = examples.where("NOT for_training")
+    scored = held_out.select(*pair, "last_purchase", "bought", probability)
     quality = by_predicted_band(
         scored,
         "probability",
@@ -145,7 +147,7 @@ def _usable_sales(warehouse: Warehouse, settings: Settings) -> DataFrame:
 
 
 def _histories(sales: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
-    """Each key's features and next-period outcome, as seen from the training and the scoring day."""
+    """Each key's features and next-period outcome, seen from the training and the scoring day."""
     period = settings.period_days
     viewpoints = f"stack(2, true, age - {2 * period}, false, age - {period}) AS (for_training, ago)"
     past, future = "FILTER (WHERE ago >= 0)", "FILTER (WHERE ago < 0)"

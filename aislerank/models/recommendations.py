@@ -70,8 +70,11 @@ def category_recommendations(
 
 def _fit(customers: DataFrame) -> DataFrame:
     """One row per category: its `share` of customers and the `weights` it gives to all, by name."""
-    sizes = customers.selectExpr("posexplode(history) AS (nth, category)")
-    population, categories = sizes.agg(F.expr("count_if(nth = 0)"), F.countDistinct("category")).head()
+    population, categories = (
+        customers.selectExpr("posexplode(history) AS (nth, category)")
+        .agg(F.expr("count_if(nth = 0)"), F.countDistinct("category"))
+        .head()
+    )
     if categories > MAX_CATEGORIES:
         raise InputError(f"{categories} level-2 categories; the model holds {MAX_CATEGORIES}")
 
@@ -108,7 +111,8 @@ def _rank(customers: DataFrame, model: DataFrame, count: int) -> DataFrame:
         for batch in batches:
             bought = incidence_matrix(batch["history"], pa.array(names))
             # Dropping the last digits lets equal scores tie, whatever the order of summation.
-            recommended, scores = best(((bought - shares) @ weights.value + shares).round(9), bought)
+            expected = np.round((bought - shares) @ weights.value + shares, 9)
+            recommended, scores = best(expected, bought)
             popular, _ = best(np.broadcast_to(shares, bought.shape), bought)
             yield pa.record_batch(
                 {

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from aislerank.campaigns.response import RESPONSE_DAYS, campaign_members, category_purchases
 from aislerank.models.regression import LinearModel, by_predicted_band
-from aislerank.operators.lookup import lookup_join
 from aislerank.operators.staging import stage
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
@@ -84,7 +83,8 @@ def _described_members(warehouse: Warehouse, settings: Settings) -> DataFrame:
         return f"filter(coalesce({days}, array()), day -> day < contact_day)"
 
     def warmth(days: str) -> str:
-        return f"coalesce(exp(datediff(array_max({before(days)}), contact_day) / {COOLING_DAYS}), 0)"
+        silence = f"datediff(contact_day, array_max({before(days)}))"
+        return f"coalesce(exp(-{silence} / {COOLING_DAYS}), 0)"
 
     answers = f"day -> datediff(day, contact_day) BETWEEN 1 AND {RESPONSE_DAYS}"
     return (

@@ -106,7 +106,7 @@ def current_snapshot(warehouse: Warehouse, scheme: Scheme, settings: Settings) -
 
 
 def moves(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFrame:
-    """Each known customer's `old_` and `new_` segment and nmv in a category, over the last two runs.
+    """Each known customer's `old_` and `new_` segment and nmv in a category in the last two runs.
 
     A side is null where the customer was not scored in that run.
     """

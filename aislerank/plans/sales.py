@@ -1,8 +1,8 @@
-"""The sales that count, their placement in categories, and their reduction per customer."""
+"""The sales that count, and their placement in categories."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.dates import date_id, is_real_date, to_day
 from aislerank.functions.money import or_zero, total
-from aislerank.operators.lookup import Lookup, lookup_join
-from aislerank.operators.skew import key_census
+from aislerank.operators.lookup import lookup_join
 from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY
-from aislerank.session import concurrently, shuffle_partitions
 from aislerank.settings import Settings
 
 KNOWN_CUSTOMER = "customer_id IS NOT NULL"
 
-# Fewer sales than this are not worth a task of their own.
-MIN_TASK_SALES = 40_000
-
 
 def dated_between(first: date | None, last: date | None) -> str:
     """SQL condition on `sale_date_id`; both ends are included and either may be open."""
@@ -29,19 +24,20 @@ def dated_between(first: date | None, last: date | None) -> str:
     return " AND ".join(limits) or "true"
 
 
-def completed_sales(
-    lines: DataFrame, settings: Settings, first: date | None = None, last: date | None = None
-) -> DataFrame:
-    """Completed order lines with a real date, which is renamed to `sale_date_id`.
+def dated_sales(lines: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Order lines with a real date within the limits; the date is renamed to `sale_date_id`.
 
     The limits compare the stored integer, so that they prune files and row groups.
     """
-    return (
-        lines.withColumnRenamed("cart_finalize_date_id", "sale_date_id")
-        .where(f"order_status = {settings.completed_status} AND {dated_between(first, last)}")
-        .where(is_real_date("sale_date_id"))
-        .drop("order_status")
-    )
+    renamed = lines.withColumnRenamed("cart_finalize_date_id", "sale_date_id")
+    return renamed.where(dated_between(first, last)).where(is_real_date("sale_date_id"))
+
+
+def completed_sales(
+    lines: DataFrame, settings: Settings, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The `dated_sales` of completed orders."""
+    return dated_sales(lines.where(f"order_status = {settings.completed_status}"), first, last)
 
 
 def recent_sales(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -66,39 +62,6 @@ def at_all_levels(sales: DataFrame, products: DataFrame) -> DataFrame:
     return lookup_join(sales, catalog.categories(products), ["item_id"])
 
 
-def summarise_per(
-    owner: str,
-    sales: DataFrame,
-    placement: DataFrame,
-    summarise: Callable[[DataFrame], DataFrame],
-    how: str = "inner",
-) -> DataFrame:
-    """`summarise` applied to the sales joined with `placement`, a table of items' categories.
-
-    `summarise` must treat each value of the `owner` column, such as a customer, on its own. That
-    lets the sales be shuffled by owner once, while they are still narrow and not yet multiplied by
-    levels; all its groupings and windows then run without another shuffle. Owners too large for a
-    task, such as a reseller or the guests, go the ordinary way: aggregated before each shuffle.
-    """
-    spark = sales.sparkSession
-
-    def size_up() -> tuple[int, list[int | None]]:
-        census = key_census(sales, [owner])
-        tasks = min(census.rows // MIN_TASK_SALES + 2, shuffle_partitions(spark))
-        return tasks, [row[owner] for row in census.hot.collect()]
-
-    items, (tasks, giants) = concurrently(spark, lambda: Lookup(placement, ["item_id"]), size_up)
-    named_giants = [giant for giant in giants if giant is not None]
-    is_giant = F.when(F.isnull(owner), None in giants).otherwise(F.col(owner).isin(named_giants))
-    if items.is_broadcast:
-        others = items.join(sales.where(~is_giant).repartition(tasks, owner), how)
-    else:
-        others = items.join(sales.where(~is_giant), how).repartition(tasks, owner)
-    if not giants:
-        return summarise(others)
-    return summarise(others).unionByName(summarise(items.join(sales.where(is_giant), how)))
-
-
 def spend_since_previous_run(
     lines: DataFrame, products: DataFrame, settings: Settings
 ) -> DataFrame:

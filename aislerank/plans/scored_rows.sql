@@ -1,7 +1,8 @@
 -- The scoring rule. The enclosing statement gives `run_days`, and `placed`: the sales, as often as
 -- they count, with a type_id, a details_id and whether recency is labelled by fixed bands.
 WITH kept AS (
-    SELECT strftime(run_day, '%Y%m%d')::INT AS date_id, type_id, details_id, customer_id, fixed_bands,
+    SELECT strftime(run_day, '%Y%m%d')::INT AS date_id,
+           type_id, details_id, customer_id, fixed_bands,
            (run_day - max(day))::INT AS last_purchase,
            count(DISTINCT order_id) AS order_count,
            sum(nmv) AS nmv

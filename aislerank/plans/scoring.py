@@ -1,6 +1,6 @@
 """Scoring: sales -> values -> cuts -> labels -> segment ids.
 
-All levels of the tree and any number of run days share one scan of the sales. Rows are keyed by
+All levels of the tree and any number of run days share one shuffle of the sales. Rows are keyed by
 `date_id` (the run day), the scheme's category columns and `customer_id`; guests, whose customer is
 null, are scored as one customer.
 """
@@ -28,7 +28,8 @@ from aislerank.operators.lookup import lookup_join
 from aislerank.operators.quantiles import Quantiles, exact_quantiles
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
-from aislerank.plans.sales import completed_sales, dated_between, summarise_per
+from aislerank.plans.sales import completed_sales, dated_between
+from aislerank.plans.summaries import summarise_per
 from aislerank.session import concurrently
 from aislerank.settings import SalesWindow, Settings
 from aislerank.sources.warehouse import Warehouse
@@ -45,6 +46,7 @@ class Scheme:
         category: the columns that name the group within which customers are compared.
         placement: from the product table to each item's categories, with an optional `weight`.
         fixed_recency: whether recency is labelled by day bands instead of percentiles.
+        distinct_lines: whether an order line that was sent again counts only once.
         remembered: the columns of the previous run that a snapshot carries along.
         scope: SQL condition on the category columns; see `only`.
     """
@@ -53,6 +55,7 @@ class Scheme:
     category: tuple[str, ...]
     placement: Callable[[DataFrame], DataFrame]
     fixed_recency: bool = False
+    distinct_lines: bool = False
     remembered: tuple[str, ...] = ()
     scope: str = "true"
 
@@ -102,6 +105,7 @@ CLEANED = Scheme(
     category=catalog.CATEGORY,
     placement=catalog.folded_categories,
     fixed_recency=True,
+    distinct_lines=True,
 )
 WHOLE_BASE = Scheme(name="whole_base", category=(), placement=catalog.known_items)
 
@@ -154,12 +158,15 @@ def customer_values(
     """The values of every customer with a sale in a category, scorable or not."""
     ends = [window.last for window in windows]
     first, last = min(window.first for window in windows), None if None in ends else max(ends)
-    values = summarise_per(
-        "customer_id",
-        completed_sales(warehouse.sales, settings, first, last),
-        scheme.placement(warehouse.products).where(scheme.scope),
-        lambda placed: values_by_window(weighted(placed), scheme.member, windows),
-    )
+    sales = completed_sales(warehouse.sales, settings, first, last)
+    placement = scheme.placement(warehouse.products).where(scheme.scope)
+
+    def summarise(placed: DataFrame) -> DataFrame:
+        if scheme.distinct_lines:
+            placed = placed.dropDuplicates([*scheme.member, "order_item_id"])
+        return values_by_window(weighted(placed), scheme.member, windows)
+
+    values = summarise_per("customer_id", sales, placement, summarise)
     return values.selectExpr("date_id", *scheme.member, *VALUE_COLUMNS)
 
 
@@ -171,7 +178,7 @@ def is_scorable(settings: Settings) -> str:
 def scorable_values(
     warehouse: Warehouse, scheme: Scheme, settings: Settings, windows: Sequence[SalesWindow]
 ) -> DataFrame:
-    """The values of the customers who get a score, staged because cuts and labels both read them."""
+    """The values of the customers who get a score, staged as cuts and labels both read them."""
     return stage(customer_values(warehouse, scheme, settings, windows).where(is_scorable(settings)))
 
 
@@ -183,6 +190,14 @@ def calendar_windows(
     return [settings.window(day, first) for day, first in zip(days, firsts)]
 
 
+def run_values(
+    warehouse: Warehouse, scheme: Scheme, settings: Settings, days: Sequence[date] = ()
+) -> DataFrame:
+    """The staged scorable values of runs on `days`, by default of the run day."""
+    windows = calendar_windows(warehouse, settings, days or [settings.run_day])
+    return scorable_values(warehouse, scheme, settings, windows)
+
+
 def with_labels(
     values: DataFrame, scheme: Scheme, settings: Settings, find_cuts: CutFinder = exact_quantiles
 ) -> DataFrame:
@@ -219,6 +234,5 @@ def score(
     find_cuts: CutFinder = exact_quantiles,
 ) -> DataFrame:
     """The scored rows of a run on each of `days`; the result is cheap to read more than once."""
-    windows = calendar_windows(warehouse, settings, days)
-    values = scorable_values(warehouse, scheme, settings, windows)
+    values = run_values(warehouse, scheme, settings, days)
     return score_values(warehouse, values, scheme, settings, find_cuts)

@@ -1,5 +1,6 @@
 """Reports on the scores, the segments, the sales and the quality of the inputs."""
 
+from aislerank.reports.journeys import gateway_categories, segment_return_rates
 from aislerank.reports.movement import (
     dropped_customers,
     frozen_cut_drift,
@@ -11,6 +12,7 @@ from aislerank.reports.quality import (
     fanout_audit,
     hierarchy_conflicts,
     input_quality_report,
+    sales_arrival_delays,
     scope_funnel,
 )
 from aislerank.reports.reach import category_reach_approx
@@ -23,14 +25,18 @@ from aislerank.reports.rhythm import (
     second_purchase_survival,
 )
 from aislerank.reports.scores import (
+    product_levels,
     rfm_cuts_approx,
     rfm_cuts_hier,
     rfm_cuts_l1,
     rfm_labels_approx,
+    rfm_labels_hier,
+    rfm_labels_l1,
     rfm_scores_cleaned,
     rfm_values_hier,
     rfm_values_l1,
     rfm_values_rollup,
+    sales_scope,
 )
 from aislerank.reports.segments import (
     category_vs_whole_base,
@@ -51,6 +57,7 @@ __all__ = [
     "dropped_customers",
     "fanout_audit",
     "frozen_cut_drift",
+    "gateway_categories",
     "hierarchy_conflicts",
     "high_value_overlap",
     "input_quality_report",
@@ -58,21 +65,27 @@ __all__ = [
     "next_label_gap",
     "outlier_accounts",
     "overdue_customers",
+    "product_levels",
     "recency_scheme_comparison",
     "repurchase_intervals",
     "rfm_cuts_approx",
     "rfm_cuts_hier",
     "rfm_cuts_l1",
     "rfm_labels_approx",
+    "rfm_labels_hier",
+    "rfm_labels_l1",
     "rfm_scores_cleaned",
     "rfm_values_hier",
     "rfm_values_l1",
     "rfm_values_rollup",
+    "sales_arrival_delays",
     "sales_by_segment_asof",
+    "sales_scope",
     "scope_funnel",
     "second_purchase_survival",
     "segment_backtest",
     "segment_migration",
+    "segment_return_rates",
     "segment_summary",
     "segment_top_items",
     "value_concentration",

@@ -27,7 +27,7 @@ from aislerank.plans.scoring import (
     calendar_windows,
     customer_values,
     is_scorable,
-    scorable_values,
+    run_values,
     score_values,
 )
 from aislerank.session import concurrently
@@ -101,9 +101,7 @@ def frozen_cut_drift(
     whom that differs from today's label, and `stability_index` is the population stability index
     between the previous labels and these frozen ones: 0 for no shift, above 0.25 for a large one.
     """
-    warehouse = Warehouse.open(spark, source)
-    windows = calendar_windows(warehouse, settings, settings.last_two_days)
-    values = scorable_values(warehouse, LEVEL1, settings, windows)
+    values = run_values(Warehouse.open(spark, source), LEVEL1, settings, settings.last_two_days)
     cuts = Lookup(
         exact_quantiles(values, LEVEL1.run_category, LEVEL1.quantiles(settings)),
         LEVEL1.run_category,

@@ -6,7 +6,8 @@ WITH sales AS (
     SELECT category_level2, customer_id, count(*) AS purchase_days,
            quantile_disc(gap, 0.5)::INT AS usual_gap, max(day) AS latest
     FROM (
-        SELECT *, day - lag(day) OVER (PARTITION BY category_level2, customer_id ORDER BY day) AS gap
+        SELECT *, day - lag(day) OVER (PARTITION BY category_level2, customer_id ORDER BY day)
+                  AS gap
         FROM (SELECT DISTINCT category_level2, customer_id, day FROM sales)
     ) GROUP BY ALL
 ), favourites AS (

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.functions.dates import arrived_late, date_id, is_real_date
+from aislerank.functions.dates import (
+    arrival_delay,
+    arrived_late,
+    date_id,
+    is_real_date,
+    to_month_id,
+)
 from aislerank.functions.keys import fold_key
-from aislerank.functions.money import total
+from aislerank.functions.money import or_zero, total
 from aislerank.operators.lookup import lookup_join
 from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY, LEVELS
-from aislerank.plans.sales import dated_between, recent_sales
+from aislerank.plans.sales import completed_sales, dated_between, recent_sales
 from aislerank.plans.scoring import LEVEL1, calendar_windows, is_scorable, values_by_window
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
@@ -96,6 +104,36 @@ def _tally(groups: DataFrame, **checks: Column) -> DataFrame:
     return totals.select(F.explode("results").alias("tally"))
 
 
+def sales_arrival_delays(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    waits: Sequence[int] = (0, 1, 3, 7, 14, 30, 90),
+) -> DataFrame:
+    """For each sale month, the completed lines still missing after each of `waits` days.
+
+    It shows how incomplete a run is on its own day, and how long to wait before restating it. The
+    latest months look better than they are, as their latest lines have yet to arrive.
+    """
+    sales = completed_sales(Warehouse.open(spark, source).sales, settings, last=settings.run_day)
+    missing = "FILTER (WHERE delay > waited_days)"
+    return (
+        sales.groupBy(
+            to_month_id("sale_date_id").alias("sale_month"),
+            arrival_delay("sale_date_id").alias("delay"),
+        )
+        .agg(F.count("*").alias("lines"), total().alias("nmv"))
+        .withColumn("waited_days", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy("sale_month", "waited_days")
+        .agg(
+            F.sum("lines").alias("sale_rows"),
+            F.expr(f"coalesce(sum(lines) {missing}, 0) AS missing_rows"),
+            or_zero(F.expr(f"sum(nmv) {missing}")).alias("missing_nmv"),
+        )
+        .withColumn("completeness", F.expr("1 - missing_rows / sale_rows"))
+    )
+
+
 def scope_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every sales row: scored at level 1, or the first rule that leaves it out.
 

@@ -1,7 +1,7 @@
 -- The gaps between a customer's purchase days, pooled per category.
 WITH spaced AS (
-    SELECT *, (day - lag(day) OVER (PARTITION BY type_id, details_id, customer_id ORDER BY day))::INT
-              AS gap
+    SELECT *, lag(day) OVER (PARTITION BY type_id, details_id, customer_id ORDER BY day) AS earlier,
+           (day - earlier)::INT AS gap
     FROM (SELECT DISTINCT type_id, details_id, customer_id, day FROM (${category_sales}))
     WHERE day >= '2023-06-12' AND customer_id IS NOT NULL
 )

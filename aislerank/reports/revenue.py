@@ -14,7 +14,8 @@ from aislerank.operators.quantiles import Quantiles, exact_quantiles, rank_of
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY
-from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, recent_sales, summarise_per
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, recent_sales
+from aislerank.plans.summaries import summarise_per
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse

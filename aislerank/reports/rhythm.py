@@ -30,8 +30,8 @@ from aislerank.plans.sales import (
     completed_sales,
     purchase_days,
     recent_sales,
-    summarise_per,
 )
+from aislerank.plans.summaries import summarise_per
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse

@@ -8,29 +8,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import to_day
-from aislerank.functions.labels import cut_columns
+from aislerank.functions.labels import LABEL_COLUMNS, VALUE_COLUMNS, cut_columns
 from aislerank.functions.money import MONEY, total
+from aislerank.operators.lookup import lookup_join
 from aislerank.operators.quantiles import exact_quantiles, sketched_quantiles
 from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY
-from aislerank.plans.sales import KNOWN_CUSTOMER, recent_sales, summarise_per
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, recent_sales
 from aislerank.plans.scoring import (
     CLEANED,
     HIERARCHY,
     LEVEL1,
     Scheme,
+    calendar_windows,
     customer_values,
     is_scorable,
+    run_values,
     scorable_values,
     score,
+    with_labels,
 )
+from aislerank.plans.summaries import summarise_per
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import publish
-from aislerank.sources.schemas import ORDER_LINE
 from aislerank.sources.warehouse import Source, Warehouse
 
 
+def product_levels(spark: SparkSession, source: Source) -> DataFrame:
+    """Each item's categories at all levels, and the `weight` of its amounts in three-level scoring.
+
+    A weight above 1 marks an item whose product rows need tidying.
+    """
+    return catalog.hierarchy_weights(Warehouse.open(spark, source).products)
+
+
+def sales_scope(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The sales that a run counts: completed, dated within the lookback, of a catalogued item."""
+    warehouse = Warehouse.open(spark, source)
+    (window,) = calendar_windows(warehouse, settings, [settings.run_day])
+    sales = completed_sales(warehouse.sales, settings, window.first, window.last)
+    in_scope = lookup_join(sales, catalog.known_items(warehouse.products), ["item_id"], "left_semi")
+    return in_scope.select(sales.columns).drop("order_status", "loaded_at")
+
+
 def rfm_values_l1(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Days since the last purchase, orders and spend of everyone whom level-1 scoring labels."""
     return _values(Warehouse.open(spark, source), LEVEL1, settings)
@@ -48,6 +69,23 @@ def _values(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFra
     return values.where(is_scorable(settings)).drop("date_id")
 
 
+def rfm_labels_l1(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Level-1 values with their three labels, for trying out thresholds without storing a run."""
+    return _labels(Warehouse.open(spark, source), LEVEL1, settings)
+
+
+def rfm_labels_hier(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Values at all levels with their labels, for trying out thresholds without storing a run."""
+    return _labels(Warehouse.open(spark, source), HIERARCHY, settings)
+
+
+def _labels(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFrame:
+    labelled = with_labels(run_values(warehouse, scheme, settings), scheme, settings)
+    return labelled.select(*scheme.member, *VALUE_COLUMNS, *LABEL_COLUMNS)
+
+
 def rfm_values_rollup(
     spark: SparkSession,
     source: Source,
@@ -161,6 +199,5 @@ def rfm_scores_cleaned(
     spaces are one category, and an item's extra product rows do not multiply its amounts.
     """
     warehouse = Warehouse.open(spark, source)
-    lines = warehouse.sales.where(KNOWN_CUSTOMER).dropDuplicates(list(ORDER_LINE))
-    tidy = warehouse.with_table("sales_order_item", lines)
-    return score(tidy, CLEANED, settings, [settings.run_day]).drop("date_id")
+    guestless = warehouse.with_table("sales_order_item", warehouse.sales.where(KNOWN_CUSTOMER))
+    return score(guestless, CLEANED, settings, [settings.run_day]).drop("date_id")

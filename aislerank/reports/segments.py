@@ -14,14 +14,7 @@ from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY, LEVELS
 from aislerank.plans.runs import current_run, current_snapshot
 from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, recent_sales
-from aislerank.plans.scoring import (
-    HIERARCHY,
-    LEVEL1,
-    WHOLE_BASE,
-    calendar_windows,
-    scorable_values,
-    with_labels,
-)
+from aislerank.plans.scoring import HIERARCHY, LEVEL1, WHOLE_BASE, run_values, with_labels
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
@@ -104,9 +97,7 @@ def next_label_gap(spark: SparkSession, source: Source, settings: Settings = DEF
     `orders_needed` and `nmv_needed` assume today's cuts and are null at the top label. In the last
     recency band, `days_left` runs until the customer is no longer scored.
     """
-    warehouse = Warehouse.open(spark, source)
-    windows = calendar_windows(warehouse, settings, [settings.run_day])
-    values = scorable_values(warehouse, HIERARCHY, settings, windows)
+    values = run_values(Warehouse.open(spark, source), HIERARCHY, settings)
 
     def upper_end(metric: str, limits: list) -> str:
         branches = " ".join(f"WHEN {label} THEN {limit}" for label, limit in zip(LABELS, limits))

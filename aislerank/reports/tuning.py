@@ -12,8 +12,9 @@ from aislerank.functions.money import total
 from aislerank.operators.quantiles import Quantiles, exact_quantiles, rank_of
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
-from aislerank.plans.sales import completed_sales, summarise_per
+from aislerank.plans.sales import completed_sales
 from aislerank.plans.scoring import LEVEL1, customer_values, is_scorable, values_by_window
+from aislerank.plans.summaries import summarise_per
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
 

@@ -4,7 +4,8 @@ WITH spend AS (
     FROM (${category_sales}) WHERE day >= '2023-06-12' AND customer_id IS NOT NULL
     GROUP BY ALL HAVING x > 0
 ), ranked AS (
-    SELECT *, row_number() OVER (category ORDER BY x, customer_id) AS i, count(*) OVER category AS n,
+    SELECT *, row_number() OVER (category ORDER BY x, customer_id) AS i,
+           count(*) OVER category AS n,
            sum(x) OVER (category ORDER BY x DESC, customer_id DESC) AS from_top,
            sum(x) OVER category AS whole
     FROM spend WINDOW category AS (PARTITION BY type_id, details_id)

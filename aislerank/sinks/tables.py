@@ -61,9 +61,9 @@ class Table:
         """The partitions that were written, including those that turned out empty."""
         return sorted(int(value) for value in self.head().pieces)
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The committed rows as of now; later commits do not change the returned frame."""
-        head = self.head()
+    def read(self, partitions: Iterable[int] | None = None, at: Commit | None = None) -> DataFrame:
+        """The rows of the commit `at`, by default the latest; later commits do not change them."""
+        head = at or self.head()
         if head.schema is None:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
         schema = StructType.fromJson(head.schema)
@@ -142,10 +142,10 @@ class KeyedTable:
         return self._layers.exists()
 
     def read(self) -> DataFrame:
-        bottom, *upper = self._layers.partitions()
-        rows = self._layers.read([bottom])
-        if upper:
-            changes = self._layers.read(upper)
+        head = self.head()
+        rows = self._layers.read([0], head)
+        if len(head.pieces) > 1:
+            changes = self._layers.read(range(1, len(head.pieces)), head)
             newest = F.col("layer") == F.max("layer").over(Window.partitionBy(*self.keys))
             current = changes.withColumn("newest", newest).where("newest AND NOT tombstone")
             untouched = self._match(rows, changes, "left_anti")

@@ -46,8 +46,9 @@ class Database:
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self._properties}
         reader = self.spark.read.format("jdbc").options(url=self._url, dbtable=table, **options)
         if split_by:
+            extent = f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}'
             with self.transaction() as session:
-                low, high = session.numbers(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
+                low, high = session.numbers(extent)
             reader = reader.options(
                 partitionColumn=split_by,
                 lowerBound=low,
@@ -57,7 +58,7 @@ class Database:
         return reader.load()
 
     def append(self, frame: DataFrame, table: str, column_types: str | None = None) -> None:
-        """Insert rows, first creating the table, with `column_types` overridden, if it is missing."""
+        """Insert rows; a missing table is created, with `column_types` overriding the defaults."""
         writer = frame.write.options(batchsize=10000, numPartitions=self._connections)
         if column_types:
             writer = writer.option("createTableColumnTypes", column_types)

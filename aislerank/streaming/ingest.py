@@ -55,5 +55,6 @@ def stream_sales_ingest(
             lambda: append_once(quarantine, judged.where("verdict <> 'accepted'"), batch_id),
         )
 
-    run_stream(first_arrivals(arrivals(spark, source, "sales_order_item", pace)), folder, pace, land)
+    new_lines = first_arrivals(arrivals(spark, source, "sales_order_item", pace))
+    run_stream(new_lines, folder, pace, land)
     return accepted.read().drop("sale_month").unionByName(quarantine.read())

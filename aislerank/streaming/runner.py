@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.operators.staging import scratch_scope, stage
@@ -71,18 +71,22 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def run_stream(
-    stream: DataFrame, folder: str, pace: Pace, handle: Callable[[DataFrame, int], None]
+    stream: DataFrame,
+    folder: str,
+    pace: Pace,
+    handle: Callable[[DataFrame, int], None],
+    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> None:
     """Pass each batch of new or updated rows, and its number, to `handle`.
 
-    The batch is staged first, so that state is updated once however often `handle` reads it. What
-    a batch stages is removed when it is done.
+    The batch is reduced and staged first, so that state is updated once however often `handle`
+    reads it. What a batch stages is removed when it is done.
     """
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            handle(stage(batch, spark), batch_id)
+            handle(stage(reduce(batch), spark), batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
@@ -108,15 +112,3 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows, unless an earlier attempt at the batch already did."""
     if not holds_batch(table, batch_id):
         table.append(rows, batch_id=batch_id)
-
-
-def accumulate_once(
-    table: KeyedTable, increments: DataFrame, totals: list[Column], batch_id: int
-) -> None:
-    """Fold a batch's increments into the stored rows of their keys with the aggregates `totals`."""
-    if holds_batch(table, batch_id):
-        return
-    if table.exists():
-        stored = table.rows_for(increments.select(*table.keys).distinct())
-        increments = increments.unionByName(stored.select(*increments.columns))
-    table.merge(increments.groupBy(*table.keys).agg(*totals), batch_id=batch_id)

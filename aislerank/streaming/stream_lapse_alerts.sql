@@ -15,6 +15,7 @@ WITH marked AS (
         FROM marked
     ) GROUP BY category_level1, customer_id, spell
 )
-SELECT *, lead(first_date_id) OVER (PARTITION BY category_level1, customer_id ORDER BY first_date_id)
-          AS returned_date_id
+SELECT *, lead(first_date_id) OVER (
+    PARTITION BY category_level1, customer_id ORDER BY first_date_id
+) AS returned_date_id
 FROM spells

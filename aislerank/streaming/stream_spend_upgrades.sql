@@ -4,7 +4,8 @@ WITH totals AS (
            run.nmv + sum(coalesce(sales.nmv, 0)) OVER (
                PARTITION BY category_level1, customer_id ORDER BY day
            ) AS total
-    FROM (${level1_runs}) AS run JOIN (${level1_sales}) AS sales USING (category_level1, customer_id)
+    FROM (${level1_runs}) AS run
+    JOIN (${level1_sales}) AS sales USING (category_level1, customer_id)
     WHERE date_id = 20250402 AND day > '2025-04-02'
 )
 SELECT category_level1, customer_id, reached_label, min(sold_on) AS date_id,

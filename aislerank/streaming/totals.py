@@ -7,7 +7,7 @@ amounts. No customer's or day's orders are ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import arrived_late, date_id
@@ -21,9 +21,9 @@ from aislerank.sources.warehouse import Warehouse
 from aislerank.streaming.runner import (
     CATCH_UP,
     Pace,
-    accumulate_once,
     arrivals,
     first_arrivals,
+    holds_batch,
     run_stream,
 )
 
@@ -50,16 +50,15 @@ def stream_rfm_values(
     increments = amounts.unionByName(
         orders.selectExpr(*values.keys, "1L AS order_count"), allowMissingColumns=True
     )
-    order_count = F.coalesce(F.sum("order_count"), F.lit(0))
-    is_active = F.max("last_date_id") > date_id(settings.days_before(settings.active_days))
     totals = [
         F.max("last_date_id").alias("last_date_id"),
-        order_count.alias("order_count"),
+        F.expr("coalesce(sum(order_count), 0) AS order_count"),
         total().alias("nmv"),
-        (is_active & (order_count >= settings.min_orders)).alias("eligible"),
     ]
-    run_stream(increments, folder, pace, lambda rows, i: accumulate_once(values, rows, totals, i))
-    return values.read()
+    _accumulate(increments, totals, values, folder, pace)
+    is_active = F.col("last_date_id") > date_id(settings.days_before(settings.active_days))
+    repeats = F.col("order_count") >= settings.min_orders
+    return values.read().withColumn("eligible", is_active & repeats)
 
 
 def stream_category_daily(
@@ -99,5 +98,22 @@ def stream_category_daily(
         total().alias("nmv"),
         F.sum("late_rows").alias("late_rows"),
     ]
-    run_stream(increments, folder, pace, lambda rows, i: accumulate_once(days, rows, totals, i))
+    _accumulate(increments, totals, days, folder, pace)
     return days.read()
+
+
+def _accumulate(
+    increments: DataFrame, totals: list[Column], table: KeyedTable, folder: str, pace: Pace
+) -> None:
+    """Fold each batch of increments into the stored rows of their keys, exactly once."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*table.keys).agg(*totals)
+
+    def upsert(added: DataFrame, batch_id: int) -> None:
+        if holds_batch(table, batch_id):
+            return
+        updated = add_up(added.unionByName(table.rows_for(added))) if table.exists() else added
+        table.merge(updated, batch_id=batch_id)
+
+    run_stream(increments, folder, pace, upsert, reduce=add_up)

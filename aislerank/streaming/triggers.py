@@ -11,7 +11,7 @@ from aislerank.functions.dates import to_date_id
 from aislerank.functions.labels import LABELS, cut_columns
 from aislerank.functions.money import MONEY, or_zero
 from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales, purchase_days
-from aislerank.plans.scoring import LEVEL1, calendar_windows, scorable_values, with_labels
+from aislerank.plans.scoring import LEVEL1, run_values, with_labels
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import KeyedTable, Table
@@ -38,8 +38,8 @@ def stream_spend_upgrades(
     daily_spend = KeyedTable(spark, f"{folder}/daily_spend", [*LEVEL1.member, "sale_date_id"])
     triggers = KeyedTable(spark, f"{folder}/triggers", LEVEL1.member)
     if not members.exists():
-        windows = calendar_windows(warehouse, settings, [settings.previous_day])
-        run = with_labels(scorable_values(warehouse, LEVEL1, settings, windows), LEVEL1, settings)
+        values = run_values(warehouse, LEVEL1, settings, [settings.previous_day])
+        run = with_labels(values, LEVEL1, settings)
         standing = [*LEVEL1.member, "nmv", "monetary_id", *cut_columns("monetary")]
         members.replace(run.where(KNOWN_CUSTOMER).where("nmv IS NOT NULL").select(*standing))
 

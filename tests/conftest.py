@@ -11,6 +11,7 @@ from tests.shops import awkward_tables, write_shop
 def spark():
     local = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -130,11 +130,13 @@ def awkward_tables(seed=7):
     changes = []
     for change_id in range(400):
         op, number = rng.choice("IUUD"), rng.choice([rng.randrange(2700), rng.randrange(30), 3200])
-        changes.append(change(change_id, op, {"order_item_id": number} if op == "D" else line(number)))
+        after = {"order_item_id": number} if op == "D" else line(number)
+        changes.append(change(change_id, op, after))
     changes += rng.choices(changes, k=40)
     rng.shuffle(changes)
 
-    texts = [HEADER, f" {HEADER}", "order_item_id", "order_item_ids|1", None, "", "  ", "\t", "|" * 6]
+    texts = [HEADER, f" {HEADER}", "order_item_id", "order_item_ids|1"]
+    texts += [None, "", "  ", "\t", "|" * 6]
     garbles = ["", " 7 ", "\t7", "7\n", "+7", "-0", "-", "007", "0" * 60 + "7", "7.", ".7", "7.5"]
     garbles += ["7.12345", "7,5", "1e3", "۷", str(2**31), str(-(2**63)), str(2**63), "9" * 5000]
     garbles += ["9" * 14, "9" * 15, "20250230", "020250101", "00010101", "NULL", '"7"', "7|7"]

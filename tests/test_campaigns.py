@@ -58,7 +58,8 @@ def test_the_holdout_is_an_exact_fair_and_repeatable_draw(spark, sample_shop, ou
     assert all(controls[r.category_level1, r.rfm_category_id] == r.stratum_controls for r in draw)
     ids, held_out = zip(*[(row.customer_id, row.is_control) for row in draw])
     assert abs(correlation(ids, held_out, method="ranked")) < 0.07
-    assert rows(Table(spark, f"{output}/campaign_holdout").read().select("seed").distinct()) == [(11,)]
+    stored = Table(spark, f"{output}/campaign_holdout").read()
+    assert {row.seed for row in stored.collect()} == {11}
 
     warehouse = Warehouse.open(spark, sample_shop)
     reordered = warehouse.with_table("sales_order_item", warehouse.sales.repartition(7, "nmv"))

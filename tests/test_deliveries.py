@@ -29,7 +29,8 @@ def test_profiles_are_exported_as_one_complete_record_each(spark, awkward_shop,
     profiles = jobs.customer_category_profile(spark, awkward_shop, output_dir=output)
     files = Path(output).glob("customer_category_profile/*/*.json")
     records = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
-    assert sorted(records, key=str) == sorted((row.asDict(True) for row in profiles.collect()), key=str)
+    returned = [row.asDict(recursive=True) for row in profiles.collect()]
+    assert sorted(records, key=str) == sorted(returned, key=str)
 
 
 def test_sorted_files_give_the_order_when_read_by_name(spark, awkward_shop, output):
@@ -44,7 +45,8 @@ def test_sorted_files_give_the_order_when_read_by_name(spark, awkward_shop, outp
 
 def test_a_stopped_delivery_writes_only_the_missing_slices(spark, awkward_shop, empty_shop, output):
     def deliver(shop):
-        return jobs.batch_slices(spark, shop, Settings(), output, slice_rows=100, slices_per_commit=2)
+        sizes = {"slice_rows": 100, "slices_per_commit": 2}
+        return jobs.batch_slices(spark, shop, Settings(), output, **sizes)
 
     with configured(spark, KEEP_PARTITIONS), failing_commit("slice_log", after=1):
         deliver(awkward_shop)
@@ -54,7 +56,8 @@ def test_a_stopped_delivery_writes_only_the_missing_slices(spark, awkward_shop,
     delivered = deliver(empty_shop)
     assert finished < set(delivered.inputFiles())
     assert all(row.slice_id == row.row_num // 100 for row in delivered.collect())
-    assert_matches(delivered.withColumn("slice_id", delivered.row_num * 0), awkward_shop, "batch_slices")
+    in_one_slice = delivered.withColumn("slice_id", delivered.slice_id * 0)
+    assert_matches(in_one_slice, awkward_shop, "batch_slices")
     total = delivered.count()
     extents = [(n, max(100 * n, 1), min(100 * n + 99, total)) for n in range(total // 100 + 1)]
     log = rows(Table(spark, f"{folder}/slice_log").read())

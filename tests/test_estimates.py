@@ -70,7 +70,8 @@ def test_sketched_labels_differ_only_next_to_a_cut(spark, shop):
 
 def test_reach_is_close_to_the_true_number_of_buyers(spark, shop):
     exact = [tuple(row.values()) for row in run_sql(shop, "${exact_category_reach}").to_pylist()]
-    estimates = {row[:-1]: row.buyers for row in reports.category_reach_approx(spark, shop).collect()}
+    periods = reports.category_reach_approx(spark, shop).collect()
+    estimates = {row[:-1]: row.buyers for row in periods}
     assert estimates.keys() == {row[:-1] for row in exact}
     assert min(estimates.values()) >= 1
     assert all(abs(estimates[row[:-1]] - row[-1]) <= max(0.05 * row[-1], 2) for row in exact)

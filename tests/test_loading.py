@@ -24,7 +24,8 @@ def with_changes(spark, shop, condition):
 def test_older_changes_that_come_later_neither_overwrite_nor_revive(spark, awkward_shop, output):
     jobs.sales_change_merge(spark, with_changes(spark, awkward_shop, "change_id >= 200"), output)
     for condition in ("change_id < 200", "true"):
-        merged = jobs.sales_change_merge(spark, with_changes(spark, awkward_shop, condition), output)
+        source = with_changes(spark, awkward_shop, condition)
+        merged = jobs.sales_change_merge(spark, source, output)
         assert_matches(merged, awkward_shop, "sales_change_merge")
 
 
@@ -42,7 +43,8 @@ def test_incremental_values_end_equal_to_a_recomputation(spark, awkward_shop, ou
     apply("true")
     recomputed = """
         WITH lines AS (${sales_change_merge})
-        SELECT details_id, customer_id, max(cart_finalize_date_id), count(DISTINCT order_id), sum(nmv)
+        SELECT details_id, customer_id, max(cart_finalize_date_id), count(DISTINCT order_id),
+               sum(nmv)
         FROM (${dated_lines}) JOIN (${item_categories}) USING (item_id)
         WHERE type_id = 1 AND order_status = 4 AND day >= '2023-06-12' AND customer_id IS NOT NULL
         GROUP BY ALL"""
@@ -76,7 +78,8 @@ def test_later_extract_files_correct_earlier_ones(spark, tmp_path, output):
             return [row.verdict for row in verdicts.orderBy("line_id").collect()]
 
     # Made-up till lines; the last of the first file is broken on purpose.
-    deliver("b.txt", 1000, "1|7|7|7|20250628|5|1", "1|7|7|7|20250628|5|2", "", "2|7|7|7|20250629|5|4", "3|x")
+    versions = ["1|7|7|7|20250628|5|1", "1|7|7|7|20250628|5|2"]
+    deliver("b.txt", 1000, *versions, "", "2|7|7|7|20250629|5|4", "3|x")
     deliver("a.txt", 2000, "1|7|7|7|20250628|5|3")
     assert load() == ["superseded", "superseded", "loaded", "field_count", "loaded"]
     sales = Table(spark, f"{output}/extract_sales")

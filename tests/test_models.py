@@ -1,4 +1,4 @@
-"""Models are judged on what happened later, or against a slow search for the best answer."""
+"""Models are measured on what happened later, or against a slow search for the best answer."""
 
 import math
 from itertools import combinations
@@ -108,7 +108,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop
     history, later = bought[bought.known], bought[~bought.known]
     unbought = history.category_level2.nunique() - history.groupby("customer_id").size()
     lists = recommended.sort_values("place").groupby("customer_id")
-    assert lists.category_level2.nunique().to_dict() == unbought[unbought > 0].clip(upper=5).to_dict()
+    lengths = unbought[unbought > 0].clip(upper=5)
+    assert lists.category_level2.nunique().to_dict() == lengths.to_dict()
     assert (lists.cumcount().sort_index() + 1 == recommended.place).all()
     assert not (lists.score.diff() > 0).any()
     assert recommended.merge(history).empty
@@ -129,7 +130,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop
 )
 def test_held_out_sales_change_no_prediction(spark, awkward_shop, model, key, prediction):
     sources = (awkward_shop, without_sales_after(spark, awkward_shop, 20250402))
-    assert_same_rows(*[model(spark, source).select(*key, prediction).collect() for source in sources])
+    seeing, blind = (model(spark, source).select(*key, prediction) for source in sources)
+    assert_same_rows(seeing.collect(), blind.collect())
 
 
 def test_uplift_depends_on_neither_the_members_group_nor_later_sales(spark, awkward_shop):
@@ -141,7 +143,8 @@ def test_uplift_depends_on_neither_the_members_group_nor_later_sales(spark, awkw
             f"if(year(contacted_at) < 2025, is_control, {is_control}) AS is_control",
             "least(contacted_at, TIMESTAMP_NTZ '2025-01-01') AS contacted_at",
         )
-        scored = models.campaign_uplift_model(spark, warehouse.with_table("campaign_contact", contacts))
+        source = warehouse.with_table("campaign_contact", contacts)
+        scored = models.campaign_uplift_model(spark, source)
         return scored.select("campaign_id", "customer_id", "uplift").collect()
 
     blind = uplift(without_sales_after(spark, awkward_shop, 20241231), "false")
@@ -174,7 +177,8 @@ def test_alive_model_reaches_the_best_likelihood(spark, shop):
     result = models.customer_alive_model(spark, shop).toArrow()
     histories = """
         SELECT category_level1, customer_id, count(DISTINCT day) - 1 AS repeat_days,
-               (max(day) - min(day))::INT AS last_day, (DATE '2025-07-01' - min(day))::INT AS age_days
+               (max(day) - min(day))::INT AS last_day,
+               (DATE '2025-07-01' - min(day))::INT AS age_days
         FROM (${level1_sales}) WHERE day <= '2025-07-01' AND customer_id IS NOT NULL GROUP BY ALL"""
     assert_facts(result, shop, histories)
     for _, rows in result.to_pandas().groupby("category_level1"):
@@ -267,16 +271,19 @@ def test_learned_bands_report_their_true_losses(spark, shop):
 def test_lookalikes_come_close_to_the_true_neighbours(spark, shop, cell_size, least_share):
     found = models.lookalike_audience(spark, shop, cell_size=cell_size).toPandas()
     holdings = """
-        SELECT DISTINCT customer_id, sales.details_id AS leaf, coalesce(high_value, false) AS is_model
+        SELECT DISTINCT customer_id, sales.details_id AS leaf,
+               coalesce(high_value, false) AS is_model
         FROM (${category_sales}) AS sales LEFT JOIN (${whole_base_run}) USING (customer_id)
         WHERE sales.type_id = 3 AND day >= '2023-06-12' AND customer_id IS NOT NULL"""
     held = run_sql(shop, holdings).to_pandas().assign(held=1.0)
     sets = held.pivot(index=["is_model", "customer_id"], columns="leaf", values="held").fillna(0)
     best, others = sets.loc[True], sets.loc[False]
     shared = best.to_numpy() @ others.to_numpy().T
-    exact = shared / (np.add.outer(best.sum(axis=1).to_numpy(), others.sum(axis=1).to_numpy()) - shared)
+    sizes = np.add.outer(best.sum(axis=1).to_numpy(), others.sum(axis=1).to_numpy())
+    exact = shared / (sizes - shared)
 
-    model, other = best.index.get_indexer(found.model_customer_id), others.index.get_indexer(found.customer_id)
+    model = best.index.get_indexer(found.model_customer_id)
+    other = others.index.get_indexer(found.customer_id)
     assert min(model.min(), other.min()) >= 0
     assert (found.similarity == exact[model, other]).all()
     assert (found.similarity > 0).all()

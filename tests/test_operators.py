@@ -30,8 +30,9 @@ def groups():
     """Amounts by group: spread out, tied, packed into one bucket, beyond doubles, or missing."""
     rng = random.Random(1)
     unit = Decimal("0.0001")
+    sizes = [int(rng.lognormvariate(12, 3)) * unit for _ in range(6000)]
     return {
-        "wide": [int(rng.lognormvariate(12, 3)) * rng.choice([1, 1, -1]) * unit for _ in range(6000)],
+        "wide": [size * rng.choice([1, 1, -1]) for size in sizes],
         "tied": [Decimal(rng.choice([0, 5, 5, 5, 6])) for _ in range(3000)],
         "packed": [10**6 + rng.randrange(10**5) * unit for _ in range(3000)] + [Decimal(1030000)],
         "huge": [10**20 + step * unit for step in range(100)],
@@ -66,13 +67,15 @@ def test_exact_quantiles_equal_sorting_however_far_they_narrow(grouped, groups,
 
 @pytest.mark.parametrize("scope", ["true", "name <> 'huge'"])
 def test_sketched_quantiles_are_real_values_within_the_rank_error(grouped, groups, scope):
-    for name, *cuts in sketched_quantiles(grouped.where(scope), ["name"], WANTED[1:], 0.01).collect():
+    found = sketched_quantiles(grouped.where(scope), ["name"], WANTED[1:], 0.01)
+    for name, *cuts in found.collect():
         values = groups[name]
         slack = math.ceil(len(values) / 100)
         for fraction, cut in zip(FRACTIONS, cuts):
             assert cut in values
             if name != "blank":
-                assert smallest(values, fraction, -slack) <= cut <= smallest(values, fraction, slack)
+                assert cut >= smallest(values, fraction, -slack)
+                assert cut <= smallest(values, fraction, slack)
 
 
 def test_positions_and_running_totals_continue_across_ranges(spark):
@@ -122,7 +125,8 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, names, how):
 
 
 def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, names):
-    with configured(spark, NO_BROADCASTS | KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": "16"}):
+    many_tasks = KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": "16"}
+    with configured(spark, NO_BROADCASTS | many_tasks):
         joined = Lookup(names, ["key"]).join(skewed, "left")
         loads = Counter(row[0] for row in joined.select(F.spark_partition_id(), "name").collect())
     assert max(loads.values()) < sum(loads.values()) / 5

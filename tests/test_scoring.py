@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aislerank import Settings, Warehouse, jobs, reports
+from aislerank.operators.lookup import BROADCAST_BYTES_SETTING
 from aislerank.plans.scoring import HIERARCHY, LEVEL1, score
 from aislerank.sources.schemas import InputError
 from tests.shops import TODAY, ago, product, sale, write_shop
@@ -24,7 +25,7 @@ def buyer(customer, item, silent_for, orders, spend):
 def shop(tmp_path_factory):
     names = ["ten", "many", "one", "gaps", "blank", None, "edges", "renamed", "moved"]
     products = [product(item, name, None, None) for item, name in enumerate(names)]
-    products += [product(7, "renamed", None, None, category_level1_name="x", category_level1_name_fa="x")]
+    products += [products[7] | {"category_level1_name": "x", "category_level1_name_fa": "x"}]
     products += [product(8, "elsewhere", None, None), product(8, "elsewhere", None, None)]
     buyers = [(n, 0, 10 * n, n if n > 8 else 2, 10 * n) for n in range(1, 11)]
     buyers += [(n, 1, 5, 2, n) for n in range(1, 52)]
@@ -109,7 +110,7 @@ def test_thresholds_and_run_day_are_parameters(spark, shop):
 @pytest.mark.parametrize(
     ("table", "damage", "complaint"),
     [
-        ("sales_order_item", lambda t: t.drop("order_id"), "order_id should be bigint but is missing"),
+        ("sales_order_item", lambda t: t.drop("order_id"), "order_id .* but is missing"),
         ("sales_order_item", lambda t: t.withColumn("nmv", F.lit(1.5)), "nmv .* but is double"),
         ("dim_date", lambda t: t.where("day_lag <> 750"), "dim_date"),
         ("dim_monetary", lambda t: t.where("monetary_id < 50"), "one row for each"),
@@ -125,7 +126,23 @@ def test_unusable_input_stops_the_run(spark, shop, table, damage, complaint):
 
 def test_scoring_is_the_same_when_nothing_may_be_broadcast(spark, awkward_shop):
     with configured(spark, NO_BROADCASTS):
-        assert_matches(jobs.rfm_snapshot_hier(spark, awkward_shop), awkward_shop, "rfm_snapshot_hier")
+        snapshot = jobs.rfm_snapshot_hier(spark, awkward_shop)
+    assert_matches(snapshot, awkward_shop, "rfm_snapshot_hier")
+
+
+def test_a_large_catalog_is_joined_by_kind_of_item(spark, awkward_shop):
+    small = Warehouse.open(spark, awkward_shop)
+    unsold = small.products.where("product_item_id = 42").withColumn(
+        "product_item_id", F.explode(F.sequence(F.lit(1000), F.lit(5000)))
+    )
+    large = small.with_table("dim_product", small.products.union(unsold))
+    with configured(spark, {BROADCAST_BYTES_SETTING: "50000"}):
+        values = reports.rfm_values_hier(spark, large)
+        stored_rollup = reports.rfm_values_rollup(spark, large)
+    assert "SortMergeJoin [item_id" in plan_of(values)
+    assert "BroadcastHashJoin [kind" in plan_of(values)
+    assert_matches(values, awkward_shop, "rfm_values_hier")
+    assert_matches(stored_rollup, awkward_shop, "rfm_values_rollup")
 
 
 def test_values_at_all_levels_take_one_filtered_scan_and_one_shuffle(spark, shop):

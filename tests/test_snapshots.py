@@ -18,7 +18,7 @@ NOW = Settings()
 BEFORE = Settings(run_day=NOW.previous_day, backdated=True)
 
 
-def test_each_run_remembers_the_stored_one_and_a_failure_spoils_nothing(spark, awkward_shop, output):
+def test_a_run_remembers_the_stored_one_and_a_failure_spoils_nothing(spark, awkward_shop, output):
     def run(settings):
         return jobs.rfm_snapshot_l1(spark, awkward_shop, settings, output, seed_previous=False)
 
@@ -105,8 +105,8 @@ def test_spells_grow_run_by_run_and_ignore_a_run_they_have_seen(spark, awkward_s
 def test_a_restatement_replaces_the_stored_day(spark, awkward_shop, output):
     assert jobs.late_sales_restatement(spark, awkward_shop, NOW, output).count() > 0
     stored = Snapshots(spark, output, LEVEL1).scores([NOW.previous_day])
-    restated = f"SELECT {', '.join(stored.columns)} FROM (${{level1_runs}}) WHERE date_id = 20250402"
-    assert_same_rows(stored.collect(), run_sql(awkward_shop, restated).to_pylist())
+    restated = run_sql(awkward_shop, "FROM (${level1_runs}) WHERE date_id = 20250402")
+    assert_same_rows(stored.collect(), restated.select(stored.columns).to_pylist())
     assert jobs.late_sales_restatement(spark, awkward_shop, NOW, output).count() == 0
 
 

@@ -69,7 +69,8 @@ def test_merges_behave_like_a_dictionary_across_compactions(spark, output):
     keys = [None, 1, 2, 3, 4, 5]
     for step in range(7):
         removed = rng.sample(keys, 2)
-        changed = {key: [f"{step}a", f"{step}b"][: rng.choice([1, 2])] for key in rng.sample(keys, 2)}
+        versions = [f"{step}a", f"{step}b"]
+        changed = {key: versions[: rng.choice([1, 2])] for key in rng.sample(keys, 2)}
         expected = {key: names for key, names in expected.items() if key not in removed} | changed
         table.merge(
             days(spark, *[(key, name) for key, names in changed.items() for name in names]),
