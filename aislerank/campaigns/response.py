@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import to_day
-from aislerank.operators.lookup import lookup_join
+from aislerank.operators.lookup import Lookup, lookup_join
 from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales
 from aislerank.settings import Settings
 from aislerank.sources.warehouse import Warehouse
@@ -50,12 +50,16 @@ def responses(purchases: DataFrame, contacts: DataFrame, days: int = RESPONSE_DA
         return f"floor((unix_date({column}) + {days_later}) / {days})"
 
     reach = F.expr(f"sequence({block('contact_day', 1)}, {block('contact_day', days)})")
+    open_contacts = Lookup(
+        contacts.withColumn("block", F.explode(reach)),
+        ["customer_id", "category_level1", "block"],
+        first=F.min("block"),
+        last=F.max("block"),
+    )
+    in_reach = F.col("block").between(open_contacts.metrics["first"], open_contacts.metrics["last"])
+    candidates = purchases.withColumn("block", F.expr(block("sale_day", 0))).where(in_reach)
     return (
-        lookup_join(
-            purchases.withColumn("block", F.expr(block("sale_day", 0))),
-            contacts.withColumn("block", F.explode(reach)),
-            ["customer_id", "category_level1", "block"],
-        )
+        open_contacts.join(candidates)
         .withColumn("days_after", F.datediff("sale_day", "contact_day"))
         .where(F.col("days_after").between(1, days))
         .drop("block")

@@ -13,7 +13,7 @@ from aislerank.plans.sales import KNOWN_CUSTOMER, recent_sales
 from aislerank.plans.scoring import LEVEL1, values_by_window, weighted
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
-from aislerank.sinks.tables import KeyedTable
+from aislerank.sinks.keyed import KeyedTable
 from aislerank.sources.schemas import ORDER_LINE
 from aislerank.sources.warehouse import Source, Warehouse
 

@@ -107,11 +107,12 @@ def rfm_labels_sorted(
         *VALUE_COLUMNS,
         *LABEL_COLUMNS,
     )
-    files = min(shuffle_partitions(spark), MAX_ORDERED_FILES)
     file_order = ["sort_rank", *LEVEL1.member]
+    ranges = ranked.repartitionByRange(*file_order)
+    if shuffle_partitions(spark) > MAX_ORDERED_FILES:
+        ranges = ranked.repartitionByRange(MAX_ORDERED_FILES, *file_order)
     path = export_path(spark, output_dir, "rfm_labels_sorted", settings)
-    ordered = ranked.repartitionByRange(files, *file_order).sortWithinPartitions(*file_order)
-    ordered.write.option("maxRecordsPerFile", 0).parquet(path)
+    ranges.sortWithinPartitions(*file_order).write.option("maxRecordsPerFile", 0).parquet(path)
     return spark.read.schema(ranked.schema).parquet(path)
 
 
@@ -121,13 +122,14 @@ def batch_slices(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     slice_rows: int = 4_000_000,
-    slices_per_commit: int = 2048,
+    slices_per_commit: int | None = None,
 ) -> DataFrame:
     """Number the three-level rows by customer and deliver them in slices for a batch loader.
 
     Row `row_num` goes to slice floor(row_num / slice_rows). The numbering is stored first, so a
     restart continues with the same numbers. `slices` has one folder per slice, and `slice_log`
     lists those that are complete, with their first and last number; only the others are written.
+    By default, as many slices are committed together as the cluster can write at once.
     """
     delivery = f"{date_id(settings.run_day)}-by-{slice_rows}"
     folder = f"{output_folder(spark, output_dir)}/batch_slices/{delivery}"
@@ -141,8 +143,9 @@ def batch_slices(
     numbered = numbering.read()
     slice_count = numbered.count() // slice_rows + 1
 
-    for first in range(log.head().tags.get("slices_done", 0), slice_count, slices_per_commit):
-        ids = range(first, min(first + slices_per_commit, slice_count))
+    wave = slices_per_commit or spark.sparkContext.defaultParallelism
+    for first in range(log.head().tags.get("slices_done", 0), slice_count, wave):
+        ids = range(first, min(first + wave, slice_count))
         span = f"row_num >= {ids.start * slice_rows} AND row_num < {ids.stop * slice_rows}"
         slices.replace_partitions(numbered.where(span), ids)
         extents = (

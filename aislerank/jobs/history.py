@@ -5,25 +5,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import (
     date_id,
     month_end_before,
     month_ends_before,
+    month_index,
     to_date_id,
     to_day,
 )
 from aislerank.functions.labels import VALUE_COLUMNS
 from aislerank.operators.differences import differences
-from aislerank.plans.runs import PUBLISHED_NAMES, Snapshots, scored_runs, with_previous
+from aislerank.plans.runs import PUBLISHED_NAMES, Snapshots, scored_runs
 from aislerank.plans.sales import KNOWN_CUSTOMER
 from aislerank.plans.scoring import LEVEL1, score
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
-from aislerank.sinks.tables import KeyedTable
+from aislerank.sinks.keyed import KeyedTable
 from aislerank.sources.warehouse import Source, Warehouse
 
 
@@ -57,19 +58,19 @@ def write_month_ends(
 
     The previous segment is that of the month end directly before, and null if there was none.
     """
-    scores = known = score(warehouse, history.scheme, settings, days)
+    runs = score(warehouse, LEVEL1, settings, days)
     stored_neighbours = ({month_end_before(day) for day in days} - set(days)) & set(history.days())
     if stored_neighbours:
-        known = scores.unionByName(history.scores(sorted(stored_neighbours)))
-    previous = known.withColumn("date_id", _next_month_end("date_id"))
-    rows = with_previous(scores, previous, history.scheme, also_on=["date_id"])
-    history.table.replace_partitions(
-        rows.withColumnsRenamed(PUBLISHED_NAMES).hint("rebalance", "date_id"), map(date_id, days)
+        runs = runs.unionByName(history.scores(sorted(stored_neighbours)))
+    timeline = Window.partitionBy(*LEVEL1.member).orderBy(month_index("date_id"))
+    previous = F.max("rfm_category_id").over(timeline.rangeBetween(-1, -1))
+    day_ids = [date_id(day) for day in days]
+    rows = (
+        runs.withColumn("prev_rfm_category_id", F.when(F.expr(KNOWN_CUSTOMER), previous))
+        .where(F.col("date_id").isin(day_ids))
+        .withColumnsRenamed(PUBLISHED_NAMES)
     )
-
-
-def _next_month_end(column: str) -> Column:
-    return to_date_id(F.last_day(F.date_add(to_day(column), 1)))
+    history.table.replace_partitions(rows, day_ids)
 
 
 def segment_spells(
@@ -113,7 +114,7 @@ def _join_stays(stays: DataFrame, through_date_id: int) -> DataFrame:
     )
     breaks = F.expr("int(NOT next_segment <=> rfm_category_id)")
     return (
-        stays.withColumn("ends", _next_month_end("date_id"))
+        stays.withColumn("ends", to_date_id(F.last_day(F.date_add(to_day("date_id"), 1))))
         .withColumn("next_segment", successor)
         .withColumn("spell", F.sum(breaks).over(timeline) - breaks)
         .groupBy(*LEVEL1.member, "spell", "rfm_category_id")

@@ -11,7 +11,8 @@ from aislerank.plans.sales import KNOWN_CUSTOMER
 from aislerank.plans.scoring import HIERARCHY
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
-from aislerank.sinks.tables import KeyedTable, Table
+from aislerank.sinks.keyed import KeyedTable
+from aislerank.sinks.tables import Table
 from aislerank.sources.warehouse import Source, Warehouse
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import to_day
+from aislerank.models.per_category import solve_each
 from aislerank.operators.lookup import lookup_join
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
@@ -64,30 +65,24 @@ def customer_alive_model(
             )
         )
 
-    def fit_category(key: tuple, pools: pd.DataFrame) -> pd.DataFrame:
+    def fit_category(pools: pd.DataFrame) -> pd.DataFrame:
         is_large = pools.customers[pools.repeat_days > 0].sum() >= min_repeat_buyers
-        fitted = [(*key, *fit_parameters(pools))] if is_large else []
-        return pd.DataFrame(fitted, columns=["category_level1", *PARAMETERS])
+        return pd.DataFrame([fit_parameters(pools)] if is_large else [], columns=PARAMETERS)
 
     placement = catalog.categories_at(warehouse.products)
     histories = stage(summarise_per("customer_id", sales, placement, history))
-    parameters = (
-        histories.groupBy(
-            "category_level1",
-            "repeat_days",
-            F.expr(f"floor(log1p(last_day) * {STEPS_PER_LOG_DAY}) AS span"),
-            F.expr(f"floor(log1p(age_days - last_day) * {STEPS_PER_LOG_DAY}) AS silence"),
-        )
-        .agg(
-            F.count("*").alias("customers"),
-            F.avg("last_day").alias("last_day"),
-            F.avg("age_days").alias("age_days"),
-        )
-        .groupBy("category_level1")
-        .applyInPandas(
-            fit_category, "category_level1 string, r double, alpha double, a double, b double"
-        )
+    pooled = histories.groupBy(
+        "category_level1",
+        "repeat_days",
+        F.expr(f"floor(log1p(last_day) * {STEPS_PER_LOG_DAY}) AS span"),
+        F.expr(f"floor(log1p(age_days - last_day) * {STEPS_PER_LOG_DAY}) AS silence"),
+    ).agg(
+        F.count("*").alias("customers"),
+        F.avg("last_day").alias("last_day"),
+        F.avg("age_days").alias("age_days"),
     )
+    columns = ", ".join(f"{name} double" for name in PARAMETERS)
+    parameters = solve_each(pooled, ["category_level1"], fit_category, columns)
     stored = publish(parameters, f"{output_folder(spark, output_dir)}/alive_parameters")
     odds_gone = (
         "a / (b + repeat_days - 1) * pow((alpha + age_days) / (alpha + last_day), r + repeat_days)"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import date_id, to_day
+from aislerank.models.per_category import solve_each
 from aislerank.plans import catalog
 from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales
 from aislerank.plans.scoring import is_scorable
@@ -34,7 +35,7 @@ def learned_recency_bands(
     by_then = f"sale_date_id <= {date_id(window.day)}"
     days, fixed_cuts = settings.active_days, settings.recency_bands
 
-    def learn(key: tuple, counts: pd.DataFrame) -> pd.DataFrame:
+    def learn(counts: pd.DataFrame) -> pd.DataFrame:
         customers = np.bincount(counts.last_purchase, counts.customers, days)
         buyers = np.bincount(counts.last_purchase, counts.buyers, days)
         errors = band_errors(customers, buyers) / customers.sum()
@@ -42,7 +43,6 @@ def learned_recency_bands(
         fixed_loss = _loss(errors, np.minimum(fixed_cuts, days - 1))
         # Where the fixed bands are among the best, the two losses differ by float noise only.
         row = {
-            "category_level1": key[0],
             "customers": counts.customers.sum(),
             "buyers": counts.buyers.sum(),
             "cuts": cuts,
@@ -59,19 +59,15 @@ def learned_recency_bands(
         )
 
     placement = catalog.categories_at(warehouse.products)
-    return (
+    by_recency = (
         summarise_per("customer_id", sales.where(KNOWN_CUSTOMER), placement, before_and_after)
         .withColumn("last_purchase", F.datediff(F.lit(window.day), to_day("last_date_id")))
         .where(is_scorable(settings))
         .groupBy("category_level1", "last_purchase")
         .agg(F.count("*").alias("customers"), F.count_if("bought").alias("buyers"))
-        .groupBy("category_level1")
-        .applyInPandas(
-            learn,
-            "category_level1 string, customers bigint, buyers bigint, cuts array<int>,"
-            " loss double, fixed_loss double",
-        )
     )
+    columns = "customers bigint, buyers bigint, cuts array<int>, loss double, fixed_loss double"
+    return solve_each(by_recency, ["category_level1"], learn, columns)
 
 
 def band_errors(customers: np.ndarray, buyers: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.labels import METRICS
+from aislerank.models.per_category import solve_each
 from aislerank.operators.lookup import lookup_join
 from aislerank.plans.sales import KNOWN_CUSTOMER
 from aislerank.plans.scoring import LEVEL1, run_values
@@ -64,24 +65,19 @@ def rfm_clusters(
         *[f"coalesce(try_divide({m} - {m}_mean, {m}_deviation), 0) AS z_{m}" for m in METRICS],
     )
 
-    def place_centres(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    def place_centres(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(AXES)
         found = weighted_kmeans(cells[AXES].to_numpy(), cells.customers.to_numpy(), clusters)
         by_spend = found[np.argsort(found[:, -1], kind="stable")]
-        return pd.DataFrame([(*key, by_spend.tolist())], columns=[*category, "centres"])
+        return pd.DataFrame({"centres": [by_spend.tolist()]})
 
     cell = [
         F.expr(f"least(greatest(floor({axis} / {CELL_WIDTH}D), -{GRID_REACH}), {GRID_REACH})")
         for axis in AXES
     ]
     pooled = [F.count("*").alias("customers"), *[F.avg(axis).alias(axis) for axis in AXES]]
-    centres = (
-        points.groupBy(*category, F.array(*cell).alias("cell"))
-        .agg(*pooled)
-        .drop("cell")
-        .groupBy(*category)
-        .applyInPandas(place_centres, "category_level1 string, centres array<array<double>>")
-    )
+    grid = points.groupBy(*category, F.array(*cell).alias("cell")).agg(*pooled).drop("cell")
+    centres = solve_each(grid, category, place_centres, "centres array<array<double>>")
     gap = " + ".join(f"pow({axis} - centre[{i}], 2)" for i, axis in enumerate(AXES))
     nearest = f"array_min(transform(centres, (centre, id) -> struct({gap} AS gap, id AS id))).id"
     assigned = lookup_join(points, centres, category).withColumn("cluster_id", F.expr(nearest))

@@ -29,7 +29,7 @@ def lookalike_audience(
     settings: Settings = DEFAULTS,
     count: int = 5,
     orderings: int = 6,
-    cell_size: int = 8192,
+    cell_size: int = 4096,
 ) -> DataFrame:
     """For each of the shop's high-value customers, up to `count` others who buy the same leaves.
 

@@ -39,6 +39,9 @@ HISTORY_FEATURES = {
     "log_long_activity": "log1p(long_activity)",
 }
 
+# Spend beyond this many times the typical amount is taken for a typing error when calibrating.
+OUTLIER_FACTOR = 10
+
 # No amount is as large as e to this power; it keeps a wild extrapolation finite.
 MAX_LOG_SPEND = 80.0
 
@@ -119,9 +122,11 @@ def future_spend_model(
     def learn_amount() -> None:
         spenders, log_spend = training.where("actual_nmv > 0"), F.log("actual_nmv")
         fitted = LinearModel.fit(spenders, features, log_spend, "gaussian")
-        # The mean of a log-normal amount lies half the variance above the mean of its logarithm.
-        variance = spenders.agg(F.var_pop(log_spend - fitted.prediction())).head()[0] or 0.0
-        unbiased = replace(fitted, intercept=fitted.intercept + variance / 2)
+        # A fit on logarithms finds the typical amount, which is scaled up to the mean amount.
+        typical = F.exp(fitted.prediction())
+        plausible = F.least(F.col("actual_nmv").cast("double"), typical * OUTLIER_FACTOR)
+        shift = spenders.agg(F.log(F.sum(plausible) / F.sum(typical))).head()[0] or 0.0
+        unbiased = replace(fitted, intercept=fitted.intercept + shift)
         unbiased.save(spark, f"{folder}/amount_model")
 
     concurrently(spark, learn_chance, learn_amount)

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.sinks.folders import Folder
+from aislerank.sinks.folders import Journal
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,12 @@ class LinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Add this model as the newest version under `path`."""
-        versions = Folder(spark, path)
-        versions.add_json(f"{len(versions.names()) + 1:06d}.json", asdict(self))
+        Journal(spark, path).add(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        versions = Folder(spark, path)
-        return cls(**versions.read_json(versions.names()[-1]))
+        versions = Journal(spark, path)
+        return cls(**versions.read(versions.last_number()))
 
     def prediction(self) -> Column:
         terms = [f"{weight!r}D * {feature}" for feature, weight in self.weights.items()]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.money import or_zero, total
+from aislerank.models.per_category import solve_each
 from aislerank.plans.catalog import CATEGORY
 from aislerank.plans.runs import moves
 from aislerank.plans.sales import spend_since_previous_run
@@ -33,7 +34,7 @@ def segment_forecast(
     so this shows how today's base decays. A segment that was empty last time keeps its customers.
     """
 
-    def project(key: tuple, flows: pd.DataFrame) -> pd.DataFrame:
+    def project(flows: pd.DataFrame) -> pd.DataFrame:
         states, counts = _count_matrix(flows)
         sizes = [np.where(states == NOT_SCORED, 0, counts.sum(axis=0))]
         counts[states == NOT_SCORED] = 0
@@ -44,24 +45,20 @@ def segment_forecast(
         period, state = np.nonzero(sizes)
         return pd.DataFrame(
             {
-                "category_level1": key[0],
                 "period_number": period,
                 "segment": states[state],
                 "expected_customers": np.array(sizes)[period, state],
             }
         )
 
-    return (
+    counted = (
         moves(Warehouse.open(spark, source), LEVEL1, settings)
         .fillna(NOT_SCORED, MOVE)
         .groupBy("category_level1", *MOVE)
         .agg(F.count("*").alias("customers"))
-        .groupBy("category_level1")
-        .applyInPandas(
-            project,
-            "category_level1 string, period_number int, segment int, expected_customers double",
-        )
     )
+    columns = "period_number int, segment int, expected_customers double"
+    return solve_each(counted, LEVEL1.category, project, columns)
 
 
 def segment_lifetime_value(
@@ -79,7 +76,7 @@ def segment_lifetime_value(
         lambda: spend_since_previous_run(warehouse.sales, warehouse.products, settings),
     )
 
-    def solve(key: tuple, flows: pd.DataFrame) -> pd.DataFrame:
+    def solve(flows: pd.DataFrame) -> pd.DataFrame:
         states, counts = _count_matrix(flows)
         spend = np.zeros(len(states), dtype=object)
         np.add.at(spend, np.searchsorted(states, flows.old_segment), flows.later_nmv.to_numpy())
@@ -89,7 +86,6 @@ def segment_lifetime_value(
         carried = discount * counts[np.ix_(held, held)] / members[:, None]
         return pd.DataFrame(
             {
-                **dict(zip(CATEGORY, key)),
                 "rfm_category_id": states[held],
                 "customers": members,
                 "period_value": period_value,
@@ -97,19 +93,15 @@ def segment_lifetime_value(
             }
         )
 
-    return (
+    counted = (
         moved.where("old_segment IS NOT NULL")
         .fillna(NOT_SCORED, MOVE)
         .join(later, HIERARCHY.member, "left")
         .groupBy(*CATEGORY, *MOVE)
         .agg(F.count("*").alias("customers"), or_zero(total("later_nmv")).alias("later_nmv"))
-        .groupBy(*CATEGORY)
-        .applyInPandas(
-            solve,
-            "type_id int, details_id string, rfm_category_id int, customers bigint,"
-            " period_value double, lifetime_value double",
-        )
     )
+    columns = "rfm_category_id int, customers bigint, period_value double, lifetime_value double"
+    return solve_each(counted, CATEGORY, solve, columns)
 
 
 def _count_matrix(flows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from aislerank.sources.warehouse import Source, Warehouse
 # Days after which a customer's last purchase leaves them 1/e as warm.
 COOLING_DAYS = 240
 
-TRAITS = ("category_warmth", "shop_warmth", "category_habit")
+TRAITS = ("category_warmth", "shop_warmth", "category_habit", "shop_habit")
 
 
 def campaign_uplift_model(
@@ -95,6 +95,7 @@ def _described_members(warehouse: Warehouse, settings: Settings) -> DataFrame:
             f"{warmth('category_days')} AS category_warmth",
             f"{warmth('shop_days')} AS shop_warmth",
             f"1 - 1 / (1 + size({before('category_days')})) AS category_habit",
+            f"1 - 1 / (1 + size({before('shop_days')})) AS shop_habit",
             f"coalesce(exists(category_days, {answers}), false) AS bought",
         )
     )

@@ -69,15 +69,12 @@ def run_of(scores: DataFrame, day: date) -> DataFrame:
     return scores.where(f"date_id = {date_id(day)}")
 
 
-def with_previous(
-    current: DataFrame, previous: DataFrame, scheme: Scheme, also_on: Sequence[str] = ()
-) -> DataFrame:
+def with_previous(current: DataFrame, previous: DataFrame, scheme: Scheme) -> DataFrame:
     """Add the scheme's `prev_` columns; they are null for newcomers and for guests."""
     if not scheme.remembered:
         return current
-    keys = [*also_on, *scheme.member]
-    remembered = previous.selectExpr(*keys, *[f"{c} AS prev_{c}" for c in scheme.remembered])
-    joined = current.join(remembered, keys, "left")
+    renamed = [f"{column} AS prev_{column}" for column in scheme.remembered]
+    joined = current.join(previous.selectExpr(*scheme.member, *renamed), scheme.member, "left")
     return joined.selectExpr(*current.columns, *[f"prev_{c}" for c in scheme.remembered])
 
 

@@ -20,7 +20,8 @@ class Settings:
     """Parameters of a scoring run.
 
     Attributes:
-        run_day: the day from which recency is measured.
+        run_day: the day from which recency is measured. Set it for every real run; the command
+            line takes it from the warehouse's calendar.
         backdated: whether `run_day` lies in the past, so that later sales must be ignored. A run
             for the present also counts the few sales that are dated ahead.
         period_days: days between two regular runs, and the horizon of forecasts.

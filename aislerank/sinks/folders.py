@@ -5,17 +5,17 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Hadoop's file system client, for listings and small documents."""
+    """A folder reached through Hadoop's file system client."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -28,17 +28,28 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def read_json(self, name: str) -> Any:
-        stream = self._fs.open(self._path.suffix(f"/{name}"))
+
+class Journal(Folder):
+    """JSON documents numbered from 1, which are only ever added."""
+
+    def last_number(self) -> int:
+        """0 if there is none. Found by bisection, as listing a long journal would be slow."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+
+    def read(self, number: int) -> Any:
+        stream = self._fs.open(self._file(number))
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def add_json(self, name: str, document: Any) -> None:
-        """Make a new file appear complete or not at all; an existing one is never replaced."""
+    def add(self, document: Any, number: int | None = None) -> None:
+        """Make the next document appear complete or not at all; fails if `number` is taken."""
         draft = self._path.suffix(f"/.{uuid.uuid4().hex}")
-        final = self._path.suffix(f"/{name}")
+        final = self._file(number or self.last_number() + 1)
         stream = self._fs.create(draft, False)
         try:
             stream.write(json.dumps(document).encode())
@@ -47,6 +58,12 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{final.toString()} was added by another writer")
 
+    def _file(self, number: int) -> Any:
+        return self._path.suffix(f"/{number:012d}.json")
+
+    def _lacks(self, number: int) -> bool:
+        return not self._fs.exists(self._file(number))
+
 
 class ScratchFolder(Folder):
     """A new folder in the shared one that lasts no longer than the application."""

@@ -9,15 +9,15 @@ ever deleted: `Table.unused_folders` tells a retention job what may go.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislerank.sinks.folders import Folder
+from aislerank.sinks.folders import Folder, Journal
 
 # Data folders by the value of the partition column; "" is the only key without partitions.
 Pieces = dict[str, list[str]]
@@ -47,15 +47,15 @@ class Table:
         self.path = path
         self._partition_by = partition_by
         self._rows_per_file = rows_per_file
-        self._commits = Folder(spark, f"{path}/commits")
+        self._commits = Journal(spark, f"{path}/commits")
 
     def head(self) -> Commit:
         """The latest commit; version 0 before the first."""
-        names = self._commits.names()
-        return Commit(**self._commits.read_json(names[-1])) if names else Commit()
+        version = self._commits.last_number()
+        return Commit(**self._commits.read(version)) if version else Commit()
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        return self._commits.last_number() > 0
 
     def partitions(self) -> list[int]:
         """The partitions that were written, including those that turned out empty."""
@@ -104,7 +104,7 @@ class Table:
     def commit(self, base: Commit, schema: StructType, pieces: Pieces, tags: dict) -> None:
         """Publish the state that follows `base`; fails if someone else already did."""
         commit = Commit(base.version + 1, schema.jsonValue(), pieces, base.tags | tags)
-        self._commits.add_json(f"{commit.version:012d}.json", asdict(commit))
+        self._commits.add(asdict(commit), commit.version)
 
     def unused_folders(self) -> list[str]:
         """Writes that were replaced or never committed, for removal while no job is running."""
@@ -122,66 +122,6 @@ def combine(writes: Iterable[Pieces]) -> Pieces:
     return combined
 
 
-class KeyedTable:
-    """A table that is changed by key, at a cost that follows the change and not the table.
-
-    A merge stores only the changed keys, as a layer over the earlier rows; a read takes each key
-    from its newest layer. Once there are `max_layers` of them they are folded into one. A key may
-    have a few rows, which are then replaced together, and may contain nulls.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16):
-        self.keys = list(keys)
-        self._layers = Table(spark, path, partition_by="layer")
-        self._max_layers = max_layers
-
-    def head(self) -> Commit:
-        return self._layers.head()
-
-    def exists(self) -> bool:
-        return self._layers.exists()
-
-    def read(self) -> DataFrame:
-        head = self.head()
-        rows = self._layers.read([0], head)
-        if len(head.pieces) > 1:
-            changes = self._layers.read(range(1, len(head.pieces)), head)
-            newest = F.col("layer") == F.max("layer").over(Window.partitionBy(*self.keys))
-            current = changes.withColumn("newest", newest).where("newest AND NOT tombstone")
-            untouched = self._match(rows, changes, "left_anti")
-            rows = untouched.unionByName(current.drop("newest"))
-        return rows.drop("layer", "tombstone")
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the given keys."""
-        return self._match(self.read(), keys, "left_semi")
-
-    def replace(self, frame: DataFrame, **tags: Any) -> None:
-        """Make `frame` the whole table."""
-        head = self.head()
-        bottom = frame.withColumns({"tombstone": F.lit(False), "layer": F.lit(0)})
-        self._layers.commit(head, bottom.schema, {"0": []} | self._layers.write(bottom), tags)
-
-    def merge(self, rows: DataFrame, removed: DataFrame | None = None, **tags: Any) -> None:
-        """Delete the keys in `removed`, then give every key in `rows` those rows, in one commit."""
-        layers = self._layers.partitions()
-        if not layers:
-            self.replace(rows, **tags)
-            return
-        layer = rows.withColumn("tombstone", F.lit(False))
-        if removed is not None:
-            tombstones = removed.select(*self.keys, F.lit(True).alias("tombstone"))
-            layer = layer.unionByName(tombstones, allowMissingColumns=True)
-        self._layers.append(layer.withColumn("layer", F.lit(layers[-1] + 1)), **tags)
-        if len(layers) + 1 >= self._max_layers:
-            self.replace(self.read())
-
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.selectExpr(*[f"{key} AS wanted_{key}" for key in self.keys])
-        same_key = " AND ".join(f"{key} <=> wanted_{key}" for key in self.keys)
-        return rows.join(wanted, F.expr(same_key), how)
-
-
 def publish(frame: DataFrame, path: str, partition_by: str | None = None, **tags: Any) -> DataFrame:
     """Replace the table at `path` with `frame` and return it as readers now see it."""
     table = Table(frame.sparkSession, path, partition_by)

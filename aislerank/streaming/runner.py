@@ -10,7 +10,9 @@ on disk, unless the session names another state store.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,13 @@ from pyspark.sql import functions as F
 
 from aislerank.operators.staging import scratch_scope, stage
 from aislerank.sinks.folders import Folder
-from aislerank.sinks.tables import KeyedTable, Table
+from aislerank.sinks.keyed import KeyedTable
+from aislerank.sinks.tables import Table
 from aislerank.sources.schemas import SCHEMAS, conform
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -90,20 +94,28 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    uses_default_store = spark.conf.get(STATE_STORE_SETTING, None) is None
-    if uses_default_store:
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
+    with _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
-    finally:
-        if uses_default_store:
-            spark.conf.unset(STATE_STORE_SETTING)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose RocksDB for a query started in the block, which copies the session's settings."""
+    with _STARTING:
+        if spark.conf.get(STATE_STORE_SETTING, None):
+            yield
+            return
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        try:
+            yield
+        finally:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 def holds_batch(table: Table | KeyedTable, batch_id: int) -> bool:
     return table.head().tags.get("batch_id", -1) >= batch_id
 

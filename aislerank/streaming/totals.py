@@ -16,7 +16,7 @@ from aislerank.plans.sales import at_all_levels, at_level, completed_sales, rece
 from aislerank.plans.scoring import HIERARCHY
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
-from aislerank.sinks.tables import KeyedTable
+from aislerank.sinks.keyed import KeyedTable
 from aislerank.sources.warehouse import Warehouse
 from aislerank.streaming.runner import (
     CATCH_UP,

@@ -14,7 +14,8 @@ from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales, pur
 from aislerank.plans.scoring import LEVEL1, run_values, with_labels
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
-from aislerank.sinks.tables import KeyedTable, Table
+from aislerank.sinks.keyed import KeyedTable
+from aislerank.sinks.tables import Table
 from aislerank.sources.warehouse import Warehouse
 from aislerank.streaming.runner import CATCH_UP, Pace, arrivals, run_stream
 

@@ -3,7 +3,8 @@
 import os
 
 from aislerank import Settings, Warehouse, jobs
-from aislerank.sinks.tables import KeyedTable, Table
+from aislerank.sinks.keyed import KeyedTable
+from aislerank.sinks.tables import Table
 from tests.shops import HEADER
 from tests.support import (
     assert_matches,

@@ -3,7 +3,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aislerank.sinks.tables import KeyedTable, Table
+from aislerank.sinks.keyed import KeyedTable
+from aislerank.sinks.tables import Table
 from tests.support import frame_of, rows
 
 
@@ -63,9 +64,13 @@ def test_reading_before_the_first_commit_fails(spark, output):
         table.read()
 
 
-def test_merges_behave_like_a_dictionary_across_compactions(spark, output):
+@pytest.mark.parametrize("size", [0, 200])
+def test_merges_behave_like_a_dictionary_and_spare_a_large_table(spark, output, size):
     rng = random.Random(4)
-    table, expected = KeyedTable(spark, output, ["day"], max_layers=4), {}
+    table = KeyedTable(spark, output, ["day"], max_layers=4)
+    expected = {key: ["old"] for key in range(size)}
+    table.merge(days(spark, *[(key, "old") for key in expected]))
+    bottom = table.head().pieces["0"]
     keys = [None, 1, 2, 3, 4, 5]
     for step in range(7):
         removed = rng.sample(keys, 2)
@@ -82,3 +87,4 @@ def test_merges_behave_like_a_dictionary_across_compactions(spark, output):
         )
         assert table.head().tags == {"step": step}
         assert len(table.head().pieces) < 4
+    assert (table.head().pieces["0"] == bottom) is (size > 0)
