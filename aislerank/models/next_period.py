@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.dates import to_day
 from aislerank.functions.money import or_zero, total
-from aislerank.models.regression import LinearModel, by_predicted_band
+from aislerank.models.evaluation import areas_under_curve, by_predicted_band
+from aislerank.models.regression import LinearModel
 from aislerank.operators.lookup import lookup_join
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
@@ -55,7 +56,8 @@ def repurchase_propensity(
     """The `probability` that a customer buys again in a level-1 category, and if they `bought`.
 
     A logistic regression on the customer's history in the category and in the shop, and on the
-    category's pace. The model is stored, with a table of predicted against actual rates by decile.
+    category's pace. The model is stored, with its predicted against actual rates by decile, and
+    its area under the ROC curve beside that of ranking by recency alone.
     """
     warehouse = Warehouse.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/repurchase_propensity"
@@ -85,14 +87,16 @@ def repurchase_propensity(
     probability = LinearModel.load(spark, f"{folder}/model").prediction().alias("probability")
     held_out = examples.where("NOT for_training")
     scored = held_out.select(*pair, "last_purchase", "bought", probability)
-    quality = by_predicted_band(
-        scored,
-        "probability",
-        10,
+    rates = [
         F.expr("avg(int(bought)) AS share_bought"),
         F.expr("avg(pow(probability - int(bought), 2)) AS brier_score"),
+    ]
+    areas = areas_under_curve(scored, "bought", model="probability * 1e4", recency="-last_purchase")
+    concurrently(
+        spark,
+        lambda: publish(by_predicted_band(scored, "probability", 10, *rates), f"{folder}/quality"),
+        lambda: publish(areas, f"{folder}/ranking_quality"),
     )
-    publish(quality, f"{folder}/quality")
     return scored
 
 

@@ -1,4 +1,4 @@
-"""Fitting, storing and evaluating the linear models behind the predictions."""
+"""Fitting and storing the linear models behind the predictions."""
 
 from __future__ import annotations
 
@@ -46,14 +46,3 @@ class LinearModel:
         terms = [f"{weight!r}D * {feature}" for feature, weight in self.weights.items()]
         linear = " + ".join([f"{self.intercept!r}D", *terms])
         return F.expr(f"1 / (1 + exp(-({linear})))" if self.family == "binomial" else linear)
-
-
-def by_predicted_band(
-    scored: DataFrame, prediction: str, bands: int, *figures: Column
-) -> DataFrame:
-    """Aggregate `figures` over about equally large bands of rows, numbered by rising prediction."""
-    edges = scored.approxQuantile(prediction, [step / bands for step in range(1, bands)], 0.001)
-    band = " + ".join(["1", *(f"int({prediction} > {edge!r}D)" for edge in edges)])
-    return scored.groupBy(F.expr(band).alias("band")).agg(
-        F.count("*").alias("row_count"), F.avg(prediction).alias(f"mean_{prediction}"), *figures
-    )

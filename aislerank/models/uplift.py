@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.campaigns.response import RESPONSE_DAYS, campaign_members, category_purchases
-from aislerank.models.regression import LinearModel, by_predicted_band
+from aislerank.models.evaluation import by_predicted_band
+from aislerank.models.regression import LinearModel
 from aislerank.operators.staging import stage
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings

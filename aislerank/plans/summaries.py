@@ -48,11 +48,11 @@ def summarise_per(
 
     if not giants:
         return summary(sales, gather=True)
-    named_giants = [giant for giant in giants if giant is not None]
-    is_giant = F.when(F.isnull(owner), None in giants).otherwise(F.col(owner).isin(named_giants))
-    return summary(sales.where(~is_giant), gather=True).unionByName(
-        summary(sales.where(is_giant), gather=False)
-    )
+    is_giant = F.col(owner).isin([giant for giant in giants if giant is not None])
+    if None in giants:
+        is_giant |= F.isnull(owner)
+    ordinary = summary(sales.where(~is_giant.eqNullSafe(True)), gather=True)
+    return ordinary.unionByName(summary(sales.where(is_giant), gather=False))
 
 
 def _lookups(placement: DataFrame) -> tuple[Lookup | None, Lookup | None]:

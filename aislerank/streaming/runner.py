@@ -24,8 +24,14 @@ from aislerank.sinks.keyed import KeyedTable
 from aislerank.sinks.tables import Table
 from aislerank.sources.schemas import SCHEMAS, conform
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_DEFAULTS = {
+    f"{STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 _STARTING = threading.Lock()
 
 
@@ -106,14 +112,14 @@ def run_stream(
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Choose RocksDB for a query started in the block, which copies the session's settings."""
     with _STARTING:
-        if spark.conf.get(STATE_STORE_SETTING, None):
-            yield
-            return
-        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_DEFAULTS[name])
         try:
             yield
         finally:
-            spark.conf.unset(STATE_STORE_SETTING)
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def holds_batch(table: Table | KeyedTable, batch_id: int) -> bool:

@@ -57,7 +57,10 @@ def test_propensity_ranks_better_than_recency_and_is_calibrated(spark, shop, out
     assert sum(band.row_count for band in quality) == len(scored)
     if len(scored) >= 5000:
         by_recency = area_under_curve(-scored.last_purchase, scored.bought)
-        assert area_under_curve(scored.probability, scored.bought) > max(0.75, by_recency)
+        by_model = area_under_curve(scored.probability, scored.bought)
+        assert by_model > max(0.75, by_recency)
+        reported = Table(spark, f"{output}/repurchase_propensity/ranking_quality").read().collect()
+        assert dict(reported) == pytest.approx({"model": by_model, "recency": by_recency}, abs=1e-4)
         assert abs(scored.probability.mean() - scored.bought.mean()) < 0.03
 
 
