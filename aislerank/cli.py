@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=about.splitlines()[0].replace("%", "%%"), description=about
         )
-        command.add_argument("--source", required=True, help="folder of the input tables")
+        command.add_argument("--source", required=True, help="folder or JDBC URL of the inputs")
         command.add_argument("--output", required=True, help="folder of the stored results")
         command.add_argument(
             "--run-day", type=date.fromisoformat, help="by default, today in dim_date"

@@ -1,6 +1,7 @@
 """Batch jobs that keep stored tables: scoring, history, loading and deliveries."""
 
 from aislerank.jobs.changes import rfm_values_incremental, sales_change_merge
+from aislerank.jobs.database_sync import sync_database
 from aislerank.jobs.deliveries import (
     batch_slices,
     customer_category_profile,
@@ -30,4 +31,5 @@ __all__ = [
     "sales_change_merge",
     "sales_extract_load",
     "segment_spells",
+    "sync_database",
 ]

@@ -14,6 +14,7 @@ from aislerank.plans.scoring import LEVEL1, values_by_window, weighted
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.keyed import KeyedTable
+from aislerank.sinks.tables import Table
 from aislerank.sources.schemas import ORDER_LINE
 from aislerank.sources.warehouse import Source, Warehouse
 
@@ -37,20 +38,17 @@ class OrderLines:
         return self.table.read().where("NOT deleted").drop("deleted")
 
     def pending(self, changes: DataFrame) -> DataFrame:
-        """The latest change of each line, if it is newer than what is stored; staged."""
+        """The latest change of each line, if it is newer than what is stored."""
         state = F.struct(*ORDER_LINE, "change_id", F.expr("op = 'D' AS deleted"))
         latest = changes.groupBy("order_item_id").agg(F.max_by(state, "change_id").alias("line"))
         applied = self.table.read().where("change_id IS NOT NULL")
-        return stage(
+        return (
             latest.select("line.*")
             .join(applied.selectExpr("order_item_id", "change_id AS seen"), "order_item_id", "left")
             .where("seen IS NULL OR change_id > seen")
             .drop("seen")
         )
 
-    def apply(self, pending: DataFrame) -> None:
-        self.table.merge(pending)
-
 
 class CustomerValues:
     """Stored level-1 values of customers, kept equal to a recomputation from `OrderLines`.
@@ -64,6 +62,7 @@ class CustomerValues:
         spark = placement.sparkSession
         self.lines = OrderLines(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/customer_values", LEVEL1.member)
+        self._intended = Table(spark, f"{folder}/changes_in_progress")
         self._placement = Lookup(placement, ["item_id"])
         self._settings = settings
         self._customers = customers
@@ -79,11 +78,20 @@ class CustomerValues:
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply changes to values and lines, and return the pairs whose values they altered.
 
-        A latest date or a distinct count cannot be taken back by subtraction, so the pairs that a
-        change touches, before or after it, are recomputed from their lines. Values are committed
-        before lines: after a failure in between, the same changes are still pending.
+        That takes two commits, so the changes are stored first. If a call fails between the two,
+        the next one finishes its changes before it looks at new ones.
+        """
+        if self._intended.head().version > self.lines.table.head().tags.get("finished", 0):
+            self._finish()
+        self._intended.replace(self.lines.pending(changes))
+        return self._finish()
+
+    def _finish(self) -> DataFrame:
+        """Recompute the pairs that the stored changes touch, before or after, from their lines.
+
+        A latest date or a distinct count cannot be taken back by subtraction.
         """
-        pending = self.lines.pending(changes)
+        pending = self._intended.read()
         before = self.lines.read()
         new_versions = pending.where("NOT deleted").drop("deleted")
         old_versions = before.join(pending, "order_item_id", "left_semi")
@@ -102,7 +110,7 @@ class CustomerValues:
             altered.where("action <> 'delete'").drop("action"),
             removed=altered.where("action = 'delete'"),
         )
-        self.lines.apply(pending)
+        self.lines.table.merge(pending, finished=self._intended.head().version)
         return altered
 
     def _placed(self, lines: DataFrame) -> DataFrame:
@@ -125,7 +133,7 @@ def sales_change_merge(
     warehouse = Warehouse.open(spark, source)
     lines = OrderLines(spark, output_folder(spark, output_dir))
     lines.load_once(warehouse.sales)
-    lines.apply(lines.pending(warehouse.table("order_item_change")))
+    lines.table.merge(lines.pending(warehouse.table("order_item_change")))
     return lines.read()
 
 

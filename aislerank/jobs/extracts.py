@@ -140,7 +140,7 @@ def _mark_superseded(parsed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _store_latest(sales: Table, stored: DataFrame, loaded: DataFrame) -> None:
-    """Append the new lines; rewrite only the dates that hold a version they replace."""
+    """Append the new lines; rewrite only the few dates that hold a version they replace."""
     if not sales.exists():
         sales.replace(loaded.hint("rebalance", DATE_FIELD))
         return

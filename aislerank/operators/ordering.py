@@ -61,7 +61,10 @@ def top_rows(
     """The first `count` rows of each group, with their `place` from 1.
 
     Spark applies a limit on `row_number` in every task before the shuffle as well, so a group
-    receives at most `count` rows from each.
+    receives at most `count` rows from each. It does so only for small limits.
     """
+    if count > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        leading = with_positions(frame, keys, order).where(F.col("position") <= count)
+        return leading.selectExpr(*frame.columns, "int(position) AS place")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("place", place).where(F.col("place") <= count)

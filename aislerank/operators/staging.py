@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from aislerank.sinks.folders import ScratchFolder
+from aislerank.sinks.folders import NO_SUCCESS_MARKER, ScratchFolder
 
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 _session_scratch = lru_cache(maxsize=8)(ScratchFolder)
@@ -26,7 +26,7 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or frame.sparkSession
     scratch = _scope.get() or _session_scratch(spark)
     path = f"{scratch.path}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -40,7 +40,7 @@ from aislerank.sources.warehouse import Source, Warehouse
 GAPS = "transform(slice(days, 2, size(days)), (day, i) -> datediff(day, days[i]))"
 
 
-def _purchase_days(sales: DataFrame, placement: DataFrame) -> DataFrame:
+def _days_per_customer(sales: DataFrame, placement: DataFrame) -> DataFrame:
     """Each known customer's purchase `days` in every category of the placement."""
     category = [column for column in placement.columns if column != "item_id"]
     known = sales.where(KNOWN_CUSTOMER)
@@ -60,7 +60,7 @@ def repurchase_intervals(
     category = Window.partitionBy(*CATEGORY)
     percentiles = {"p25_days": 0.25, "median_days": 0.5, "p90_days": 0.9}
     return (
-        _purchase_days(sales, catalog.categories(warehouse.products))
+        _days_per_customer(sales, catalog.categories(warehouse.products))
         .selectExpr(*CATEGORY, f"posexplode({GAPS}) AS (nth, gap)")
         .groupBy(*CATEGORY, "gap")
         .agg(F.count("*").alias("seen"), F.expr("count_if(nth = 0) AS first_gaps"))
@@ -149,7 +149,7 @@ def active_customers_daily(
 
     # Days are numbered with the run day as 0. `lasts` is how long a purchase stays the latest.
     purchases = (
-        _purchase_days(sales, catalog.categories_at(warehouse.products))
+        _days_per_customer(sales, catalog.categories_at(warehouse.products))
         .selectExpr("category_level1", "days", "posexplode(days) AS (nth, day)")
         .groupBy(
             "category_level1",
@@ -212,7 +212,7 @@ def second_purchase_survival(
     waited = F.datediff(F.coalesce(F.get("days", 1), F.lit(settings.run_day)), F.get("days", 0))
     category = Window.partitionBy("category_level1")
     return (
-        _purchase_days(sales, catalog.categories_at(warehouse.products))
+        _days_per_customer(sales, catalog.categories_at(warehouse.products))
         .groupBy("category_level1", waited.alias("elapsed_days"))
         .agg(F.count("*").alias("ended"), F.expr("count_if(size(days) > 1) AS came_back"))
         .withColumn("at_risk", F.sum("ended").over(category.orderBy(F.desc("elapsed_days"))))
@@ -240,9 +240,10 @@ def overdue_customers(
     warehouse = Warehouse.open(spark, source)
     pair = ["category_level2", "customer_id"]
     sales = completed_sales(warehouse.sales, settings, settings.window().first, settings.run_day)
+    placement = catalog.categories_at(warehouse.products, "category_level2")
     regulars, placed = concurrently(
         spark,
-        lambda: _purchase_days(sales, catalog.categories_at(warehouse.products, "category_level2")),
+        lambda: _days_per_customer(sales, placement),
         lambda: at_level(sales, warehouse.products, "category_level2"),
     )
     latest = F.array_max("days")

@@ -10,6 +10,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Write option for folders that nobody looks at before the writing job has returned.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder reached through Hadoop's file system client."""

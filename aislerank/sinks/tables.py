@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislerank.sinks.folders import Folder, Journal
+from aislerank.sinks.folders import NO_SUCCESS_MARKER, Folder, Journal
 
 # Data folders by the value of the partition column; "" is the only key without partitions.
 Pieces = dict[str, list[str]]
@@ -93,7 +93,7 @@ class Table:
         """Write files that no reader sees until they are passed to `commit`."""
         name = f"write=w{uuid.uuid4().hex}"
         target = f"{self.path}/data/{name}"
-        writer = frame.write.option("maxRecordsPerFile", self._rows_per_file)
+        writer = frame.write.options(maxRecordsPerFile=self._rows_per_file, **NO_SUCCESS_MARKER)
         if self._partition_by is None:
             writer.parquet(target)
             return {"": [name]}

@@ -8,8 +8,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislerank.sources.warehouse import Warehouse
-
 # The tables that grow, and the number column by whose ranges each is read in parallel.
 SPLIT_COLUMNS = {
     "sales_order_item": "order_item_id",
@@ -38,17 +36,14 @@ class Database:
         self._properties = dict(properties or {})
         self._connections = connections
 
-    def warehouse(self) -> Warehouse:
-        """The input tables; filters and column lists are pushed down to the database."""
-        return Warehouse(self.spark, lambda table: self.read(table, SPLIT_COLUMNS.get(table)))
-
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+    def read(self, table: str) -> DataFrame:
+        """A table; filters and column lists are pushed down to the database."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self._properties}
         reader = self.spark.read.format("jdbc").options(url=self._url, dbtable=table, **options)
-        if split_by:
+        if split_by := SPLIT_COLUMNS.get(table):
             extent = f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}'
             with self.transaction() as session:
-                low, high = session.numbers(extent)
+                ((low, high),) = session.numbers(extent)
             reader = reader.options(
                 partitionColumn=split_by,
                 lowerBound=low,
@@ -95,8 +90,10 @@ class Transaction:
     def execute(self, sql: str) -> None:
         self._statement.executeUpdate(sql)
 
-    def numbers(self, sql: str) -> list[int]:
-        """The integers in the one row that an aggregate query returns; null gives 0."""
-        result = self._statement.executeQuery(sql)
-        result.next()
-        return [result.getLong(i + 1) for i in range(result.getMetaData().getColumnCount())]
+    def numbers(self, sql: str) -> list[list[int]]:
+        """The rows of a small query over integers; null gives 0."""
+        result, rows = self._statement.executeQuery(sql), []
+        width = result.getMetaData().getColumnCount()
+        while result.next():
+            rows.append([result.getLong(column + 1) for column in range(width)])
+        return rows

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aislerank.functions.dates import date_id, parse_date_id
 from aislerank.functions.labels import LABELS, METRICS
 from aislerank.session import concurrently
+from aislerank.sources.database import Database
 from aislerank.sources.schemas import InputError, conform
 
 
@@ -29,9 +30,11 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Warehouse:
-        """The warehouse in a folder that holds `<table>.parquet`, or `source` if it is one."""
+        """The warehouse in a folder of `<table>.parquet` or at a JDBC URL, or `source` itself."""
         if isinstance(source, Warehouse):
             return source
+        if str(source).startswith("jdbc:"):
+            return cls(spark, Database(spark, source).read)
         return cls(spark, lambda name: spark.read.parquet(f"{source}/{name}.parquet"))
 
     def table(self, name: str) -> DataFrame:

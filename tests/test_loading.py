@@ -5,7 +5,7 @@ import os
 from aislerank import Settings, Warehouse, jobs
 from aislerank.sinks.keyed import KeyedTable
 from aislerank.sinks.tables import Table
-from tests.shops import HEADER
+from tests.shops import HEADER, ago, change, product, sale, write_shop
 from tests.support import (
     assert_matches,
     assert_same_rows,
@@ -15,6 +15,8 @@ from tests.support import (
     run_sql,
 )
 
+PAIR = ["category_level1", "customer_id"]
+
 
 def with_changes(spark, shop, condition):
     warehouse = Warehouse.open(spark, shop)
@@ -49,10 +51,26 @@ def test_incremental_values_end_equal_to_a_recomputation(spark, awkward_shop, ou
         FROM (${dated_lines}) JOIN (${item_categories}) USING (item_id)
         WHERE type_id = 1 AND order_status = 4 AND day >= '2023-06-12' AND customer_id IS NOT NULL
         GROUP BY ALL"""
-    stored = KeyedTable(spark, layers.path, ["category_level1", "customer_id"]).read()
+    stored = KeyedTable(spark, layers.path, PAIR).read()
     assert_same_rows(stored.collect(), run_sql(awkward_shop, recomputed).to_pylist())
 
 
+def test_a_half_applied_change_is_finished_before_a_newer_one(spark, tmp_path, output):
+    handovers = [change(1, "U", sale(1, 2, 5)), change(2, "U", sale(1, 3, 5))]
+    shop = write_shop(
+        tmp_path / "shop",
+        sales_order_item=[sale(1, 1, 5)],
+        dim_product=[product(1)],
+        order_item_change=handovers,
+    )
+    first_only = with_changes(spark, shop, "change_id = 1")
+    with failing_commit("order_lines", after=1):
+        jobs.rfm_values_incremental(spark, first_only, Settings(), output)
+    jobs.rfm_values_incremental(spark, shop, Settings(), output)
+    stored = KeyedTable(spark, f"{output}/incremental_values/customer_values", PAIR).read()
+    assert rows(stored) == [("food", 3, ago(5), 1, 10)]
+
+
 def test_loading_the_same_extract_lines_again_adds_nothing(spark, awkward_shop, output):
     for _ in range(2):
         verdicts = jobs.sales_extract_load(spark, awkward_shop, output)

@@ -99,6 +99,12 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
     assert rows(top) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
 
 
+def test_long_top_lists_avoid_a_window_over_the_group(spark):
+    top = top_rows(spark.range(5000).withColumn("odd", F.expr("id % 2")), ["odd"], ["id"], 2000)
+    assert "Window" not in plan_of(top)
+    assert sorted(rows(top)) == [(n, n % 2, n // 2 + 1) for n in range(4000)]
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Half of the rows have the key 7, and a quarter have none."""
