@@ -73,7 +73,7 @@ class CustomerValues:
         span = f"{window.first}/{window.last}"
         self.lines.load_once(sales)
         if self.table.head().tags.get("window") != span:
-            self.table.replace(self._values(self._placed(self.lines.read())), window=span)
+            self.table.replace(self._values(self._counted(self.lines.read())), window=span)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply changes to values and lines, and return the pairs whose values they altered.
@@ -87,7 +87,7 @@ class CustomerValues:
         return self._finish()
 
     def _finish(self) -> DataFrame:
-        """Recompute the pairs that the stored changes touch, before or after, from their lines.
+        """Recompute, from their lines, the customers whom the stored changes touch.
 
         A latest date or a distinct count cannot be taken back by subtraction.
         """
@@ -95,15 +95,18 @@ class CustomerValues:
         before = self.lines.read()
         new_versions = pending.where("NOT deleted").drop("deleted")
         old_versions = before.join(pending, "order_item_id", "left_semi")
-        after = before.join(pending, "order_item_id", "left_anti").unionByName(new_versions)
-
-        # Pairs are matched as structs, in which the null customer of guests equals itself.
-        pair = F.struct(*LEVEL1.member).alias("pair")
-        touched = self._placed(old_versions.unionByName(new_versions)).select(pair).distinct()
-        affected = Lookup(touched, ["pair"])
-        their_sales = affected.join(self._placed(after).select("*", pair), "left_semi")
-        stored = self.table.rows_for(affected.frame.select("pair.*"))
-        altered = differences(stored, self._values(their_sales), LEVEL1.member)
+
+        # Customers are matched as structs, in which the null customer of guests equals itself.
+        owner = F.struct("customer_id").alias("owner")
+        versions = self._counted(old_versions.unionByName(new_versions))
+        touched = Lookup(versions.select(owner).distinct(), ["owner"])
+
+        def theirs(rows: DataFrame) -> DataFrame:
+            return touched.join(rows.select("*", owner), "left_semi").drop("owner")
+
+        unchanged = theirs(self._counted(before)).join(pending, "order_item_id", "left_anti")
+        recomputed = self._values(unchanged.unionByName(self._counted(new_versions)))
+        altered = differences(theirs(self.table.read()), recomputed, LEVEL1.member)
         altered = stage(altered.select(*LEVEL1.member, "action", "new.*"))
 
         self.table.merge(
@@ -113,12 +116,12 @@ class CustomerValues:
         self.lines.table.merge(pending, finished=self._intended.head().version)
         return altered
 
-    def _placed(self, lines: DataFrame) -> DataFrame:
-        sales = recent_sales(lines, self._settings).where(self._customers)
-        return weighted(self._placement.join(sales))
+    def _counted(self, lines: DataFrame) -> DataFrame:
+        return recent_sales(lines, self._settings).where(self._customers)
 
     def _values(self, sales: DataFrame) -> DataFrame:
-        values = values_by_window(sales, LEVEL1.member, [self._settings.window()])
+        placed = weighted(self._placement.join(sales))
+        values = values_by_window(placed, LEVEL1.member, [self._settings.window()])
         return values.select(*LEVEL1.member, "last_date_id", "order_count", "nmv")
 
 

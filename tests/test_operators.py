@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from aislerank.operators import cooccurrence
 from aislerank.operators.cooccurrence import count_together
 from aislerank.operators.differences import differences
 from aislerank.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
@@ -144,7 +145,8 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark, skewed, name
         assert not Lookup(names.withColumn("name", F.repeat("name", 100)), ["key"]).is_broadcast
 
 
-def test_count_together_equals_listing_the_pairs(spark):
+def test_count_together_equals_listing_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "BLOCK_ROWS", 20)
     rng = random.Random(3)
     labels = ["", "a", "a ", "B", "～", "\U0001f600"]
     records = [
