@@ -69,6 +69,8 @@ def segment_lifetime_value(
     `period_value` is what its members spent per head in the period that followed. `lifetime_value`
     adds the discounted value of the segments that they moved to; leaving is worth nothing.
     """
+    if not 0 <= discount < 1:
+        raise ValueError("discount must be at least 0 and below 1")
     warehouse = Warehouse.open(spark, source)
     moved, later = concurrently(
         spark,
@@ -89,7 +91,7 @@ def segment_lifetime_value(
                 "rfm_category_id": states[held],
                 "customers": members,
                 "period_value": period_value,
-                "lifetime_value": np.linalg.solve(np.eye(len(members)) - carried, period_value),
+                "lifetime_value": discounted_sum(carried, period_value),
             }
         )
 
@@ -104,6 +106,16 @@ def segment_lifetime_value(
     return solve_each(counted, CATEGORY, solve, columns)
 
 
+def discounted_sum(carried: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The solution v of v = values + carried @ v, by doubling the periods counted in each step.
+
+    Unlike elimination this never subtracts, so one segment's huge value cannot blur a small one.
+    """
+    while carried.any():
+        values, carried = values + carried @ values, carried @ carried
+    return values
+
+
 def _count_matrix(flows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted states, and the customers who went from each (row) to each (column)."""
     states = np.union1d(flows.old_segment, flows.new_segment)

@@ -61,28 +61,33 @@ def exact_quantiles(
     series = [*keys, "metric"]
     target = [*series, "cut"]
     columns = ", ".join(quantiles.column for quantiles in wanted)
-    values = frame.selectExpr(*keys, f"posexplode(array({columns})) AS (metric, value)")
-    values = values.where("value IS NOT NULL")
-
-    log_bucket = f"bigint(signum(value) * log1p(abs(double(value))) * {LOG_STEPS})"
+    # Without coalesce, Spark would compute this join key a second time to test it for null.
+    magnitude = f"coalesce(bigint(signum(value) * log1p(abs(double(value))) * {LOG_STEPS}), 0)"
+    values = (
+        frame.selectExpr(*keys, f"posexplode(array({columns})) AS (metric, value)")
+        .where("value IS NOT NULL")
+        .withColumn("magnitude", F.expr(magnitude))
+    )
     ranks = ", ".join(
         f"array({', '.join(rank_of(fraction, 'size') for fraction in quantiles.fractions)})"
         for quantiles in wanted
     )
     buckets = (
-        _histogram(values, series, log_bucket)
+        _histogram(values, series, "magnitude")
         .withColumn("size", F.sum("held").over(Window.partitionBy(*series)))
         .selectExpr("*", f"posexplode(array({ranks})[metric]) AS (cut, rank)")
     )
     located = _holding_rank(buckets, target)
     while True:
-        search = Lookup(located, series, widest=F.expr("max(if(low < high, held, 0))"))
+        widest = F.expr("max(if(low < high, held, 0))")
+        search = Lookup(located, [*series, "magnitude"], widest=widest)
         settled = search.frame.where("low = high")
         candidates = search.join(values).where("low < high AND value >= low AND value <= high")
         if (search.metrics["widest"] or 0) <= max_sorted_rows:
             break
         part = f"bigint(double(value - low) / double(high - low) * {SUBDIVISIONS})"
-        finer = _histogram(candidates, [*target, "rank"], part)
+        parts = candidates.withColumn("part", F.expr(part))
+        finer = _histogram(parts, [*target, "magnitude", "rank"], "part")
         located = _holding_rank(finer, target).unionByName(settled)
 
     types = dict(frame.dtypes)
@@ -107,9 +112,9 @@ def exact_quantiles(
 
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     """Per key and bucket: the values it holds, their range, and the values in lower buckets."""
-    through = F.sum("held").over(Window.partitionBy(*keys).orderBy("bucket"))
+    through = F.sum("held").over(Window.partitionBy(*keys).orderBy(bucket))
     return (
-        values.groupBy(*keys, F.expr(bucket).alias("bucket"))
+        values.groupBy(*keys, bucket)
         .agg(F.count("*").alias("held"), F.min("value").alias("low"), F.max("value").alias("high"))
         .withColumn("below", through - F.col("held"))
     )
@@ -118,7 +123,7 @@ def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame
 def _holding_rank(buckets: DataFrame, target: Sequence[str]) -> DataFrame:
     """The bucket that holds each target's `rank`, with the rank counted from the bucket's start."""
     holding = buckets.where("rank > below AND rank <= below + held")
-    return holding.selectExpr(*target, "rank - below AS rank", "held", "low", "high")
+    return holding.selectExpr(*target, "magnitude", "rank - below AS rank", "held", "low", "high")
 
 
 def sketched_quantiles(

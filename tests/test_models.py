@@ -13,6 +13,7 @@ from aislerank import Warehouse, models
 from aislerank.models.alive import PARAMETERS, fit_parameters
 from aislerank.models.bands import band_errors, best_cuts
 from aislerank.models.clusters import AXES
+from aislerank.models.transitions import discounted_sum
 from aislerank.sinks.tables import Table
 from tests.support import assert_same_rows, run_sql
 
@@ -211,6 +212,13 @@ def test_the_fit_copes_with_a_best_point_on_the_edge_of_the_range(histories):
     assert log_likelihood(rows, *fitted) > best_by_random_search(rows, 4000) - 0.001
 
 
+def test_a_huge_lifetime_value_does_not_blur_the_small_ones():
+    chances = np.array([[1, 0, 0], [0.5, 0.25, 0.25], [0, 0, 1]])
+    worthless, huge, small = discounted_sum(0.9 * chances, np.array([0, 1e15, 0.01]))
+    assert worthless == 0
+    assert (huge, small) == pytest.approx((1e15 / 0.775, 0.1), rel=1e-12)
+
+
 def test_clusters_are_tight_and_settled(spark, shop):
     result = models.rfm_clusters(spark, shop).toPandas().set_index(PAIR).sort_index()
     raw = """
