@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import to_day
@@ -40,8 +40,8 @@ HISTORY_FEATURES = {
     "log_long_activity": "log1p(long_activity)",
 }
 
-# Spend beyond this many times the typical amount is taken for a typing error when calibrating.
-OUTLIER_FACTOR = 10
+# In calibration nobody counts for more than this many deviations above the mean, on a log scale.
+CEILING_DEVIATIONS = 2.5
 
 # No amount is as large as e to this power; it keeps a wild extrapolation finite.
 MAX_LOG_SPEND = 80.0
@@ -124,14 +124,8 @@ def future_spend_model(
         fitted.save(spark, f"{folder}/chance_model")
 
     def learn_amount() -> None:
-        spenders, log_spend = training.where("actual_nmv > 0"), F.log("actual_nmv")
-        fitted = LinearModel.fit(spenders, features, log_spend, "gaussian")
-        # A fit on logarithms finds the typical amount, which is scaled up to the mean amount.
-        typical = F.exp(fitted.prediction())
-        plausible = F.least(F.col("actual_nmv").cast("double"), typical * OUTLIER_FACTOR)
-        shift = spenders.agg(F.log(F.sum(plausible) / F.sum(typical))).head()[0] or 0.0
-        unbiased = replace(fitted, intercept=fitted.intercept + shift)
-        unbiased.save(spark, f"{folder}/amount_model")
+        fitted = _fit_log_amount(training.where("actual_nmv > 0"), features)
+        fitted.save(spark, f"{folder}/amount_model")
 
     concurrently(spark, learn_chance, learn_amount)
     chance = LinearModel.load(spark, f"{folder}/chance_model").prediction()
@@ -150,6 +144,20 @@ def future_spend_model(
     return scored
 
 
+def _fit_log_amount(spenders: DataFrame, features: Sequence[str]) -> LinearModel:
+    """A fit on logarithms finds the typical amount; it is raised until the totals agree."""
+    actual = F.log("actual_nmv")
+    fitted = LinearModel.fit(spenders, features, actual, "gaussian")
+    (ceiling,) = spenders.agg(F.avg(actual) + CEILING_DEVIATIONS * F.stddev_pop(actual)).head()
+
+    def limited_total(log_amount: Column) -> Column:
+        return F.sum(F.exp(F.least(log_amount, F.lit(ceiling))))
+
+    shortfall = limited_total(actual) / limited_total(fitted.prediction())
+    (shift,) = spenders.agg(F.log(shortfall)).head()
+    return replace(fitted, intercept=fitted.intercept + (shift or 0.0))
+
+
 def _usable_sales(warehouse: Warehouse, settings: Settings) -> DataFrame:
     first = settings.days_before(2 * settings.period_days + settings.lookback_days)
     return completed_sales(warehouse.sales, settings, first, settings.run_day).where(KNOWN_CUSTOMER)
