@@ -5,8 +5,8 @@ from __future__ import annotations
 import argparse
 import ast
 import inspect
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, fields, is_dataclass
 from datetime import date
 from typing import Any
 
@@ -25,6 +25,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name in package.__all__
 }
 
+# Parameters that come from the session or from flags of their own, not from --set.
+HAVE_FLAGS = {"spark", "source", "output_dir", "run_day", "backdated"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, store its result if the job keeps no tables of its own, and show some rows."""
@@ -41,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["settings"] = Settings(**chosen)
     if "pace" in accepted:
         options["pace"] = Pace(**_take(options, Pace))
-    if unknown := options.keys() - accepted.keys():
+    if unknown := options.keys() - (accepted.keys() - HAVE_FLAGS):
         parser.error(f"{args.job} has no setting {', '.join(sorted(unknown))}")
 
     if "output_dir" in accepted:
@@ -57,7 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=about.splitlines()[0].replace("%", "%%"), description=about
+            name,
+            help=about.splitlines()[0].replace("%", "%%"),
+            description=about,
+            epilog="\n  ".join(["names for --set, with their defaults:", *_adjustable(job)]),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--source", required=True, help="folder or JDBC URL of the inputs")
         command.add_argument("--output", required=True, help="folder of the stored results")
@@ -70,12 +77,20 @@ def _parser() -> argparse.ArgumentParser:
             action="append",
             default=[],
             metavar="NAME=VALUE",
-            help="a threshold such as lookback_days, or a parameter of the job",
+            help="a threshold or a parameter of the job; may be repeated",
         )
         command.add_argument("--show", type=int, default=20, help="result rows to print")
     return parser
 
 
+def _adjustable(job: Callable[..., DataFrame]) -> Iterator[str]:
+    """NAME=DEFAULT for the job's own parameters and the fields of its settings."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        default = parameter.default
+        choices = asdict(default) if is_dataclass(default) else {name: default}
+        yield from (f"{key}={value!r}" for key, value in choices.items() if key not in HAVE_FLAGS)
+
+
 def _assignment(text: str) -> tuple[str, Any]:
     name, value = text.split("=", 1)
     try:

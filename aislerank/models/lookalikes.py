@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aislerank.functions.labels import is_high_value
 from aislerank.operators.cooccurrence import incidence_matrix
+from aislerank.operators.lookup import lookup_join
 from aislerank.operators.ordering import top_rows, with_positions
 from aislerank.operators.staging import stage
 from aislerank.plans.runs import current_run
@@ -42,7 +43,7 @@ def lookalike_audience(
     def leaf_sets() -> DataFrame:
         sales = recent_sales(warehouse.sales, settings).where(KNOWN_CUSTOMER)
         by_customer = at_level(sales, warehouse.products, "leaf").groupBy("customer_id")
-        return stage(by_customer.agg(F.collect_set("leaf").alias("leaves")))
+        return stage(by_customer.agg(F.sort_array(F.collect_set("leaf")).alias("leaves")))
 
     sets, run = concurrently(spark, leaf_sets, lambda: current_run(warehouse, WHOLE_BASE, settings))
     models = run.where(is_high_value()).selectExpr("customer_id", "true AS is_model")
@@ -51,7 +52,26 @@ def lookalike_audience(
 
 
 def nearest_sets(customers: DataFrame, count: int, orderings: int, cell_size: int) -> DataFrame:
-    """For each customer with `is_model`, the other customers whose `leaves` are most alike.
+    """For each customer with `is_model`, the other customers whose sorted `leaves` are most alike.
+
+    Customers with the same set are searched once: equal models have the same neighbours, and of
+    equal others only the `count` with the least ids can be among anybody's.
+    """
+    firsts = top_rows(customers, ["is_model", "leaves"], ["customer_id"], count)
+    distinct = stage(firsts.where("NOT is_model OR place = 1").drop("place"))
+    as_model = ["leaves", "customer_id AS model_customer_id"]
+    neighbours = (
+        _search(distinct, count, orderings, cell_size)
+        .join(distinct.where("is_model").selectExpr(*as_model), "model_customer_id")
+        .drop("model_customer_id")
+    )
+    models = customers.where("is_model").selectExpr(*as_model)
+    found = lookup_join(models, neighbours, ["leaves"])
+    return found.select("model_customer_id", "customer_id", "place", "similarity")
+
+
+def _search(customers: DataFrame, count: int, orderings: int, cell_size: int) -> DataFrame:
+    """Each model's best finds, with their `similarity` and `place`.
 
     Sorting sets by their smallest hashes puts similar ones near each other. Each of several such
     orderings is cut into cells of `cell_size` customers, every cell is searched in full by one
@@ -75,8 +95,7 @@ def nearest_sets(customers: DataFrame, count: int, orderings: int, cell_size: in
         .applyInArrow(search, "model_customer_id bigint, customer_id bigint, similarity double")
         .distinct()
     )
-    best = top_rows(finds, ["model_customer_id"], [F.desc("similarity"), "customer_id"], count)
-    return best.select("model_customer_id", "customer_id", "place", "similarity")
+    return top_rows(finds, ["model_customer_id"], [F.desc("similarity"), "customer_id"], count)
 
 
 def _search_cell(cell: pa.Table, count: int) -> pa.Table:

@@ -18,7 +18,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for these jobs; master, memory and parallelism normally come from spark-submit."""
+    """A session for these jobs; master, memory and parallelism come from Spark's own defaults."""
     chosen = {**SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 

@@ -13,9 +13,10 @@ from aislerank import Warehouse, models
 from aislerank.models.alive import PARAMETERS, fit_parameters
 from aislerank.models.bands import band_errors, best_cuts
 from aislerank.models.clusters import AXES
+from aislerank.models.lookalikes import nearest_sets
 from aislerank.models.transitions import discounted_sum
 from aislerank.sinks.tables import Table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, frame_of, run_sql
 
 PAIR = ["category_level1", "customer_id"]
 
@@ -274,6 +275,15 @@ def test_learned_bands_report_their_true_losses(spark, shop):
         assert row.loss <= row.fixed_loss
 
 
+def test_crowds_with_the_same_leaves_do_not_fill_the_cells(spark):
+    crowds = [(True, ["a", "b"]), (False, ["a", "b", "c"]), (False, ["a"]), (True, ["z"])]
+    records = [(n, *crowds[n % 4]) for n in range(400)]
+    customers = frame_of(spark, records, "customer_id long, is_model boolean, leaves array<string>")
+    found = nearest_sets(customers, count=2, orderings=1, cell_size=8).collect()
+    expected = [(model, 4 * n + 1, n + 1, 2 / 3) for model in range(0, 400, 4) for n in range(2)]
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize(
     ("shop", "cell_size", "least_share"),
     [("awkward_shop", 8192, 1), ("large_shop", 512, 0.8)],

@@ -1,15 +1,17 @@
 """Streams give the batch answer whatever the order, the batches and the crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from aislerank import streaming
+from aislerank import Settings, streaming
 from aislerank.sinks.tables import Table
 from aislerank.sources.schemas import InputError
 from aislerank.streaming.runner import Pace
-from tests.shops import ago, awkward_tables, product, sale, write_shop, write_table
+from tests.shops import MIDNIGHT, ago, awkward_tables, product, sale, write_shop, write_table
 from tests.support import NO_BROADCASTS, assert_matches, configured, failing_commit, rows
 
 SALES = "sales_order_item"
@@ -52,7 +54,9 @@ def deliver(tmp_path):
     shop = write_shop(tmp_path / "shop", sales_order_item=None, dim_product=[product(1)])
 
     def add(*sales):
-        write_table(f"{shop}/{SALES}.parquet/{sales[0]['order_item_id']}.parquet", SALES, sales)
+        draft = Path(shop, f"{SALES}.parquet", ".draft")
+        write_table(draft, SALES, sales)
+        draft.rename(draft.with_name(f"{sales[0]['order_item_id']}.parquet"))
         return shop
 
     return add
@@ -78,6 +82,23 @@ def test_a_late_refund_withdraws_a_trigger(spark, deliver, output):
     assert triggers(sale(4, 7, 20, nmv=-5)) == []
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, deliver, output):
+    shop, pace = deliver(sale(1, 7, 3)), Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(streaming.stream_category_daily, spark, shop, Settings(), output, pace)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(sale(2, 7, 3, order_id=1, loaded_at=MIDNIGHT), sale(1, 7, 3))
+            time.sleep(0.5)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows(job.result()) == [(ago(3), "food", 2, 1, 20, 1)]
+
+
 def test_landed_lines_are_divided_by_month_and_the_others_quarantined(spark, deliver, output):
     shop = deliver(sale(1, 7, 0), sale(2, 7, 1), sale(3, 7, 1, item=9))
     streaming.stream_sales_ingest(spark, shop, output)
