@@ -139,6 +139,7 @@ def late_sales_restatement(
     The stored level-1 snapshot of that day is replaced. If there is none, it is first rebuilt from
     the rows loaded by the end of that day. `cause` is 'presence' where the customer was wrongly in
     or out, 'values' where their own numbers moved, and 'cuts' where only the thresholds did.
+    A later stored run keeps the previous segments that it was given until it is run again.
     """
     warehouse = Warehouse.open(spark, source)
     snapshots = Snapshots(spark, output_folder(spark, output_dir), LEVEL1, settings)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislerank.operators.lookup import Lookup
@@ -41,7 +41,7 @@ class Quantiles(NamedTuple):
 
 def rank_of(fraction: float, count: str) -> str:
     """SQL for ceil(fraction * count) in whole numbers; in doubles, 0.07 * 100 is above 7."""
-    above, below = Fraction(str(fraction)).as_integer_ratio()
+    above, below = Fraction(fraction).limit_denominator(10**6).as_integer_ratio()
     return f"(({above} * {count} + {below - 1}) div {below})"
 
 
@@ -60,26 +60,10 @@ def exact_quantiles(
     """
     series = [*keys, "metric"]
     target = [*series, "cut"]
-    columns = ", ".join(quantiles.column for quantiles in wanted)
-    # Without coalesce, Spark would compute this join key a second time to test it for null.
-    magnitude = f"coalesce(bigint(signum(value) * log1p(abs(double(value))) * {LOG_STEPS}), 0)"
-    values = (
-        frame.selectExpr(*keys, f"posexplode(array({columns})) AS (metric, value)")
-        .where("value IS NOT NULL")
-        .withColumn("magnitude", F.expr(magnitude))
-    )
-    ranks = ", ".join(
-        f"array({', '.join(rank_of(fraction, 'size') for fraction in quantiles.fractions)})"
-        for quantiles in wanted
-    )
-    buckets = (
-        _histogram(values, series, "magnitude")
-        .withColumn("size", F.sum("held").over(Window.partitionBy(*series)))
-        .selectExpr("*", f"posexplode(array({ranks})[metric]) AS (cut, rank)")
-    )
-    located = _holding_rank(buckets, target)
+    values = _stacked_values(frame, keys, wanted)
+    located = _holding_rank(_with_ranks(_histogram(values, series, "magnitude"), series, wanted))
+    widest = F.expr("max(if(low < high, held, 0))")
     while True:
-        widest = F.expr("max(if(low < high, held, 0))")
         search = Lookup(located, [*series, "magnitude"], widest=widest)
         settled = search.frame.where("low = high")
         candidates = search.join(values).where("low < high AND value >= low AND value <= high")
@@ -87,18 +71,9 @@ def exact_quantiles(
             break
         part = f"bigint(double(value - low) / double(high - low) * {SUBDIVISIONS})"
         parts = candidates.withColumn("part", F.expr(part))
-        finer = _histogram(parts, [*target, "magnitude", "rank"], "part")
-        located = _holding_rank(finer, target).unionByName(settled)
-
-    types = dict(frame.dtypes)
-    picks = [
-        F.expr(
-            f"cast(max(if(metric = {metric} AND cut = {cut}, value, NULL))"
-            f" AS {types[quantiles.column]}) AS {name}"
-        )
-        for metric, quantiles in enumerate(wanted)
-        for cut, name in enumerate(quantiles.cuts())
-    ]
+        finer = _histogram(parts, [*target, "magnitude", "rank"], "part").drop("part")
+        located = _holding_rank(finer).unionByName(settled)
+
     return (
         candidates.selectExpr(*target, "rank", "value")
         .unionByName(settled.selectExpr(*target, "1L AS rank", "low AS value"))
@@ -106,10 +81,46 @@ def exact_quantiles(
         .withColumn("place", F.row_number().over(Window.partitionBy(*target).orderBy("value")))
         .where("place = rank")
         .groupBy(*keys)
-        .agg(*picks)
+        .agg(*_one_column_per_cut(wanted, dict(frame.dtypes)))
     )
 
 
+def _stacked_values(
+    frame: DataFrame, keys: Sequence[str], wanted: Sequence[Quantiles]
+) -> DataFrame:
+    """One row per `value`, with the index of its `metric` and its first bucket, `magnitude`."""
+    columns = ", ".join(quantiles.column for quantiles in wanted)
+    # Without coalesce, Spark would compute this join key a second time to test it for null.
+    magnitude = f"coalesce(bigint(signum(value) * log1p(abs(double(value))) * {LOG_STEPS}), 0)"
+    return (
+        frame.selectExpr(*keys, f"posexplode(array({columns})) AS (metric, value)")
+        .where("value IS NOT NULL")
+        .withColumn("magnitude", F.expr(magnitude))
+    )
+
+
+def _with_ranks(
+    buckets: DataFrame, series: Sequence[str], wanted: Sequence[Quantiles]
+) -> DataFrame:
+    """Each bucket once for every `cut` of its metric, with the `rank` that the cut asks for."""
+    ranks = ", ".join(
+        f"array({', '.join(rank_of(fraction, 'size') for fraction in quantiles.fractions)})"
+        for quantiles in wanted
+    )
+    sized = buckets.withColumn("size", F.sum("held").over(Window.partitionBy(*series)))
+    return sized.selectExpr(*buckets.columns, f"posexplode(array({ranks})[metric]) AS (cut, rank)")
+
+
+def _one_column_per_cut(wanted: Sequence[Quantiles], types: dict[str, str]) -> list[Column]:
+    return [
+        F.expr(f"max(if(metric = {metric} AND cut = {cut}, value, NULL))")
+        .cast(types[quantiles.column])
+        .alias(name)
+        for metric, quantiles in enumerate(wanted)
+        for cut, name in enumerate(quantiles.cuts())
+    ]
+
+
 def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     """Per key and bucket: the values it holds, their range, and the values in lower buckets."""
     through = F.sum("held").over(Window.partitionBy(*keys).orderBy(bucket))
@@ -120,10 +131,10 @@ def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame
     )
 
 
-def _holding_rank(buckets: DataFrame, target: Sequence[str]) -> DataFrame:
+def _holding_rank(buckets: DataFrame) -> DataFrame:
     """The bucket that holds each target's `rank`, with the rank counted from the bucket's start."""
     holding = buckets.where("rank > below AND rank <= below + held")
-    return holding.selectExpr(*target, "magnitude", "rank - below AS rank", "held", "low", "high")
+    return holding.withColumn("rank", F.expr("rank - below")).drop("below")
 
 
 def sketched_quantiles(

@@ -89,6 +89,11 @@ class Table:
     def append(self, frame: DataFrame, **tags: Any) -> None:
         self.replace_partitions(frame, [], **tags)
 
+    def tag(self, **tags: Any) -> None:
+        """Change tags and nothing else."""
+        head = self.head()
+        self.commit(head, StructType.fromJson(head.schema), head.pieces, tags)
+
     def write(self, frame: DataFrame) -> Pieces:
         """Write files that no reader sees until they are passed to `commit`."""
         name = f"write=w{uuid.uuid4().hex}"
@@ -122,10 +127,10 @@ def combine(writes: Iterable[Pieces]) -> Pieces:
     return combined
 
 
-def publish(frame: DataFrame, path: str, partition_by: str | None = None, **tags: Any) -> DataFrame:
+def publish(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `path` with `frame` and return it as readers now see it."""
     table = Table(frame.sparkSession, path, partition_by)
-    table.replace(frame, **tags)
+    table.replace(frame)
     return table.read()
 
 

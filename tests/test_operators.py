@@ -79,6 +79,15 @@ def test_sketched_quantiles_are_real_values_within_the_rank_error(grouped, group
                 assert cut <= smallest(values, fraction, slack)
 
 
+def test_sketches_merged_from_many_tasks_keep_the_rank_error(spark):
+    size = 1_000_003
+    shuffled = spark.range(size, numPartitions=40).selectExpr(
+        "'all' AS name", f"id * 7919 % {size} + 1 AS orders", "id + 1 AS nmv"
+    )
+    ((_, *cuts),) = sketched_quantiles(shuffled, ["name"], WANTED, 0.001).collect()
+    assert cuts == pytest.approx([fraction * size for fraction in FRACTIONS * 2], abs=size / 1000)
+
+
 def test_positions_and_running_totals_continue_across_ranges(spark):
     rng = random.Random(2)
     records = [(rng.choice("aaaaaabc"), n, rng.randrange(-5, 20)) for n in range(4000)]
