@@ -5,9 +5,10 @@ import sys
 from pyspark import cloudpickle
 
 from aislerank.settings import Settings
+from aislerank.sinks.keyed import read_table
 from aislerank.sources.warehouse import Warehouse
 
 # The few functions that run inside tasks travel with them, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["Settings", "Warehouse"]
+__all__ = ["Settings", "Warehouse", "read_table"]

@@ -49,7 +49,8 @@ class KeyedTable:
         """Make `frame` the whole table."""
         head = self.head()
         bottom = frame.withColumns({"tombstone": F.lit(False), "layer": F.lit(0)})
-        self._layers.commit(head, bottom.schema, {"0": []} | self._layers.write(bottom), tags)
+        pieces = {"0": []} | self._layers.write(bottom)
+        self._layers.commit(head, bottom.schema, pieces, tags | {"keys": self.keys})
 
     def merge(self, rows: DataFrame, removed: DataFrame | None = None, **tags: Any) -> None:
         """Delete the keys in `removed`, then give every key in `rows` those rows, in one commit."""
@@ -86,3 +87,10 @@ class KeyedTable:
         wanted = keys.selectExpr(*[f"{key} AS wanted_{key}" for key in self.keys])
         same_key = " AND ".join(f"{key} <=> wanted_{key}" for key in self.keys)
         return rows.join(wanted, F.expr(same_key), how)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has stored, keyed or not."""
+    table = Table(spark, path)
+    keys = table.head().tags.get("keys")
+    return (KeyedTable(spark, path, keys) if keys else table).read()

@@ -2,8 +2,7 @@
 
 import os
 
-from aislerank import Settings, Warehouse, jobs
-from aislerank.sinks.keyed import KeyedTable
+from aislerank import Settings, Warehouse, jobs, read_table
 from aislerank.sinks.tables import Table
 from tests.shops import HEADER, ago, change, product, sale, write_shop
 from tests.support import (
@@ -15,8 +14,6 @@ from tests.support import (
     run_sql,
 )
 
-PAIR = ["category_level1", "customer_id"]
-
 
 def with_changes(spark, shop, condition):
     warehouse = Warehouse.open(spark, shop)
@@ -51,7 +48,7 @@ def test_incremental_values_end_equal_to_a_recomputation(spark, awkward_shop, ou
         FROM (${dated_lines}) JOIN (${item_categories}) USING (item_id)
         WHERE type_id = 1 AND order_status = 4 AND day >= '2023-06-12' AND customer_id IS NOT NULL
         GROUP BY ALL"""
-    stored = KeyedTable(spark, layers.path, PAIR).read()
+    stored = read_table(spark, layers.path)
     assert_same_rows(stored.collect(), run_sql(awkward_shop, recomputed).to_pylist())
 
 
@@ -67,7 +64,7 @@ def test_a_half_applied_change_is_finished_before_a_newer_one(spark, tmp_path, o
     with failing_commit("order_lines", after=1):
         jobs.rfm_values_incremental(spark, first_only, Settings(), output)
     jobs.rfm_values_incremental(spark, shop, Settings(), output)
-    stored = KeyedTable(spark, f"{output}/incremental_values/customer_values", PAIR).read()
+    stored = read_table(spark, f"{output}/incremental_values/customer_values")
     assert rows(stored) == [("food", 3, ago(5), 1, 10)]
 
 
@@ -77,7 +74,7 @@ def test_loading_the_same_extract_lines_again_adds_nothing(spark, awkward_shop,
         assert_matches(verdicts, awkward_shop, "sales_extract_load")
         sales = Table(spark, f"{output}/extract_sales").read()
         assert rows(sales) == rows(verdicts.where("verdict = 'loaded'").select(sales.columns))
-        quarantine = Table(spark, f"{output}/extract_quarantine").read()
+        quarantine = read_table(spark, f"{output}/extract_quarantine")
         rejected = verdicts.where("verdict NOT IN ('loaded', 'superseded')")
         assert rows(quarantine.drop("raw_text")) == rows(rejected.select(verdicts.columns[:3]))
 
@@ -110,5 +107,5 @@ def test_later_extract_files_correct_earlier_ones(spark, tmp_path, output):
         stored = sales.read().select("order_item_id", "cart_finalize_date_id", "file_name")
         assert rows(stored) == [(1, 20250630, "c.txt"), (2, 20250629, "b.txt")]
     assert sales.read([20250629]).inputFiles() == other_day
-    quarantine = Table(spark, f"{output}/extract_quarantine").read()
+    quarantine = read_table(spark, f"{output}/extract_quarantine")
     assert rows(quarantine) == [(6, "b.txt", "3|x".ljust(1500), "field_count")]

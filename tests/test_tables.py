@@ -85,6 +85,6 @@ def test_merges_behave_like_a_dictionary_and_spare_a_large_table(spark, output,
         assert sorted(rows(table.read()), key=repr) == sorted(
             ((key, name) for key, names in expected.items() for name in names), key=repr
         )
-        assert table.head().tags == {"step": step}
+        assert table.head().tags == {"step": step, "keys": ["day"]}
         assert len(table.head().pieces) < 4
     assert (table.head().pieces["0"] == bottom) is (size > 0)
