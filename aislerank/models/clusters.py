@@ -24,6 +24,7 @@ COORDINATES = {
     "monetary": "ln(1 + greatest(double(nmv), 0))",
 }
 AXES = [f"z_{metric}" for metric in METRICS]
+CELL = [f"{metric}_cell" for metric in METRICS]
 
 # Points are pooled on a grid with cells of this width and this many on either side of the mean.
 CELL_WIDTH, GRID_REACH = 0.2, 25
@@ -66,17 +67,15 @@ def rfm_clusters(
     )
 
     def place_centres(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(AXES)
+        cells = cells.sort_values(CELL)
         found = weighted_kmeans(cells[AXES].to_numpy(), cells.customers.to_numpy(), clusters)
         by_spend = found[np.argsort(found[:, -1], kind="stable")]
         return pd.DataFrame({"centres": [by_spend.tolist()]})
 
-    cell = [
-        F.expr(f"least(greatest(floor({axis} / {CELL_WIDTH}D), -{GRID_REACH}), {GRID_REACH})")
-        for axis in AXES
-    ]
+    step = f"least(greatest(floor({{}} / {CELL_WIDTH}D), -{GRID_REACH}), {GRID_REACH})"
+    cell = [F.expr(step.format(axis)).alias(name) for axis, name in zip(AXES, CELL)]
     pooled = [F.count("*").alias("customers"), *[F.avg(axis).alias(axis) for axis in AXES]]
-    grid = points.groupBy(*category, F.array(*cell).alias("cell")).agg(*pooled).drop("cell")
+    grid = points.groupBy(*category, *cell).agg(*pooled)
     centres = solve_each(grid, category, place_centres, "centres array<array<double>>")
     gap = " + ".join(f"pow({axis} - centre[{i}], 2)" for i, axis in enumerate(AXES))
     nearest = f"array_min(transform(centres, (centre, id) -> struct({gap} AS gap, id AS id))).id"

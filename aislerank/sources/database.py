@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,18 +40,34 @@ class Database:
     def read(self, table: str) -> DataFrame:
         """A table; filters and column lists are pushed down to the database."""
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self._properties}
-        reader = self.spark.read.format("jdbc").options(url=self._url, dbtable=table, **options)
-        if split_by := SPLIT_COLUMNS.get(table):
-            extent = f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}'
-            with self.transaction() as session:
-                ((low, high),) = session.numbers(extent)
-            reader = reader.options(
-                partitionColumn=split_by,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=self._connections,
-            )
-        return reader.load()
+        if table not in SPLIT_COLUMNS:
+            return self.spark.read.jdbc(self._url, table, properties=options)
+        column = f'"{SPLIT_COLUMNS[table]}"'
+        starts = [f"{column} >= {start}" for start in self._range_starts(table, column)[1:]]
+        edges = pairwise([f"{column} IS NOT NULL", *starts, "1 = 0"])
+        parts = [f"{column} IS NULL", *(f"{start} AND NOT ({stop})" for start, stop in edges)]
+        rows = self.spark.read.jdbc(self._url, table, predicates=parts, properties=options)
+        return rows.coalesce(self._connections)
+
+    def _range_starts(self, table: str, column: str) -> list[int]:
+        """Where ranges of about equally many rows begin.
+
+        Spark's own split into equal widths would give one task nearly everything if a few ids lie
+        far from the rest. Here a range is halved for as long as it is too full.
+        """
+        extent = f"SELECT COUNT({column}), MIN({column}), MAX({column}) FROM {table}"
+        with self.transaction() as session:
+            crowded, starts = session.numbers(extent), []
+            fair_share = 1.5 * crowded[0][0] / self._connections
+            while crowded:
+                rows, low, high = crowded.pop()
+                if rows <= fair_share or low == high:
+                    starts.append(low)
+                    continue
+                middle = (low + high) // 2
+                for half in (f"{low} AND {middle}", f"{middle + 1} AND {high}"):
+                    crowded += session.numbers(f"{extent} WHERE {column} BETWEEN {half}")
+        return sorted(starts)
 
     def append(self, frame: DataFrame, table: str, column_types: str | None = None) -> None:
         """Insert rows; a missing table is created, with `column_types` overriding the defaults."""
