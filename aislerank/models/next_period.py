@@ -1,6 +1,6 @@
 """Predicting the next period from buying history: who will buy again, and how much they will spend.
 
-Both models are backtests. They stand on the previous run day and know nothing after it: they learn
+The models are backtested. They stand on the previous run day and know nothing after it: they learn
 from history up to one period earlier and what followed it. The period since the previous run is
 held out, and serves only to measure them.
 """
@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aislerank.functions.dates import to_day
+from aislerank.functions.dates import date_id, to_day
 from aislerank.functions.money import or_zero, total
 from aislerank.models.evaluation import areas_under_curve, by_predicted_band
 from aislerank.models.regression import LinearModel
@@ -25,7 +25,7 @@ from aislerank.plans.summaries import summarise_per
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
-from aislerank.sinks.tables import publish
+from aislerank.sinks.tables import publish, publish_for_day
 from aislerank.sources.warehouse import Source, Warehouse
 
 # Days after which a purchase counts 1/e in the short-term and in the long-term activity.
@@ -59,8 +59,41 @@ def repurchase_propensity(
     category's pace. The model is stored, with its predicted against actual rates by decile, and
     its area under the ROC curve beside that of ranking by recency alone.
     """
-    warehouse = Warehouse.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/repurchase_propensity"
+    scored = _propensities(Warehouse.open(spark, source), settings, folder)
+    rates = [
+        F.expr("avg(int(bought)) AS share_bought"),
+        F.expr("avg(pow(probability - int(bought), 2)) AS brier_score"),
+    ]
+    areas = areas_under_curve(scored, "bought", model="probability * 1e4", recency="-last_purchase")
+    concurrently(
+        spark,
+        lambda: publish(by_predicted_band(scored, "probability", 10, *rates), f"{folder}/quality"),
+        lambda: publish(areas, f"{folder}/ranking_quality"),
+    )
+    return scored
+
+
+def repurchase_outlook(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The `probability` of buying again in a level-1 category in the period after the run day.
+
+    This is the model of `repurchase_propensity`, learned from the latest period and applied to the
+    coming one. That job says how far to trust it; this one is for aiming a retention campaign.
+    """
+    folder = f"{output_folder(spark, output_dir)}/repurchase_outlook"
+    one_period_on = replace(settings, run_day=settings.days_before(-settings.period_days))
+    scored = _propensities(Warehouse.open(spark, source), one_period_on, folder).drop("bought")
+    return publish_for_day(scored, f"{folder}/scores", date_id(settings.run_day))
+
+
+def _propensities(warehouse: Warehouse, settings: Settings, folder: str) -> DataFrame:
+    """Learn and store the model, and with it score the customers of the previous run day."""
+    spark = warehouse.spark
     customer = Window.partitionBy("for_training", "customer_id")
     shop_features = {
         "log_shop_silence": F.log1p(F.min("last_purchase").over(customer)),
@@ -86,18 +119,7 @@ def repurchase_propensity(
     fitted.save(spark, f"{folder}/model")
     probability = LinearModel.load(spark, f"{folder}/model").prediction().alias("probability")
     held_out = examples.where("NOT for_training")
-    scored = held_out.select(*pair, "last_purchase", "bought", probability)
-    rates = [
-        F.expr("avg(int(bought)) AS share_bought"),
-        F.expr("avg(pow(probability - int(bought), 2)) AS brier_score"),
-    ]
-    areas = areas_under_curve(scored, "bought", model="probability * 1e4", recency="-last_purchase")
-    concurrently(
-        spark,
-        lambda: publish(by_predicted_band(scored, "probability", 10, *rates), f"{folder}/quality"),
-        lambda: publish(areas, f"{folder}/ranking_quality"),
-    )
-    return scored
+    return held_out.select(*pair, "last_purchase", "bought", probability)
 
 
 def future_spend_model(

@@ -1,8 +1,8 @@
 """What all streaming jobs share: file sources, exactly-once bookkeeping and running the query.
 
-A job keeps its checkpoint and its tables in one folder, and every commit to a table notes the
-batch that made it. Calling the job again with the same folder therefore resumes it: Spark replays
-an unfinished batch, and the tables that already hold it skip it.
+A job keeps its checkpoint and its tables in one folder, and calling it again with that folder
+resumes it. Spark then replays any unfinished batch, which is harmless: a step either gives the same
+result when repeated, or notes its batch in the table's commit and is skipped the second time.
 
 Sales can be months late and none may be lost, so no job uses a watermark. State lives in RocksDB,
 on disk, unless the session names another state store.
@@ -62,7 +62,8 @@ def arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFr
     # By default Spark ignores a file whose timestamp is a week behind the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # A file stream takes a folder or a pattern, so a table that is one file is given as a pattern.
-    return reader.parquet(path if landing.exists() else f"{source}/{{{table}}}.parquet")
+    files = path if landing.exists() else f"{source}/{{{table}}}.parquet"
+    return conform(reader.parquet(files), table)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aislerank import Warehouse, models
+from aislerank import Settings, Warehouse, models
 from aislerank.models.alive import PARAMETERS, fit_parameters
 from aislerank.models.bands import band_errors, best_cuts
 from aislerank.models.clusters import AXES
@@ -66,6 +66,13 @@ def test_propensity_ranks_better_than_recency_and_is_calibrated(spark, shop, out
         assert abs(scored.probability.mean() - scored.bought.mean()) < 0.03
 
 
+def test_the_outlook_of_a_past_day_is_what_the_backtest_predicts(spark, awkward_shop):
+    then = Settings(run_day=Settings().previous_day)
+    outlook = models.repurchase_outlook(spark, awkward_shop, then)
+    backtest = models.repurchase_propensity(spark, awkward_shop).drop("bought")
+    assert_same_rows(outlook.collect(), backtest.collect())
+
+
 def test_predicted_spend_ranks_better_than_past_spend_and_adds_up(spark, shop):
     result = models.future_spend_model(spark, shop).toArrow()
     customers = """
