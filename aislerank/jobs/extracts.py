@@ -146,6 +146,7 @@ def _store_latest(sales: Table, stored: DataFrame, loaded: DataFrame) -> None:
         return
     new = stage(loaded.join(stored, "line_id", "left_anti"))
     outdated = stored.join(new, "order_item_id", "left_semi")
+    # At most one row per partition of the table.
     dates = [row[0] for row in outdated.select(DATE_FIELD).distinct().collect()]
     kept = sales.read(dates).join(new, "order_item_id", "left_anti")
     sales.replace_partitions(kept.unionByName(new).hint("rebalance", DATE_FIELD), dates)

@@ -95,6 +95,7 @@ def _fit(customers: DataFrame) -> DataFrame:
 
 def _rank(customers: DataFrame, model: DataFrame, count: int) -> DataFrame:
     """Add each customer's best unbought categories by the model, with scores, and by popularity."""
+    # `_fit` has checked that the model has at most MAX_CATEGORIES rows.
     rows = sorted(model.collect())
     names = [row.category for row in rows]
     shares = np.array([row.share for row in rows])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -218,12 +219,9 @@ def score_values(
     find_cuts: CutFinder = exact_quantiles,
 ) -> DataFrame:
     """Staged scorable values with their labels and their segment, `rfm_category_id`."""
-    labelled, digits = concurrently(
-        warehouse.spark,
-        lambda: with_labels(values, scheme, settings, find_cuts),
-        lambda: warehouse.score_digits,
-    )
-    return labelled.withColumn("rfm_category_id", segment_id(digits)).selectExpr(*scheme.columns)
+    segment = segment_id(warehouse.score_digits)
+    labelled = with_labels(values, scheme, settings, find_cuts)
+    return labelled.withColumn("rfm_category_id", segment).selectExpr(*scheme.columns)
 
 
 def score(
@@ -234,5 +232,8 @@ def score(
     find_cuts: CutFinder = exact_quantiles,
 ) -> DataFrame:
     """The scored rows of a run on each of `days`; the result is cheap to read more than once."""
+    # All inputs are checked first, so that a fault does not surface after hours of work.
+    checks = [partial(warehouse.table, t) for t in ("sales_order_item", "dim_product", "dim_date")]
+    concurrently(warehouse.spark, lambda: warehouse.score_digits, *checks)
     values = run_values(warehouse, scheme, settings, days)
     return score_values(warehouse, values, scheme, settings, find_cuts)
