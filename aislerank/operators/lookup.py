@@ -69,7 +69,7 @@ def _total_bytes(frame: DataFrame) -> Column:
     """Aggregate: about how much memory the rows take, which file sizes understate many times."""
     sizes = [str(8 * (len(frame.columns) + 1))]
     for name, kind in frame.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({name}), 0)")
         elif kind.startswith(("array", "struct", "map")):
             sizes.append(f"4 * coalesce(octet_length(string({name})), 0)")

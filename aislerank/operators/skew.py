@@ -1,11 +1,11 @@
-"""Finding the keys that would overload a task."""
+"""Finding and splitting the keys that would overload a task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aislerank.operators.staging import stage
@@ -37,3 +37,24 @@ def key_census(frame: DataFrame, keys: Sequence[str]) -> KeyCensus:
     share = max(rows // (SHARES_PER_TASK * shuffle_partitions(frame.sparkSession)), MIN_SHARE_ROWS)
     hot = sizeable.where(f"key_rows > {share}")
     return KeyCensus(rows, hot.selectExpr(*keys, f"int(ceil(key_rows / {share})) AS shares"))
+
+
+def salt_hot_keys(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `salt` that splits each hot key of `facts` in proportion to its rows.
+
+    The rows of `table` are repeated for every salt of their key. A fact's salt follows from
+    `spread`, by default its input partition: unlike a random number, that gives a retried task the
+    same salts. Facts with a null key match nothing, so they are spread as widely as they come.
+    """
+    spread = F.spark_partition_id() if spread is None else spread
+    hot = F.broadcast(key_census(facts, keys).hot)
+    facts, table = (side.join(hot, list(keys), "left") for side in (facts, table))
+    shares = F.coalesce("shares", F.lit(1))
+    null_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    salt = F.when(null_key, spread).otherwise(F.pmod(spread, shares))
+    return (
+        facts.withColumn("salt", salt).drop("shares"),
+        table.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares"),
+    )
