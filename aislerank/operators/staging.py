@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from aislerank.sinks.folders import NO_SUCCESS_MARKER, ScratchFolder
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 _session_scratch = lru_cache(maxsize=8)(ScratchFolder)
 
@@ -26,7 +28,8 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or frame.sparkSession
     scratch = _scope.get() or _session_scratch(spark)
     path = f"{scratch.path}/{uuid.uuid4().hex}"
-    frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -47,3 +50,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scope.reset(outer)
         scratch.remove()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a write when it ends, unless the session says otherwise.
+
+    Nothing reads them again, yet by default they fill the executors' disks until some later garbage
+    collection happens to find them.
+    """
+    is_unset = spark.conf.get(RELEASE_SHUFFLES, None) is None
+    if is_unset:
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(RELEASE_SHUFFLES)

@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
@@ -190,3 +191,17 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_scope_ends(spark):
         assert file.is_relative_to(urlparse(shared_root(spark)).path)
         assert staged.count() == 3
     assert not file.exists()
+
+
+def test_staging_frees_the_shuffle_files_that_it_used(spark):
+    def shuffle_files():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in disk.getAllFiles().mkString(" ").split() if "shuffle_" in name}
+
+    before = shuffle_files()
+    staged = stage(spark.range(100).repartition(3))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert staged.count() == 100
