@@ -48,8 +48,8 @@ def customer_alive_model(
     """The probability `p_alive` that each customer of a level-1 category still is one.
 
     Two silent months say a lot about a weekly buyer and nothing about a yearly one. Each category
-    gets its own model, whose parameters are stored; one with fewer than `min_repeat_buyers` gets
-    none, and null probabilities.
+    gets its own model, which is stored with the result; one with fewer than `min_repeat_buyers`
+    gets none, and null probabilities.
     """
     warehouse = Warehouse.open(spark, source)
     sales = completed_sales(warehouse.sales, settings, last=settings.run_day).where(KNOWN_CUSTOMER)
@@ -83,13 +83,15 @@ def customer_alive_model(
     )
     columns = ", ".join(f"{name} double" for name in PARAMETERS)
     parameters = solve_each(pooled, ["category_level1"], fit_category, columns)
-    stored = publish(parameters, f"{output_folder(spark, output_dir)}/alive_parameters")
+    folder = output_folder(spark, output_dir)
+    stored = publish(parameters, f"{folder}/alive_parameters")
     odds_gone = (
         "a / (b + repeat_days - 1) * pow((alpha + age_days) / (alpha + last_day), r + repeat_days)"
     )
-    return lookup_join(histories, stored, ["category_level1"], "left").withColumn(
+    scores = lookup_join(histories, stored, ["category_level1"], "left").withColumn(
         "p_alive", F.expr(f"if(r IS NULL, NULL, if(repeat_days = 0, 1, 1 / (1 + {odds_gone})))")
     )
+    return publish(scores, f"{folder}/alive_scores")
 
 
 def fit_parameters(pools: pd.DataFrame) -> np.ndarray:
@@ -132,15 +134,18 @@ def _mean_log_likelihood(pools: pd.DataFrame) -> Objective:
     return objective
 
 
-def _climb(objective: Objective, point: np.ndarray, max_steps: int = 200) -> np.ndarray:
-    """Damped Newton ascent within the allowed range, holding parameters that press on its edge."""
+def _climb(objective: Objective, point: np.ndarray, max_steps: int = 20_000) -> np.ndarray:
+    """Damped Newton ascent within the allowed range, holding parameters that press on its edge.
+
+    It ends where the slope vanishes or not even the shortest step gains anything.
+    """
     low, high = np.log(LOWEST), np.log(HIGHEST)
     nudge, damping = 1e-5, 1e-2
     value, slope = objective(point)
     for _ in range(max_steps):
         free = ~(((point <= low) & (slope < 0)) | ((point >= high) & (slope > 0)))
-        if np.abs(slope * free).max() < 1e-6:
-            break
+        if np.abs(slope * free).max() < 1e-6 or damping > 1e12:
+            return point
         nudged = [objective(point + nudge * axis)[1] for axis in np.eye(len(point))]
         bends, axes = np.linalg.eigh((np.array(nudged) - slope) / nudge * np.outer(free, free))
         step = axes @ (axes.T @ (slope * free) / (np.abs(bends) + damping))
@@ -150,4 +155,4 @@ def _climb(objective: Objective, point: np.ndarray, max_steps: int = 200) -> np.
             point, value, slope, damping = trial, trial_value, trial_slope, damping / 4
         else:
             damping *= 8
-    return point
+    raise ArithmeticError(f"the likelihood is still rising after {max_steps} steps")

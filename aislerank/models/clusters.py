@@ -26,10 +26,11 @@ COORDINATES = {
 AXES = [f"z_{metric}" for metric in METRICS]
 CELL = [f"{metric}_cell" for metric in METRICS]
 
-# Points are pooled on a grid with cells of this width and this many on either side of the mean.
-CELL_WIDTH, GRID_REACH = 0.2, 25
+# Points are pooled in cells this many deviations wide. Few points can lie many deviations out, so
+# the occupied cells stay few.
+CELL_WIDTH = 0.2
 
-RESTARTS, MAX_ITERATIONS = 6, 100
+RESTARTS = 6
 
 
 def rfm_clusters(
@@ -41,11 +42,11 @@ def rfm_clusters(
 ) -> DataFrame:
     """Group each category's scored customers by standardised recency, orders and spend.
 
-    Cluster 0 spends least. `distance` is from the customer to the mean of their cluster. Scaling
-    and cluster means are stored.
+    Cluster 0 spends least. `distance` is from the customer to the mean of their cluster. The
+    result is stored, with the scaling and the cluster means.
 
     All categories are clustered at once and in a fixed number of passes: Spark pools the customers
-    on a grid of bounded size, k-means runs on the weighted cells of each category, and every
+    on a sparse grid, k-means runs on the weighted cells of each category, and every
     customer then goes to the nearest centre.
     """
     warehouse = Warehouse.open(spark, source)
@@ -72,8 +73,7 @@ def rfm_clusters(
         by_spend = found[np.argsort(found[:, -1], kind="stable")]
         return pd.DataFrame({"centres": [by_spend.tolist()]})
 
-    step = f"least(greatest(floor({{}} / {CELL_WIDTH}D), -{GRID_REACH}), {GRID_REACH})"
-    cell = [F.expr(step.format(axis)).alias(name) for axis, name in zip(AXES, CELL)]
+    cell = [F.floor(F.col(axis) / CELL_WIDTH).alias(name) for axis, name in zip(AXES, CELL)]
     pooled = [F.count("*").alias("customers"), *[F.avg(axis).alias(axis) for axis in AXES]]
     grid = points.groupBy(*category, *cell).agg(*pooled)
     centres = solve_each(grid, category, place_centres, "centres array<array<double>>")
@@ -84,9 +84,10 @@ def rfm_clusters(
     cluster = [*category, "cluster_id"]
     means = assigned.groupBy(*cluster).agg(*[F.avg(axis).alias(f"mean_{axis}") for axis in AXES])
     spread = " + ".join(f"pow({axis} - mean_{axis}, 2)" for axis in AXES)
-    return lookup_join(assigned, publish(means, f"{folder}/centres"), cluster).selectExpr(
+    members = lookup_join(assigned, publish(means, f"{folder}/centres"), cluster).selectExpr(
         *points.columns, "cluster_id", f"sqrt({spread}) AS distance"
     )
+    return publish(members, f"{folder}/members")
 
 
 def weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
@@ -98,19 +99,20 @@ def weighted_kmeans(points: np.ndarray, weights: np.ndarray, clusters: int) -> n
     def gaps(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres[None]) ** 2).sum(axis=2)
 
+    def cost(centres: np.ndarray) -> float:
+        return weights @ gaps(centres).min(axis=1)
+
     def one_run() -> np.ndarray:
         centres, pull = points[:0], weights
         for _ in range(clusters):
             centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
             pull = weights * gaps(centres).min(axis=1)
-        for _ in range(MAX_ITERATIONS):
+        while True:
             mass = np.eye(clusters)[gaps(centres).argmin(axis=1)].T * weights
             held = mass.sum(axis=1, keepdims=True)
             moved = np.where(held > 0, mass @ points / np.maximum(held, 1), centres)
-            if np.array_equal(moved, centres):
-                break
+            if cost(moved) >= cost(centres):
+                return centres
             centres = moved
-        return centres
 
-    runs = [one_run() for _ in range(RESTARTS)]
-    return min(runs, key=lambda centres: weights @ gaps(centres).min(axis=1))
+    return min((one_run() for _ in range(RESTARTS)), key=cost)

@@ -12,7 +12,7 @@ from aislerank.functions.labels import is_high_value
 from aislerank.operators.cooccurrence import incidence_matrix
 from aislerank.operators.lookup import lookup_join
 from aislerank.operators.ordering import top_rows, with_positions
-from aislerank.operators.staging import stage
+from aislerank.operators.staging import stage, stage_measured
 from aislerank.plans.runs import current_run
 from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, recent_sales
 from aislerank.plans.scoring import WHOLE_BASE
@@ -20,8 +20,7 @@ from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
 
-# How many of a set's smallest hashes decide its place in an ordering.
-SIGNATURE_LENGTH = 12
+FIRST_ORDERINGS = 2
 
 
 def lookalike_audience(
@@ -29,14 +28,14 @@ def lookalike_audience(
     source: Source,
     settings: Settings = DEFAULTS,
     count: int = 5,
-    orderings: int = 6,
+    min_gain: float = 0.02,
     cell_size: int = 4096,
 ) -> DataFrame:
     """For each of the shop's high-value customers, up to `count` others who buy the same leaves.
 
     `similarity` is the exact Jaccard index of the two sets of leaf categories bought within the
-    lookback. The search is approximate, and more `orderings` or a larger `cell_size` bring it
-    closer to the true nearest neighbours; see `nearest_sets`.
+    lookback. The search is approximate. It doubles its effort until that raises the total
+    similarity by less than the share `min_gain`, so it goes on for longer among more customers.
     """
     warehouse = Warehouse.open(spark, source)
 
@@ -48,10 +47,10 @@ def lookalike_audience(
     sets, run = concurrently(spark, leaf_sets, lambda: current_run(warehouse, WHOLE_BASE, settings))
     models = run.where(is_high_value()).selectExpr("customer_id", "true AS is_model")
     customers = sets.join(models, "customer_id", "left").fillna({"is_model": False})
-    return nearest_sets(customers, count, orderings, cell_size)
+    return nearest_sets(customers, count, min_gain, cell_size)
 
 
-def nearest_sets(customers: DataFrame, count: int, orderings: int, cell_size: int) -> DataFrame:
+def nearest_sets(customers: DataFrame, count: int, min_gain: float, cell_size: int) -> DataFrame:
     """For each customer with `is_model`, the other customers whose sorted `leaves` are most alike.
 
     Customers with the same set are searched once: equal models have the same neighbours, and of
@@ -61,7 +60,7 @@ def nearest_sets(customers: DataFrame, count: int, orderings: int, cell_size: in
     distinct = stage(firsts.where("NOT is_model OR place = 1").drop("place"))
     as_model = ["leaves", "customer_id AS model_customer_id"]
     neighbours = (
-        _search(distinct, count, orderings, cell_size)
+        _search(distinct, count, min_gain, cell_size)
         .join(distinct.where("is_model").selectExpr(*as_model), "model_customer_id")
         .drop("model_customer_id")
     )
@@ -70,32 +69,47 @@ def nearest_sets(customers: DataFrame, count: int, orderings: int, cell_size: in
     return found.select("model_customer_id", "customer_id", "place", "similarity")
 
 
-def _search(customers: DataFrame, count: int, orderings: int, cell_size: int) -> DataFrame:
-    """Each model's best finds, with their `similarity` and `place`.
+def _search(customers: DataFrame, count: int, min_gain: float, cell_size: int) -> DataFrame:
+    """Each model's best finds, with their `similarity` and `place`."""
+    finds = _search_orderings(customers, count, range(FIRST_ORDERINGS), cell_size)
+    tried, reached = FIRST_ORDERINGS, None
+    while True:
+        ranking = [F.desc("similarity"), "customer_id"]
+        best, measured = stage_measured(
+            top_rows(finds.distinct(), ["model_customer_id"], ranking, count),
+            total=F.expr("coalesce(sum(bigint(similarity * 1e6)), 0)"),
+        )
+        if reached is not None and measured["total"] <= reached * (1 + min_gain):
+            return best
+        further = _search_orderings(customers, count, range(tried, 2 * tried), cell_size)
+        finds, tried, reached = best.drop("place").union(further), 2 * tried, measured["total"]
+
+
+def _search_orderings(
+    customers: DataFrame, count: int, orderings: range, cell_size: int
+) -> DataFrame:
+    """Each model's best finds in each of the orderings.
 
-    Sorting sets by their smallest hashes puts similar ones near each other. Each of several such
-    orderings is cut into cells of `cell_size` customers, every cell is searched in full by one
-    matrix product, and the best finds of all orderings are kept. Unlike hash buckets, cells do not
-    swell around popular leaves: nobody is left out, and work grows linearly with the customers.
+    Sorting sets by their sorted hashes puts similar ones near each other. Each such ordering is cut
+    into cells of `cell_size` customers, and every cell is searched by one matrix product. Unlike
+    hash buckets, cells do not swell around popular leaves, and nobody is left out.
     """
-    hashes = "sort_array(transform(leaves, leaf -> hash(ordering, leaf)))"
-    signed = customers.withColumn("ordering", F.explode(F.lit(list(range(orderings))))).selectExpr(
+    numbers = F.explode(F.sequence(F.lit(orderings[0]), F.lit(orderings[-1])))
+    signed = customers.withColumn("ordering", numbers).selectExpr(
         "*",
-        f"slice({hashes}, 1, {SIGNATURE_LENGTH}) AS signature",
+        "sort_array(transform(leaves, leaf -> hash(ordering, leaf))) AS signature",
         "hash(ordering, customer_id) AS lot",
     )
 
     def search(cell: pa.Table) -> pa.Table:
         return _search_cell(cell, count)
 
-    finds = (
+    return (
         with_positions(signed, ["ordering"], ["signature", "lot", "customer_id"])
         .selectExpr(*customers.columns, "ordering", f"position div {cell_size} AS cell")
         .groupBy("ordering", "cell")
         .applyInArrow(search, "model_customer_id bigint, customer_id bigint, similarity double")
-        .distinct()
     )
-    return top_rows(finds, ["model_customer_id"], [F.desc("similarity"), "customer_id"], count)
 
 
 def _search_cell(cell: pa.Table, count: int) -> pa.Table:

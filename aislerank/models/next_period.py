@@ -40,9 +40,6 @@ HISTORY_FEATURES = {
     "log_long_activity": "log1p(long_activity)",
 }
 
-# In calibration nobody counts for more than this many deviations above the mean, on a log scale.
-CEILING_DEVIATIONS = 2.5
-
 # No amount is as large as e to this power; it keeps a wild extrapolation finite.
 MAX_LOG_SPEND = 80.0
 
@@ -60,7 +57,8 @@ def repurchase_propensity(
     its area under the ROC curve beside that of ranking by recency alone.
     """
     folder = f"{output_folder(spark, output_dir)}/repurchase_propensity"
-    scored = _propensities(Warehouse.open(spark, source), settings, folder)
+    warehouse = Warehouse.open(spark, source)
+    scored = publish(_propensities(warehouse, settings, folder), f"{folder}/scores")
     rates = [
         F.expr("avg(int(bought)) AS share_bought"),
         F.expr("avg(pow(probability - int(bought), 2)) AS brier_score"),
@@ -127,13 +125,15 @@ def future_spend_model(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    ceiling_deviations: float = 2.5,
 ) -> DataFrame:
     """Each customer's `predicted_nmv` for the next period, beside their past and actual spend.
 
     It is the chance of spending anything times the amount expected then, both regressed on how
     lately, how often and for how much the customer buys. Amounts are modelled on a log scale, so
-    that resellers and typing errors do not steer the fit. The models are stored, with a table of
-    predicted against actual spend by decile.
+    that resellers and typing errors do not steer the fit. For the same reason, when predicted and
+    actual totals are made to agree, nobody counts for more than `ceiling_deviations` above the mean
+    on that scale. Result and models are stored, with predicted against actual spend by decile.
     """
     folder = f"{output_folder(spark, output_dir)}/future_spend"
     sales = _usable_sales(Warehouse.open(spark, source), settings)
@@ -146,15 +146,15 @@ def future_spend_model(
         fitted.save(spark, f"{folder}/chance_model")
 
     def learn_amount() -> None:
-        fitted = _fit_log_amount(training.where("actual_nmv > 0"), features)
+        fitted = _fit_log_amount(training.where("actual_nmv > 0"), features, ceiling_deviations)
         fitted.save(spark, f"{folder}/amount_model")
 
     concurrently(spark, learn_chance, learn_amount)
     chance = LinearModel.load(spark, f"{folder}/chance_model").prediction()
     log_amount = LinearModel.load(spark, f"{folder}/amount_model").prediction()
     predicted = (chance * F.exp(F.least(log_amount, F.lit(MAX_LOG_SPEND)))).alias("predicted_nmv")
-    held_out = examples.where("NOT for_training")
-    scored = held_out.select("customer_id", "past_nmv", "actual_nmv", predicted)
+    columns = ["customer_id", "past_nmv", "actual_nmv", predicted]
+    scored = publish(examples.where("NOT for_training").select(*columns), f"{folder}/scores")
     quality = by_predicted_band(
         scored,
         "predicted_nmv",
@@ -166,11 +166,11 @@ def future_spend_model(
     return scored
 
 
-def _fit_log_amount(spenders: DataFrame, features: Sequence[str]) -> LinearModel:
+def _fit_log_amount(spenders: DataFrame, features: Sequence[str], deviations: float) -> LinearModel:
     """A fit on logarithms finds the typical amount; it is raised until the totals agree."""
     actual = F.log("actual_nmv")
     fitted = LinearModel.fit(spenders, features, actual, "gaussian")
-    (ceiling,) = spenders.agg(F.avg(actual) + CEILING_DEVIATIONS * F.stddev_pop(actual)).head()
+    (ceiling,) = spenders.agg(F.avg(actual) + deviations * F.stddev_pop(actual)).head()
 
     def limited_total(log_amount: Column) -> Column:
         return F.sum(F.exp(F.least(log_amount, F.lit(ceiling))))

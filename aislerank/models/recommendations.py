@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import date_id
-from aislerank.operators.cooccurrence import count_together, incidence_matrix
-from aislerank.operators.staging import stage
+from aislerank.operators.cooccurrence import count_together
+from aislerank.operators.lookup import lookup_join
+from aislerank.operators.ordering import top_rows, with_positions
+from aislerank.operators.staging import stage, stage_measured
 from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import publish
-from aislerank.sources.schemas import InputError
 from aislerank.sources.warehouse import Source, Warehouse
 
-# The model is a square matrix over the categories; at this many it takes 128 MB in every task.
-MAX_CATEGORIES = 4096
-
-RIDGE = 0.01
-
 
 def category_recommendations(
     spark: SparkSession,
@@ -36,16 +26,17 @@ def category_recommendations(
 ) -> DataFrame:
     """Recommend `count` level-2 categories that a customer had not bought by the previous run day.
 
-    Buying a category is regressed on buying each of the others (Steck's shallow autoencoder, 2019).
-    That has a closed form in the co-purchase counts, so the customers are read once to learn and
-    once to score. The model is stored, and so is the number of customers who later took up a
-    recommended category, beside the same number for recommending the most popular ones.
+    A category's score is its share of all customers, plus a weight for each category that the
+    customer has: by how much more its buyers take up this one than their breadth alone explains.
+    The model is a sparse table of such weights, and scoring is a join with it, so any number of
+    categories will do. It is stored with the recommendations, and so is the number of customers who
+    later took one up, beside the same number for recommending the most popular categories.
     """
     warehouse = Warehouse.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/category_recommendations"
     sales = completed_sales(warehouse.sales, settings, last=settings.window().last)
     by_then = f"sale_date_id <= {date_id(settings.previous_day)}"
-    customers = stage(
+    customers, measured = stage_measured(
         at_level(sales.where(KNOWN_CUSTOMER), warehouse.products, "category_level2")
         .groupBy("customer_id")
         .agg(
@@ -53,80 +44,82 @@ def category_recommendations(
             F.expr(f"collect_set(if({by_then}, NULL, category_level2)) AS later"),
         )
         .where("size(history) > 0")
-        .selectExpr("customer_id", "history", "array_except(later, history) AS taken_up")
+        .selectExpr("customer_id", "history", "array_except(later, history) AS taken_up"),
+        population=F.count("*"),
     )
-    model = publish(_fit(customers), f"{folder}/model")
-    ranked = stage(_rank(customers, model, count))
-    quality = ranked.where("size(taken_up) > 0").agg(
-        F.count("*").alias("test_customers"),
-        F.expr("count_if(arrays_overlap(taken_up, recommended)) AS hits"),
-        F.expr("count_if(arrays_overlap(taken_up, popular)) AS popularity_hits"),
+    pairs = stage(count_together(customers, "history", "history"))
+    categories = publish(_popularity(pairs, measured["population"]), f"{folder}/categories")
+    weights = publish(_weights(pairs, categories), f"{folder}/model")
+
+    popular = _most_popular(customers, categories, count)
+    held = customers.withColumn("source", F.explode("history"))
+    candidates = _unbought(lookup_join(held, weights, ["source"])).unionByName(
+        popular, allowMissingColumns=True
     )
-    publish(quality, f"{folder}/quality")
-    return ranked.selectExpr("*", "posexplode(recommended) AS (nth, category_level2)").selectExpr(
-        "customer_id", "nth + 1 AS place", "category_level2", "scores[nth] AS score"
+    # Dropping the last digits lets equal scores tie, whatever the order of summation.
+    scored = candidates.groupBy("customer_id", "target", "is_hit").agg(
+        F.expr("round(max(share) + coalesce(sum(weight), 0), 9) AS score")
     )
-
-
-def _fit(customers: DataFrame) -> DataFrame:
-    """One row per category: its `share` of customers and the `weights` it gives to all, by name."""
-    population, categories = (
-        customers.selectExpr("posexplode(history) AS (nth, category)")
-        .agg(F.expr("count_if(nth = 0)"), F.countDistinct("category"))
-        .head()
+    ranked = stage(top_rows(scored, ["customer_id"], [F.desc("score"), "target"], count))
+    baseline = top_rows(popular, ["customer_id"], ["popularity"], count)
+    publish(_quality(customers, ranked, baseline), f"{folder}/quality")
+    offers = ranked.selectExpr("customer_id", "place", "target AS category_level2", "score")
+    return publish(offers, f"{folder}/scores")
+
+
+def _popularity(pairs: DataFrame, population: int) -> DataFrame:
+    """Each category's `share` of customers, its place by that, and its `pairings` with others."""
+    totals = pairs.groupBy(F.col("first").alias("target"), F.lit(0).alias("shop")).agg(
+        F.expr("sum(if(first = second, together, 0)) AS buyers"),
+        F.expr("sum(if(first = second, 0, together)) AS pairings"),
+    )
+    return with_positions(totals, ["shop"], [F.desc("buyers"), "target"], "pairings").selectExpr(
+        "target",
+        f"buyers / {population} AS share",
+        "position AS popularity",
+        "pairings",
+        "group_total - pairings AS other_pairings",
     )
-    if categories > MAX_CATEGORIES:
-        raise InputError(f"{categories} level-2 categories; the model holds {MAX_CATEGORIES}")
 
-    def solve(counts: pd.DataFrame) -> pd.DataFrame:
-        joint = counts.pivot(index="first", columns="second", values="together").fillna(0)
-        shares = np.diag(joint) / population
-        covariance = joint.to_numpy() / population - np.outer(shares, shares)
-        precision = np.linalg.inv(covariance + RIDGE * np.eye(len(shares)))
-        weights = np.eye(len(shares)) - precision / np.diag(precision)
-        return pd.DataFrame({"category": joint.index, "share": shares, "weights": list(weights)})
 
+def _weights(pairs: DataFrame, categories: DataFrame) -> DataFrame:
+    """The pairs that are more frequent than if everyone's other categories were drawn at random."""
+    draws = "try_divide(pairings, other_pairings) AS draws"
+    sources = categories.selectExpr("target AS source", draws)
+    buyers = pairs.where("first = second").selectExpr("first AS source", "together AS buyers")
+    between = pairs.where("first <> second").selectExpr("first AS source", "second AS target", "*")
+    described = lookup_join(between, sources.join(buyers, "source"), ["source"])
     return (
-        count_together(customers, "history", "history")
-        .groupBy()
-        .applyInPandas(solve, "category string, share double, weights array<double>")
+        lookup_join(described, categories, ["target"])
+        .selectExpr("source", "target", "share", "(together - draws * pairings) / buyers AS weight")
+        .where("weight > 0")
     )
 
 
-def _rank(customers: DataFrame, model: DataFrame, count: int) -> DataFrame:
-    """Add each customer's best unbought categories by the model, with scores, and by popularity."""
-    # `_fit` has checked that the model has at most MAX_CATEGORIES rows.
-    rows = sorted(model.collect())
-    names = [row.category for row in rows]
-    shares = np.array([row.share for row in rows])
-    weights = model.sparkSession.sparkContext.broadcast(np.array([row.weights for row in rows]))
-
-    def best(scores: np.ndarray, bought: np.ndarray) -> tuple[pa.Array, pa.Array]:
-        order = np.argsort(np.where(bought, np.inf, -scores), axis=1, kind="stable")[:, :count]
-        offered = ~np.take_along_axis(bought, order, axis=1)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(offered.sum(axis=1))]), pa.int32())
-        chosen = pc.take(names, order[offered]), np.take_along_axis(scores, order, axis=1)[offered]
-        return tuple(pa.ListArray.from_arrays(offsets, values) for values in chosen)
-
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bought = incidence_matrix(batch["history"], pa.array(names))
-            # Dropping the last digits lets equal scores tie, whatever the order of summation.
-            expected = np.round((bought - shares) @ weights.value + shares, 9)
-            recommended, scores = best(expected, bought)
-            popular, _ = best(np.broadcast_to(shares, bought.shape), bought)
-            yield pa.record_batch(
-                {
-                    "customer_id": batch["customer_id"],
-                    "taken_up": batch["taken_up"].cast(pa.list_(pa.string())),
-                    "recommended": recommended,
-                    "scores": scores,
-                    "popular": popular,
-                }
-            )
-
-    return customers.mapInArrow(
-        recommend,
-        "customer_id bigint, taken_up array<string>, recommended array<string>,"
-        " scores array<double>, popular array<string>",
+def _most_popular(customers: DataFrame, categories: DataFrame, count: int) -> DataFrame:
+    """At least each customer's `count` most popular unbought categories.
+
+    No other category can be recommended without a weight, which keeps scoring sparse.
+    """
+    places = f"explode(sequence(1L, size(history) + {count}L)) AS popularity"
+    ordered = categories.select("popularity", "target", "share")
+    return _unbought(lookup_join(customers.selectExpr("*", places), ordered, ["popularity"]))
+
+
+def _unbought(candidates: DataFrame) -> DataFrame:
+    new = candidates.where("NOT array_contains(history, target)")
+    judged = new.withColumn("is_hit", F.expr("array_contains(taken_up, target)"))
+    return judged.drop("history", "taken_up")
+
+
+def _quality(customers: DataFrame, ranked: DataFrame, baseline: DataFrame) -> DataFrame:
+    counted = {
+        "test_customers": customers.where("size(taken_up) > 0"),
+        "hits": ranked.where("is_hit"),
+        "popularity_hits": baseline.where("is_hit"),
+    }
+    tested, hit, popular = (
+        rows.select("customer_id", F.lit(name).alias("figure")) for name, rows in counted.items()
     )
+    everyone = tested.union(hit).union(popular).distinct()
+    return everyone.agg(*(F.count_if(F.col("figure") == name).alias(name) for name in counted))

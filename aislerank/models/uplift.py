@@ -35,7 +35,7 @@ def campaign_uplift_model(
     The likeliest buyers may be those who would have bought anyway. This fits the chance to buy on a
     member's traits before the contact, the treatment and their products; the uplift is what the
     treatment adds. Members of the last `held_out_days` are scored, by a model of the campaigns that
-    had run their course before. It is stored, with the lift observed in each fifth of them.
+    had run their course before. Both are stored, with the lift observed in each fifth of them.
     """
     folder = f"{output_folder(spark, output_dir)}/campaign_uplift"
     first_scored = settings.days_before(held_out_days)
@@ -58,6 +58,7 @@ def campaign_uplift_model(
         "bought",
         F.least(F.greatest(uplift, F.lit(-1.0)), F.lit(1.0)).alias("uplift"),
     )
+    scored = publish(scored, f"{folder}/scores")
     rate = "avg(int(bought)) FILTER (WHERE {})".format
     observed = F.expr(f"{rate('NOT is_control')} - {rate('is_control')} AS observed_lift")
     publish(by_predicted_band(scored, "uplift", 5, observed), f"{folder}/quality")

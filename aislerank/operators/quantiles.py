@@ -14,8 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislerank.operators.lookup import Lookup
-from aislerank.operators.staging import stage_measured
+from aislerank.operators.lookup import Lookup, lookup_join
 
 # Histogram resolution: first in steps of the value's logarithm, then in equal parts of a bucket.
 LOG_STEPS = 32
@@ -24,9 +23,6 @@ SUBDIVISIONS = 1024
 # The most values that are sorted to read off one quantile.
 MAX_SORTED_ROWS = 250_000
 
-# Below this size a number with four decimals is unchanged by a trip through a double.
-DOUBLE_SAFE_LIMIT = 10**11
-
 
 class Quantiles(NamedTuple):
     """The quantiles wanted of an integer or decimal column, returned as `<name>_cut_1` and on."""
@@ -59,9 +55,18 @@ def exact_quantiles(
     ignored, keys must not be null, and a group without any value gives no row.
     """
     series = [*keys, "metric"]
-    target = [*series, "cut"]
     values = _stacked_values(frame, keys, wanted)
     located = _holding_rank(_with_ranks(_histogram(values, series, "magnitude"), series, wanted))
+    selected = _select(values, located, keys, max_sorted_rows)
+    return selected.groupBy(*keys).agg(*_one_column_per_cut(wanted, dict(frame.dtypes)))
+
+
+def _select(
+    values: DataFrame, located: DataFrame, keys: Sequence[str], max_sorted_rows: int
+) -> DataFrame:
+    """For each `located` cut, the `value` that has its `rank` among those from `low` to `high`."""
+    series = [*keys, "metric"]
+    target = [*series, "cut"]
     widest = F.expr("max(if(low < high, held, 0))")
     while True:
         search = Lookup(located, [*series, "magnitude"], widest=widest)
@@ -74,14 +79,14 @@ def exact_quantiles(
         finer = _histogram(parts, [*target, "magnitude", "rank"], "part").drop("part")
         located = _holding_rank(finer).unionByName(settled)
 
+    if not search.metrics["widest"]:
+        candidates = candidates.limit(0)
     return (
         candidates.selectExpr(*target, "rank", "value")
         .unionByName(settled.selectExpr(*target, "1L AS rank", "low AS value"))
         .repartition(*keys)
         .withColumn("place", F.row_number().over(Window.partitionBy(*target).orderBy("value")))
         .where("place = rank")
-        .groupBy(*keys)
-        .agg(*_one_column_per_cut(wanted, dict(frame.dtypes)))
     )
 
 
@@ -140,23 +145,41 @@ def _holding_rank(buckets: DataFrame) -> DataFrame:
 def sketched_quantiles(
     frame: DataFrame, keys: Sequence[str], wanted: Sequence[Quantiles], rank_error: float
 ) -> DataFrame:
-    """Like `exact_quantiles`, in one pass with mergeable sketches of bounded size.
+    """Like `exact_quantiles`, with mergeable sketches of bounded size in place of histograms.
 
     Each result is a value that occurs, at most ceil(rank_error * n) ranks from the exact one.
-    Spark's sketch keeps doubles, so if a result is too large for those, selection takes over.
+    Spark's sketch keeps doubles, so each estimate is mapped back: of the values that round to it,
+    nearly always one, the result is the one closest to the wanted rank.
     """
     # Merging the sketches of many tasks adds error, so each is built several times finer.
     accuracy = int(5 / rank_error)
     sketches = [
-        F.percentile_approx(column, list(fractions), accuracy).alias(name)
-        for name, column, fractions in wanted
+        F.arrays_zip(
+            F.percentile_approx(F.expr(f"double({column})"), list(fractions), accuracy).alias("at"),
+            F.array(*(F.expr(rank_of(p, f"count({column})")) for p in fractions)).alias("rank"),
+        )
+        for _, column, fractions in wanted
     ]
-    picks = [f"{q.name}[{i}] AS {cut}" for q in wanted for i, cut in enumerate(q.cuts())]
-    sizes = [f"abs({cut})" for quantiles in wanted for cut in quantiles.cuts()]
-    estimates, measured = stage_measured(
-        frame.groupBy(*keys).agg(*sketches).selectExpr(*keys, *picks),
-        largest=F.expr(f"max(greatest(0, {', '.join(sizes)}))"),
+    series = [*keys, "metric"]
+    estimates = (
+        frame.groupBy(*keys)
+        .agg(F.array(*sketches).alias("sketches"))
+        .selectExpr(*keys, "posexplode(sketches) AS (metric, cuts)")
+        .selectExpr(*series, "posexplode(cuts) AS (cut, estimate)")
+        .select(*series, "cut", "estimate.*")
+    )
+    values = _stacked_values(frame, keys, wanted).withColumn("magnitude", F.lit(0))
+    located = (
+        lookup_join(values.selectExpr("*", "double(value) AS rounded"), estimates, series)
+        .selectExpr("*", "if(rounded = at, value, NULL) AS tied")
+        .groupBy(*series, "cut", "magnitude", "rank")
+        .agg(
+            F.expr("count_if(rounded < at) AS below"),
+            F.count("tied").alias("held"),
+            F.min("tied").alias("low"),
+            F.max("tied").alias("high"),
+        )
+        .withColumn("rank", F.expr("least(greatest(rank - below, 1), held)"))
     )
-    if (measured["largest"] or 0) < DOUBLE_SAFE_LIMIT:
-        return estimates
-    return exact_quantiles(frame, keys, wanted)
+    selected = _select(values, located.drop("below"), keys, MAX_SORTED_ROWS)
+    return selected.groupBy(*keys).agg(*_one_column_per_cut(wanted, dict(frame.dtypes)))

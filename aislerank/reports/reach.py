@@ -31,7 +31,7 @@ def category_reach_approx(
     """Estimated distinct `buyers` of every category over trailing periods of `spans` months.
 
     A period ends with each of the last `months` full months. One HyperLogLog sketch per category
-    and month is stored, from which `reach` can answer other periods too.
+    and month is stored beside the result, from which `reach` can answer other periods too.
     """
     warehouse = Warehouse.open(spark, source)
     ends = month_ends_before(settings.run_day, months + max(spans) - 1)
@@ -44,8 +44,9 @@ def category_reach_approx(
             F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("buyer_sketch"),
         )
     )
-    stored = publish(summaries, f"{output_folder(spark, output_dir)}/monthly_reach")
-    return reach(stored, ends[-months], ends[-1], spans)
+    folder = output_folder(spark, output_dir)
+    stored = publish(summaries, f"{folder}/monthly_reach")
+    return publish(reach(stored, ends[-months], ends[-1], spans), f"{folder}/category_reach")
 
 
 def reach(summaries: DataFrame, first: date, last: date, spans: Sequence[int]) -> DataFrame:

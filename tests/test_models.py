@@ -16,6 +16,7 @@ from aislerank.models.clusters import AXES
 from aislerank.models.lookalikes import nearest_sets
 from aislerank.models.transitions import discounted_sum
 from aislerank.sinks.tables import Table
+from tests.shops import product, sale, write_shop
 from tests.support import assert_same_rows, frame_of, run_sql
 
 PAIR = ["category_level1", "customer_id"]
@@ -132,6 +133,18 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop
         assert quality.hits > 1.1 * quality.popularity_hits
 
 
+def test_recommendations_among_thousands_of_categories(spark, tmp_path):
+    baskets = [(2 * n, 2 * n + 1) for n in range(2500)] + [(4000,), (7, 9), (9,)]
+    bought = [(customer, item) for customer, basket in enumerate(baskets) for item in basket]
+    shop = write_shop(
+        tmp_path,
+        sales_order_item=[sale(n, buyer, 200, item=item) for n, (buyer, item) in enumerate(bought)],
+        dim_product=[product(item, level2=f"{item:04}") for item in range(5000)],
+    )
+    offers = models.category_recommendations(spark, shop).where("customer_id = 2500").collect()
+    assert [row[2] for row in sorted(offers)] == ["4001", "0009", "0007", "0000", "0001"]
+
+
 @pytest.mark.parametrize(
     ("model", "key", "prediction"),
     [
@@ -286,14 +299,14 @@ def test_crowds_with_the_same_leaves_do_not_fill_the_cells(spark):
     crowds = [(True, ["a", "b"]), (False, ["a", "b", "c"]), (False, ["a"]), (True, ["z"])]
     records = [(n, *crowds[n % 4]) for n in range(400)]
     customers = frame_of(spark, records, "customer_id long, is_model boolean, leaves array<string>")
-    found = nearest_sets(customers, count=2, orderings=1, cell_size=8).collect()
+    found = nearest_sets(customers, count=2, min_gain=0, cell_size=8).collect()
     expected = [(model, 4 * n + 1, n + 1, 2 / 3) for model in range(0, 400, 4) for n in range(2)]
     assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize(
     ("shop", "cell_size", "least_share"),
-    [("awkward_shop", 8192, 1), ("large_shop", 512, 0.8)],
+    [("awkward_shop", 8192, 1), ("large_shop", 512, 0.8), ("large_shop", 64, 0.8)],
     indirect=["shop"],
 )
 def test_lookalikes_come_close_to_the_true_neighbours(spark, shop, cell_size, least_share):
