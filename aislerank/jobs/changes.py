@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.operators.differences import differences
-from aislerank.operators.lookup import Lookup
+from aislerank.operators.lookup import Lookup, lookup_join
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
 from aislerank.plans.sales import KNOWN_CUSTOMER, recent_sales
@@ -41,7 +41,7 @@ class OrderLines:
         """The latest change of each line, if it is newer than what is stored."""
         state = F.struct(*ORDER_LINE, "change_id", F.expr("op = 'D' AS deleted"))
         latest = changes.groupBy("order_item_id").agg(F.max_by(state, "change_id").alias("line"))
-        applied = self.table.read().where("change_id IS NOT NULL")
+        applied = self.table.rows_for(changes).where("change_id IS NOT NULL")
         return (
             latest.select("line.*")
             .join(applied.selectExpr("order_item_id", "change_id AS seen"), "order_item_id", "left")
@@ -54,6 +54,8 @@ class CustomerValues:
     """Stored level-1 values of customers, kept equal to a recomputation from `OrderLines`.
 
     `placement` gives the items' categories, and `customers` is a condition on whose sales count.
+    The lines that count are kept a second time, by customer, so that a change reads only those of
+    the customers whom it touches.
     """
 
     def __init__(
@@ -62,23 +64,41 @@ class CustomerValues:
         spark = placement.sparkSession
         self.lines = OrderLines(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/customer_values", LEVEL1.member)
+        self._sales = KeyedTable(spark, f"{folder}/counted_sales", ["order_item_id", "customer_id"])
         self._intended = Table(spark, f"{folder}/changes_in_progress")
-        self._placement = Lookup(placement, ["item_id"])
+        self._used_placement = Table(spark, f"{folder}/placement")
+        self._placement = Lookup(placement, ["item_id"], catalog=F.expr("bit_xor(xxhash64(*))"))
         self._settings = settings
         self._customers = customers
 
     def load_once(self, sales: DataFrame) -> None:
-        """Store the lines, and their values unless those are stored for the same window."""
-        window = self._settings.window()
-        span = f"{window.first}/{window.last}"
+        """Store the lines, and bring their values in line with the window and the catalog.
+
+        Another window redoes all values. Another catalog redoes the buyers of the items that moved.
+        """
+        window, catalog_now = self._settings.window(), self._placement.metrics["catalog"] or 0
+        scope = f"{window.first}/{window.last}/{self._settings.completed_status}"
         self.lines.load_once(sales)
-        if self.table.head().tags.get("window") != span:
-            self.table.replace(self._values(self._counted(self.lines.read())), window=span)
+        if self._sales.head().tags.get("scope") != scope:
+            self._sales.replace(self._counted(self.lines.read()), scope=scope)
+
+        noted = self.table.head().tags
+        catalog_used = self._used_placement.head().tags.get("catalog")
+        if noted.get("scope") != scope or noted.get("catalog") != catalog_used:
+            values = self._values(self._sales.read(), self._placement)
+            self.table.replace(values, scope=scope, catalog=catalog_now)
+        elif catalog_used != catalog_now:
+            used, now = self._used_placement.read(), self._placement.frame
+            moved = used.exceptAll(now).union(now.exceptAll(used)).select("item_id").distinct()
+            buyers = lookup_join(self._sales.read(), moved, ["item_id"], "left_semi")
+            self._recompute(buyers, catalog=catalog_now)
+        if catalog_used != catalog_now:
+            self._used_placement.replace(self._placement.frame, catalog=catalog_now)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Apply changes to values and lines, and return the pairs whose values they altered.
 
-        That takes two commits, so the changes are stored first. If a call fails between the two,
+        That takes several commits, so the changes are stored first. If a call fails between them,
         the next one finishes its changes before it looks at new ones.
         """
         if self._intended.head().version > self.lines.table.head().tags.get("finished", 0):
@@ -87,40 +107,35 @@ class CustomerValues:
         return self._finish()
 
     def _finish(self) -> DataFrame:
-        """Recompute, from their lines, the customers whom the stored changes touch.
-
-        A latest date or a distinct count cannot be taken back by subtraction.
-        """
+        """Apply the stored changes; every step but the last can be repeated."""
         pending = self._intended.read()
-        before = self.lines.read()
-        new_versions = pending.where("NOT deleted").drop("deleted")
-        old_versions = before.join(pending, "order_item_id", "left_semi")
-
-        # Customers are matched as structs, in which the null customer of guests equals itself.
-        owner = F.struct("customer_id").alias("owner")
-        versions = self._counted(old_versions.unionByName(new_versions))
-        touched = Lookup(versions.select(owner).distinct(), ["owner"])
+        old_versions = stage(self._counted(self.lines.table.rows_for(pending).where("NOT deleted")))
+        new_versions = self._counted(pending.where("NOT deleted"))
+        self._sales.merge(new_versions, removed=old_versions)
+        altered = self._recompute(old_versions.unionByName(new_versions))
+        self.lines.table.merge(pending, finished=self._intended.head().version)
+        return altered
 
-        def theirs(rows: DataFrame) -> DataFrame:
-            return touched.join(rows.select("*", owner), "left_semi").drop("owner")
+    def _recompute(self, touching: DataFrame, **tags: int) -> DataFrame:
+        """Redo, from their lines, the values of the customers of the rows `touching`.
 
-        unchanged = theirs(self._counted(before)).join(pending, "order_item_id", "left_anti")
-        recomputed = self._values(unchanged.unionByName(self._counted(new_versions)))
-        altered = differences(theirs(self.table.read()), recomputed, LEVEL1.member)
+        A latest date or a distinct count cannot be taken back by subtraction.
+        """
+        touched = stage(touching.select("customer_id").distinct())
+        stored, sales = (t.rows_for(touched, ["customer_id"]) for t in (self.table, self._sales))
+        recomputed = self._values(sales, self._placement.narrowed_to(sales))
+        altered = differences(stored, recomputed, LEVEL1.member)
         altered = stage(altered.select(*LEVEL1.member, "action", "new.*"))
-
-        self.table.merge(
-            altered.where("action <> 'delete'").drop("action"),
-            removed=altered.where("action = 'delete'"),
-        )
-        self.lines.table.merge(pending, finished=self._intended.head().version)
+        kept, gone = (altered.where(f"action {test} 'delete'") for test in ("<>", "="))
+        self.table.merge(kept.drop("action"), removed=gone, **tags)
         return altered
 
     def _counted(self, lines: DataFrame) -> DataFrame:
-        return recent_sales(lines, self._settings).where(self._customers)
+        sales = recent_sales(lines, self._settings).where(self._customers)
+        return sales.select(*self._sales.keys, "order_id", "item_id", "sale_date_id", "nmv")
 
-    def _values(self, sales: DataFrame) -> DataFrame:
-        placed = weighted(self._placement.join(sales))
+    def _values(self, sales: DataFrame, placement: Lookup) -> DataFrame:
+        placed = weighted(placement.join(sales))
         values = values_by_window(placed, LEVEL1.member, [self._settings.window()])
         return values.select(*LEVEL1.member, "last_date_id", "order_count", "nmv")
 

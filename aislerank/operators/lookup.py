@@ -7,15 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.operators.skew import key_census
+from aislerank.operators.skew import salt_hot_keys
 from aislerank.operators.staging import stage_measured
 
 BROADCAST_BYTES_SETTING = "spark.aislerank.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A stream cannot be counted beforehand, so every one of its keys is split this many ways.
-STREAM_SALTS = 16
-
 
 class Lookup:
     """A staged and measured table that facts can be joined with, once or many times.
@@ -34,23 +31,19 @@ class Lookup:
         """`facts` joined with the table: inner, left, left_semi or left_anti."""
         if self.is_broadcast:
             return facts.join(F.broadcast(self.frame), self.keys, how)
-
-        sides = (facts, self.frame)
-        if facts.isStreaming:
-            facts, table = (side.withColumn("shares", F.lit(STREAM_SALTS)) for side in sides)
-        else:
-            hot = F.broadcast(key_census(facts, self.keys).hot)
-            facts, table = (side.join(hot, self.keys, "left") for side in sides)
-
-        # Salting by input partition, unlike a random number, gives a retried task the same salts.
-        # Rows with a null key match nothing, so they are spread as widely as they come.
-        null_key = " OR ".join(f"{key} IS NULL" for key in self.keys)
-        salt = f"if({null_key}, spark_partition_id(), spark_partition_id() % coalesce(shares, 1))"
-        every_salt = "explode(sequence(0, coalesce(shares, 1) - 1))"
-        facts = facts.withColumn("salt", F.expr(salt)).drop("shares")
-        table = table.withColumn("salt", F.expr(every_salt)).drop("shares")
+        facts, table = salt_hot_keys(facts, self.frame, self.keys)
         return facts.join(table.hint("merge"), [*self.keys, "salt"], how).drop("salt")
 
+    def narrowed_to(self, facts: DataFrame) -> Lookup:
+        """Only the rows that a few `facts`, such as one batch of a stream, can match.
+
+        A large table is then scanned instead of shuffled.
+        """
+        if self.is_broadcast:
+            return self
+        present = facts.select(*self.keys).distinct()
+        return Lookup(lookup_join(self.frame, present, self.keys, "left_semi"), self.keys)
+
 
 def lookup_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"

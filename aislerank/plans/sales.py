@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.dates import date_id, is_real_date, to_day
+from aislerank.functions.dates import date_id, is_real_date, month_ends_before, to_day
 from aislerank.functions.money import or_zero, total
 from aislerank.operators.lookup import lookup_join
 from aislerank.plans import catalog
@@ -16,6 +16,8 @@ from aislerank.plans.catalog import CATEGORY
 from aislerank.settings import Settings
 
 KNOWN_CUSTOMER = "customer_id IS NOT NULL"
+SALE_DATE = "cart_finalize_date_id"
+SKIPPABLE_MONTHS = 72
 
 
 def dated_between(first: date | None, last: date | None) -> str:
@@ -29,7 +31,7 @@ def dated_sales(lines: DataFrame, first: date | None = None, last: date | None =
 
     The limits compare the stored integer, so that they prune files and row groups.
     """
-    renamed = lines.withColumnRenamed("cart_finalize_date_id", "sale_date_id")
+    renamed = lines.withColumnRenamed(SALE_DATE, "sale_date_id")
     return renamed.where(dated_between(first, last)).where(is_real_date("sale_date_id"))
 
 
@@ -47,9 +49,19 @@ def recent_sales(lines: DataFrame, settings: Settings) -> DataFrame:
 
 
 def undated_sales(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Completed order lines that no run can use, because their date is missing or impossible."""
+    """Completed order lines that no run can use, because their date is missing or impossible.
+
+    The second condition follows from the first, but Parquet can test it against the range of dates
+    in a row group, and so skips those that lie within one month of the recent years.
+    """
+    ends = month_ends_before(settings.days_before(-366), SKIPPABLE_MONTHS + 1)
+    gaps = [f"{SALE_DATE} IS NULL", f"{SALE_DATE} <= {date_id(ends[0])}"]
+    for end in ends[:-1]:
+        next_day = end + timedelta(days=1)
+        gaps.append(f"{SALE_DATE} > {date_id(end)} AND {SALE_DATE} < {date_id(next_day)}")
+    gaps.append(f"{SALE_DATE} > {date_id(ends[-1])}")
     completed = lines.where(f"order_status = {settings.completed_status}")
-    return completed.where(~is_real_date("cart_finalize_date_id"))
+    return completed.where(~is_real_date(SALE_DATE)).where(" OR ".join(gaps))
 
 
 def at_level(sales: DataFrame, products: DataFrame, level: str = "category_level1") -> DataFrame:

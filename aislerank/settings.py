@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+PERCENTILES = ("recency_percentiles", "frequency_percentiles", "monetary_percentiles")
+
 
 @dataclass(frozen=True)
 class SalesWindow:
@@ -35,6 +37,8 @@ class Settings:
         rows_per_file: the most rows in one stored piece of a result.
         snapshot_dir: output folder of the scoring jobs. When set, reports take the runs that are
             stored there instead of scoring the sales again.
+        view_schema: a schema of Spark's catalog. When set, the snapshots and the dashboard's table
+            each keep a view of their current rows there.
     """
 
     run_day: date = date(2025, 7, 1)
@@ -50,19 +54,30 @@ class Settings:
     recency_bands: tuple[int, ...] = (30, 60, 90, 120)
     rows_per_file: int = 4_000_000
     snapshot_dir: str | None = None
+    view_schema: str | None = None
 
     def __post_init__(self) -> None:
         for name in ("period_days", "lookback_days", "active_days", "min_orders", "rows_per_file"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be positive")
-        percentiles = ("recency_percentiles", "frequency_percentiles", "monetary_percentiles")
-        for name in (*percentiles, "recency_bands"):
+        for name in (*PERCENTILES, "recency_bands"):
             cuts = list(getattr(self, name))
             if len(cuts) != 4 or cuts != sorted(set(cuts)):
                 raise ValueError(f"{name} must be four rising numbers, got {cuts}")
-            if name in percentiles and not (cuts[0] > 0 and cuts[-1] <= 1):
+            if name in PERCENTILES and not (cuts[0] > 0 and cuts[-1] <= 1):
                 raise ValueError(f"{name} must lie above 0 and not above 1, got {cuts}")
 
+    @property
+    def scoring_rules(self) -> dict[str, int | list]:
+        """The settings that decide a day's scores, in the form in which they are stored with it."""
+        limits = ("lookback_days", "active_days", "min_orders", "completed_status")
+        cuts = {name: list(getattr(self, name)) for name in (*PERCENTILES, "recency_bands")}
+        return {name: getattr(self, name) for name in limits} | cuts
+
+    def view(self, table: str) -> str | None:
+        """The name of a table's view, if views are kept."""
+        return self.view_schema and f"{self.view_schema}.{table}"
+
     def days_before(self, days: int) -> date:
         """The day that lies so many days before the run day."""
         return self.run_day - timedelta(days=days)

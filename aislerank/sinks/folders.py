@@ -31,6 +31,14 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def qualified_path(self) -> str:
+        """The path as any other application would have to give it."""
+        return self._fs.makeQualified(self._path).toString()
+
 
 class Journal(Folder):
     """JSON documents numbered from 1, which are only ever added."""

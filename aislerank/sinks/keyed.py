@@ -1,30 +1,45 @@
-"""Tables that are changed by key, at a cost that follows the change and not the table."""
+"""Tables that are changed and read by key, at a cost that follows the keys and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aislerank.operators.lookup import Lookup
 from aislerank.sinks.tables import Commit, Table
 
 # The bottom layer is rewritten only once the changes above it reach this share of its rows.
 REWRITE_SHARE = 0.25
 
+# The bottom layer is sorted by hash bucket, so Parquet can skip the row groups of other buckets. A
+# lookup of more buckets than the second number would skip next to nothing, and does not try.
+BUCKETS = 1 << 16
+MAX_NAMED_BUCKETS = 1 << 12
+
 
 class KeyedTable:
     """A merge stores only the changed keys, as a layer; a read takes each key's newest layer.
 
     Once there are `max_layers`, they are folded together. A key may contain nulls, and may have a
-    few rows, which are then replaced together.
+    few rows, which are then replaced together. Rows lie together by the key column `cluster_by`,
+    by default the last.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_layers: int = 16,
+        cluster_by: str | None = None,
+    ):
         self.keys = list(keys)
         self._layers = Table(spark, path, partition_by="layer")
         self._max_layers = max_layers
+        self._cluster_by = cluster_by or self.keys[-1]
 
     def head(self) -> Commit:
         return self._layers.head()
@@ -32,25 +47,32 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._layers.exists()
 
+    def tag(self, **tags: Any) -> None:
+        self._layers.tag(**tags)
+
     def read(self) -> DataFrame:
-        head = self.head()
-        rows = self._layers.read([0], head)
-        if len(head.pieces) > 1:
-            changes = self._changes(head)
-            changed = self._newest(changes).where("NOT tombstone")
-            rows = self._match(rows, changes, "left_anti").unionByName(changed)
-        return rows.drop("layer", "tombstone")
+        return self._resolve(lambda layer: layer)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the given keys."""
-        return self._match(self.read(), keys, "left_semi")
+    def rows_for(self, wanted: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that agree with a row of `wanted` in the key columns, or those in `on`.
+
+        `on` must include the column by which the rows are clustered. Every layer is narrowed first.
+        """
+        # Keys are matched as structs, in which a null equals itself.
+        key = F.struct(*(on or self.keys)).alias("wanted")
+        buckets = F.array_join(F.collect_set(self._bucket(f"wanted.{self._cluster_by}")), ",")
+        keys = Lookup(wanted.select(key).distinct(), ["wanted"], buckets=buckets)
+        named = keys.metrics["buckets"] or "NULL"
+        in_reach = f"bucket IN ({named})" if named.count(",") < MAX_NAMED_BUCKETS else "true"
+
+        def narrow(layer: DataFrame) -> DataFrame:
+            return keys.join(layer.where(in_reach).select("*", key), "left_semi").drop("wanted")
+
+        return self._resolve(narrow)
 
     def replace(self, frame: DataFrame, **tags: Any) -> None:
         """Make `frame` the whole table."""
-        head = self.head()
-        bottom = frame.withColumns({"tombstone": F.lit(False), "layer": F.lit(0)})
-        pieces = {"0": []} | self._layers.write(bottom)
-        self._layers.commit(head, bottom.schema, pieces, tags | {"keys": self.keys})
+        self._commit_layers({}, frame.withColumn("tombstone", F.lit(False)), tags)
 
     def merge(self, rows: DataFrame, removed: DataFrame | None = None, **tags: Any) -> None:
         """Delete the keys in `removed`, then give every key in `rows` those rows, in one commit."""
@@ -62,7 +84,7 @@ class KeyedTable:
         if removed is not None:
             tombstones = removed.select(*self.keys, F.lit(True).alias("tombstone"))
             layer = layer.unionByName(tombstones, allowMissingColumns=True)
-        self._layers.append(layer.withColumn("layer", F.lit(layers)), **tags)
+        self._layers.append(self._as_layer(layer, layers), **tags)
         if layers + 1 >= self._max_layers:
             self._fold()
 
@@ -72,9 +94,32 @@ class KeyedTable:
         if changes.count() >= REWRITE_SHARE * self._layers.read([0], head).count():
             self.replace(self.read())
         else:
-            folded = self._newest(changes).withColumn("layer", F.lit(1))
-            pieces = {"0": head.pieces["0"]} | self._layers.write(folded)
-            self._layers.commit(head, folded.schema, pieces, {})
+            self._commit_layers({"0": head.pieces["0"]}, self._newest(changes), {})
+
+    def _commit_layers(self, below: dict[str, list[str]], rows: DataFrame, tags: dict) -> None:
+        """Make the table the layers `below` and one more with `rows`, sorted by bucket."""
+        head, layer = self.head(), self._as_layer(rows, len(below))
+        clustered = layer.hint("rebalance", "bucket").sortWithinPartitions("layer", "bucket")
+        pieces = below | {str(len(below)): []} | self._layers.write(clustered)
+        self._layers.commit(head, layer.schema, pieces, tags | {"keys": self.keys})
+
+    def _as_layer(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.withColumns({"bucket": self._bucket(self._cluster_by), "layer": F.lit(number)})
+
+    @staticmethod
+    def _bucket(column: str) -> Column:
+        return F.pmod(F.hash(column), F.lit(BUCKETS))
+
+    def _resolve(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        head = self.head()
+        rows = narrow(self._layers.read([0], head))
+        if len(head.pieces) > 1:
+            changes = narrow(self._changes(head))
+            changed = changes.selectExpr(*[f"{key} AS changed_{key}" for key in self.keys])
+            same_key = " AND ".join(f"{key} <=> changed_{key}" for key in self.keys)
+            unchanged = rows.join(changed, F.expr(same_key), "left_anti")
+            rows = unchanged.unionByName(self._newest(changes).where("NOT tombstone"))
+        return rows.drop("layer", "tombstone", "bucket")
 
     def _changes(self, head: Commit) -> DataFrame:
         return self._layers.read(range(1, len(head.pieces)), head)
@@ -83,11 +128,6 @@ class KeyedTable:
         top = F.max("layer").over(Window.partitionBy(*self.keys))
         return changes.withColumn("top", top).where("layer = top").drop("top")
 
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        wanted = keys.selectExpr(*[f"{key} AS wanted_{key}" for key in self.keys])
-        same_key = " AND ".join(f"{key} <=> wanted_{key}" for key in self.keys)
-        return rows.join(wanted, F.expr(same_key), how)
-
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job has stored, keyed or not."""

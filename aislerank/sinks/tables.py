@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ from aislerank.sinks.folders import NO_SUCCESS_MARKER, Folder, Journal
 # Data folders by the value of the partition column; "" is the only key without partitions.
 Pieces = dict[str, list[str]]
 
+MAX_APPENDED_FOLDERS = 16
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -94,6 +96,33 @@ class Table:
         head = self.head()
         self.commit(head, StructType.fromJson(head.schema), head.pieces, tags)
 
+    def compact(self, max_folders: int = MAX_APPENDED_FOLDERS) -> None:
+        """Where a partition has more than `max_folders`, rewrite the smaller half as one."""
+        head, data = self.head(), f"{self.path}/data"
+        small, kept = {}, dict(head.pieces)
+        for value, folders in head.pieces.items():
+            if len(folders) > max_folders:
+                sizes = {name: Folder(self.spark, f"{data}/{name}").size() for name in folders}
+                by_size, half = sorted(folders, key=sizes.get), len(folders) // 2 + 1
+                small[value], kept[value] = by_size[:half], by_size[half:]
+        if small:
+            rows = self.read(at=replace(head, pieces=small))
+            merged = self.write(rows.hint("rebalance", *filter(None, [self._partition_by])))
+            self.commit(head, rows.schema, combine([kept, merged]), {})
+
+    def expose(self, view: str, partitions: Iterable[int] | None = None) -> None:
+        """Point the catalog view `view` at the current files, for readers with plain Spark SQL."""
+        head = self.head()
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(head.schema)}
+        blank = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+        selects = [f"SELECT {blank} WHERE false"]
+        data = Folder(self.spark, f"{self.path}/data").qualified_path()
+        for value in head.pieces if partitions is None else map(str, partitions):
+            columns = ", ".join(value if c == self._partition_by else f"`{c}`" for c in types)
+            for piece in head.pieces[value]:
+                selects.append(f"SELECT {columns} FROM parquet.`{data}/{piece}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(selects)}")
+
     def write(self, frame: DataFrame) -> Pieces:
         """Write files that no reader sees until they are passed to `commit`."""
         name = f"write=w{uuid.uuid4().hex}"
@@ -127,10 +156,14 @@ def combine(writes: Iterable[Pieces]) -> Pieces:
     return combined
 
 
-def publish(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at `path` with `frame` and return it as readers now see it."""
+def publish(
+    frame: DataFrame, path: str, partition_by: str | None = None, view: str | None = None
+) -> DataFrame:
+    """Replace the table at `path`, and its `view` if any, with `frame`; return it as stored."""
     table = Table(frame.sparkSession, path, partition_by)
     table.replace(frame)
+    if view:
+        table.expose(view)
     return table.read()
 
 

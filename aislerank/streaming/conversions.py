@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.campaigns.response import RESPONSE_DAYS, category_purchases, promoting, responses
+from aislerank.campaigns.response import RESPONSE_DAYS, promoting, responses
+from aislerank.functions.dates import to_day
+from aislerank.operators.lookup import Lookup
+from aislerank.plans import catalog
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import Table
 from aislerank.sources.warehouse import Warehouse
-from aislerank.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    append_once,
-    arrivals,
-    first_arrivals,
-    holds_batch,
-    run_stream,
-)
-
-SHARED = ["customer_id", "category_level1"]
-CONTACT = ["contact_id", "campaign_id", "is_control", "contact_day", *SHARED]
-PURCHASE = ["order_item_id", "nmv", "sale_day", *SHARED]
+from aislerank.streaming.ledger import Ledger
+from aislerank.streaming.runner import CATCH_UP, Batch, Pace, arrivals, run_stream
+
+CONTACT_DETAILS = ["campaign_id", "is_control", "contact_day", "customer_id", "category_level1"]
+PURCHASE_KEY = ["order_item_id", "category_level1"]
+PURCHASE_DETAILS = ["nmv", "sale_day", "customer_id"]
 MATCH = [
     "contact_id",
     "order_item_id",
@@ -35,29 +32,6 @@ MATCH = [
 ]
 
 
-class _Ledger:
-    """All rows that one of the streams has delivered, divided by the month of their day."""
-
-    def __init__(self, spark: SparkSession, path: str, day_column: str):
-        self.table = Table(spark, path, partition_by="month")
-        self._day_column = day_column
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        by_month = rows.withColumn("month", F.expr(_month_of(self._day_column)))
-        append_once(self.table, by_month.hint("rebalance", "month"), batch_id)
-
-    def around(self, rows: DataFrame, day: str, earliest: int, latest: int) -> DataFrame:
-        """The stored months that lie from `earliest` to `latest` days after a `day` of `rows`."""
-        reach = f"sequence(date_add({day}, {earliest}), date_add({day}, {latest}))"
-        reached = rows.select(day).distinct().selectExpr(f"explode({reach}) AS reached")
-        months = reached.selectExpr(_month_of("reached")).distinct().collect()
-        return self.table.read(month for (month,) in months)
-
-
-def _month_of(day: str) -> str:
-    return f"year({day}) * 100 + month({day})"
-
-
 def stream_campaign_conversions(
     spark: SparkSession,
     source: str,
@@ -69,43 +43,65 @@ def stream_campaign_conversions(
     """Append each pair of a contact and a purchase that answers it, once both have arrived.
 
     Controls are matched too, so that the two groups can be compared. Either side may be months
-    late, so a stream-stream join would have to keep every row in its state for good. Instead, new
-    rows are matched against Parquet ledgers of the other side, of which only the months within
-    their reach are read.
+    late, so a stream-stream join would have to keep every row in its state for good. Instead, each
+    side has a Parquet ledger, which tells new rows from copies and against which the other side's
+    new rows are matched. Only the months within their reach are read.
     """
     warehouse = Warehouse.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/campaign_conversions"
     conversions = Table(spark, f"{folder}/conversions")
-    contacted = _Ledger(spark, f"{folder}/contacts", "contact_day")
-    purchased = _Ledger(spark, f"{folder}/purchases", "sale_day")
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        contacts = batch.where("contact_id IS NOT NULL").select(*CONTACT)
-        purchases = batch.where("order_item_id IS NOT NULL").select(*PURCHASE)
-        # Matches are committed before the ledgers, so here those hold earlier batches only.
-        if not holds_batch(conversions, batch_id):
-            found = responses(purchases, contacts, response_days).select(*MATCH)
-            if batch_id > 0:
-                old_contacts = contacted.around(purchases, "sale_day", -response_days, -1)
-                old_purchases = purchased.around(contacts, "contact_day", 1, response_days)
-                for sides in ((purchases, old_contacts), (old_purchases, contacts)):
-                    found = found.union(responses(*sides, response_days).select(*MATCH))
-            conversions.append(found, batch_id=batch_id)
-        concurrently(
-            spark,
-            lambda: contacted.add(contacts, batch_id),
-            lambda: purchased.add(purchases, batch_id),
+    contacted = Ledger(
+        spark, f"{folder}/contacts", _month_of("contact_day"), ["contact_id"], CONTACT_DETAILS
+    )
+    purchased = Ledger(
+        spark, f"{folder}/purchases", _month_of("sale_day"), PURCHASE_KEY, PURCHASE_DETAILS
+    )
+    items = Lookup(catalog.categories_at(warehouse.products), ["item_id"])
+
+    contact_stream = arrivals(spark, source, "campaign_contact", pace)
+    lines = arrivals(spark, source, "sales_order_item", pace).where(KNOWN_CUSTOMER)
+    sale_stream = completed_sales(lines, settings, last=settings.window().last).select(
+        "order_item_id", "item_id", "nmv", to_day("sale_date_id").alias("sale_day"), "customer_id"
+    )
+
+    def new_contacts(rows: DataFrame, batch: Batch) -> DataFrame:
+        contacts = rows.where("contact_id IS NOT NULL").select(contact_stream.columns)
+        new = contacted.unseen(promoting(contacts, warehouse.table("campaign")), batch)
+        contacted.add(new, batch)
+        return new
+
+    def new_purchases(rows: DataFrame, batch: Batch) -> DataFrame:
+        sales = rows.where("order_item_id IS NOT NULL").select(sale_stream.columns)
+        new = purchased.unseen(items.narrowed_to(sales).join(sales), batch)
+        purchased.add(new, batch)
+        return new
+
+    def match(rows: DataFrame, batch: Batch) -> None:
+        contacts, purchases = concurrently(
+            spark, lambda: new_contacts(rows, batch), lambda: new_purchases(rows, batch)
         )
+        found = responses(purchases, contacts, response_days).select(*MATCH)
+        if not batch.is_first:
+            before = _months_around(purchases, "sale_day", -response_days, -1)
+            after = _months_around(contacts, "contact_day", 1, response_days)
+            old_contacts = contacted.earlier(before, batch)
+            old_purchases = purchased.earlier(after, batch)
+            for sides in ((purchases, old_contacts), (old_purchases, contacts)):
+                found = found.union(responses(*sides, response_days).select(*MATCH))
+        batch.append(conversions, found)
+
+    both = contact_stream.unionByName(sale_stream, allowMissingColumns=True)
+    basis = [settings.window().last, settings.completed_status, response_days]
+    run_stream(both, folder, pace, basis, lambda rows: rows.distinct(), match)
+    return conversions.read()
 
-    def contact_stream() -> DataFrame:
-        contacts = arrivals(spark, source, "campaign_contact", pace)
-        return promoting(contacts, warehouse.table("campaign")).select(*CONTACT)
 
-    def purchase_stream() -> DataFrame:
-        lines = arrivals(spark, source, "sales_order_item", pace)
-        return category_purchases(lines, warehouse.products, settings).select(*PURCHASE)
+def _month_of(day: str) -> Column:
+    return F.expr(f"year({day}) * 100 + month({day})")
 
-    contacts, purchases = concurrently(spark, contact_stream, purchase_stream)
-    both = contacts.unionByName(purchases, allowMissingColumns=True)
-    run_stream(first_arrivals(both), folder, pace, match)
-    return conversions.read()
+
+def _months_around(rows: DataFrame, day: str, earliest: int, latest: int) -> list[int]:
+    """The months that lie from `earliest` to `latest` days after a `day` of `rows`."""
+    reach = f"sequence(date_add({day}, {earliest}), date_add({day}, {latest}))"
+    reached = rows.select(day).distinct().selectExpr(f"explode({reach}) AS reached")
+    return [month for (month,) in reached.select(_month_of("reached")).distinct().collect()]

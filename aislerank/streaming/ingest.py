@@ -5,21 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.functions.dates import to_day_if_real, to_month_id
+from aislerank.functions.dates import is_real_date, to_day_if_real, to_month_id
 from aislerank.operators.lookup import Lookup
 from aislerank.plans import catalog
+from aislerank.plans.sales import SALE_DATE
 from aislerank.session import concurrently
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import Table
 from aislerank.sources.warehouse import Warehouse
-from aislerank.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    append_once,
-    arrivals,
-    first_arrivals,
-    run_stream,
-)
+from aislerank.streaming.ledger import Ledger
+from aislerank.streaming.runner import CATCH_UP, Batch, Pace, arrivals, run_stream
 
 
 def stream_sales_ingest(
@@ -33,6 +28,8 @@ def stream_sales_ingest(
     folder = f"{output_folder(spark, output_dir)}/sales_ingest"
     accepted = Table(spark, f"{folder}/accepted", partition_by="sale_month")
     quarantine = Table(spark, f"{folder}/quarantine")
+    month = F.when(is_real_date(SALE_DATE), to_month_id(SALE_DATE)).otherwise(0)
+    seen = Ledger(spark, f"{folder}/seen_lines", month, ["order_item_id"])
     known = catalog.known_items(Warehouse.open(spark, source).products)
     items = Lookup(known.withColumn("known", F.lit(True)), ["item_id"])
     verdict = (
@@ -41,20 +38,23 @@ def stream_sales_ingest(
         .otherwise("accepted")
     )
 
-    def land(lines: DataFrame, batch_id: int) -> None:
-        dated = lines.withColumn("sale_date", to_day_if_real("cart_finalize_date_id"))
-        judged = items.join(dated, "left").select(*dated.columns, verdict.alias("verdict"))
+    def land(lines: DataFrame, batch: Batch) -> None:
+        new = seen.unseen(lines, batch)
+        dated = new.withColumn("sale_date", to_day_if_real(SALE_DATE))
+        matched = items.narrowed_to(new).join(dated, "left")
+        judged = matched.select(*dated.columns, verdict.alias("verdict"))
         by_month = (
             judged.where("verdict = 'accepted'")
-            .withColumn("sale_month", to_month_id("cart_finalize_date_id"))
+            .withColumn("sale_month", month)
             .hint("rebalance", "sale_month")
         )
         concurrently(
             spark,
-            lambda: append_once(accepted, by_month, batch_id),
-            lambda: append_once(quarantine, judged.where("verdict <> 'accepted'"), batch_id),
+            lambda: batch.append(accepted, by_month),
+            lambda: batch.append(quarantine, judged.where("verdict <> 'accepted'")),
+            lambda: seen.add(new, batch),
         )
 
-    new_lines = first_arrivals(arrivals(spark, source, "sales_order_item", pace))
-    run_stream(new_lines, folder, pace, land)
+    stream = arrivals(spark, source, "sales_order_item", pace)
+    run_stream(stream, folder, pace, [], lambda lines: lines.distinct(), land)
     return accepted.read().drop("sale_month").unionByName(quarantine.read())

@@ -4,35 +4,27 @@ A job keeps its checkpoint and its tables in one folder, and calling it again wi
 resumes it. Spark then replays any unfinished batch, which is harmless: a step either gives the same
 result when repeated, or notes its batch in the table's commit and is skipped the second time.
 
-Sales can be months late and none may be lost, so no job uses a watermark. State lives in RocksDB,
-on disk, unless the session names another state store.
+Sales can be months late and none may be lost, so no job could ever evict anything from Spark's
+state store. What they must remember lies in narrow Parquet tables instead, of which a batch reads
+only the months or keys that it touches.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from aislerank.operators.staging import scratch_scope, stage
-from aislerank.sinks.folders import Folder
+from aislerank.sinks.folders import Folder, Journal
 from aislerank.sinks.keyed import KeyedTable
 from aislerank.sinks.tables import Table
 from aislerank.sources.schemas import SCHEMAS, conform
 
-STATE_STORE = "spark.sql.streaming.stateStore"
-STATE_DEFAULTS = {
-    f"{STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = threading.Lock()
+BATCHES_PER_START = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -51,6 +43,46 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class Batch(NamedTuple):
+    """A batch's `number`, which keeps rising when a stream starts over from its first file.
+
+    The first batch after such a start replaces what the tables held.
+    """
+
+    number: int
+
+    @property
+    def is_first(self) -> bool:
+        return self.number % BATCHES_PER_START == 0
+
+    def is_in(self, table: Table | KeyedTable) -> bool:
+        return table.head().tags.get("batch", -1) >= self.number
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add the batch's rows, unless an earlier attempt at the batch already did."""
+        if not self.is_in(table):
+            (table.replace if self.is_first else table.append)(rows, batch=self.number)
+            table.compact()
+
+    def merge(
+        self, table: KeyedTable, rows: DataFrame, removed: DataFrame | None = None, **tags: Any
+    ) -> None:
+        if self.is_first:
+            table.replace(rows, batch=self.number, **tags)
+        else:
+            table.merge(rows, removed, batch=self.number, **tags)
+
+    def accumulate(self, table: KeyedTable, increments: DataFrame, *totals: Column) -> None:
+        """Fold `increments` into the stored rows of their keys by the aggregates `totals`, once."""
+        if self.is_in(table):
+            return
+        rows = increments.groupBy(*table.keys).agg(*totals)
+        if not self.is_first:
+            added = stage(rows)
+            rows = added.unionByName(table.rows_for(added)).groupBy(*table.keys).agg(*totals)
+        self.merge(table, rows)
+
+
 def arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
     """The rows of `<source>/<table>.parquet` as a stream, read with the table's declared schema."""
     path = f"{source}/{table}.parquet"
@@ -66,68 +98,35 @@ def arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFr
     return conform(reader.parquet(files), table)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
-
-    `dropDuplicates` shuffles every copy to its key's task. An aggregation combines copies before
-    the shuffle, and a row is new as long as all its copies came in one and the same batch.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-        .where("first_seen = last_seen")
-        .drop("first_seen", "last_seen")
-    )
-
-
 def run_stream(
     stream: DataFrame,
     folder: str,
     pace: Pace,
-    handle: Callable[[DataFrame, int], None],
-    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    basis: Any,
+    reduce: Callable[[DataFrame], DataFrame],
+    handle: Callable[[DataFrame, Batch], None],
 ) -> None:
-    """Pass each batch of new or updated rows, and its number, to `handle`.
+    """Pass each batch of new rows to `handle`, reduced and staged.
 
-    The batch is reduced and staged first, so that state is updated once however often `handle`
-    reads it. What a batch stages is removed when it is done.
+    `basis` lists the settings on which the job's tables depend. If it is not what it was at the
+    last start, the stream starts over from its first file and the tables are rebuilt. What a batch
+    stages is removed when it is done.
     """
     spark = stream.sparkSession
+    starts, described = Journal(spark, f"{folder}/starts"), json.dumps(basis, default=str)
+    start = starts.last_number()
+    if not start or starts.read(start) != described:
+        start += 1
+        starts.add(described, start)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            handle(stage(reduce(batch), spark), batch_id)
+            handle(stage(reduce(rows), spark), Batch(start * BATCHES_PER_START + batch_id))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    with _state_on_disk(spark):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{folder}/checkpoints/{start}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for a query started in the block, which copies the session's settings."""
-    with _STARTING:
-        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_DEFAULTS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def holds_batch(table: Table | KeyedTable, batch_id: int) -> bool:
-    return table.head().tags.get("batch_id", -1) >= batch_id
-
-
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows, unless an earlier attempt at the batch already did."""
-    if not holds_batch(table, batch_id):
-        table.append(rows, batch_id=batch_id)

@@ -14,7 +14,7 @@ from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import Table
 from aislerank.sources.warehouse import Warehouse
-from aislerank.streaming.runner import CATCH_UP, Pace, arrivals, run_stream
+from aislerank.streaming.runner import CATCH_UP, Batch, Pace, arrivals, run_stream
 
 
 def stream_segment_refresh(
@@ -40,16 +40,20 @@ def stream_segment_refresh(
         "last_purchase": F.datediff(F.lit(settings.run_day), to_day("last_date_id")),
     }
 
+    def basis() -> list:
+        return [str(settings.run_day), settings.scoring_rules, values.table.head().version]
+
     def publish() -> None:
         scorable = stage(values.table.read().withColumns(on_run_day).where(is_scorable(settings)))
         scores = score_values(warehouse, scorable, LEVEL1, settings)
-        segments.replace(scores.withColumnsRenamed(PUBLISHED_NAMES), day=str(settings.run_day))
+        segments.replace(scores.withColumnsRenamed(PUBLISHED_NAMES), basis=basis())
 
-    def refresh(changes: DataFrame, batch_id: int) -> None:
+    def refresh(changes: DataFrame, batch: Batch) -> None:
         values.apply(changes)
         publish()
 
-    run_stream(arrivals(spark, source, "order_item_change", pace), folder, pace, refresh)
-    if segments.head().tags.get("day") != str(settings.run_day):
+    stream = arrivals(spark, source, "order_item_change", pace)
+    run_stream(stream, folder, pace, [], lambda changes: changes, refresh)
+    if segments.head().tags.get("basis") != basis():
         publish()
     return segments.read()

@@ -1,31 +1,29 @@
 """Running totals that are kept exact while sales arrive.
 
-A distinct count cannot be updated from its old value alone. So the stream remembers each order
-that a key has had, one state entry apiece, and passes on only the new ones, to be added like
-amounts. No customer's or day's orders are ever gathered in one place.
+A distinct count cannot be updated from its old value alone. So the jobs remember the orders that
+they have counted, and pass on only the new ones, to be added like amounts. No customer's or day's
+orders are ever gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.functions.dates import arrived_late, date_id
+from aislerank.functions.dates import arrived_late, date_id, to_month_id
 from aislerank.functions.money import total
-from aislerank.plans.sales import at_all_levels, at_level, completed_sales, recent_sales
+from aislerank.operators.lookup import Lookup
+from aislerank.operators.staging import stage
+from aislerank.plans import catalog
+from aislerank.plans.sales import completed_sales, recent_sales
 from aislerank.plans.scoring import HIERARCHY
+from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.keyed import KeyedTable
 from aislerank.sources.warehouse import Warehouse
-from aislerank.streaming.runner import (
-    CATCH_UP,
-    Pace,
-    arrivals,
-    first_arrivals,
-    holds_batch,
-    run_stream,
-)
+from aislerank.streaming.ledger import Ledger
+from aislerank.streaming.runner import CATCH_UP, Batch, Pace, arrivals, run_stream
 
 
 def stream_rfm_values(
@@ -38,29 +36,55 @@ def stream_rfm_values(
     """Keep each customer's latest date, orders and spend current in every category of the tree.
 
     The window starts at the run day's lookback. `eligible` tells whether a scoring on the run day
-    would include the row. After each batch only the rows that it touched are written.
+    would include the row. After each batch only the rows that it touched are written. Started with
+    another run day, the job rebuilds its table, so that old sales leave the totals.
     """
     folder = f"{output_folder(spark, output_dir)}/live_values"
     values = KeyedTable(spark, f"{folder}/values", HIERARCHY.member)
-    lines = arrivals(spark, source, "sales_order_item", pace)
-    sales = at_all_levels(recent_sales(lines, settings), Warehouse.open(spark, source).products)
-
-    amounts = sales.selectExpr(*values.keys, "sale_date_id AS last_date_id", "nmv")
-    orders = first_arrivals(sales.where("order_id IS NOT NULL").select(*values.keys, "order_id"))
-    increments = amounts.unionByName(
-        orders.selectExpr(*values.keys, "1L AS order_count"), allowMissingColumns=True
-    )
-    totals = [
-        F.max("last_date_id").alias("last_date_id"),
-        F.expr("coalesce(sum(order_count), 0) AS order_count"),
-        total().alias("nmv"),
-    ]
-    _accumulate(increments, totals, values, folder, pace)
+    counted = KeyedTable(spark, f"{folder}/counted_orders", ["customer_id", "order_id"])
+    items = Lookup(catalog.category_lists(Warehouse.open(spark, source).products), ["item_id"])
+    all_places = F.expr("array_distinct(flatten(collect_set(places))) AS places")
+
+    def add(sales: DataFrame, batch: Batch) -> None:
+        placed = items.narrowed_to(sales).join(sales)
+        orders = stage(placed.where("order_id IS NOT NULL").groupBy(*counted.keys).agg(all_places))
+        # The values are committed first, so here `counted` holds earlier batches only.
+        if not batch.is_in(values):
+            new = orders if batch.is_first else _uncounted(orders, counted.rows_for(orders))
+            amounts = ["sale_date_id AS last_date_id", "nmv"]
+            increments = placed.selectExpr("inline(places)", "customer_id", *amounts).unionByName(
+                new.selectExpr("inline(places)", "customer_id", "1L AS order_count"),
+                allowMissingColumns=True,
+            )
+            batch.accumulate(
+                values,
+                increments,
+                F.max("last_date_id").alias("last_date_id"),
+                F.expr("coalesce(sum(order_count), 0) AS order_count"),
+                total().alias("nmv"),
+            )
+        batch.accumulate(counted, orders, all_places)
+
+    def needed(lines: DataFrame) -> DataFrame:
+        return recent_sales(lines, settings).select(*counted.keys, "item_id", "sale_date_id", "nmv")
+
+    basis = [settings.window().first, settings.window().last, settings.completed_status]
+    run_stream(arrivals(spark, source, "sales_order_item", pace), folder, pace, basis, needed, add)
     is_active = F.col("last_date_id") > date_id(settings.days_before(settings.active_days))
     repeats = F.col("order_count") >= settings.min_orders
     return values.read().withColumn("eligible", is_active & repeats)
 
 
+def _uncounted(orders: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each order with those of its `places` in which it has not been counted yet."""
+    earlier = counted.withColumnRenamed("places", "earlier")
+    return (
+        orders.unionByName(earlier, allowMissingColumns=True)
+        .groupBy("customer_id", "order_id")
+        .agg(F.expr("nvl(array_except(max(places), max(earlier)), max(places)) AS places"))
+    )
+
+
 def stream_category_daily(
     spark: SparkSession,
     source: str,
@@ -74,46 +98,41 @@ def stream_category_daily(
     than a day after. A line that is sent again counts once.
     """
     folder = f"{output_folder(spark, output_dir)}/category_daily"
-    days = KeyedTable(spark, f"{folder}/totals", ["date_id", "category_level1"])
-    lines = arrivals(spark, source, "sales_order_item", pace)
-    sales = at_level(completed_sales(lines, settings), Warehouse.open(spark, source).products)
-
-    # A sale announces two things, a line and an order, each of which counts when first seen.
-    announcements = sales.withColumn("is_late", arrived_late("sale_date_id")).selectExpr(
-        "sale_date_id AS date_id",
-        "category_level1",
-        "stack(2, true, order_item_id, nmv, is_late, false, order_id, NULL, false)"
-        " AS (is_line, id, nmv, is_late)",
-    )
-    increments = first_arrivals(announcements.where("id IS NOT NULL")).selectExpr(
-        *days.keys,
-        "bigint(is_line) AS sale_rows",
-        "bigint(NOT is_line) AS orders",
-        "nmv",
-        "bigint(is_late) AS late_rows",
-    )
-    totals = [
-        F.sum("sale_rows").alias("sale_rows"),
-        F.sum("orders").alias("orders"),
-        total().alias("nmv"),
-        F.sum("late_rows").alias("late_rows"),
-    ]
-    _accumulate(increments, totals, days, folder, pace)
+    keys, month = ["date_id", "category_level1"], to_month_id("date_id")
+    days = KeyedTable(spark, f"{folder}/totals", keys, cluster_by="date_id")
+    seen_lines = Ledger(spark, f"{folder}/seen_lines", month, ["order_item_id"])
+    seen_orders = Ledger(spark, f"{folder}/seen_orders", month, ["order_id", *days.keys])
+    items = Lookup(catalog.categories_at(Warehouse.open(spark, source).products), ["item_id"])
+
+    def distinct_lines(lines: DataFrame) -> DataFrame:
+        is_late = arrived_late("sale_date_id").cast("long").alias("late_rows")
+        day = F.col("sale_date_id").alias("date_id")
+        sales = completed_sales(lines, settings)
+        return sales.select("order_item_id", "order_id", "item_id", day, "nmv", is_late).distinct()
+
+    def count(lines: DataFrame, batch: Batch) -> None:
+        placed = items.narrowed_to(lines).join(lines)
+        touched = stage(placed.select("order_id", *days.keys).dropna().distinct())
+        orders = seen_orders.unseen(touched, batch)
+        increments = placed.withColumn("sale_rows", F.lit(1)).unionByName(
+            orders.withColumn("orders", F.lit(1)), allowMissingColumns=True
+        )
+        totals = [
+            F.sum("sale_rows").alias("sale_rows"),
+            F.expr("coalesce(sum(orders), 0) AS orders"),
+            total().alias("nmv"),
+            F.sum("late_rows").alias("late_rows"),
+        ]
+        concurrently(
+            spark,
+            lambda: batch.accumulate(days, increments, *totals),
+            lambda: seen_orders.add(orders, batch),
+        )
+
+    def add(lines: DataFrame, batch: Batch) -> None:
+        new = seen_lines.unseen(lines, batch)
+        concurrently(spark, lambda: count(new, batch), lambda: seen_lines.add(new, batch))
+
+    stream = arrivals(spark, source, "sales_order_item", pace)
+    run_stream(stream, folder, pace, [settings.completed_status], distinct_lines, add)
     return days.read()
-
-
-def _accumulate(
-    increments: DataFrame, totals: list[Column], table: KeyedTable, folder: str, pace: Pace
-) -> None:
-    """Fold each batch of increments into the stored rows of their keys, exactly once."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.keys).agg(*totals)
-
-    def upsert(added: DataFrame, batch_id: int) -> None:
-        if holds_batch(table, batch_id):
-            return
-        updated = add_up(added.unionByName(table.rows_for(added))) if table.exists() else added
-        table.merge(updated, batch_id=batch_id)
-
-    run_stream(increments, folder, pace, upsert, reduce=add_up)

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from aislerank.functions.dates import to_date_id
 from aislerank.functions.labels import LABELS, cut_columns
 from aislerank.functions.money import MONEY, or_zero
-from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales, purchase_days
+from aislerank.operators.lookup import Lookup
+from aislerank.operators.staging import stage
+from aislerank.plans import catalog
+from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, purchase_days
 from aislerank.plans.scoring import LEVEL1, run_values, with_labels
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.keyed import KeyedTable
-from aislerank.sinks.tables import Table
 from aislerank.sources.warehouse import Warehouse
-from aislerank.streaming.runner import CATCH_UP, Pace, arrivals, run_stream
+from aislerank.streaming.runner import CATCH_UP, Batch, Pace, arrivals, run_stream
 
 
 def stream_spend_upgrades(
@@ -30,29 +32,37 @@ def stream_spend_upgrades(
     """Record the day on which new purchases first lift a customer into a higher monetary label.
 
     Customers, their starting spend and the cuts are those of the previous level-1 run, and are
-    stored when the job first starts. A batch redoes the triggers of the customers it touches, so a
-    late sale can bring one forward and a late refund can withdraw it.
+    stored when the job first starts; another run day or other thresholds start it over. A batch
+    redoes the triggers of the customers it touches, so a late sale can bring one forward and a late
+    refund can withdraw it.
     """
     warehouse = Warehouse.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/spend_upgrades"
-    members = Table(spark, f"{folder}/members")
-    daily_spend = KeyedTable(spark, f"{folder}/daily_spend", [*LEVEL1.member, "sale_date_id"])
+    members = KeyedTable(spark, f"{folder}/members", LEVEL1.member)
+    member_day = [*LEVEL1.member, "sale_date_id"]
+    daily_spend = KeyedTable(spark, f"{folder}/daily_spend", member_day, cluster_by="customer_id")
     triggers = KeyedTable(spark, f"{folder}/triggers", LEVEL1.member)
-    if not members.exists():
-        values = run_values(warehouse, LEVEL1, settings, [settings.previous_day])
-        run = with_labels(values, LEVEL1, settings)
-        standing = [*LEVEL1.member, "nmv", "monetary_id", *cut_columns("monetary")]
-        members.replace(run.where(KNOWN_CUSTOMER).where("nmv IS NOT NULL").select(*standing))
-
-    def retrigger(updated_days: DataFrame, batch_id: int) -> None:
-        daily_spend.merge(updated_days)
-        touched = members.read().join(updated_days, LEVEL1.member, "left_semi")
-        triggers.merge(_upgrades(touched.join(daily_spend.read(), LEVEL1.member)), removed=touched)
-
-    lines = arrivals(spark, source, "sales_order_item", pace).where(KNOWN_CUSTOMER)
-    sales = completed_sales(lines, settings, first=settings.previous_day + timedelta(days=1))
-    by_day = at_level(sales, warehouse.products).groupBy(*daily_spend.keys)
-    run_stream(by_day.agg(F.sum("nmv").alias("spent")), folder, pace, retrigger)
+    items = Lookup(catalog.categories_at(warehouse.products), ["item_id"])
+
+    def retrigger(sales: DataFrame, batch: Batch) -> None:
+        if batch.is_first and not batch.is_in(members):
+            values = run_values(warehouse, LEVEL1, settings, [settings.previous_day])
+            run = with_labels(values, LEVEL1, settings).dropna(subset=["customer_id", "nmv"])
+            standing = [*LEVEL1.member, "nmv", "monetary_id", *cut_columns("monetary")]
+            batch.merge(members, run.select(*standing))
+        placed = items.narrowed_to(sales).join(sales)
+        batch.accumulate(daily_spend, placed, F.sum("spent").cast(MONEY).alias("spent"))
+        touched = stage(members.rows_for(placed))
+        member_days = touched.join(daily_spend.rows_for(touched, LEVEL1.member), LEVEL1.member)
+        batch.merge(triggers, _upgrades(member_days), removed=touched)
+
+    def later_sales(lines: DataFrame) -> DataFrame:
+        sales = completed_sales(lines, settings, first=settings.previous_day + timedelta(days=1))
+        return sales.selectExpr("customer_id", "item_id", "sale_date_id", "nmv AS spent")
+
+    stream = arrivals(spark, source, "sales_order_item", pace).where(KNOWN_CUSTOMER)
+    basis = [settings.previous_day, settings.scoring_rules]
+    run_stream(stream, folder, pace, basis, later_sales, retrigger)
     return triggers.read()
 
 
@@ -84,16 +94,34 @@ def stream_lapse_alerts(
     A spell ends with a silence longer than the last recency band. `lapsed_date_id` is the day on
     which the customer fell into the worst band, null if the run day comes before that, and
     `returned_date_id` the day they bought again. A late sale can extend spells or join two.
+    Started with another run day, the job first redoes the customers who have lapsed or whose sales
+    have fallen due between the two days, so that those who stay away are signalled too.
     """
     folder = f"{output_folder(spark, output_dir)}/lapse_alerts"
+    histories = KeyedTable(spark, f"{folder}/purchase_days", LEVEL1.member)
     spells = KeyedTable(spark, f"{folder}/spells", LEVEL1.member)
-
-    def replace_spells(updated: DataFrame, batch_id: int) -> None:
-        spells.merge(_spells(updated, settings))
-
-    lines = arrivals(spark, source, "sales_order_item", pace)
-    sales = at_level(completed_sales(lines, settings), Warehouse.open(spark, source).products)
-    run_stream(purchase_days(sales, LEVEL1.category), folder, pace, replace_spells)
+    items = Lookup(catalog.categories_at(Warehouse.open(spark, source).products), ["item_id"])
+    run_day, silence = str(settings.run_day), settings.recency_bands[-1]
+
+    stored_day = spells.head().tags.get("run_day", run_day)
+    if stored_day != run_day:
+        after, through = (f"DATE '{day}'" for day in sorted([stored_day, run_day]))
+        events = f"days || transform(days, day -> day + {silence + 1})"
+        is_due = f"exists({events}, day -> day > {after} AND day <= {through})"
+        due = stage(histories.read().where(is_due))
+        spells.merge(_spells(due, settings), removed=due, run_day=run_day)
+
+    def replace_spells(sales: DataFrame, batch: Batch) -> None:
+        bought = stage(purchase_days(items.narrowed_to(sales).join(sales), LEVEL1.category))
+        all_days = "sort_array(array_distinct(flatten(collect_list(days)))) AS days"
+        batch.accumulate(histories, bought, F.expr(all_days))
+        batch.merge(spells, _spells(histories.rows_for(bought), settings), run_day=run_day)
+
+    def needed(lines: DataFrame) -> DataFrame:
+        return completed_sales(lines, settings).select("customer_id", "item_id", "sale_date_id")
+
+    stream = arrivals(spark, source, "sales_order_item", pace)
+    run_stream(stream, folder, pace, [settings.completed_status, silence], needed, replace_spells)
     return spells.read()
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from aislerank import Warehouse
 from aislerank.definitions import expand
 from aislerank.sinks.tables import Table
 
@@ -75,6 +76,30 @@ def configured(spark, settings):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def watched_sales(spark, shop):
+    """The shop's warehouse, and a function that tells how often its sales have been scanned."""
+    warehouse, visits = Warehouse.open(spark, shop), spark.sparkContext.accumulator(0)
+
+    def visit(batches):
+        for batch in batches:
+            visits.add(len(batch))
+            yield batch
+
+    watched = warehouse.sales.mapInArrow(visit, warehouse.sales.schema)
+    size = warehouse.sales.count()
+    return warehouse.with_table("sales_order_item", watched), lambda: visits.value / size
+
+
+def rows_scanned(frame):
+    """How many rows Parquet hands to the frame's plan, after skipping what it can."""
+    plain_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.exchange.reuse": "false"}
+    with configured(frame.sparkSession, plain_plan):
+        fresh = frame.select("*")
+        fresh.collect()
+    scans = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 @contextmanager
 def failing_commit(table_name, after=0, once_done=False):
     """The block must end in a simulated crash at a commit to the named table.

@@ -68,6 +68,21 @@ def test_a_half_applied_change_is_finished_before_a_newer_one(spark, tmp_path, o
     assert rows(stored) == [("food", 3, ago(5), 1, 10)]
 
 
+def test_an_item_that_moves_takes_its_untouched_buyers_along(spark, tmp_path, output):
+    sales = [sale(1, 1, 5), sale(2, 2, 5), sale(3, 3, 5, item=2)]
+    for category, changes in [("food", []), ("toys", [change(1, "U", sale(1, 1, 4))])]:
+        shop = write_shop(
+            tmp_path / category,
+            sales_order_item=sales,
+            dim_product=[product(1, category), product(2)],
+            order_item_change=changes,
+        )
+        jobs.rfm_values_incremental(spark, shop, Settings(), output)
+    stored = read_table(spark, f"{output}/incremental_values/customer_values")
+    places = [("food", 3, ago(5)), ("toys", 1, ago(4)), ("toys", 2, ago(5))]
+    assert rows(stored) == [(*place, 1, 10) for place in places]
+
+
 def test_loading_the_same_extract_lines_again_adds_nothing(spark, awkward_shop, output):
     for _ in range(2):
         verdicts = jobs.sales_extract_load(spark, awkward_shop, output)

@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -45,7 +46,7 @@ def test_a_replayed_batch_loses_and_doubles_nothing(
     with failing_commit(crashing_table, after=1, once_done=True):
         run()
     assert_matches(run(), shop, job)
-    assert len(list(Path(output).glob("*/checkpoint/commits/[0-9]"))) == 3
+    assert len(list(Path(output).glob("*/checkpoints/1/commits/[0-9]"))) == 3
 
 
 @pytest.fixture
@@ -82,6 +83,43 @@ def test_a_late_refund_withdraws_a_trigger(spark, deliver, output):
     assert triggers(sale(4, 7, 20, nmv=-5)) == []
 
 
+LATER = Settings(run_day=date(2025, 8, 15))
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (
+            streaming.stream_lapse_alerts,
+            [
+                ("food", 7, ago(100), ago(100), 1, ago(-21), None),
+                ("food", 7, ago(730), ago(730), 1, ago(609), ago(100)),
+                ("food", 8, ago(200), ago(-10), 4, None, None),
+            ],
+        ),
+        (
+            streaming.stream_rfm_values,
+            [
+                (*category, *values)
+                for category in enumerate(["food", "fruit", "apples"], 1)
+                for values in [(7, ago(100), 1, 10, False), (8, ago(-10), 4, 40, True)]
+            ],
+        ),
+        (
+            streaming.stream_spend_upgrades,
+            [("food", 8, label, ago(-10), 40) for label in (30, 40, 50)],
+        ),
+    ],
+)
+def test_a_stream_that_is_resumed_45_days_later_without_a_new_sale(
+    spark, deliver, output, job, expected
+):
+    bought = [(7, 730), (7, 100), (8, 200), (8, 110), (8, 60), (8, -10)]
+    shop = deliver(*(sale(line, *purchase) for line, purchase in enumerate(bought)))
+    assert sorted(rows(job(spark, shop, Settings(), output))) != sorted(expected)
+    assert sorted(rows(job(spark, shop, LATER, output))) == sorted(expected)
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, deliver, output):
     shop, pace = deliver(sale(1, 7, 3)), Pace(interval="100 milliseconds")
     with ThreadPoolExecutor() as pool:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislerank.sinks.keyed import KeyedTable
 from aislerank.sinks.tables import Table
-from tests.support import frame_of, rows
+from tests.support import configured, frame_of, rows, rows_scanned
 
 
 def days(spark, *records):
@@ -88,3 +88,25 @@ def test_merges_behave_like_a_dictionary_and_spare_a_large_table(spark, output,
         assert table.head().tags == {"step": step, "keys": ["day"]}
         assert len(table.head().pieces) < 4
     assert (table.head().pieces["0"] == bottom) is (size > 0)
+
+
+def test_a_few_keys_read_a_small_share_of_a_large_table(spark, output):
+    table = KeyedTable(spark, output, ["day"])
+    with configured(spark, {"parquet.block.size": "32768"}):
+        table.replace(spark.range(400_000).selectExpr("int(id div 8) AS day", "'old' AS name"))
+    table.merge(days(spark, (7, "new"), (8, "new")))
+    found = table.rows_for(days(spark, (7, ""), (40_000, ""), (None, "")))
+    assert rows(found.distinct()) == [(40_000, "old"), (7, "new")]
+    assert rows_scanned(found) < 40_000
+
+
+def test_appended_folders_are_compacted_and_large_ones_left_alone(spark, output):
+    table = Table(spark, output, partition_by="day")
+    table.append(days(spark, *[(1, f"row {n}") for n in range(2000)], (2, "other")))
+    (large,) = table.head().pieces["1"]
+    for step in range(6):
+        table.append(days(spark, (1, f"step {step}")))
+        table.compact(max_folders=3)
+        assert len(table.head().pieces["1"]) <= 3
+    assert large in table.head().pieces["1"]
+    assert table.read().count() == table.read().distinct().count() == 2007
