@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from aislerank.campaigns.response import (
     RESPONSE_DAYS,
     campaign_members,
-    category_purchases,
     promoting,
+    purchases_after,
     responses,
 )
 from aislerank.functions.money import or_zero, total
-from aislerank.operators.staging import stage
-from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
 
@@ -32,11 +30,8 @@ def campaign_lift(
     `return_on_cost` sets that against the cost of the messages.
     """
     warehouse = Warehouse.open(spark, source)
-    members, sales = concurrently(
-        spark,
-        lambda: stage(campaign_members(warehouse)),
-        lambda: category_purchases(warehouse.sales, warehouse.products, settings),
-    )
+    everyone = campaign_members(warehouse)
+    members, sales = purchases_after(everyone, warehouse, settings, response_days)
     bought = (
         responses(sales, members, response_days)
         .groupBy("campaign_id", "is_control")
@@ -79,19 +74,17 @@ def campaign_attribution(
     """
     warehouse = Warehouse.open(spark, source)
     campaigns = warehouse.table("campaign")
-    sent, sales = concurrently(
-        spark,
-        lambda: promoting(warehouse.table("campaign_contact").where("NOT is_control"), campaigns),
-        lambda: category_purchases(warehouse.sales, warehouse.products, settings),
-    )
+    sent = promoting(warehouse.table("campaign_contact").where("NOT is_control"), campaigns)
     message = ["contacted_at", "contact_id", "campaign_id"]
     recipient = ["customer_id", "category_level1", "contact_day"]
     last_of_day = sent.groupBy(*recipient).agg(F.max(F.struct(*message)).alias("message"))
+    messages = last_of_day.select(*recipient, "message.*")
+    messages, sales = purchases_after(messages, warehouse, settings, response_days)
 
     # Copies of a line all count; they meet the same messages, so they are credited together.
     line = ["order_item_id", "order_id", "customer_id"]
     credited = (
-        responses(sales, last_of_day.select(*recipient, "message.*"), response_days)
+        responses(sales, messages, response_days)
         .groupBy(*line, *message)
         .agg(F.count("*").alias("copies"), total().alias("nmv"))
         .groupBy(*line)

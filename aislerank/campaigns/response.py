@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.dates import to_day
+from aislerank.functions.dates import to_date_id, to_day
 from aislerank.operators.lookup import Lookup, lookup_join
-from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales
+from aislerank.operators.staging import stage_measured
+from aislerank.plans.sales import KNOWN_CUSTOMER, SALE_DATE, at_level, completed_sales
 from aislerank.settings import Settings
 from aislerank.sources.warehouse import Warehouse
 
@@ -38,6 +39,20 @@ def category_purchases(lines: DataFrame, products: DataFrame, settings: Settings
     return at_level(sales, products).withColumn("sale_day", to_day("sale_date_id"))
 
 
+def purchases_after(
+    contacts: DataFrame, warehouse: Warehouse, settings: Settings, days: int
+) -> tuple[DataFrame, DataFrame]:
+    """The staged `contacts`, and the `category_purchases` of the days on which one can be answered.
+
+    The range is fetched as constants, so that it prunes the scan of the sales.
+    """
+    day = to_date_id("contact_day")
+    due = to_date_id(F.date_add("contact_day", days))
+    contacts, reach = stage_measured(contacts, first=F.min(day), last=F.max(due))
+    lines = warehouse.sales.where(F.col(SALE_DATE).between(reach["first"], reach["last"]))
+    return contacts, category_purchases(lines, warehouse.products, settings)
+
+
 def responses(purchases: DataFrame, contacts: DataFrame, days: int = RESPONSE_DAYS) -> DataFrame:
     """Each purchase with each contact that it answers, and the `days_after` it.
 

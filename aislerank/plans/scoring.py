@@ -24,13 +24,13 @@ from aislerank.functions.labels import (
     label,
     segment_id,
 )
-from aislerank.functions.money import MONEY
+from aislerank.functions.money import MONEY, total
 from aislerank.operators.lookup import lookup_join
 from aislerank.operators.quantiles import Quantiles, exact_quantiles
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
 from aislerank.plans.sales import completed_sales, dated_between
-from aislerank.plans.summaries import summarise_per
+from aislerank.plans.summaries import PlacedSales
 from aislerank.session import concurrently
 from aislerank.settings import SalesWindow, Settings
 from aislerank.sources.warehouse import Warehouse
@@ -110,6 +110,8 @@ CLEANED = Scheme(
 )
 WHOLE_BASE = Scheme(name="whole_base", category=(), placement=catalog.known_items)
 
+LEVEL1_TYPE_ID = 0
+
 
 def weighted(placed: DataFrame) -> DataFrame:
     """Placed sales with `nmv` multiplied by their `weight`, if the placement has one."""
@@ -154,21 +156,39 @@ def values_by_window(
 
 
 def customer_values(
-    warehouse: Warehouse, scheme: Scheme, settings: Settings, windows: Sequence[SalesWindow]
+    warehouse: Warehouse,
+    scheme: Scheme,
+    settings: Settings,
+    windows: Sequence[SalesWindow],
+    wanted: str = "true",
 ) -> DataFrame:
-    """The values of every customer with a sale in a category, scorable or not."""
+    """The staged values of the customers with a sale in a category, as far as they are `wanted`.
+
+    A giant's sales are split by order, so that the order counts of its parts add up.
+    """
     ends = [window.last for window in windows]
     first, last = min(window.first for window in windows), None if None in ends else max(ends)
     sales = completed_sales(warehouse.sales, settings, first, last)
     placement = scheme.placement(warehouse.products).where(scheme.scope)
-
-    def summarise(placed: DataFrame) -> DataFrame:
-        if scheme.distinct_lines:
-            placed = placed.dropDuplicates([*scheme.member, "order_item_id"])
-        return values_by_window(weighted(placed), scheme.member, windows)
-
-    values = summarise_per("customer_id", sales, placement, summarise)
-    return values.selectExpr("date_id", *scheme.member, *VALUE_COLUMNS)
+    source = PlacedSales(sales, placement, ["customer_id"])
+    placed, piece = source.in_parts("customer_id", split_by="order_id"), [*scheme.member, "part"]
+    if scheme.distinct_lines:
+        placed = placed.dropDuplicates([*piece, "order_item_id"])
+    values = values_by_window(weighted(placed), piece, windows)
+    kept = values.where(f"part IS NOT NULL OR ({wanted})")
+    parts = stage(kept.select("date_id", *piece, *VALUE_COLUMNS))
+    if not source.giants["customer_id"]:
+        return parts.drop("part")
+    giants = (
+        parts.where("part IS NOT NULL")
+        .groupBy("date_id", *scheme.member)
+        .agg(
+            F.min("last_purchase").alias("last_purchase"),
+            F.sum("order_count").alias("order_count"),
+            total().alias("nmv"),
+        )
+    )
+    return parts.where("part IS NULL").drop("part").unionByName(stage(giants.where(wanted)))
 
 
 def is_scorable(settings: Settings) -> str:
@@ -180,7 +200,7 @@ def scorable_values(
     warehouse: Warehouse, scheme: Scheme, settings: Settings, windows: Sequence[SalesWindow]
 ) -> DataFrame:
     """The values of the customers who get a score, staged as cuts and labels both read them."""
-    return stage(customer_values(warehouse, scheme, settings, windows).where(is_scorable(settings)))
+    return customer_values(warehouse, scheme, settings, windows, is_scorable(settings))
 
 
 def calendar_windows(
@@ -199,6 +219,35 @@ def run_values(
     return scorable_values(warehouse, scheme, settings, windows)
 
 
+def values_of_both_schemes(
+    warehouse: Warehouse, settings: Settings, days: Sequence[date], type_ids: Sequence[int]
+) -> dict[Scheme, DataFrame]:
+    """The `run_values` of `LEVEL1` and of `HIERARCHY`, from a single pass over the sales.
+
+    Level-1 scoring rides along as a level of its own, `LEVEL1_TYPE_ID`. Only the levels in
+    `type_ids` are worked out.
+    """
+
+    def placement(products: DataFrame) -> DataFrame:
+        own = LEVEL1.placement(products).withColumnRenamed("category_level1", "details_id")
+        as_level = own.withColumn("type_id", F.lit(LEVEL1_TYPE_ID))
+        return HIERARCHY.placement(products).unionByName(as_level)
+
+    check_inputs(warehouse)
+    scope = f"type_id IN ({', '.join(map(str, type_ids))})"
+    both = replace(HIERARCHY, placement=placement, scope=scope)
+    values = run_values(warehouse, both, settings, days)
+    is_level1 = F.col("type_id") == LEVEL1_TYPE_ID
+    level1 = values.where(is_level1).withColumnRenamed("details_id", "category_level1")
+    return {LEVEL1: level1.drop("type_id"), HIERARCHY: values.where(~is_level1)}
+
+
+def check_inputs(warehouse: Warehouse) -> None:
+    """Raise now what would otherwise surface after hours of work."""
+    checks = [partial(warehouse.table, t) for t in ("sales_order_item", "dim_product", "dim_date")]
+    concurrently(warehouse.spark, lambda: warehouse.score_digits, *checks)
+
+
 def with_labels(
     values: DataFrame, scheme: Scheme, settings: Settings, find_cuts: CutFinder = exact_quantiles
 ) -> DataFrame:
@@ -232,8 +281,6 @@ def score(
     find_cuts: CutFinder = exact_quantiles,
 ) -> DataFrame:
     """The scored rows of a run on each of `days`; the result is cheap to read more than once."""
-    # All inputs are checked first, so that a fault does not surface after hours of work.
-    checks = [partial(warehouse.table, t) for t in ("sales_order_item", "dim_product", "dim_date")]
-    concurrently(warehouse.spark, lambda: warehouse.score_digits, *checks)
+    check_inputs(warehouse)
     values = run_values(warehouse, scheme, settings, days)
     return score_values(warehouse, values, scheme, settings, find_cuts)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislerank.operators.lookup import Lookup, lookup_join
@@ -16,6 +16,63 @@ from aislerank.session import concurrently, shuffle_partitions
 MIN_TASK_SALES = 40_000
 
 
+class PlacedSales:
+    """The sales joined with `placement`, a table of items' categories, and gathered by an owner.
+
+    An owner is a value of one of the `owners` columns, such as a customer. The sales are shuffled
+    by it once, while they are still narrow and not yet multiplied by levels; groupings and windows
+    per owner then run without another shuffle. One narrow scan finds the giants among all kinds of
+    owners: those too large for a task, such as a reseller or the guests.
+    """
+
+    def __init__(
+        self, sales: DataFrame, placement: DataFrame, owners: Sequence[str], how: str = "inner"
+    ):
+        spark = sales.sparkSession
+
+        def size_up() -> tuple[int, list]:
+            stacked = sales.select(F.posexplode(F.array(*owners)).alias("column", "owner"))
+            census = key_census(stacked, ["column", "owner"])
+            return census.rows // len(owners), census.hot.collect()
+
+        lookups, (rows, hot) = concurrently(spark, lambda: _lookups(placement), size_up)
+        self._sales, self._how = sales, how
+        self._early, self._late = lookups
+        self._tasks = min(rows // MIN_TASK_SALES + 2, shuffle_partitions(spark))
+        self.giants = {
+            name: [row.owner for row in hot if row.column == column]
+            for column, name in enumerate(owners)
+        }
+
+    def in_parts(self, owner: str, split_by: Column | str) -> DataFrame:
+        """All rows from one scan, gathered by `owner` and `part`.
+
+        The part is null except for giants, whose rows are split by the value of `split_by`.
+        """
+        part = F.when(self._is_giant(owner), F.pmod(F.hash(split_by), F.lit(4 * self._tasks)))
+        return self._placed(self._sales.withColumn("part", part), [owner, "part"])
+
+    def summarised(self, owner: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """For summaries that cannot be put together from parts; giants take a second scan."""
+        if not self.giants[owner]:
+            return summarise(self._placed(self._sales, [owner]))
+        is_giant = self._is_giant(owner)
+        ordinary = self._placed(self._sales.where(~is_giant.eqNullSafe(True)), [owner])
+        giants = self._placed(self._sales.where(is_giant), [])
+        return summarise(ordinary).unionByName(summarise(giants))
+
+    def _is_giant(self, owner: str) -> Column:
+        is_listed = F.col(owner).isin([giant for giant in self.giants[owner] if giant is not None])
+        return is_listed | F.isnull(owner) if None in self.giants[owner] else is_listed
+
+    def _placed(self, rows: DataFrame, gathered_by: list[str]) -> DataFrame:
+        if self._early:
+            rows = self._early.join(rows, self._how)
+        if gathered_by:
+            rows = rows.repartition(self._tasks, *gathered_by)
+        return self._late.join(rows, self._how) if self._late else rows
+
+
 def summarise_per(
     owner: str,
     sales: DataFrame,
@@ -23,36 +80,8 @@ def summarise_per(
     summarise: Callable[[DataFrame], DataFrame],
     how: str = "inner",
 ) -> DataFrame:
-    """`summarise` applied to the sales joined with `placement`, a table of items' categories.
-
-    `summarise` must treat each value of the `owner` column, such as a customer, on its own. That
-    lets the sales be shuffled by owner once, while they are still narrow and not yet multiplied by
-    levels; all its groupings and windows then run without another shuffle. Owners too large for a
-    task, such as a reseller or the guests, go the ordinary way: aggregated before each shuffle.
-    """
-    spark = sales.sparkSession
-
-    def size_up() -> tuple[int, list[int | None]]:
-        census = key_census(sales, [owner])
-        tasks = min(census.rows // MIN_TASK_SALES + 2, shuffle_partitions(spark))
-        return tasks, [row[owner] for row in census.hot.collect()]
-
-    (early, late), (tasks, giants) = concurrently(spark, lambda: _lookups(placement), size_up)
-
-    def summary(rows: DataFrame, gather: bool) -> DataFrame:
-        if early:
-            rows = early.join(rows, how)
-        if gather:
-            rows = rows.repartition(tasks, owner)
-        return summarise(late.join(rows, how) if late else rows)
-
-    if not giants:
-        return summary(sales, gather=True)
-    is_giant = F.col(owner).isin([giant for giant in giants if giant is not None])
-    if None in giants:
-        is_giant |= F.isnull(owner)
-    ordinary = summary(sales.where(~is_giant.eqNullSafe(True)), gather=True)
-    return ordinary.unionByName(summary(sales.where(is_giant), gather=False))
+    """`summarise`, which treats each value of `owner` on its own, applied to `PlacedSales`."""
+    return PlacedSales(sales, placement, [owner], how).summarised(owner, summarise)
 
 
 def _lookups(placement: DataFrame) -> tuple[Lookup | None, Lookup | None]:

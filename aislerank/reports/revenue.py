@@ -15,7 +15,7 @@ from aislerank.operators.staging import stage
 from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY
 from aislerank.plans.sales import KNOWN_CUSTOMER, completed_sales, recent_sales
-from aislerank.plans.summaries import summarise_per
+from aislerank.plans.summaries import PlacedSales, summarise_per
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
@@ -31,39 +31,50 @@ def category_sales_rollup(
 
     Orders and customers are exact distinct counts, which do not add up from months. Instead of
     counting once per grain, each order or customer is reduced to a bit set of its months in a year,
-    and counts for every period whose months it touches.
+    and counts for every period whose months it touches. The sums ride along with the orders.
     """
     warehouse = Warehouse.open(spark, source)
     sales = completed_sales(warehouse.sales, settings, last=settings.window().last)
     places = catalog.category_lists(warehouse.products)
+    placed = PlacedSales(sales, places, ["order_id", "customer_id"], "left")
     year = [*CATEGORY, "year"]
 
-    def spread(placed: DataFrame) -> DataFrame:
-        return placed.selectExpr(
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
             "*",
             "int(sale_date_id div 10000) AS year",
             "shiftleft(1, int(sale_date_id div 100 % 100) - 1) AS months",
         ).select("*", catalog.each_place_and_overall())
 
-    def sums() -> DataFrame:
-        monthly = spread(lookup_join(sales, places, ["item_id"], "left")).groupBy(*year, "months")
-        return monthly.agg(F.count("*").alias("sale_rows"), total().alias("nmv"))
-
-    def distinct_counts(owner: str, name: str) -> DataFrame:
-        def active_months(placed: DataFrame) -> DataFrame:
-            return spread(placed).groupBy(*year, owner).agg(F.bit_or("months").alias("months"))
-
-        active = summarise_per(owner, sales, places, active_months, "left")
-        return active.groupBy(*year, "months").agg(F.count(owner).alias(name))
+    def counted(owner: str, name: str, *sums: Column) -> DataFrame:
+        """The number of owners with each set of `months`, beside the `sums` of single months."""
+        own = [*year, owner, "part"]
+        monthly = spread(placed.in_parts(owner, F.spark_partition_id())).groupBy(*own, "months")
+        by_month = monthly.agg(F.lit(0).alias(name), *sums)
+        figures = by_month.columns[len(own) :]
+        by_owner = by_month.groupBy(*own).agg(
+            F.bit_or("months").alias("months"), F.collect_list(F.struct(*figures)).alias("details")
+        )
+        blanks = [F.lit(None).alias(figure) for figure in figures[2:]]
+        itself = F.struct("months", F.isnotnull(owner).cast("int").alias(name), *blanks)
+        rows = F.concat(F.array(itself), "details") if sums else F.array(itself)
+        giant = F.when(F.isnotnull("part") & (F.col(name) > 0), F.col(owner)).alias("giant")
+        pooled = stage(
+            by_owner.select(*own, F.inline(rows))
+            .groupBy(*year, "months", giant)
+            .agg(*(F.sum(figure).alias(figure) for figure in figures[1:]))
+        )
+        whole = [F.bit_or("months").alias("months"), F.lit(1).alias(name)]
+        giants = pooled.where("giant IS NOT NULL").groupBy(*year, "giant").agg(*whole)
+        return pooled.where("giant IS NULL").unionByName(giants, allowMissingColumns=True)
 
-    parts, *counts = concurrently(
+    line_sums = [F.count("*").alias("sale_rows"), total().alias("nmv")]
+    orders, customers = concurrently(
         spark,
-        sums,
-        lambda: distinct_counts("order_id", "orders"),
-        lambda: distinct_counts("customer_id", "customers"),
+        lambda: counted("order_id", "orders", *line_sums),
+        lambda: counted("customer_id", "customers"),
     )
-    for counted in counts:
-        parts = parts.unionByName(counted, allowMissingColumns=True)
+    parts = orders.unionByName(customers, allowMissingColumns=True)
 
     season = Window.partitionBy(*CATEGORY, "grain", "first_month")
     return (

@@ -21,8 +21,6 @@ from aislerank.plans.scoring import (
     LEVEL1,
     Scheme,
     calendar_windows,
-    customer_values,
-    is_scorable,
     run_values,
     scorable_values,
     score,
@@ -65,8 +63,7 @@ def rfm_values_hier(
 
 
 def _values(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFrame:
-    values = customer_values(warehouse, scheme, settings, [settings.window()])
-    return values.where(is_scorable(settings)).drop("date_id")
+    return scorable_values(warehouse, scheme, settings, [settings.window()]).drop("date_id")
 
 
 def rfm_labels_l1(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -156,7 +153,7 @@ def _cuts(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFrame
 def rfm_cuts_approx(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, rank_error: float = 0.001
 ) -> DataFrame:
-    """The level-1 thresholds from one pass of sketches, one row per category, metric and cut.
+    """The level-1 thresholds as sketches estimate them, one row per category, metric and cut.
 
     Each is a value that some customer has, at most the share `rank_error` of the category's
     customers away from the exact threshold.
@@ -180,7 +177,7 @@ def rfm_cuts_approx(
 def rfm_labels_approx(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, rank_error: float = 0.005
 ) -> DataFrame:
-    """Three-level scoring with sketched thresholds, which saves the passes of exact selection.
+    """Three-level scoring with sketched thresholds, which take two passes at any size.
 
     Values and recency labels are exact. Only customers within the share `rank_error` of a
     threshold can get a neighbouring order or spend label.

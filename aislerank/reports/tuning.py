@@ -13,7 +13,7 @@ from aislerank.operators.quantiles import Quantiles, exact_quantiles, rank_of
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
 from aislerank.plans.sales import completed_sales
-from aislerank.plans.scoring import LEVEL1, customer_values, is_scorable, values_by_window
+from aislerank.plans.scoring import LEVEL1, scorable_values, values_by_window
 from aislerank.plans.summaries import summarise_per
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sources.warehouse import Source, Warehouse
@@ -66,13 +66,12 @@ def recency_scheme_comparison(
     Where nearly everyone lands in one band, the category's pace does not suit the bands. Recency
     has few distinct values, so the percentiles are read straight off its histogram.
     """
-    values = customer_values(Warehouse.open(spark, source), LEVEL1, settings, [settings.window()])
+    values = scorable_values(Warehouse.open(spark, source), LEVEL1, settings, [settings.window()])
     category = Window.partitionBy("category_level1")
     through = F.sum("customers").over(category.orderBy("last_purchase"))
     cut_ranks = [rank_of(fraction, "size") for fraction in settings.recency_percentiles]
     return (
-        values.where(is_scorable(settings))
-        .groupBy("category_level1", "last_purchase")
+        values.groupBy("category_level1", "last_purchase")
         .agg(F.count("*").alias("customers"))
         .withColumns(
             {

@@ -2,16 +2,28 @@
 
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from aislerank import Settings, Warehouse, jobs, reports
+from aislerank import Settings, Warehouse, campaigns, jobs, reports
 from aislerank.operators.lookup import BROADCAST_BYTES_SETTING
+from aislerank.plans import scoring
+from aislerank.plans.sales import undated_sales
 from aislerank.plans.scoring import HIERARCHY, LEVEL1, score
 from aislerank.sources.schemas import InputError
-from tests.shops import TODAY, ago, product, sale, write_shop
-from tests.support import NO_BROADCASTS, assert_matches, configured, plan_of
+from tests.shops import TODAY, ago, product, sale, write_shop, write_table
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches,
+    configured,
+    plan_of,
+    rows_scanned,
+    watched_sales,
+)
+
+FULL_PLANS = {"spark.sql.maxMetadataStringLength": "2000"}
 
 
 def buyer(customer, item, silent_for, orders, spend):
@@ -130,6 +142,13 @@ def test_scoring_is_the_same_when_nothing_may_be_broadcast(spark, awkward_shop):
     assert_matches(snapshot, awkward_shop, "rfm_snapshot_hier")
 
 
+def values_and_plan(spark, source):
+    """The three-level values, and the plan of the pass that works them out."""
+    with patch.object(scoring, "stage", wraps=scoring.stage) as staging:
+        values = reports.rfm_values_hier(spark, source)
+    return values, plan_of(*staging.call_args_list[0].args)
+
+
 def test_a_large_catalog_is_joined_by_kind_of_item(spark, awkward_shop):
     small = Warehouse.open(spark, awkward_shop)
     unsold = small.products.where("product_item_id = 42").withColumn(
@@ -137,20 +156,55 @@ def test_a_large_catalog_is_joined_by_kind_of_item(spark, awkward_shop):
     )
     large = small.with_table("dim_product", small.products.union(unsold))
     with configured(spark, {BROADCAST_BYTES_SETTING: "50000"}):
-        values = reports.rfm_values_hier(spark, large)
+        values, plan = values_and_plan(spark, large)
         stored_rollup = reports.rfm_values_rollup(spark, large)
-    assert "SortMergeJoin [item_id" in plan_of(values)
-    assert "BroadcastHashJoin [kind" in plan_of(values)
+    assert "SortMergeJoin [item_id" in plan
+    assert "BroadcastHashJoin [kind" in plan
     assert_matches(values, awkward_shop, "rfm_values_hier")
     assert_matches(stored_rollup, awkward_shop, "rfm_values_rollup")
 
 
-def test_values_at_all_levels_take_one_filtered_scan_and_one_shuffle(spark, shop):
-    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plan = plan_of(reports.rfm_values_hier(spark, shop))
+def test_the_pass_for_all_levels_is_one_filtered_scan_and_one_shuffle(spark, sample_shop):
+    with configured(spark, FULL_PLANS | {"spark.sql.shuffle.partitions": "16"}):
+        values, plan = values_and_plan(spark, sample_shop)
+    assert "Union" in plan_of(values), "the reseller must have been split"
+    assert_matches(values, sample_shop, "rfm_values_hier")
     (scan,) = [line for line in plan.splitlines() if "sales_order_item" in line]
     assert "EqualTo(order_status,4)" in scan
     assert "GreaterThanOrEqual(cart_finalize_date_id,20230612)" in scan
     assert "loaded_at" not in scan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(jobs.rfm_whole_base, 2), (jobs.nightly_run, 3), (reports.category_sales_rollup, 3)],
+)
+def test_scans_over_all_jobs_of_a_shop_with_a_reseller(spark, sample_shop, job, scans):
+    warehouse, scans_made = watched_sales(spark, sample_shop)
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        result = job(spark, warehouse)
+        if job is not jobs.nightly_run:
+            assert_matches(result, sample_shop, job.__name__)
+    assert scans_made() == scans
+
+
+def test_the_search_for_undated_sales_skips_clean_files(spark, tmp_path):
+    shop = write_shop(tmp_path, sales_order_item=None)
+    odd_dates = [None, 0, 19990230, 20250230, 20251301, 20990431]
+    files = [[sale(line, 1, 5 + line % 20) for line in range(500)]]
+    files += [[sale(1000, 1, 0, cart_finalize_date_id=odd)] for odd in odd_dates]
+    for number, lines in enumerate(files):
+        write_table(f"{shop}/sales_order_item.parquet/{number}.parquet", "sales_order_item", lines)
+    undated = undated_sales(Warehouse.open(spark, shop).sales, Settings())
+    assert undated.count() == rows_scanned(undated) == len(odd_dates)
+
+
+@pytest.mark.parametrize("job", [campaigns.campaign_lift, campaigns.campaign_attribution])
+def test_campaigns_read_only_the_sales_within_reach_of_a_contact(spark, awkward_shop, job):
+    with configured(spark, FULL_PLANS):
+        plan = plan_of(job(spark, awkward_shop))
+    (scan,) = [line for line in plan.splitlines() if "sales_order_item" in line]
+    assert "GreaterThanOrEqual(cart_finalize_date_id,202" in scan
+    assert "LessThanOrEqual(cart_finalize_date_id,202" in scan
