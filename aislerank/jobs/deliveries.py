@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import threading
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import date_id
@@ -14,13 +18,16 @@ from aislerank.plans.catalog import CATEGORY
 from aislerank.plans.runs import current_run, current_snapshot
 from aislerank.plans.sales import KNOWN_CUSTOMER
 from aislerank.plans.scoring import HIERARCHY, LEVEL1
-from aislerank.session import shuffle_partitions
+from aislerank.session import concurrently, shuffle_partitions
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.exports import CSV_OPTIONS, MAX_ORDERED_FILES, export_path
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import Table
 from aislerank.sources.warehouse import Source, Warehouse
 
+SLICE_EXTENT = {"first_row_num": F.min, "last_row_num": F.max, "row_count": F.count}
+SLICE_LOG = pa.schema(dict.fromkeys(["slice_id", *SLICE_EXTENT], pa.int64()))
+
 
 def high_value_customers(
     spark: SparkSession,
@@ -122,14 +129,16 @@ def batch_slices(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     slice_rows: int = 4_000_000,
-    slices_per_commit: int | None = None,
+    slices_at_once: int = 32,
+    rerun: bool = False,
 ) -> DataFrame:
     """Number the three-level rows by customer and deliver them in slices for a batch loader.
 
     Row `row_num` goes to slice floor(row_num / slice_rows). The numbering is stored first, so a
-    restart continues with the same numbers. `slices` has one folder per slice, and `slice_log`
-    lists those that are complete, with their first and last number; only the others are written.
-    By default, as many slices are committed together as the cluster can write at once.
+    restart continues with the same numbers. Each slice is written to a folder of its own and is
+    committed by itself, with its first and last number and its count; a restart writes only those
+    that are not. `slice_log` lists these figures. With `rerun`, or other scoring rules, the day is
+    numbered and delivered anew.
     """
     delivery = f"{date_id(settings.run_day)}-by-{slice_rows}"
     folder = f"{output_folder(spark, output_dir)}/batch_slices/{delivery}"
@@ -137,27 +146,36 @@ def batch_slices(
     slices = Table(spark, f"{folder}/slices", partition_by="slice_id")
     log = Table(spark, f"{folder}/slice_log")
 
-    if not numbering.exists():
+    if rerun or numbering.head().tags.get("rules") != settings.scoring_rules:
         run = current_run(Warehouse.open(spark, source), HIERARCHY, settings)
-        numbering.replace(_numbered(run, slice_rows))
-    numbered = numbering.read()
-    slice_count = numbered.count() // slice_rows + 1
-
-    wave = slices_per_commit or spark.sparkContext.defaultParallelism
-    for first in range(log.head().tags.get("slices_done", 0), slice_count, wave):
-        ids = range(first, min(first + wave, slice_count))
-        span = f"row_num >= {ids.start * slice_rows} AND row_num < {ids.stop * slice_rows}"
-        slices.replace_partitions(numbered.where(span), ids)
-        extents = (
-            slices.read(ids)
-            .groupBy("slice_id")
-            .agg(
-                F.min("row_num").alias("first_row_num"),
-                F.max("row_num").alias("last_row_num"),
-                F.count("*").alias("row_count"),
-            )
-        )
-        log.append(extents, slices_done=ids.stop)
+        numbering.replace(_numbered(run, slice_rows), rules=settings.scoring_rules)
+    numbered, edition = numbering.read(), numbering.head().version
+    if slices.head().tags.get("edition") != edition:
+        slices.commit(slices.head(), numbered.schema, {}, {"edition": edition, "extents": []})
+    committing = threading.Lock()
+
+    def deliver(slice_id: int) -> None:
+        extent, first = Observation(), slice_id * slice_rows
+        rows = numbered.where(f"row_num >= {first} AND row_num < {first + slice_rows}")
+        figures = [measure("row_num").alias(name) for name, measure in SLICE_EXTENT.items()]
+        pieces = slices.write(rows.observe(extent, *figures))
+        with committing:
+            head = slices.head()
+            extents = [*head.tags["extents"], {"slice_id": slice_id, **extent.get}]
+            everything = head.pieces | {str(slice_id): []} | pieces
+            slices.commit(head, rows.schema, everything, {"extents": extents})
+
+    def update_log() -> None:
+        head = slices.head()
+        if log.head().tags.get("of_version") != head.version:
+            extents = pa.Table.from_pylist(head.tags["extents"], SLICE_LOG)
+            log.replace(spark.createDataFrame(extents).coalesce(1), of_version=head.version)
+
+    missing = sorted(set(range(numbered.count() // slice_rows + 1)) - set(slices.partitions()))
+    for start in range(0, len(missing), slices_at_once):
+        concurrently(spark, *[partial(deliver, n) for n in missing[start : start + slices_at_once]])
+        update_log()
+    update_log()
     return slices.read()
 
 

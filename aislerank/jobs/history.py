@@ -25,6 +25,7 @@ from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.keyed import KeyedTable
+from aislerank.sinks.tables import publish_for_day
 from aislerank.sources.warehouse import Source, Warehouse
 
 
@@ -40,12 +41,19 @@ def rfm_history_backfill(
 
     Each is scored as if run on its day: with its own window and cuts, blind to later sales. Month
     ends that are already stored are skipped, and progress is committed after every scan, so the
-    job can be stopped, resumed, and called again next month to add one more.
+    job can be stopped, resumed, and extended in either direction. A stored month end is redone
+    once the one before it is added, and one that was scored by other rules is refused.
     """
     warehouse = Warehouse.open(spark, source)
     history = Snapshots(spark, output_folder(spark, output_dir), LEVEL1, settings, "history")
     wanted = month_ends_before(settings.run_day, months)
-    missing = sorted(set(wanted) - set(history.days()))
+    stored = set(history.days())
+    history.check_rules(sorted(stored.intersection(wanted)))
+    missing = [
+        day
+        for day in sorted(stored.union(wanted))
+        if day not in stored or (month_end_before(day) in wanted and not history.predecessor(day))
+    ]
     for start in range(0, len(missing), months_per_scan):
         write_month_ends(warehouse, history, settings, missing[start : start + months_per_scan])
     return history.read(wanted)
@@ -70,7 +78,10 @@ def write_month_ends(
         .where(F.col("date_id").isin(day_ids))
         .withColumnsRenamed(PUBLISHED_NAMES)
     )
-    history.table.replace_partitions(rows, day_ids)
+    known = stored_neighbours.union(days)
+    before = {day: month_end_before(day) for day in days}
+    predecessors = {day: earlier if earlier in known else None for day, earlier in before.items()}
+    history.commit(rows.schema, history.table.write(rows), predecessors)
 
 
 def segment_spells(
@@ -136,32 +147,24 @@ def late_sales_restatement(
 ) -> DataFrame:
     """Score the previous run day again with the sales that arrived since, and list what was wrong.
 
-    The stored level-1 snapshot of that day is replaced. If there is none, it is first rebuilt from
-    the rows loaded by the end of that day. `cause` is 'presence' where the customer was wrongly in
-    or out, 'values' where their own numbers moved, and 'cuts' where only the thresholds did.
-    A later stored run keeps the previous segments that it was given until it is run again.
+    What was known then is always worked out from the rows loaded by the end of that day, whatever
+    is stored. The list is stored first, and then the level-1 snapshot of that day is replaced.
+    `cause` is 'presence' where the customer was wrongly in or out, 'values' where their own numbers
+    moved, and 'cuts' where only the thresholds did. A later stored run keeps the previous segments
+    that it was given until it is run again.
     """
     warehouse = Warehouse.open(spark, source)
-    snapshots = Snapshots(spark, output_folder(spark, output_dir), LEVEL1, settings)
-    day = settings.previous_day
-
-    def as_known() -> DataFrame:
-        if day not in snapshots.days():
-            loaded = warehouse.sales.where(f"loaded_at < TIMESTAMP_NTZ '{day + timedelta(days=1)}'")
-            earlier = warehouse.with_table("sales_order_item", loaded)
-            snapshots.publish(score(earlier, LEVEL1, settings, [day]), day)
-        return snapshots.scores([day])
-
+    folder, day = output_folder(spark, output_dir), settings.previous_day
+    loaded = warehouse.sales.where(f"loaded_at < TIMESTAMP_NTZ '{day + timedelta(days=1)}'")
     known, restated = concurrently(
-        spark, as_known, lambda: score(warehouse, LEVEL1, settings, [day])
+        spark,
+        lambda: score(warehouse.with_table("sales_order_item", loaded), LEVEL1, settings, [day]),
+        lambda: score(warehouse, LEVEL1, settings, [day]),
     )
-    snapshots.publish(restated, day)
-
     compared = [*LEVEL1.member, *VALUE_COLUMNS, "rfm_category_id"]
-    versions = (known, snapshots.scores([day]))
-    old, new = (version.where(KNOWN_CUSTOMER).select(*compared) for version in versions)
+    old, new = (version.where(KNOWN_CUSTOMER).select(*compared) for version in (known, restated))
     same_values = " AND ".join(f"old.{column} <=> new.{column}" for column in VALUE_COLUMNS)
-    return differences(old, new, LEVEL1.member).selectExpr(
+    corrections = differences(old, new, LEVEL1.member).selectExpr(
         *LEVEL1.member,
         f"if(action <> 'update', 'presence', if({same_values}, 'cuts', 'values')) AS cause",
         "old.rfm_category_id AS known_segment",
@@ -169,3 +172,6 @@ def late_sales_restatement(
         "old.nmv AS known_nmv",
         "new.nmv AS restated_nmv",
     )
+    stored = publish_for_day(corrections, f"{folder}/restatements", date_id(day))
+    Snapshots(spark, folder, LEVEL1, settings).publish(restated, day)
+    return stored

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aislerank.functions.dates import date_id, parse_date_id
 from aislerank.plans.sales import KNOWN_CUSTOMER
 from aislerank.plans.scoring import Scheme, score
 from aislerank.settings import DEFAULTS, Settings
-from aislerank.sinks.tables import Table
+from aislerank.sinks.tables import Pieces, Table
+from aislerank.sources.schemas import InputError
 from aislerank.sources.warehouse import Warehouse
 
 # Columns that the published tables name differently from the scoring steps.
 PUBLISHED_NAMES = {"category_level1": "category_level1_id"}
+SCORING_NAMES = {published: name for name, published in PUBLISHED_NAMES.items()}
 
 
 class Snapshots:
     """The stored runs of one scheme, one partition per run day.
 
     The latest day is the current result. Earlier days stay, so that a rerun of a day finds the
-    same previous run as its first attempt did.
+    same previous run as its first attempt did. Each day is stored with the rules that it was scored
+    by and with the day that its `prev_` columns come from.
     """
 
     def __init__(
@@ -35,8 +39,9 @@ class Snapshots:
         series: str = "snapshot",
     ):
         self.scheme = scheme
-        path = f"{folder}/rfm_{series}_{scheme.name}"
-        self.table = Table(spark, path, "date_id", settings.rows_per_file)
+        self._name = f"rfm_{series}_{scheme.name}"
+        self._settings = settings
+        self.table = Table(spark, f"{folder}/{self._name}", "date_id", settings.rows_per_file)
 
     def days(self) -> list[date]:
         return [parse_date_id(value) for value in self.table.partitions()]
@@ -50,19 +55,50 @@ class Snapshots:
 
     def scores(self, days: Sequence[date]) -> DataFrame:
         """Stored runs in the shape that `score` returns."""
-        names = {published: name for name, published in PUBLISHED_NAMES.items()}
-        return self.read(days).withColumnsRenamed(names).selectExpr(*self.scheme.columns)
+        return self.read(days).withColumnsRenamed(SCORING_NAMES).selectExpr(*self.scheme.columns)
+
+    def day_before(self, day: date) -> date | None:
+        """The last stored day before `day`."""
+        return max((stored for stored in self.days() if stored < day), default=None)
+
+    def predecessor(self, day: date) -> date | None:
+        """The day from which the stored run of `day` took its previous segments."""
+        previous = self.table.head().tags.get(f"run_{date_id(day)}", {}).get("previous")
+        return previous and parse_date_id(previous)
+
+    def check_rules(self, days: Sequence[date]) -> None:
+        """Raise if one of the stored `days` was scored by other rules than the settings have."""
+        tags, wanted = self.table.head().tags, self._settings.scoring_rules
+        for day in days:
+            rules = tags.get(f"run_{date_id(day)}", {}).get("rules", wanted)
+            if other := {name: rule for name, rule in rules.items() if rule != wanted[name]}:
+                raise InputError(f"{self._name}: the run of {day} was scored with {other}")
 
     def snapshot(self, scores: DataFrame, day: date) -> DataFrame:
         """The rows to publish for `day`: its scores and what the last stored run before it said."""
-        earlier = [stored for stored in self.days() if stored < day]
-        previous = self.scores(earlier[-1:]) if earlier else scores.limit(0)
+        earlier = self.day_before(day)
+        previous = self.scores([earlier]) if earlier else scores.limit(0)
         rows = with_previous(run_of(scores, day), previous, self.scheme)
         return rows.withColumnsRenamed(PUBLISHED_NAMES)
 
     def publish(self, scores: DataFrame, day: date) -> None:
         """Store or replace the run of `day`, all or nothing."""
-        self.table.replace_partitions(self.snapshot(scores, day), [date_id(day)])
+        rows = self.snapshot(scores, day)
+        self.commit(rows.schema, self.table.write(rows), {day: self.day_before(day)})
+
+    def commit(
+        self, schema: StructType, pieces: Pieces, predecessors: Mapping[date, date | None]
+    ) -> None:
+        """Make written `pieces` the runs of the days in `predecessors`, and update the view."""
+        head, rules = self.table.head(), self._settings.scoring_rules
+        emptied = {str(date_id(day)): [] for day in predecessors}
+        notes = {
+            f"run_{date_id(day)}": {"rules": rules, "previous": earlier and date_id(earlier)}
+            for day, earlier in predecessors.items()
+        }
+        self.table.commit(head, schema, head.pieces | emptied | pieces, notes)
+        if view := self._settings.view(self._name):
+            self.table.expose(view, self.table.partitions()[-1:])
 
 
 def run_of(scores: DataFrame, day: date) -> DataFrame:
@@ -82,35 +118,56 @@ def scored_runs(
     warehouse: Warehouse, scheme: Scheme, settings: Settings, days: Sequence[date]
 ) -> DataFrame:
     """The runs on `days`: from `settings.snapshot_dir` if all are there, otherwise scored now."""
-    if settings.snapshot_dir:
-        for series in ("snapshot", "history"):
-            stored = Snapshots(warehouse.spark, settings.snapshot_dir, scheme, settings, series)
-            if set(days) <= set(stored.days()):
-                return stored.scores(days).where(scheme.scope)
+    for series in ("snapshot", "history"):
+        if stored := _holding(warehouse, scheme, settings, days, series):
+            return stored.scores(days).where(scheme.scope)
     return score(warehouse, scheme, settings, days)
 
 
+def _holding(
+    warehouse: Warehouse, scheme: Scheme, settings: Settings, days: Sequence[date], series: str
+) -> Snapshots | None:
+    """The stored series, if it has all the `days`. Runs made by other rules are refused."""
+    if settings.snapshot_dir:
+        stored = Snapshots(warehouse.spark, settings.snapshot_dir, scheme, settings, series)
+        if set(days) <= set(stored.days()):
+            stored.check_rules(days)
+            return stored
+    return None
+
+
 def current_run(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFrame:
     """The scored rows of the run day."""
     return scored_runs(warehouse, scheme, settings, [settings.run_day])
 
 
 def current_snapshot(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFrame:
-    """The scored rows of the run day, with the `prev_` columns of the run one period earlier."""
+    """The scored rows of the run day with their `prev_` columns.
+
+    Those are the published ones if the run is stored, and otherwise from one period earlier.
+    """
+    if stored := _holding(warehouse, scheme, settings, [settings.run_day], "snapshot"):
+        return stored.read([settings.run_day]).withColumnsRenamed(SCORING_NAMES).where(scheme.scope)
     runs = scored_runs(warehouse, scheme, settings, settings.last_two_days)
     previous, current = (run_of(runs, day) for day in settings.last_two_days)
     return with_previous(current, previous, scheme)
 
 
-def moves(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFrame:
+def moves(
+    warehouse: Warehouse, scheme: Scheme, settings: Settings, as_published: bool = False
+) -> DataFrame:
     """Each known customer's `old_` and `new_` segment and nmv in a category in the last two runs.
 
-    A side is null where the customer was not scored in that run.
+    A side is null where the customer was not scored in that run. The old run is one period back;
+    with `as_published`, it is the one that a stored run took its `prev_` columns from.
     """
-    runs = scored_runs(warehouse, scheme, settings, settings.last_two_days)
+    days = settings.last_two_days
+    if as_published and (stored := _holding(warehouse, scheme, settings, days[1:], "snapshot")):
+        days = (stored.predecessor(settings.run_day) or days[0], days[1])
+    runs = scored_runs(warehouse, scheme, settings, days)
     sides = [
         F.expr(f"max(if(date_id = {date_id(day)}, {column}, NULL)) AS {side}_{name}")
-        for side, day in zip(("old", "new"), settings.last_two_days)
+        for side, day in zip(("old", "new"), days)
         for name, column in (("segment", "rfm_category_id"), ("nmv", "nmv"))
     ]
     return runs.where(KNOWN_CUSTOMER).groupBy(*scheme.member).agg(*sides)

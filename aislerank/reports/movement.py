@@ -12,7 +12,6 @@ from aislerank.functions.labels import LABEL_COLUMNS, LABELS, METRICS, cut_colum
 from aislerank.functions.money import or_zero, total
 from aislerank.operators.lookup import Lookup, lookup_join
 from aislerank.operators.quantiles import exact_quantiles
-from aislerank.operators.staging import stage
 from aislerank.plans.catalog import CATEGORY
 from aislerank.plans.runs import moves, run_of, scored_runs
 from aislerank.plans.sales import (
@@ -48,7 +47,7 @@ def segment_migration(
     """
     origin = Window.partitionBy(*CATEGORY, "from_segment")
     return (
-        moves(Warehouse.open(spark, source), HIERARCHY, settings)
+        moves(Warehouse.open(spark, source), HIERARCHY, settings, as_published=True)
         .withColumnsRenamed({"old_segment": "from_segment", "new_segment": "to_segment"})
         .groupBy(*CATEGORY, "from_segment", "to_segment")
         .agg(
@@ -70,7 +69,7 @@ def dropped_customers(
     """
     warehouse = Warehouse.open(spark, source)
     windows = calendar_windows(warehouse, settings, settings.last_two_days)
-    values = stage(customer_values(warehouse, LEVEL1, settings, windows))
+    values = customer_values(warehouse, LEVEL1, settings, windows)
     before, now = (run_of(values, day) for day in settings.last_two_days)
     scorable = is_scorable(settings)
     previous = score_values(warehouse, before.where(scorable), LEVEL1, settings).selectExpr(

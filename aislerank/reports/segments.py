@@ -52,7 +52,8 @@ def segment_summary(
     figures = [column for column in segments.columns if column not in CATEGORY]
     named = segments.join(_category_names(warehouse.products), list(CATEGORY), "left")
     summary = named.select(*CATEGORY, "category_name", *figures)
-    return publish(summary, f"{output_folder(spark, output_dir)}/segment_summary")
+    path = f"{output_folder(spark, output_dir)}/segment_summary"
+    return publish(summary, path, view=settings.view("segment_summary"))
 
 
 def _category_names(products: DataFrame) -> DataFrame:

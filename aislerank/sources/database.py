@@ -16,6 +16,15 @@ SPLIT_COLUMNS = {
     "order_item_change": "change_id",
     "sales_extract_line": "line_id",
     "campaign_contact": "contact_id",
+    "rfm_snapshot_l1": "customer_id",
+    "rfm_snapshot_hier": "customer_id",
+}
+
+# How tables are renamed by the databases that depart from the standard.
+RENAME_STATEMENTS = {
+    "sqlserver": "EXEC sp_rename '{}', '{}'",
+    "derby": "RENAME TABLE {} TO {}",
+    "db2": "RENAME TABLE {} TO {}",
 }
 
 
@@ -76,6 +85,26 @@ class Database:
             writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(self._url, table, "append", self._properties)
 
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists in the connection's schema, in any case of letters."""
+        with self.transaction() as session:
+            return table.lower() in map(str.lower, session.tables())
+
+    def swap_in(self, table: str, target: str) -> None:
+        """Give `table` the name `target`, in one transaction, and drop what had that name."""
+        retired, is_replacing = f"{table}_old", self.has_table(target)
+        renames = [(target, retired)] * is_replacing + [(table, target)]
+        with self.transaction() as session:
+            for names in renames:
+                session.execute(self._rename_statement(*names))
+        if is_replacing:
+            with self.transaction() as session:
+                session.execute(f"DROP TABLE {retired}")
+
+    def _rename_statement(self, old: str, new: str) -> str:
+        product = self._url.split(":")[1]
+        return RENAME_STATEMENTS.get(product, "ALTER TABLE {} RENAME TO {}").format(old, new)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Statements that are committed together if the block ends well, and undone otherwise."""
@@ -107,6 +136,15 @@ class Transaction:
     def execute(self, sql: str) -> None:
         self._statement.executeUpdate(sql)
 
+    def tables(self) -> list[str]:
+        """The names of the tables in the connection's schema."""
+        connection, names = self._statement.getConnection(), []
+        place = (connection.getCatalog(), connection.getSchema())
+        found = connection.getMetaData().getTables(*place, "%", None)
+        while found.next():
+            names.append(found.getString("TABLE_NAME"))
+        return names
+
     def numbers(self, sql: str) -> list[list[int]]:
         """The rows of a small query over integers; null gives 0."""
         result, rows = self._statement.executeQuery(sql), []

@@ -43,18 +43,21 @@ def test_sorted_files_give_the_order_when_read_by_name(spark, awkward_shop, outp
     assert ranks == sorted(ranks)
 
 
-def test_a_stopped_delivery_writes_only_the_missing_slices(spark, awkward_shop, empty_shop, output):
-    def deliver(shop):
-        sizes = {"slice_rows": 100, "slices_per_commit": 2}
-        return jobs.batch_slices(spark, shop, Settings(), output, **sizes)
+@pytest.mark.parametrize(("table", "commits"), [("slices", 3), ("slice_log", 0)])
+def test_a_stopped_delivery_writes_only_the_missing_slices(
+    spark, awkward_shop, empty_shop, output, table, commits
+):
+    def deliver(shop, **options):
+        return jobs.batch_slices(spark, shop, Settings(), output, slice_rows=100, **options)
 
-    with configured(spark, KEEP_PARTITIONS), failing_commit("slice_log", after=1):
+    with configured(spark, KEEP_PARTITIONS), failing_commit(table, after=commits):
         deliver(awkward_shop)
     folder = f"{output}/batch_slices/20250701-by-100"
-    finished = set(Table(spark, f"{folder}/slices").read([0, 1]).inputFiles())
+    finished = set(Table(spark, f"{folder}/slices").read().inputFiles())
 
     delivered = deliver(empty_shop)
-    assert finished < set(delivered.inputFiles())
+    assert finished and finished <= set(delivered.inputFiles())
+    assert (finished == set(delivered.inputFiles())) == (table == "slice_log")
     assert all(row.slice_id == row.row_num // 100 for row in delivered.collect())
     in_one_slice = delivered.withColumn("slice_id", delivered.slice_id * 0)
     assert_matches(in_one_slice, awkward_shop, "batch_slices")
@@ -62,6 +65,7 @@ def test_a_stopped_delivery_writes_only_the_missing_slices(spark, awkward_shop,
     extents = [(n, max(100 * n, 1), min(100 * n + 99, total)) for n in range(total // 100 + 1)]
     log = rows(Table(spark, f"{folder}/slice_log").read())
     assert sorted(log) == [(n, first, last, last - first + 1) for n, first, last in extents]
+    assert deliver(empty_shop, rerun=True).isEmpty()
 
 
 def test_the_command_line_stores_a_report_made_with_the_given_settings(spark, awkward_shop, output):
@@ -72,3 +76,8 @@ def test_the_command_line_stores_a_report_made_with_the_given_settings(spark, aw
     assert min(row.last_purchase for row in stored) >= 0
     with pytest.raises(SystemExit):
         main(["rfm_values_l1", *places, "--set", "min_order=5"])
+
+
+def test_the_command_line_leaves_a_models_rows_readable(spark, awkward_shop, output):
+    main(["customer_alive_model", "--source", awkward_shop, "--output", output])
+    assert Table(spark, f"{output}/alive_scores").read().where("p_alive > 0").count() > 20

@@ -12,6 +12,8 @@ from aislerank.jobs.nightly import RunLog, RunStopped
 from aislerank.plans.runs import Snapshots
 from aislerank.plans.scoring import HIERARCHY, LEVEL1
 from aislerank.sinks.tables import Table
+from aislerank.sources.schemas import InputError
+from tests.shops import product, sale, write_shop
 from tests.support import assert_matches, assert_same_rows, failing_commit, rows, run_sql
 
 NOW = Settings()
@@ -102,12 +104,46 @@ def test_spells_grow_run_by_run_and_ignore_a_run_they_have_seen(spark, awkward_s
         assert_matches(advance(NOW.run_day, 12), awkward_shop, "segment_spells")
 
 
-def test_a_restatement_replaces_the_stored_day(spark, awkward_shop, output):
-    assert jobs.late_sales_restatement(spark, awkward_shop, NOW, output).count() > 0
+def test_a_restatement_keeps_its_list_and_replaces_the_day(spark, awkward_shop, output):
+    with failing_commit("rfm_snapshot_l1", once_done=True):
+        jobs.late_sales_restatement(spark, awkward_shop, NOW, output)
+    listed = Table(spark, f"{output}/restatements").read().drop("run_date_id")
+    assert listed.count() > 0
     stored = Snapshots(spark, output, LEVEL1).scores([NOW.previous_day])
     restated = run_sql(awkward_shop, "FROM (${level1_runs}) WHERE date_id = 20250402")
     assert_same_rows(stored.collect(), restated.select(stored.columns).to_pylist())
-    assert jobs.late_sales_restatement(spark, awkward_shop, NOW, output).count() == 0
+    for result in (listed, jobs.late_sales_restatement(spark, awkward_shop, NOW, output)):
+        assert_matches(result, awkward_shop, "late_sales_restatement")
+
+
+def test_history_that_is_extended_backwards_equals_a_single_run(spark, awkward_shop, output):
+    jobs.rfm_history_backfill(spark, awkward_shop, NOW, output, months=6)
+    extended = jobs.rfm_history_backfill(spark, awkward_shop, NOW, output, months=12)
+    assert_matches(extended, awkward_shop, "rfm_history_backfill")
+
+
+def test_a_rerun_replaces_a_night_and_views_and_reports_follow(spark, tmp_path, output):
+    sales = [sale(1, 7, 3), sale(2, 7, 2), sale(3, 8, 1), sale(4, 8, 0)]
+    faulty = write_shop(tmp_path / "faulty", sales_order_item=sales[:2], dim_product=[product(1)])
+    mended = write_shop(tmp_path / "mended", sales_order_item=sales, dim_product=[product(1)])
+    spark.sql(f"CREATE DATABASE nights LOCATION '{tmp_path}/catalog'")
+    tonight = Settings(snapshot_dir=output, view_schema="nights")
+    jobs.nightly_run(spark, faulty, replace(tonight, run_day=date(2025, 6, 30)), output)
+
+    def published(shop, **options):
+        jobs.nightly_run(spark, shop, tonight, output, **options)
+        columns = "date_id, customer_id, prev_rfm_category_id"
+        return rows(spark.sql(f"SELECT {columns} FROM nights.rfm_snapshot_l1"))
+
+    assert published(faulty) == published(mended) == [(20250701, 7, 511)]
+    assert published(mended, rerun=True) == [(20250701, 7, 511), (20250701, 8, None)]
+
+    reports.segment_summary(spark, mended, tonight, output)
+    summary = spark.sql("SELECT DISTINCT customers, newcomers FROM nights.segment_summary")
+    assert rows(summary) == [(2, 1)]
+    assert reports.segment_migration(spark, mended, tonight).count() == 3 * 2
+    with pytest.raises(InputError, match="'min_orders': 2"):
+        reports.segment_summary(spark, mended, replace(tonight, min_orders=5))
 
 
 def test_membership_and_its_feed_survive_a_failed_and_a_repeated_merge(spark, awkward_shop, output):
