@@ -24,15 +24,22 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_shop():
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_shop(data_dir):
     """Three years of a mid-sized shop."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_dir / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_shop():
+def large_shop(data_dir):
     """Ten times the sample shop, for models whose quality shows only on many rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(data_dir / "sf0.1")
 
 
 @pytest.fixture(scope="session")
