@@ -10,13 +10,14 @@ from tests.support import frame_of
 
 # Names that the operators use for their own working columns and results.
 CLASHING = ["row", "doc", "version", "key", "node", "size", "result", "salt", "shares", "position"]
-CLASHING += ["bytes", "count", "shard", "copies", "score", "kept", "n_tokens", "topic", "dotted.name"]
+CLASHING += ["bytes", "count", "shard", "copies", "score", "kept", "n_tokens", "topic", "a.dot"]
 
 
 def prose(seed, words):
     chance = random.Random(seed)
     syllables = ["ka", "lo", "mi", "né", "sur", "tan", "ver", "zü", "pol", "dre"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text, seed, changes):

@@ -22,8 +22,8 @@ def shingles_of(text, width):
 
 def brute_force(texts, width, threshold):
     sets = [shingles_of(text, width) for text in texts]
-    pairs = combinations(range(len(sets)), 2)
-    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    pairs = combinations(enumerate(sets), 2)
+    links = [(m, n) for (m, a), (n, b) in pairs if len(a & b) >= threshold * len(a | b)]
     return least_reachable(len(sets), links)
 
 
@@ -55,7 +55,8 @@ def test_no_link_is_lost_in_any_blocking(spark, width, threshold, blocks, sessio
     with patch.object(jaccard_join, "BLOCK_SHINGLES", blocks), configured(spark, session):
         docs = documents_of(spark, list(enumerate(texts)))
         found = jaccard_join.find_near_copies(docs, width, float(threshold)).collect()
-    assert [row.component_id for row in sorted(found)] == brute_force(texts, width, Fraction(threshold))
+    expected = brute_force(texts, width, Fraction(threshold))
+    assert [row.component_id for row in sorted(found)] == expected
 
 
 def test_exactly_three_quarters_link_and_one_row_of_each_component_stays(spark):

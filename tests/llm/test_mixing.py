@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from aislerank.llm import queries
 from aislerank.llm.mixing import fit_mixture, sample_mixture, text_profile, with_copies
@@ -27,7 +28,7 @@ def correlated(spark):
 
 
 def shares(docs, margin, weight):
-    totals = dict(docs.selectExpr(margin, f"{weight} AS held").groupBy(margin).sum("held").collect())
+    totals = dict(docs.groupBy(margin).agg(F.expr(f"sum({weight})")).collect())
     return {value: total / sum(totals.values()) for value, total in totals.items()}
 
 
@@ -52,10 +53,11 @@ def test_a_budget_repeats_documents_and_the_draw_ignores_partitioning(correlated
 
 def test_a_power_evens_out_large_values_and_leaves_the_share_of_rare_ones(spark):
     held = [("big", 810), ("small", 90), ("rare", 40), (None, 60), ("void", None), ("void", -3)]
-    docs = frame_of(spark, [(n, "", name, "en", size) for n, (name, size) in enumerate(held)], COLUMNS)
-    drawn = with_copies(docs, fit_mixture(docs, {"source": 0.5}, min_share=0.05))
+    docs = frame_of(spark, [(None, "", name, "en", size) for name, size in held], COLUMNS)
+    mixture = fit_mixture(docs, {"source": 0.5}, min_share=0.05)
+    drawn = with_copies(docs, mixture).where("n_tokens > 0")
     expected = {"big": 0.675, "small": 0.225, "rare": 0.04, None: 0.06}
-    assert shares(drawn.where("n_tokens > 0"), "source", "rate * n_tokens") == pytest.approx(expected)
+    assert shares(drawn, "source", "rate * n_tokens") == pytest.approx(expected)
 
 
 def test_contradicting_targets_warn_and_impossible_ones_raise(spark):

@@ -16,8 +16,8 @@ from aislerank.llm.vocabulary import load_vocabulary
 from tests.llm.corpora import sha256, stored_documents
 from tests.support import assert_same_rows, frame_of, plan_of, rows
 
-TRICKY = ["'", "'s", "'re", "'ll", "'S", "l", "d", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "7"]
-TRICKY += ["²", "!", "é", "🙂", "the", "<|endoftext|>", "<|end", "a" * 50, "=" * 70, "ing" * 40]
+TRICKY = ["'", "'s", "'re", "'ll", "'S", "l", "d", " ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c"]
+TRICKY += ["7", "²", "!", "é", "🙂", "the", "<|endoftext|>", "<|end", "a" * 50, "=" * 70, "ing" * 40]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=3), max_size=12).map("".join)
 
 
@@ -42,7 +42,8 @@ def test_checksums_of_whole_tables(spark, corpus, tokenizer):
     for doc_id, text in stored_documents(corpus):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         decoded = tokenizer.decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(decoded)))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((doc_id, len(ids), sha256(packed), sha256(decoded)))
     result = queries.bpe_round_trip(spark, corpus)
     assert plan_of(result).count("token_ids(") == 1 and "Exchange" not in plan_of(result)
     assert_same_rows(result.collect(), expected)
@@ -51,7 +52,8 @@ def test_checksums_of_whole_tables(spark, corpus, tokenizer):
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, vocabulary, tokenizer):
     cut = tokenizer.encode("ok 🙂🦀").ids[:-1]
     lists = [(0, cut), (1, None), (2, [-1, 64, None, 10**6])]
-    decoded = bpe.with_decoded_text(frame_of(spark, lists, "n int, token_ids array<int>"), vocabulary)
+    encoded = frame_of(spark, lists, "n int, token_ids array<int>")
+    decoded = bpe.with_decoded_text(encoded, vocabulary)
     assert rows(decoded.select("n", "decoded")) == [(0, tokenizer.decode(cut)), (1, ""), (2, "a")]
 
 
@@ -83,7 +85,7 @@ def test_rules_for_a_token_across_an_edge_and_odd_sections(spark, vocabulary, ru
         (2, "Hello world!", None),
         (3, None, [(0, 4)]),
     ]
-    docs = frame_of(spark, records, "doc_id long, text string, parts array<struct<start:int,end:int>>")
+    docs = frame_of(spark, records, "n int, text string, parts array<struct<start: int, end: int>>")
     counted = count_section_tokens(docs, F.col("parts"), vocabulary, rule).drop("text", "parts")
     assert rows(counted) == [
         (0, 3, pytest.approx(split), 1, 1),
