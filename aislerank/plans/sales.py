@@ -8,7 +8,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.functions.dates import date_id, is_real_date, month_ends_before, to_day
+from aislerank.functions.dates import (
+    date_id,
+    is_real_date,
+    month_ends_before,
+    to_day,
+    to_day_if_real,
+)
 from aislerank.functions.money import or_zero, total
 from aislerank.operators.lookup import lookup_join
 from aislerank.plans import catalog
@@ -61,7 +67,8 @@ def undated_sales(lines: DataFrame, settings: Settings) -> DataFrame:
         gaps.append(f"{SALE_DATE} > {date_id(end)} AND {SALE_DATE} < {date_id(next_day)}")
     gaps.append(f"{SALE_DATE} > {date_id(ends[-1])}")
     completed = lines.where(f"order_status = {settings.completed_status}")
-    return completed.where(~is_real_date(SALE_DATE)).where(" OR ".join(gaps))
+    # A plain negation would be merged with the gaps into one condition that cannot be pushed down.
+    return completed.where(F.isnull(to_day_if_real(SALE_DATE))).where(" OR ".join(gaps))
 
 
 def at_level(sales: DataFrame, products: DataFrame, level: str = "category_level1") -> DataFrame:
