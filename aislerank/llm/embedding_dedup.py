@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislerank.llm.arrays import Ragged, ranges
+from aislerank.llm.arrays import Ragged
 from aislerank.llm.components import connected_components, smallest_ids, spanning_stars
 from aislerank.llm.tasks import column_function, group_capacity, map_groups
 from aislerank.operators.lookup import lookup_join
@@ -87,7 +87,7 @@ def find_similar_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id()),
         count=F.count("*"),
-        width=F.max(F.size("vector")),
+        width=F.percentile_approx(F.size("vector"), 0.5),
     )
     pivots = choose_pivots(classes, measured["count"], measured["width"] or 1, threshold, shape)
     described = _describe(classes, pivots, shape)
@@ -147,11 +147,16 @@ def shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf)
 
 
 def _unit_rows(vectors: Ragged, width: int) -> np.ndarray:
-    """The vectors padded to `width` and scaled to length 1, without overflow or underflow."""
-    matrix = np.zeros((len(vectors), width))
-    matrix.flat[ranges(np.arange(len(vectors)) * width, vectors.sizes)] = vectors.values
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    """The vectors scaled to length 1, without overflow or underflow.
+
+    So that odd ones can be described by the same pivots, they are padded or folded to `width`.
+    """
+    owners = vectors.owners()
+    largest = np.maximum.reduceat(np.abs(vectors.values), vectors.offsets[:-1])
+    cells = owners * width + (np.arange(len(owners)) - vectors.offsets[owners]) % width
+    matrix = np.bincount(cells, vectors.values / largest[owners], len(vectors) * width)
+    matrix = matrix.reshape(-1, width)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
 
 
 def _describe(classes: DataFrame, pivots: np.ndarray, shape: IndexShape) -> DataFrame:
