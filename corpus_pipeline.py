@@ -1,5 +1,7 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
+    spark-submit corpus_pipeline.py SOURCE OUTPUT
+
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given, whatever those are. Null
 texts count as empty, and a table without rows passes through every stage.
@@ -7,6 +9,8 @@ texts count as empty, and a table without rows passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from aislerank.llm.mixing import fit_mixture, sample_mixture, text_profile
 from aislerank.llm.quality import fit_quality_model, keep_good, text_statistics
 from aislerank.llm.queries import BALANCED_MIX, training_labels, with_token_checksums
 from aislerank.operators.staging import stage
+from aislerank.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +76,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
