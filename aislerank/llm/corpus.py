@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislerank.operators.lookup import Lookup, lookup_join
+from aislerank.operators.lookup import Lookup
+from aislerank.operators.staging import stage
 
 # The ASCII white space: blank, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -58,8 +59,12 @@ def unpack(packed: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, *columns: Column) -> DataFrame:
-    """The packed rows beside their `findings`, which have at most one row for each row key."""
-    return lookup_join(pack(docs, *columns), findings, ROW_KEY, "left")
+    """The packed rows beside their `findings`, which have at most one row for each row key.
+
+    Findings grow with the corpus, so they are shuffled. Only a row that is itself repeated can make
+    a key hot, and Spark splits that on its own.
+    """
+    return pack(docs, *columns).join(stage(findings), ROW_KEY, "left")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:

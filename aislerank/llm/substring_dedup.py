@@ -104,7 +104,7 @@ def _repeating_segments(pieces: DataFrame, window: int, gram: int) -> tuple[Data
             F.substring("bytes", extent["skip"] + 1, extent["length"]).alias("bytes"),
         )
 
-    marked = lookup_join(pieces, wanted, PIECE)
+    marked = pieces.join(stage(wanted), PIECE)
     cut = marked.select(*ROW_KEY, F.inline(F.transform("extents", segment)))
     segments, measured = stage_measured(cut, crowded=F.count_if("is_crowded"))
     return segments, bool(measured["crowded"])
