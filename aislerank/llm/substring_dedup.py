@@ -38,8 +38,10 @@ PIECE_WINDOWS = 1 << 16
 SPANS = "doc long, version long, start long, end long"
 RESULT = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
 
-# Limits on the anchors of one gram that are sorted together; each takes under two windows of bytes.
-GROUP_ANCHORS = (500, 20_000)
+# Limits on the load of one gram that is sorted together. A unit of load is two windows of bytes,
+# which is an ordinary segment, or as many anchors as take that much memory, as in periodic text.
+GROUP_LOAD = (500, 20_000)
+ANCHORS_PER_LOAD = 16
 
 
 def drop_repeated_substrings(docs: DataFrame, window: int = 400) -> DataFrame:
@@ -69,7 +71,7 @@ def find_repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     found = []
     for gram in sorted({-(-window // 3), -(-7 * window // 8), window}):
-        segments, any_crowded = _repeating_segments(pieces, window, gram)
+        segments, any_crowded = _repeating_segments(pieces, window, gram, joined=not found)
         found.append(_sort_and_match(segments.where("NOT is_crowded"), window, gram))
         if not any_crowded:
             break
@@ -78,18 +80,23 @@ def find_repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def _repeating_segments(pieces: DataFrame, window: int, gram: int) -> tuple[DataFrame, bool]:
+def _repeating_segments(
+    pieces: DataFrame, window: int, gram: int, joined: bool
+) -> tuple[DataFrame, bool]:
     """The segments whose anchor `gram` occurs again, and whether any is crowded."""
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _segment_extents(batch, window, gram)
+            yield _extents(batch, window, gram, joined)
 
     columns = "doc long, version long, start long, gram long, skip int, length int, anchors int"
     extents, measured = stage_measured(pieces.mapInArrow(list_segments, columns), rows=F.count("*"))
-    capacity = group_capacity(pieces.sparkSession, measured["rows"], *GROUP_ANCHORS)
-    grams = extents.groupBy("gram").agg(F.sum("anchors").alias("anchors")).where("anchors > 1")
-    repeating = grams.select("gram", (F.col("anchors") > capacity).alias("is_crowded"))
+    capacity = group_capacity(pieces.sparkSession, measured["rows"], *GROUP_LOAD)
+    load = F.expr(f"sum(1 + length div {2 * window} + anchors div {ANCHORS_PER_LOAD})")
+    grams = extents.groupBy("gram").agg(
+        (F.sum("anchors") > 1).alias("repeats"), (load > capacity).alias("is_crowded")
+    )
+    repeating = grams.where("repeats").drop("repeats")
     wanted = (
         lookup_join(extents, repeating, ["gram"])
         .groupBy(*PIECE)
@@ -110,15 +117,16 @@ def _repeating_segments(pieces: DataFrame, window: int, gram: int) -> tuple[Data
     return segments, bool(measured["crowded"])
 
 
-def _segment_extents(pieces: pa.RecordBatch, window: int, gram: int) -> pa.RecordBatch:
-    """One row for each stretch of windows with equal anchor grams, which is long in periodic text.
+def _extents(pieces: pa.RecordBatch, window: int, gram: int, joined: bool) -> pa.RecordBatch:
+    """One row for each segment.
 
-    Where the gram is the whole window, each window is a segment by itself.
+    Periodic text has an anchor in every period. If `joined`, these make one segment, which is far
+    smaller. Apart, they make equal segments, which is better once the gram has proved crowded.
     """
     texts = Ragged.of_bytes(pieces["bytes"])
     runs = anchor_runs(texts, window, gram)
     owners = texts.offsets.searchsorted(runs.first, "right") - 1
-    bounds = run_bounds(owners, runs.hash if gram < window else runs.first)
+    bounds = run_bounds(owners, runs.hash if joined else runs.first)
     opening, closing = bounds[:-1], bounds[1:] - 1
     extents = {
         "skip": runs.first[opening] - texts.offsets[owners[opening]],

@@ -46,7 +46,7 @@ def test_crowded_grams_are_split_down_to_whole_windows_without_loss(spark, tmp_p
     texts += [edited(passage, seed, 2) for seed in range(40)] + [prose(7, 90)] * 9
     texts += ["-" * 70_000, "abc" * 500 + prose(8, 70), prose(9, 70) + "bca" * 133]
     folder = write_corpus(tmp_path, list(enumerate(texts)))
-    with patch.object(substring_dedup, "GROUP_ANCHORS", (5, 5)), configured(spark, NO_BROADCASTS):
+    with patch.object(substring_dedup, "GROUP_LOAD", (5, 5)), configured(spark, NO_BROADCASTS):
         found = queries.suffix_array_dedup(spark, folder).collect()
     assert_same_rows(found, brute_force(stored_documents(folder)))
 
