@@ -24,14 +24,14 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def text() -> Column:
+def text(column: str = "text") -> Column:
     """The text, empty if null, with U+FFFD in place of bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit(""))).alias("text")
+    return F.make_valid_utf8(F.coalesce(F.col(column), F.lit(""))).alias("text")
 
 
-def text_bytes() -> Column:
+def text_bytes(column: str = "text") -> Column:
     """The text exactly as it is stored, empty if null."""
-    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
 def row_key() -> list[Column]:
@@ -58,13 +58,13 @@ def unpack(packed: DataFrame) -> DataFrame:
     return packed.select(*(F.col("row")[name].alias(name) for name in passed), "result.*")
 
 
-def attach(docs: DataFrame, findings: DataFrame, *columns: Column) -> DataFrame:
+def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The packed rows beside their `findings`, which have at most one row for each row key.
 
     Findings grow with the corpus, so they are shuffled. Only a row that is itself repeated can make
     a key hot, and Spark splits that on its own.
     """
-    return pack(docs, *columns).join(stage(findings), ROW_KEY, "left")
+    return pack(docs).join(stage(findings), ROW_KEY, "left")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -100,11 +100,9 @@ class LineIndex:
         owners = self.counts.where(_is_common(self.rule)).select("key", "owner")
         surplus = lookup_join(stage(self._suspects()), owners, ["key"]).where("doc != owner")
         findings = surplus.groupBy(*ROW_KEY).agg(F.collect_set("key").alias("surplus"))
-        rewritten = _without_lines(self.rule, F.col("text"), F.col("surplus"))
-        result = F.col("result").withField(
-            "text", F.coalesce(F.col("result.text"), F.col("row.text"))
-        )
-        packed = attach(docs, findings, text()).withColumn("result", rewritten)
+        rewritten = _without_lines(self.rule, text("row.text"), F.col("surplus"))
+        packed = attach(docs, findings).withColumn("result", rewritten)
+        result = F.col("result").withField("text", F.coalesce("result.text", "row.text"))
         return unpack(packed.withColumn("result", result))
 
     def save(self, path: str) -> None:

@@ -55,8 +55,8 @@ def drop_repeated_substrings(docs: DataFrame, window: int = 400) -> DataFrame:
     """
     spans = find_repeated_spans(docs, window)
     findings = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    result = column_function(_cut_out, RESULT)("bytes", "spans.start", "spans.end")
-    return unpack(attach(docs, findings, text_bytes().alias("bytes")).withColumn("result", result))
+    result = column_function(_cut_out, RESULT)(text_bytes("row.text"), "spans.start", "spans.end")
+    return unpack(attach(docs, findings).withColumn("result", result))
 
 
 def find_repeated_spans(docs: DataFrame, window: int) -> DataFrame:
