@@ -35,12 +35,12 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     `n_chars` is brought up to date where a text changes.
     """
-    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
-    changed = F.col("original").withField("text", F.col("text"))
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
+    cleaned = drop_common_lines(docs.select("doc_id", "text", others))
+    row = F.col("others").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withField("n_chars", length)
-    row = F.when(F.col("n_dropped") > 0, changed).otherwise(F.col("original"))
+        length = F.expr("if(n_dropped > 0, length(text), others.n_chars)")
+        row = row.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return cleaned.select(row.alias("row")).select("row.*")
 
 
