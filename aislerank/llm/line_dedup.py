@@ -58,7 +58,9 @@ DEFAULT_RULE = LineRule()
 class LineIndex:
     """An immutable state of the index; `insert` and `delete` return the next one.
 
-    Rows that share an id count as one document, and so do all rows without one, which rank first.
+    A change rewrites the narrow tables below, recounts only the keys that it touches, and reads no
+    other document's text. Rows that share an id count as one document, and so do all rows without
+    one, which rank first.
 
     Attributes:
         references: each distinct `key` of each row, under the row's key.
