@@ -134,9 +134,9 @@ def _screen(
             sets = in_portions(lambda texts: shingle_sets(texts, width).to_lists(), batch[0])
             yield _pack_prefixes(Ragged.of_lists(sets), threshold, buckets)
 
-    posted = docs.select(text_bytes()).mapInArrow(
-        post_prefixes, "bucket long, marks binary, owners binary"
-    )
+    # What is posted depends on how rows are batched, so a retried task must see the same order.
+    texts = docs.select(text_bytes().alias("text")).sortWithinPartitions(F.xxhash64("text"))
+    posted = texts.mapInArrow(post_prefixes, "bucket long, marks binary, owners binary")
     matches = map_groups(posted, ["bucket"], _count_matches, "owner long, matches long")
     matched = matches.groupBy("owner").agg(F.sum("matches").alias("matches"))
     owner = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
