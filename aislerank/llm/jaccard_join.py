@@ -6,7 +6,7 @@ lose a link.
 
 1. Documents with equal sets become one class.
 2. Classes that share too few of their first shingles with anyone are done. That is most of them,
-   and only a third of their shingles is shuffled, packed at 12 bytes each.
+   and only half of their shingles is shuffled, packed at 12 bytes each.
 3. The rest are ordered with common shingles last, and sets of a size band that have one of their
    first shingles in common form a tile. Tiles with the same least member are merged.
 4. In a tile, bit counts bound each overlap from above, and the pairs that remain are intersected.
@@ -39,8 +39,8 @@ from aislerank.operators.staging import stage, stage_measured
 
 TILE = ["leader", "band"]
 
-# Step 2 looks at this fraction of a set more than it must, and so can ask for as many matches.
-SCREEN_SURPLUS = 12
+# Step 2 asks for one in so many of the matches that a link needs, and shows as many more shingles.
+SCREEN_STEP = 3
 SCREEN_BUCKET_ENTRIES = 500_000
 MIN_SCREEN_BUCKETS = 256
 ANYONE = 0
@@ -124,10 +124,11 @@ def _screen(
 ) -> DataFrame:
     """The classes that share enough of their first shingles, in hash order, to have a link.
 
-    A set of n has at most n - ceil(t n) members that a partner lacks. If every set shows k(n) more
-    than that, the first min(k) common members of a similar pair are shown by both.
+    A set of n shares at least m = ceil(t n) members with a partner. It shows its first n - m + k,
+    with k = m // SCREEN_STEP + 1, and so the first k common ones. The partner shows those too: if
+    its own k is less, then so is its m, by at least as much.
     """
-    buckets = max(total // (3 * SCREEN_BUCKET_ENTRIES), MIN_SCREEN_BUCKETS)
+    buckets = max(total // (2 * SCREEN_BUCKET_ENTRIES), MIN_SCREEN_BUCKETS)
 
     def post_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +141,7 @@ def _screen(
     matches = map_groups(posted, ["bucket"], _count_matches, "owner long, matches long")
     matched = matches.groupBy("owner").agg(F.sum("matches").alias("matches"))
     owner = F.conv(F.hex(F.substring("digest", 1, 8)), 16, -10).cast("long")
-    needed = f"{_part_of('n_shingles', threshold)} div {SCREEN_SURPLUS}"
+    needed = f"{_part_of('n_shingles', threshold)} div {SCREEN_STEP}"
     return classes.withColumn("owner", owner).join(matched, "owner").where(f"matches > {needed}")
 
 
@@ -149,8 +150,8 @@ def _pack_prefixes(sets: Ragged, threshold: Fraction, buckets: int) -> pa.Record
     names = np.frombuffer(b"".join(_digests(sets)), ">i8")[::2].astype(np.int64)
     names, rows = np.unique(names, return_index=True)
     sizes = sets.sizes[rows]
-    unshared = sizes * (threshold.denominator - threshold.numerator) // threshold.denominator
-    shown = np.minimum(unshared + sizes // SCREEN_SURPLUS + 1, sizes)
+    least = -(-sizes * threshold.numerator // threshold.denominator)
+    shown = np.minimum(sizes - least + least // SCREEN_STEP + 1, sizes)
     hashes = sets.values[ranges(sets.offsets[rows], shown)].view(np.uint64)
     order = np.argsort(hashes)
     hashes, owners = hashes[order], np.repeat(names, shown)[order]
