@@ -162,9 +162,10 @@ def customer_values(
     windows: Sequence[SalesWindow],
     wanted: str = "true",
 ) -> DataFrame:
-    """The staged values of the customers with a sale in a category, as far as they are `wanted`.
+    """The values of the customers with a sale in a category, as far as they are `wanted`.
 
-    A giant's sales are split by order, so that the order counts of its parts add up.
+    A giant's sales are split by order, so that the order counts of its parts add up. Unwanted rows
+    of other customers are dropped before that second, much smaller shuffle.
     """
     ends = [window.last for window in windows]
     first, last = min(window.first for window in windows), None if None in ends else max(ends)
@@ -175,20 +176,14 @@ def customer_values(
     if scheme.distinct_lines:
         placed = placed.dropDuplicates([*piece, "order_item_id"])
     values = values_by_window(weighted(placed), piece, windows)
-    kept = values.where(f"part IS NOT NULL OR ({wanted})")
-    parts = stage(kept.select("date_id", *piece, *VALUE_COLUMNS))
-    if not source.giants["customer_id"]:
-        return parts.drop("part")
-    giants = (
-        parts.where("part IS NOT NULL")
-        .groupBy("date_id", *scheme.member)
-        .agg(
+    if source.giants["customer_id"]:
+        parts = values.where(f"part IS NOT NULL OR ({wanted})").groupBy("date_id", *scheme.member)
+        values = parts.agg(
             F.min("last_purchase").alias("last_purchase"),
             F.sum("order_count").alias("order_count"),
             total().alias("nmv"),
         )
-    )
-    return parts.where("part IS NULL").drop("part").unionByName(stage(giants.where(wanted)))
+    return values.where(wanted).selectExpr("date_id", *scheme.member, *VALUE_COLUMNS)
 
 
 def is_scorable(settings: Settings) -> str:
@@ -200,7 +195,7 @@ def scorable_values(
     warehouse: Warehouse, scheme: Scheme, settings: Settings, windows: Sequence[SalesWindow]
 ) -> DataFrame:
     """The values of the customers who get a score, staged as cuts and labels both read them."""
-    return customer_values(warehouse, scheme, settings, windows, is_scorable(settings))
+    return stage(customer_values(warehouse, scheme, settings, windows, is_scorable(settings)))
 
 
 def calendar_windows(

@@ -20,6 +20,8 @@ from aislerank.plans.scoring import (
     HIERARCHY,
     LEVEL1,
     Scheme,
+    customer_values,
+    is_scorable,
     calendar_windows,
     run_values,
     scorable_values,
@@ -63,7 +65,8 @@ def rfm_values_hier(
 
 
 def _values(warehouse: Warehouse, scheme: Scheme, settings: Settings) -> DataFrame:
-    return scorable_values(warehouse, scheme, settings, [settings.window()]).drop("date_id")
+    windows, wanted = [settings.window()], is_scorable(settings)
+    return customer_values(warehouse, scheme, settings, windows, wanted).drop("date_id")
 
 
 def rfm_labels_l1(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

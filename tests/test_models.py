@@ -74,6 +74,18 @@ def test_the_outlook_of_a_past_day_is_what_the_backtest_predicts(spark, awkward_
     assert_same_rows(outlook.collect(), backtest.collect())
 
 
+def test_the_outlook_covers_the_present_buyers_and_favours_recent_ones(spark, sample_shop):
+    outlook = models.repurchase_outlook(spark, sample_shop).toArrow()
+    pairs = """
+        SELECT category_level1, customer_id, (DATE '2025-07-01' - max(day))::INT AS last_purchase
+        FROM (${level1_sales})
+        WHERE day BETWEEN '2023-06-12' AND '2025-07-01' AND customer_id IS NOT NULL GROUP BY ALL"""
+    assert_facts(outlook, sample_shop, pairs)
+    scored = outlook.to_pandas()
+    silent, recent = scored.groupby(scored.last_purchase <= 30).probability.mean()
+    assert recent > 1.5 * silent
+
+
 def test_predicted_spend_ranks_better_than_past_spend_and_adds_up(spark, shop):
     result = models.future_spend_model(spark, shop).toArrow()
     customers = """

@@ -2,14 +2,12 @@
 
 from collections import Counter
 from datetime import timedelta
-from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from aislerank import Settings, Warehouse, campaigns, jobs, reports
 from aislerank.operators.lookup import BROADCAST_BYTES_SETTING
-from aislerank.plans import scoring
 from aislerank.plans.sales import undated_sales
 from aislerank.plans.scoring import HIERARCHY, LEVEL1, score
 from aislerank.sources.schemas import InputError
@@ -142,13 +140,6 @@ def test_scoring_is_the_same_when_nothing_may_be_broadcast(spark, awkward_shop):
     assert_matches(snapshot, awkward_shop, "rfm_snapshot_hier")
 
 
-def values_and_plan(spark, source):
-    """The three-level values, and the plan of the pass that works them out."""
-    with patch.object(scoring, "stage", wraps=scoring.stage) as staging:
-        values = reports.rfm_values_hier(spark, source)
-    return values, plan_of(*staging.call_args_list[0].args)
-
-
 def test_a_large_catalog_is_joined_by_kind_of_item(spark, awkward_shop):
     small = Warehouse.open(spark, awkward_shop)
     unsold = small.products.where("product_item_id = 42").withColumn(
@@ -156,24 +147,24 @@ def test_a_large_catalog_is_joined_by_kind_of_item(spark, awkward_shop):
     )
     large = small.with_table("dim_product", small.products.union(unsold))
     with configured(spark, {BROADCAST_BYTES_SETTING: "50000"}):
-        values, plan = values_and_plan(spark, large)
+        values = reports.rfm_values_hier(spark, large)
         stored_rollup = reports.rfm_values_rollup(spark, large)
-    assert "SortMergeJoin [item_id" in plan
-    assert "BroadcastHashJoin [kind" in plan
+    assert "SortMergeJoin [item_id" in plan_of(values)
+    assert "BroadcastHashJoin [kind" in plan_of(values)
     assert_matches(values, awkward_shop, "rfm_values_hier")
     assert_matches(stored_rollup, awkward_shop, "rfm_values_rollup")
 
 
-def test_the_pass_for_all_levels_is_one_filtered_scan_and_one_shuffle(spark, sample_shop):
+@pytest.mark.parametrize(("name", "shuffles"), [("shop", 1), ("sample_shop", 2)])
+def test_the_pass_for_all_levels_is_one_filtered_scan(spark, request, name, shuffles):
+    """The sample shop has a reseller, whose parts are put together by a second shuffle."""
     with configured(spark, FULL_PLANS | {"spark.sql.shuffle.partitions": "16"}):
-        values, plan = values_and_plan(spark, sample_shop)
-    assert "Union" in plan_of(values), "the reseller must have been split"
-    assert_matches(values, sample_shop, "rfm_values_hier")
+        plan = plan_of(reports.rfm_values_hier(spark, request.getfixturevalue(name)))
     (scan,) = [line for line in plan.splitlines() if "sales_order_item" in line]
     assert "EqualTo(order_status,4)" in scan
     assert "GreaterThanOrEqual(cart_finalize_date_id,20230612)" in scan
     assert "loaded_at" not in scan
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == shuffles
     assert "SinglePartition" not in plan
 
 
