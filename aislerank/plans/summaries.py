@@ -50,7 +50,8 @@ class PlacedSales:
         The part is null except for giants, whose rows are split by the value of `split_by`.
         """
         part = F.when(self._is_giant(owner), F.pmod(F.hash(split_by), F.lit(4 * self._tasks)))
-        return self._placed(self._sales.withColumn("part", part), [owner, "part"])
+        gathered_by = [owner, "part"] if self.giants[owner] else [owner]
+        return self._placed(self._sales.withColumn("part", part), gathered_by)
 
     def summarised(self, owner: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """For summaries that cannot be put together from parts; giants take a second scan."""
