@@ -64,7 +64,7 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Findings grow with the corpus, so they are shuffled. Only a row that is itself repeated can make
     a key hot, and Spark splits that on its own.
     """
-    return pack(docs).join(stage(findings), ROW_KEY, "left")
+    return pack(docs).join(stage(findings).hint("merge"), ROW_KEY, "left")
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
