@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aislerank.llm.arrays import Ragged, offsets_of, ranges
 from aislerank.llm.corpus import text
 from aislerank.llm.pretokenize import word_bounds
-from aislerank.llm.tasks import column_function
+from aislerank.llm.tasks import broadcast, column_function
 from aislerank.llm.vocabulary import NO_MERGE, Vocabulary
 
 # Scanning is quadratic in a word's length, so longer words find their lowest rank in a heap.
@@ -32,7 +32,7 @@ def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special token is added, but one that is spelled out in a text gets its id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast(docs.sparkSession, vocabulary)
 
     def token_ids(texts: pa.Array) -> pa.Array:
         return encode(Ragged.of_bytes(texts), shared.value).to_lists()
@@ -48,7 +48,7 @@ def with_decoded_text(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are not UTF-8,
     as when a list is cut within a character, become U+FFFD.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    tokens = broadcast(encoded.sparkSession, vocabulary.tokens)
 
     def decoded(lists: pa.Array) -> pa.Array:
         spelled = decode(Ragged.of_lists(lists), tokens.value)

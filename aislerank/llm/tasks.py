@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """A broadcast that brings its classes along, so that executors need no copy of this package."""
+
+    class Travelling:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Travelling())
+
+
 def in_portions(compute: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
     """`compute` applied to a few rows at a time, by the size of the first column's values."""
     first = columns[0]

@@ -25,7 +25,7 @@ from aislerank.llm.arrays import Ragged, offsets_of, ranges
 from aislerank.llm.bpe import encode
 from aislerank.llm.corpus import text, with_fields
 from aislerank.llm.pretokenize import starts_character
-from aislerank.llm.tasks import column_function, struct_of
+from aislerank.llm.tasks import broadcast, column_function, struct_of
 from aislerank.llm.vocabulary import Vocabulary
 
 RULES = ("first", "largest", "shared")
@@ -134,7 +134,7 @@ def _counts(
 ) -> Column:
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, got {rule!r}")
-    shared = frame.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast(frame.sparkSession, vocabulary)
 
     def token_counts(column: pa.Array, *bounds: pa.Array) -> pa.Array:
         texts, (opens, closes) = Ragged.of_bytes(column), map(Ragged.of_lists, bounds)
