@@ -58,7 +58,8 @@ def responses(purchases: DataFrame, contacts: DataFrame, days: int = RESPONSE_DA
 
     Both sides have a `customer_id` and a `category_level1`. Time is cut into blocks as long as the
     response period, which touches at most two of them. Joining on the block as well keeps a
-    customer's whole history from being paired with all of their contacts.
+    customer's whole history from being paired with all of their contacts. A customer with very
+    many purchases or contacts within one block is spread over several tasks.
     """
 
     def block(column: str, days_later: int) -> str:
@@ -74,7 +75,7 @@ def responses(purchases: DataFrame, contacts: DataFrame, days: int = RESPONSE_DA
     in_reach = F.col("block").between(open_contacts.metrics["first"], open_contacts.metrics["last"])
     candidates = purchases.withColumn("block", F.expr(block("sale_day", 0))).where(in_reach)
     return (
-        open_contacts.join(candidates)
+        open_contacts.join_all(candidates)
         .withColumn("days_after", F.datediff("sale_day", "contact_day"))
         .where(F.col("days_after").between(1, days))
         .drop("block")

@@ -31,8 +31,19 @@ class Lookup:
         """`facts` joined with the table: inner, left, left_semi or left_anti."""
         if self.is_broadcast:
             return facts.join(F.broadcast(self.frame), self.keys, how)
-        facts, table = salt_hot_keys(facts, self.frame, self.keys)
-        return facts.join(table.hint("merge"), [*self.keys, "salt"], how).drop("salt")
+        return _salted_join(facts, self.frame, self.keys, how)
+
+    def join_all(self, facts: DataFrame) -> DataFrame:
+        """The inner join, for a table in which a key may be as hot as it is among the `facts`.
+
+        Unless the table is broadcast, its hot keys are first split into parts, and each fact is
+        repeated for the parts of its key. A key that is hot on both sides so becomes a grid.
+        """
+        if self.is_broadcast:
+            return self.join(facts)
+        parted = salt_hot_keys(self.frame, facts, self.keys, F.xxhash64(*self.frame.columns))
+        table, facts = (side.withColumnRenamed("salt", "part") for side in parted)
+        return _salted_join(facts, table, [*self.keys, "part"], "inner").drop("part")
 
     def narrowed_to(self, facts: DataFrame) -> Lookup:
         """Only the rows that a few `facts`, such as one batch of a stream, can match.
@@ -52,6 +63,11 @@ def lookup_join(
     return Lookup(table, keys).join(facts, how)
 
 
+def _salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    facts, table = salt_hot_keys(facts, table, keys)
+    return facts.join(table.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1

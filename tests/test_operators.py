@@ -205,3 +205,13 @@ def test_staging_frees_the_shuffle_files_that_it_used(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert staged.count() == 100
+
+
+def test_a_key_that_is_hot_in_the_table_is_spread_over_tasks(spark, skewed):
+    facts = frame_of(spark, [(7, "a"), (7, "b"), (11, "c"), (None, "d")], "key long, fact string")
+    many_tasks = {"spark.sql.shuffle.partitions": "16"}
+    with configured(spark, NO_BROADCASTS | KEEP_PARTITIONS | many_tasks):
+        joined = Lookup(skewed, ["key"]).join_all(facts)
+        found = joined.select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:3] for row in found) == sorted(rows(facts.join(skewed, "key")))
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 3
