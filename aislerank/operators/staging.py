@@ -19,6 +19,14 @@ from aislerank.sinks.folders import NO_SUCCESS_MARKER, ScratchFolder
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# On a mounted file system, Hadoop puts a file of checksums beside each file, and without its native
+# library starts a process for each to set its permissions. Parquet's own checksums serve instead.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+VERIFY_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 _session_scratch = lru_cache(maxsize=8)(ScratchFolder)
 
@@ -28,9 +36,9 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or frame.sparkSession
     scratch = _scope.get() or _session_scratch(spark)
     path = f"{scratch.path}/{uuid.uuid4().hex}"
-    with _releasing_shuffles(frame.sparkSession):
-        frame.write.options(**NO_SUCCESS_MARKER).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with releasing_shuffles(frame.sparkSession):
+        frame.write.options(**NO_SUCCESS_MARKER, **NO_CHECKSUM_FILES).parquet(path)
+    return spark.read.schema(frame.schema).options(**VERIFY_PAGES).parquet(path)
 
 
 def stage_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,7 +61,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of a write when it ends, unless the session says otherwise.
 
     Nothing reads them again, yet by default they fill the executors' disks until some later garbage

@@ -207,6 +207,17 @@ def test_staging_frees_the_shuffle_files_that_it_used(spark):
     assert staged.count() == 100
 
 
+def test_a_staged_table_has_no_checksum_files_yet_damage_is_noticed(spark):
+    staged = stage(spark.range(5000, numPartitions=1).select(F.xxhash64("id").alias("noise")))
+    (file,) = Path(urlparse(staged.inputFiles()[0]).path).parent.iterdir()
+    # The damage is made up for the test: one bit of a value is flipped.
+    stored = bytearray(file.read_bytes())
+    stored[len(stored) // 2] ^= 1
+    file.write_bytes(stored)
+    with pytest.raises(Exception, match="CRC checksum verification failed"):
+        staged.collect()
+
+
 def test_a_key_that_is_hot_in_the_table_is_spread_over_tasks(spark, skewed):
     facts = frame_of(spark, [(7, "a"), (7, "b"), (11, "c"), (None, "d")], "key long, fact string")
     many_tasks = {"spark.sql.shuffle.partitions": "16"}
