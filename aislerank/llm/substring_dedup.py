@@ -29,7 +29,7 @@ from aislerank.llm.tasks import (
     map_groups,
     struct_of,
 )
-from aislerank.operators.lookup import lookup_join
+from aislerank.operators.lookup import Lookup, lookup_join
 from aislerank.operators.staging import stage, stage_measured
 
 # A piece is a stretch of `bytes` from a `start` in a row's text, and stands for the windows in it.
@@ -71,19 +71,23 @@ def find_repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
     found = []
     for gram in sorted({-(-window // 3), -(-7 * window // 8), window}):
-        segments, any_crowded = _repeating_segments(pieces, window, gram, joined=not found)
-        found.append(_sort_and_match(segments.where("NOT is_crowded"), window, gram))
+        marked, any_crowded = _mark_segments(pieces, window, gram, joined=not found)
+        found.append(_sort_and_match(_segments(marked, "ordinary"), window, gram))
         if not any_crowded:
             break
-        copied, pieces = _reduce_copies(segments.where("is_crowded"))
+        copied, pieces = _reduce_copies(_segments(marked, "crowded"))
         found.append(copied)
     return reduce(DataFrame.unionByName, found)
 
 
-def _repeating_segments(
+def _mark_segments(
     pieces: DataFrame, window: int, gram: int, joined: bool
 ) -> tuple[DataFrame, bool]:
-    """The segments whose anchor `gram` occurs again, and whether any is crowded."""
+    """The pieces with segments whose anchor `gram` occurs again, and whether any is crowded.
+
+    Neighbouring segments overlap by a window, so a piece is stored once, beside the extents of its
+    `ordinary` and its `crowded` segments, and these are cut out only on their way to a shuffle.
+    """
 
     def list_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,25 +100,32 @@ def _repeating_segments(
     grams = extents.groupBy("gram").agg(
         (F.sum("anchors") > 1).alias("repeats"), (load > capacity).alias("is_crowded")
     )
-    repeating = grams.where("repeats").drop("repeats")
+    repeating = Lookup(
+        grams.where("repeats").drop("repeats"), ["gram"], crowded=F.count_if("is_crowded")
+    )
+    extent, is_crowded = F.struct("gram", "skip", "length"), F.col("is_crowded")
     wanted = (
-        lookup_join(extents, repeating, ["gram"])
+        repeating.join(extents)
         .groupBy(*PIECE)
-        .agg(F.collect_set(F.struct("gram", "is_crowded", "skip", "length")).alias("extents"))
+        .agg(
+            F.collect_set(F.when(~is_crowded, extent)).alias("ordinary"),
+            F.collect_set(F.when(is_crowded, extent)).alias("crowded"),
+        )
     )
+    return stage(pieces.join(stage(wanted), PIECE)), bool(repeating.metrics["crowded"])
+
+
+def _segments(marked: DataFrame, kind: str) -> DataFrame:
+    """One row for each of the `marked` pieces' segments of that kind."""
 
     def segment(extent: Column) -> Column:
         return F.struct(
             extent["gram"].alias("gram"),
-            extent["is_crowded"].alias("is_crowded"),
             (F.col("start") + extent["skip"]).alias("start"),
             F.substring("bytes", extent["skip"] + 1, extent["length"]).alias("bytes"),
         )
 
-    marked = pieces.join(stage(wanted), PIECE)
-    cut = marked.select(*ROW_KEY, F.inline(F.transform("extents", segment)))
-    segments, measured = stage_measured(cut, crowded=F.count_if("is_crowded"))
-    return segments, bool(measured["crowded"])
+    return marked.select(*ROW_KEY, F.inline(F.transform(kind, segment)))
 
 
 def _extents(pieces: pa.RecordBatch, window: int, gram: int, joined: bool) -> pa.RecordBatch:
@@ -149,7 +160,7 @@ def _sort_and_match(segments: DataFrame, window: int, gram: int) -> DataFrame:
         keys = {name: rows[name].take(owners) for name in ROW_KEY}
         return pa.record_batch(keys | {"start": starts + shift, "end": ends + shift})
 
-    return map_groups(segments.drop("is_crowded"), ["gram"], match_windows, SPANS)
+    return map_groups(segments, ["gram"], match_windows, SPANS)
 
 
 def _reduce_copies(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
