@@ -7,13 +7,15 @@ enough pivots, and only candidates have their cosine computed.
 
 No pair ever leaves a task. A pair belongs to the first list that holds both, so each list can
 report link counts to be summed, and a spanning forest of its links. Equal vectors are indexed once,
-and long lists are cut into blocks that meet two at a time.
+and long lists are cut into blocks that meet two at a time. The lists are searched in a few passes,
+so that the executors' disks never hold all postings of a vector at once.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,15 +27,19 @@ from aislerank.llm.arrays import Ragged
 from aislerank.llm.components import connected_components, smallest_ids, spanning_stars
 from aislerank.llm.tasks import column_function, group_capacity, map_groups
 from aislerank.operators.lookup import lookup_join
-from aislerank.operators.staging import stage, stage_measured
+from aislerank.operators.staging import stage
 
 CONTENT = ["hash", "rehash"]
 LIST = ["width", "pivot"]
+FINDINGS = "node long, root long, links long"
 
 # Limits on the vectors of a block, and on the vector-to-pivot similarities held at a time.
 BLOCK_VECTORS = (128, 1024)
 SCORES_AT_ONCE = 1 << 22
 
+# How many times one pass over the lists shuffles each vector, on average.
+POSTINGS_PER_PASS = 2
+
 
 @dataclass(frozen=True)
 class IndexShape:
@@ -72,30 +78,32 @@ def find_similar_vectors(
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and not above 1, got {threshold}")
     is_usable = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
+    # Single-precision vectors travel as they are, and are widened where they are compared.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     rows = (
-        embeddings.selectExpr("vec_id", "cast(embedding AS array<double>) AS vector")
+        embeddings.select("vec_id", vector.alias("vector"))
         .selectExpr("bigint(vec_id) AS vec_id", f"if({is_usable}, vector, NULL) AS vector")
         .selectExpr("*", "xxhash64(vector) AS hash", "xxhash64(size(vector), vector) AS rehash")
     )
-    classes, measured = stage_measured(
+    distinct = (
         rows.where("vector IS NOT NULL")
-        .groupBy(*CONTENT)
+        .groupBy(*CONTENT, F.size("vector").alias("width"))
         .agg(
             F.count("*").alias("copies"),
             F.min("vec_id").alias("first_id"),
             F.first("vector").alias("vector"),
         )
-        .withColumn("node", F.monotonically_increasing_id()),
-        count=F.count("*"),
-        width=F.percentile_approx(F.size("vector"), 0.5),
     )
-    pivots = choose_pivots(classes, measured["count"], measured["width"] or 1, threshold, shape)
-    described = _describe(classes, pivots, shape)
-    findings = stage(_search(described, measured["count"], threshold, shape))
+    count, width = distinct.agg(F.count("*"), F.percentile_approx("width", 0.5)).first()
+    pivots = choose_pivots(distinct, count, width or 1, threshold, shape)
+    classes = _describe(distinct, pivots, shape)
+    findings = _search(classes, count, threshold, shape)
 
     stars = connected_components(findings.where("node != root"))
     degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = smallest_ids(classes.drop("vector"), stars).join(degrees, "node", "left")
+    members = smallest_ids(classes.select(*CONTENT, "node", "copies", "first_id"), stars)
+    linked = members.join(degrees, "node", "left")
     results = linked.selectExpr(*CONTENT, "component_id", "nvl(links, 0) + copies - 1 AS links")
     return lookup_join(rows.drop("vector"), results, CONTENT, "left").selectExpr(
         "vec_id",
@@ -147,19 +155,20 @@ def shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf)
 
 
 def _unit_rows(vectors: Ragged, width: int) -> np.ndarray:
-    """The vectors scaled to length 1, without overflow or underflow.
+    """The vectors scaled to length 1 in double precision, without overflow or underflow.
 
     So that odd ones can be described by the same pivots, they are padded or folded to `width`.
     """
-    owners = vectors.owners()
-    largest = np.maximum.reduceat(np.abs(vectors.values), vectors.offsets[:-1])
+    values, owners = vectors.values.astype(np.float64, copy=False), vectors.owners()
+    largest = np.maximum.reduceat(np.abs(values), vectors.offsets[:-1])
     cells = owners * width + (np.arange(len(owners)) - vectors.offsets[owners]) % width
-    matrix = np.bincount(cells, vectors.values / largest[owners], len(vectors) * width)
+    matrix = np.bincount(cells, values / largest[owners], len(vectors) * width)
     matrix = matrix.reshape(-1, width)
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
 
 
 def _describe(classes: DataFrame, pivots: np.ndarray, shape: IndexShape) -> DataFrame:
+    """The stored index: each class with a number, its `node`, and with its `description`."""
     shared = classes.sparkSession.sparkContext.broadcast(pivots)
     count, width = min(shape.described, len(pivots)), pivots.shape[1]
 
@@ -168,14 +177,14 @@ def _describe(classes: DataFrame, pivots: np.ndarray, shape: IndexShape) -> Data
         return Ragged(nearest.ravel(), np.arange(len(column) + 1) * count).to_lists()
 
     description = column_function(permutation, "array<int>")("vector").alias("description")
-    width_of = F.size("vector").alias("width")
-    return stage(classes.select("node", "copies", "vector", width_of, description))
+    return stage(classes.select("*", F.monotonically_increasing_id().alias("node"), description))
 
 
 def _search(described: DataFrame, count: int, threshold: float, shape: IndexShape) -> DataFrame:
     """Rows of a linked `node`, a `root` that it reaches, and a part of its number of `links`."""
     capacity = group_capacity(described.sparkSession, count * shape.posted, *BLOCK_VECTORS)
-    postings = described.withColumn("pivot", F.explode(F.slice("description", 1, shape.posted)))
+    pivot = F.explode(F.slice("description", 1, shape.posted)).alias("pivot")
+    postings = described.select("node", "copies", "vector", "width", "description", pivot)
     lists = postings.groupBy(*LIST).agg(F.ceil(F.count("*") / capacity).alias("blocks"))
     seats = (
         lookup_join(postings, lists.where("blocks > 2"), LIST, "left")
@@ -189,7 +198,13 @@ def _search(described: DataFrame, count: int, threshold: float, shape: IndexShap
         found = [_search_meeting(rows[a:b], threshold, shape) for a, b in pairwise(meetings)]
         return pa.record_batch(list(np.hstack(found)), names=["node", "root", "links"])
 
-    return map_groups(seats, [*LIST, "meeting"], search_lists, "node long, root long, links long")
+    meeting, passes = [*LIST, "meeting"], math.ceil(shape.posted / POSTINGS_PER_PASS)
+    turn = F.pmod(F.xxhash64(*meeting), F.lit(passes))
+    searched = [
+        stage(map_groups(seats.where(turn == number), meeting, search_lists, FINDINGS))
+        for number in range(passes)
+    ]
+    return reduce(DataFrame.union, searched)
 
 
 def _search_meeting(rows: pa.RecordBatch, threshold: float, shape: IndexShape) -> np.ndarray:

@@ -59,6 +59,15 @@ def test_odd_vectors_and_ids(spark):
     assert_same_rows(found.collect(), expected)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    vectors = np.array([[1, 0], [0.95, 0.3122499]], np.float32).astype(float)
+    cosine = unit(vectors)[1, 0]
+    stored = frame_of(spark, enumerate(vectors.tolist()), "vec_id long, embedding array<float>")
+    for threshold, links in [(cosine - 1e-12, 1), (cosine + 1e-12, 0)]:
+        found = find_similar_vectors(stored, threshold).collect()
+        assert [row.n_links for row in found] == [links, links]
+
+
 def test_stored_tables_get_the_link_counts_of_brute_force(spark, corpus):
     stored = spark.read.parquet(f"{corpus}/embeddings.parquet").collect()
     vectors = unit(np.array([row.embedding for row in stored] or np.empty((0, 1))))
