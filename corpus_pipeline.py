@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
-    spark-submit corpus_pipeline.py SOURCE OUTPUT
+    spark-submit corpus_pipeline.py SOURCE OUTPUT [--work-dir FOLDER]
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given, whatever those are. Null
@@ -10,8 +10,9 @@ texts count as empty, and a table without rows passes through every stage.
 from __future__ import annotations
 
 import argparse
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.llm.corpus import doc_id, read_input, with_fields
@@ -20,8 +21,9 @@ from aislerank.llm.line_dedup import drop_common_lines
 from aislerank.llm.mixing import fit_mixture, sample_mixture, text_profile
 from aislerank.llm.quality import fit_quality_model, keep_good, text_statistics
 from aislerank.llm.queries import BALANCED_MIX, training_labels, with_token_checksums
-from aislerank.operators.staging import stage
+from aislerank.operators.staging import releasing_shuffles, scratch_scope, stage
 from aislerank.session import build_session
+from aislerank.sinks.folders import Journal, ScratchFolder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,20 +72,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is written as Parquet and read back."""
-    docs = read_input(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents; each result is written as Parquet and read back.
+
+    A stage's working tables are removed as soon as its result is written. With `work_dir`, the
+    results outlast the application, beside a journal of how many documents each stage kept. A later
+    run on the same input files then continues after the last finished stage; on changed files it
+    starts again.
+    """
+    folder = f"{work_dir}/{_input_state(spark, sf_dir)}" if work_dir else ScratchFolder(spark).path
+    finished, docs = Journal(spark, f"{folder}/finished"), read_input(spark, sf_dir)
+    for number, (name, apply_stage) in enumerate(STAGES, 1):
+        if number > finished.last_number():
+            result, kept = f"{name}-{uuid.uuid4().hex}", Observation()
+            with scratch_scope(spark), releasing_shuffles(spark):
+                rows = apply_stage(spark, docs, sf_dir).observe(kept, F.count("*").alias("kept"))
+                rows.write.parquet(f"{folder}/{result}")
+            finished.add({"stage": name, "result": result, **kept.get}, number)
+        docs = spark.read.parquet(f"{folder}/{finished.read(number)['result']}")
     return docs
 
 
+def _input_state(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes with the path, size or time of any input file; no file is opened."""
+    tables = [f"{sf_dir}/{table}.parquet" for table in ("documents", "labels")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    (state,) = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"input-{state}"
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="keeps each stage's result, so that a rerun resumes")
     args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.source).write.parquet(args.output)
+    run(build_session("corpus pipeline"), args.source, args.work_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -1,8 +1,12 @@
+import json
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from aislerank.llm import queries
 from aislerank.llm.corpus import read_input
+from tests.llm.corpora import write_corpus
 from tests.support import assert_same_rows, run_sql
 
 
@@ -41,3 +45,24 @@ def test_the_whole_run_keeps_no_document_that_is_labelled_poor(spark, sample_cor
     labelled = result.join(read_input(spark, sample_corpus, "labels"), "doc_id")
     assert dict(labelled.groupBy("quality").count().collect()).keys() == {1}
     assert result.count() > 250
+
+
+def test_a_rerun_resumes_unless_the_input_has_changed(spark, tmp_path, output, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise OSError("simulated crash")
+        return docs.where(docs.doc_id > min(docs.collect()).doc_id)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_first), ("two", drop_first)])
+    source = write_corpus(tmp_path, [(n, "text") for n in range(4)])
+    with pytest.raises(OSError, match="simulated crash"):
+        corpus_pipeline.run(spark, source, output)
+    assert corpus_pipeline.run(spark, source, output).count() == 2 and calls == [4, 3, 3]
+    journal = [json.loads(entry.read_text()) for entry in sorted(Path(output).rglob("*.json"))]
+    assert [(entry["stage"], entry["kept"]) for entry in journal] == [("one", 3), ("two", 2)]
+
+    write_corpus(tmp_path, [(7, "text"), (8, "text")])
+    assert corpus_pipeline.run(spark, source, output).count() == 0 and calls[3:] == [2, 1]
