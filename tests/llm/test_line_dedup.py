@@ -6,7 +6,7 @@ from aislerank.llm.corpus import read_input
 from aislerank.llm.cuckoo import CuckooFilter
 from aislerank.llm.line_dedup import LineIndex, drop_common_lines
 from tests.llm.corpora import documents_of
-from tests.support import NO_BROADCASTS, assert_matches, configured, rows
+from tests.support import KEEP_PARTITIONS, NO_BROADCASTS, assert_matches, configured, rows
 
 FOOTER = "All rights are made up here"
 
@@ -24,6 +24,14 @@ def test_shuffled_joins_give_the_same(spark, awkward_corpus):
         assert_matches(queries.line_dedup(spark, awkward_corpus), awkward_corpus, "line_dedup")
 
 
+def test_lines_meet_their_filter_when_shards_lie_in_several_tasks(spark):
+    footers = "\n".join(f"{FOOTER} {n}" for n in range(60))
+    docs = documents_of(spark, [(n, footers) for n in range(3)])
+    with configured(spark, KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": "7"}):
+        cleaned = rows(drop_common_lines(docs))
+    assert cleaned == [(0, "", 60, 60), (1, "", 60, 60), (2, footers, 60, 0)]
+
+
 def test_other_columns_pass_and_a_null_text_stays_null(spark, awkward_corpus):
     docs = read_input(spark, awkward_corpus)
     cleaned = drop_common_lines(docs)
