@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.dates import date_id
-from aislerank.operators.cooccurrence import count_together
+from aislerank.operators.cooccurrence import count_together, incidence_matrix
 from aislerank.operators.lookup import lookup_join
-from aislerank.operators.ordering import top_rows, with_positions
+from aislerank.operators.ordering import with_positions
 from aislerank.operators.staging import stage, stage_measured
 from aislerank.plans.sales import KNOWN_CUSTOMER, at_level, completed_sales
 from aislerank.settings import DEFAULTS, Settings
@@ -16,6 +19,18 @@ from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import publish
 from aislerank.sources.warehouse import Source, Warehouse
 
+# A block has about this many customers, or fewer where they would add up more weights than that.
+BLOCK_CUSTOMERS = 20_000
+BLOCK_WEIGHTS = 1 << 23
+
+# The scores that a task holds at a time.
+SCORE_CELLS = 1 << 18
+
+RANKED = (
+    "customer_id long, place int, target string, score double, is_hit boolean,"
+    " is_popularity_hit boolean"
+)
+
 
 def category_recommendations(
     spark: SparkSession,
@@ -28,9 +43,10 @@ def category_recommendations(
 
     A category's score is its share of all customers, plus a weight for each category that the
     customer has: by how much more its buyers take up this one than their breadth alone explains.
-    The model is a sparse table of such weights, and scoring is a join with it, so any number of
-    categories will do. It is stored with the recommendations, and so is the number of customers who
-    later took one up, beside the same number for recommending the most popular categories.
+    The model is a sparse table of such weights, of which each block of customers meets only the
+    rows that it needs, so any number of categories will do. It is stored with the recommendations,
+    and so is the number of customers who later took one up, beside the same number for
+    recommending the most popular categories.
     """
     warehouse = Warehouse.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/category_recommendations"
@@ -51,18 +67,8 @@ def category_recommendations(
     categories = publish(_popularity(pairs, measured["population"]), f"{folder}/categories")
     weights = publish(_weights(pairs, categories), f"{folder}/model")
 
-    popular = _most_popular(customers, categories, count)
-    held = customers.withColumn("source", F.explode("history"))
-    candidates = _unbought(lookup_join(held, weights, ["source"])).unionByName(
-        popular, allowMissingColumns=True
-    )
-    # Dropping the last digits lets equal scores tie, whatever the order of summation.
-    scored = candidates.groupBy("customer_id", "target", "is_hit").agg(
-        F.expr("round(max(share) + coalesce(sum(weight), 0), 9) AS score")
-    )
-    ranked = stage(top_rows(scored, ["customer_id"], [F.desc("score"), "target"], count))
-    baseline = top_rows(popular, ["customer_id"], ["popularity"], count)
-    publish(_quality(customers, ranked, baseline), f"{folder}/quality")
+    ranked = stage(_rank(customers, measured["population"], categories, weights, count))
+    publish(_quality(customers, ranked), f"{folder}/quality")
     offers = ranked.selectExpr("customer_id", "place", "target AS category_level2", "score")
     return publish(offers, f"{folder}/scores")
 
@@ -96,27 +102,92 @@ def _weights(pairs: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _most_popular(customers: DataFrame, categories: DataFrame, count: int) -> DataFrame:
-    """At least each customer's `count` most popular unbought categories.
+def _rank(
+    customers: DataFrame, population: int, categories: DataFrame, weights: DataFrame, count: int
+) -> DataFrame:
+    """Each customer's `count` best unbought categories, with the columns `RANKED`.
 
-    No other category can be recommended without a weight, which keeps scoring sparse.
+    Candidates outnumber customers by hundreds, so they never become rows: customers are dealt into
+    blocks, and each block is scored and ranked where it meets its part of the model.
     """
-    places = f"explode(sequence(1L, size(history) + {count}L)) AS popularity"
-    ordered = categories.select("popularity", "target", "share")
-    return _unbought(lookup_join(customers.selectExpr("*", places), ordered, ["popularity"]))
+    holders = categories.selectExpr("target AS source", f"share * {population} AS holders")
+    (terms,) = lookup_join(weights, holders, ["source"]).agg(F.sum("holders")).first()
+    blocks = max(population // BLOCK_CUSTOMERS, int(terms or 0) // BLOCK_WEIGHTS) + 1
+    dealt = customers.withColumn("block", F.pmod(F.xxhash64("customer_id"), F.lit(blocks)))
+    held = dealt.select("block", F.explode("history").alias("source")).distinct()
+    model = lookup_join(held, weights, ["source"]).unionByName(
+        _most_popular(dealt, categories, count), allowMissingColumns=True
+    )
+
+    def rank(members: pa.Table, model_rows: pa.Table) -> pa.Table:
+        return _rank_block(members, model_rows, count)
 
+    return dealt.groupBy("block").cogroup(stage(model).groupBy("block")).applyInArrow(rank, RANKED)
 
-def _unbought(candidates: DataFrame) -> DataFrame:
-    new = candidates.where("NOT array_contains(history, target)")
-    judged = new.withColumn("is_hit", F.expr("array_contains(taken_up, target)"))
-    return judged.drop("history", "taken_up")
 
+def _most_popular(dealt: DataFrame, categories: DataFrame, count: int) -> DataFrame:
+    """For each block, at least each of its customers' `count` most popular unbought categories.
 
-def _quality(customers: DataFrame, ranked: DataFrame, baseline: DataFrame) -> DataFrame:
+    No other category can be recommended without a weight, which keeps scoring sparse.
+    """
+    longest = dealt.groupBy("block").agg(F.max(F.size("history")).alias("held"))
+    places = longest.selectExpr("block", f"explode(sequence(1L, held + {count}L)) AS popularity")
+    ordered = categories.select("popularity", "target", "share")
+    return lookup_join(places, ordered, ["popularity"]).drop("popularity")
+
+
+def _rank_block(customers: pa.Table, model: pa.Table, count: int) -> pa.Table:
+    """Categories are numbered in the order of their names, which so decides between ties."""
+    named = [model["target"], *(pc.list_flatten(customers[c]) for c in ("history", "taken_up"))]
+    names = pc.unique(pa.concat_arrays([column.combine_chunks() for column in named])).sort()
+    shares = np.full(len(names), -np.inf)
+    shares[pc.index_in(model["target"], names).to_numpy()] = model["share"].to_numpy()
+    links = model.filter(pc.is_valid(model["source"])).sort_by("source")
+    sources, targets = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
+    weights, bounds = links["weight"].to_numpy(), sources.searchsorted(np.arange(len(names) + 1))
+
+    ranked = []
+    for part in customers.combine_chunks().to_batches(SCORE_CELLS // len(names) + 1):
+        bought, taken_up = (incidence_matrix(part[c], names) for c in ("history", "taken_up"))
+        row, source = bought.nonzero()
+        lengths = bounds[source + 1] - bounds[source]
+        link = np.repeat(bounds[source + 1] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+        cells = np.repeat(row * len(names), lengths) + targets[link]
+        gains = np.bincount(cells, weights[link], bought.size).reshape(bought.shape)
+        # Dropping the last digits lets equal scores tie, whatever the order of summation.
+        scores = np.floor((shares + gains) * 1e9 + 0.5) / 1e9
+        picks, values = _leaders(np.where(bought, -np.inf, scores), count)
+        popular, _ = _leaders(np.where(bought, -np.inf, shares), count)
+        row, place = np.isfinite(values).nonzero()
+        columns = {
+            "customer_id": part["customer_id"].take(row),
+            "place": (place + 1).astype(np.int32),
+            "target": names.take(picks[row, place]),
+            "score": values[row, place],
+            "is_hit": taken_up[row, picks[row, place]],
+            "is_popularity_hit": taken_up[row, popular[row, place]],
+        }
+        ranked.append(pa.table(columns))
+    return pa.concat_tables(ranked)
+
+
+def _leaders(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and the values of each row's `count` highest scores, which are used up."""
+    everyone = np.arange(len(scores))
+    picks = np.zeros((len(scores), min(count, scores.shape[1])), dtype=np.int64)
+    values = np.zeros(picks.shape)
+    for place in range(picks.shape[1]):
+        best = picks[:, place] = scores.argmax(axis=1)
+        values[:, place] = scores[everyone, best]
+        scores[everyone, best] = -np.inf
+    return picks, values
+
+
+def _quality(customers: DataFrame, ranked: DataFrame) -> DataFrame:
     counted = {
         "test_customers": customers.where("size(taken_up) > 0"),
         "hits": ranked.where("is_hit"),
-        "popularity_hits": baseline.where("is_hit"),
+        "popularity_hits": ranked.where("is_popularity_hit"),
     }
     tested, hit, popular = (
         rows.select("customer_id", F.lit(name).alias("figure")) for name, rows in counted.items()

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
@@ -10,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +37,21 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+@contextmanager
+def watched_shuffles():
+    """Collects the key columns and the number of tasks of every shuffle planned for a write."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        for keys, tasks in re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]", plan):
+            shuffles.append((set(re.findall(r"(\w+)#", keys)), int(tasks)))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield shuffles
+
+
 def run_sql(shop, sql):
     """The result of a statement, which may use `${definitions}`, as an Arrow table."""
     with duckdb.connect() as database:

@@ -2,6 +2,7 @@
 
 import math
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aislerank import Settings, Warehouse, models
+from aislerank.models import recommendations
 from aislerank.models.alive import PARAMETERS, fit_parameters
 from aislerank.models.bands import band_errors, best_cuts
 from aislerank.models.clusters import AXES
@@ -17,7 +19,7 @@ from aislerank.models.lookalikes import nearest_sets
 from aislerank.models.transitions import discounted_sum
 from aislerank.sinks.tables import Table
 from tests.shops import product, sale, write_shop
-from tests.support import assert_same_rows, frame_of, run_sql
+from tests.support import assert_same_rows, frame_of, run_sql, watched_shuffles
 
 PAIR = ["category_level1", "customer_id"]
 
@@ -145,6 +147,32 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, shop
         assert quality.hits > 1.1 * quality.popularity_hits
 
 
+def test_recommendations_follow_the_model_without_shuffling_candidates(spark, awkward_shop, output):
+    small = patch.multiple(recommendations, create=True, BLOCK_CUSTOMERS=10, SCORE_CELLS=20)
+    with small, watched_shuffles() as shuffles:
+        found = models.category_recommendations(spark, awkward_shop, output_dir=output).collect()
+    assert shuffles and not any({"customer_id", "target"} <= keys for keys, _ in shuffles)
+
+    categories, model = (
+        Table(spark, f"{output}/category_recommendations/{name}").read().collect()
+        for name in ("categories", "model")
+    )
+    weights = {(row.source, row.target): row.weight for row in model}
+    histories = """
+        SELECT customer_id, list(DISTINCT details_id) FROM (${category_sales})
+        WHERE type_id = 2 AND customer_id IS NOT NULL AND day <= '2025-04-02' GROUP BY ALL"""
+    expected = []
+    for customer, held in map(dict.values, run_sql(awkward_shop, histories).to_pylist()):
+        scores = sorted(
+            (-round(row.share + sum(weights.get((s, row.target), 0) for s in held), 9), row.target)
+            for row in categories
+            if row.target not in held
+        )
+        expected += [(customer, n + 1, name, -score) for n, (score, name) in enumerate(scores[:5])]
+    assert expected
+    assert_same_rows(found, expected)
+
+
 def test_recommendations_among_thousands_of_categories(spark, tmp_path):
     baskets = [(2 * n, 2 * n + 1) for n in range(2500)] + [(4000,), (7, 9), (9,)]
     bought = [(customer, item) for customer, basket in enumerate(baskets) for item in basket]
