@@ -10,7 +10,9 @@ from aislerank.operators.lookup import Lookup, lookup_join
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
 from aislerank.plans.sales import KNOWN_CUSTOMER, recent_sales
-from aislerank.plans.scoring import LEVEL1, values_by_window, weighted
+from aislerank.plans.scoring import LEVEL1, member_values
+from aislerank.plans.summaries import PlacedSales, Placement
+from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.keyed import KeyedTable
@@ -68,6 +70,7 @@ class CustomerValues:
         self._intended = Table(spark, f"{folder}/changes_in_progress")
         self._used_placement = Table(spark, f"{folder}/placement")
         self._placement = Lookup(placement, ["item_id"], catalog=F.expr("bit_xor(xxhash64(*))"))
+        self._categories = Placement.of(self._placement)
         self._settings = settings
         self._customers = customers
 
@@ -85,7 +88,7 @@ class CustomerValues:
         noted = self.table.head().tags
         catalog_used = self._used_placement.head().tags.get("catalog")
         if noted.get("scope") != scope or noted.get("catalog") != catalog_used:
-            values = self._values(self._sales.read(), self._placement)
+            values = self._values(self._sales.read(), self._categories)
             self.table.replace(values, scope=scope, catalog=catalog_now)
         elif catalog_used != catalog_now:
             used, now = self._used_placement.read(), self._placement.frame
@@ -122,8 +125,12 @@ class CustomerValues:
         A latest date or a distinct count cannot be taken back by subtraction.
         """
         touched = stage(touching.select("customer_id").distinct())
-        stored, sales = (t.rows_for(touched, ["customer_id"]) for t in (self.table, self._sales))
-        recomputed = self._values(sales, self._placement.narrowed_to(sales))
+        stored, sales = concurrently(
+            touched.sparkSession,
+            lambda: self.table.rows_for(touched, ["customer_id"]),
+            lambda: stage(self._sales.rows_for(touched, ["customer_id"]).drop("order_item_id")),
+        )
+        recomputed = self._values(sales, self._categories.narrowed_to(sales))
         altered = differences(stored, recomputed, LEVEL1.member)
         altered = stage(altered.select(*LEVEL1.member, "action", "new.*"))
         kept, gone = (altered.where(f"action {test} 'delete'") for test in ("<>", "="))
@@ -134,10 +141,9 @@ class CustomerValues:
         sales = recent_sales(lines, self._settings).where(self._customers)
         return sales.select(*self._sales.keys, "order_id", "item_id", "sale_date_id", "nmv")
 
-    def _values(self, sales: DataFrame, placement: Lookup) -> DataFrame:
-        placed = weighted(placement.join(sales))
-        values = values_by_window(placed, LEVEL1.member, [self._settings.window()])
-        return values.select(*LEVEL1.member, "last_date_id", "order_count", "nmv")
+    def _values(self, sales: DataFrame, placement: Placement) -> DataFrame:
+        source = PlacedSales(sales, placement, ["customer_id"])
+        return member_values(source, LEVEL1.member, self._settings.window())
 
 
 def sales_change_merge(

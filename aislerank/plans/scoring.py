@@ -155,6 +155,28 @@ def values_by_window(
     )
 
 
+def member_values(
+    source: PlacedSales,
+    member: Sequence[str],
+    window: SalesWindow,
+    prepare: Callable[[DataFrame], DataFrame] = weighted,
+) -> DataFrame:
+    """The `last_date_id`, `order_count` and `nmv` of every member with a sale in the window.
+
+    The sales are shuffled once, by customer; only then does `prepare` make the rows that count.
+    """
+    placed = prepare(source.in_parts("customer_id", split_by="order_id"))
+    values = values_by_window(placed, [*member, "part"], [window])
+    if source.giants["customer_id"]:
+        parts = values.repartition(source.tasks, *member).groupBy(*member)
+        values = parts.agg(
+            F.max("last_date_id").alias("last_date_id"),
+            F.sum("order_count").alias("order_count"),
+            total().alias("nmv"),
+        )
+    return values.select(*member, "last_date_id", "order_count", "nmv")
+
+
 def customer_values(
     warehouse: Warehouse,
     scheme: Scheme,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,38 @@ from pyspark.sql import functions as F
 from aislerank.operators.lookup import Lookup, lookup_join
 from aislerank.operators.skew import key_census
 from aislerank.operators.staging import stage
-from aislerank.session import concurrently, shuffle_partitions
+from aislerank.session import concurrently, tasks_for
 
-# Fewer sales than this are not worth a task of their own.
-MIN_TASK_SALES = 40_000
+
+class Placement(NamedTuple):
+    """Items' categories as a join before the shuffle by owner and a broadcast join after it.
+
+    A small catalog needs only the second. A large one has far fewer kinds of items, meaning sets of
+    placement rows, than items: sales pick up the number of their kind first and its rows later.
+    """
+
+    early: Lookup | None
+    late: Lookup | None
+
+    @classmethod
+    def of(cls, whole: Lookup) -> Placement:
+        """From a lookup by `item_id`."""
+        if whole.is_broadcast:
+            return cls(None, whole)
+        details = [column for column in whole.frame.columns if column != "item_id"]
+        if not details:
+            return cls(whole, None)
+        profile = F.sort_array(F.collect_list(F.struct(*details))).alias("profile")
+        profiles = stage(whole.frame.groupBy("item_id").agg(profile))
+        kinds = Lookup(profiles.groupBy("profile").agg(F.min("item_id").alias("kind")), ["profile"])
+        rows_of_kind = Lookup(kinds.frame.select("kind", F.inline("profile")), ["kind"])
+        if not rows_of_kind.is_broadcast:
+            return cls(whole, None)
+        return cls(Lookup(kinds.join(profiles).drop("profile"), ["item_id"]), rows_of_kind)
+
+    def narrowed_to(self, sales: DataFrame) -> Placement:
+        """For a few `sales`; see `Lookup.narrowed_to`."""
+        return self._replace(early=self.early and self.early.narrowed_to(sales))
 
 
 class PlacedSales:
@@ -26,19 +55,28 @@ class PlacedSales:
     """
 
     def __init__(
-        self, sales: DataFrame, placement: DataFrame, owners: Sequence[str], how: str = "inner"
+        self,
+        sales: DataFrame,
+        placement: DataFrame | Placement,
+        owners: Sequence[str],
+        how: str = "inner",
     ):
         spark = sales.sparkSession
 
+        def prepare() -> Placement:
+            if isinstance(placement, Placement):
+                return placement
+            return Placement.of(Lookup(placement, ["item_id"]))
+
         def size_up() -> tuple[int, list]:
             stacked = sales.select(F.posexplode(F.array(*owners)).alias("column", "owner"))
             census = key_census(stacked, ["column", "owner"])
             return census.rows // len(owners), census.hot.collect()
 
-        lookups, (rows, hot) = concurrently(spark, lambda: _lookups(placement), size_up)
+        lookups, (rows, hot) = concurrently(spark, prepare, size_up)
         self._sales, self._how = sales, how
         self._early, self._late = lookups
-        self._tasks = min(rows // MIN_TASK_SALES + 2, shuffle_partitions(spark))
+        self.tasks = tasks_for(spark, rows)
         self.giants = {
             name: [row.owner for row in hot if row.column == column]
             for column, name in enumerate(owners)
@@ -49,7 +87,7 @@ class PlacedSales:
 
         The part is null except for giants, whose rows are split by the value of `split_by`.
         """
-        part = F.when(self._is_giant(owner), F.pmod(F.hash(split_by), F.lit(4 * self._tasks)))
+        part = F.when(self._is_giant(owner), F.pmod(F.hash(split_by), F.lit(4 * self.tasks)))
         gathered_by = [owner, "part"] if self.giants[owner] else [owner]
         return self._placed(self._sales.withColumn("part", part), gathered_by)
 
@@ -70,7 +108,7 @@ class PlacedSales:
         if self._early:
             rows = self._early.join(rows, self._how)
         if gathered_by:
-            rows = rows.repartition(self._tasks, *gathered_by)
+            rows = rows.repartition(self.tasks, *gathered_by)
         return self._late.join(rows, self._how) if self._late else rows
 
 
@@ -83,25 +121,3 @@ def summarise_per(
 ) -> DataFrame:
     """`summarise`, which treats each value of `owner` on its own, applied to `PlacedSales`."""
     return PlacedSales(sales, placement, [owner], how).summarised(owner, summarise)
-
-
-def _lookups(placement: DataFrame) -> tuple[Lookup | None, Lookup | None]:
-    """The placement as a join before the shuffle by owner and a broadcast join after it.
-
-    A small catalog needs only the second. A large one has far fewer kinds of items, meaning sets of
-    placement rows, than items: sales pick up the number of their kind first and its rows later.
-    """
-    whole = Lookup(placement, ["item_id"])
-    if whole.is_broadcast:
-        return None, whole
-    details = [column for column in placement.columns if column != "item_id"]
-    if not details:
-        return whole, None
-    profile = F.sort_array(F.collect_list(F.struct(*details))).alias("profile")
-    profiles = stage(whole.frame.groupBy("item_id").agg(profile))
-    kinds = profiles.groupBy("profile").agg(F.min("item_id").alias("kind"))
-    rows_of_kind = Lookup(kinds.select("kind", F.inline("profile")), ["kind"])
-    if not rows_of_kind.is_broadcast:
-        return whole, None
-    kind_of_item = lookup_join(profiles, kinds, ["profile"]).drop("profile")
-    return Lookup(kind_of_item, ["item_id"]), rows_of_kind

@@ -13,7 +13,14 @@ from aislerank.sinks.tables import Table
 from aislerank.sources.schemas import InputError
 from aislerank.streaming.runner import Pace
 from tests.shops import MIDNIGHT, ago, awkward_tables, product, sale, write_shop, write_table
-from tests.support import NO_BROADCASTS, assert_matches, configured, failing_commit, rows
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches,
+    configured,
+    failing_commit,
+    rows,
+    watched_shuffles,
+)
 
 SALES = "sales_order_item"
 
@@ -49,6 +56,13 @@ def test_a_replayed_batch_loses_and_doubles_nothing(
     assert len(list(Path(output).glob("*/checkpoints/1/commits/[0-9]"))) == 3
 
 
+def test_a_refresh_shuffles_sales_by_customer_and_not_again_by_order(spark, awkward_shop):
+    with watched_shuffles() as shuffles:
+        segments = streaming.stream_segment_refresh(spark, awkward_shop)
+    assert_matches(segments, awkward_shop, "stream_segment_refresh")
+    assert shuffles and not any("order_id" in keys for keys, _ in shuffles)
+
+
 @pytest.fixture
 def deliver(tmp_path):
     """Adds a file of sales to a shop with a single product, and returns the shop."""
