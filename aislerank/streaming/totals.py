@@ -1,8 +1,8 @@
 """Running totals that are kept exact while sales arrive.
 
 A distinct count cannot be updated from its old value alone. So the jobs remember the orders that
-they have counted, and pass on only the new ones, to be added like amounts. No customer's or day's
-orders are ever gathered in one place.
+they have counted, and add only the new ones, like amounts. The orders of a day or of a very large
+customer are never gathered in one place.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from aislerank.operators.lookup import Lookup
 from aislerank.operators.staging import stage
 from aislerank.plans import catalog
 from aislerank.plans.sales import completed_sales, recent_sales
-from aislerank.plans.scoring import HIERARCHY
+from aislerank.plans.scoring import HIERARCHY, member_values
+from aislerank.plans.summaries import PlacedSales, Placement
 from aislerank.session import concurrently
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
@@ -42,23 +43,35 @@ def stream_rfm_values(
     folder = f"{output_folder(spark, output_dir)}/live_values"
     values = KeyedTable(spark, f"{folder}/values", HIERARCHY.member)
     counted = KeyedTable(spark, f"{folder}/counted_orders", ["customer_id", "order_id"])
-    items = Lookup(catalog.category_lists(Warehouse.open(spark, source).products), ["item_id"])
+    lists = catalog.category_lists(Warehouse.open(spark, source).products)
+    items = Placement.of(Lookup(lists.withColumn("places", F.sort_array("places")), ["item_id"]))
     all_places = F.expr("array_distinct(flatten(collect_set(places))) AS places")
 
+    def in_each_place(placed: DataFrame) -> DataFrame:
+        return placed.select("*", F.inline("places"))
+
     def add(sales: DataFrame, batch: Batch) -> None:
-        placed = items.narrowed_to(sales).join(sales)
-        orders = stage(placed.where("order_id IS NOT NULL").groupBy(*counted.keys).agg(all_places))
+        placed = PlacedSales(sales, items.narrowed_to(sales), ["customer_id"])
+        added = member_values(placed, values.keys, settings.window(), in_each_place)
+        lines = placed.in_parts("customer_id", split_by="order_id").where("order_id IS NOT NULL")
+        orders = lines.groupBy(*counted.keys, "part").agg(all_places).drop("part")
+        if batch.is_first:
+            for table, rows in ((values, added), (counted, orders)):
+                if not batch.is_in(table):
+                    batch.merge(table, rows)
+            return
+
+        orders = stage(orders)
         # The values are committed first, so here `counted` holds earlier batches only.
         if not batch.is_in(values):
-            new = orders if batch.is_first else _uncounted(orders, counted.rows_for(orders))
-            amounts = ["sale_date_id AS last_date_id", "nmv"]
-            increments = placed.selectExpr("inline(places)", "customer_id", *amounts).unionByName(
-                new.selectExpr("inline(places)", "customer_id", "1L AS order_count"),
+            again = _counted_before(orders, counted.rows_for(orders))
+            increments = added.unionByName(
+                again.selectExpr("inline(places)", "customer_id", "-1L AS order_count"),
                 allowMissingColumns=True,
             )
             batch.accumulate(
                 values,
-                increments,
+                increments.repartition(placed.tasks, *values.keys),
                 F.max("last_date_id").alias("last_date_id"),
                 F.expr("coalesce(sum(order_count), 0) AS order_count"),
                 total().alias("nmv"),
@@ -75,13 +88,13 @@ def stream_rfm_values(
     return values.read().withColumn("eligible", is_active & repeats)
 
 
-def _uncounted(orders: DataFrame, counted: DataFrame) -> DataFrame:
-    """Each order with those of its `places` in which it has not been counted yet."""
+def _counted_before(orders: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each order with those of its `places` in which it was counted already; null if it is new."""
     earlier = counted.withColumnRenamed("places", "earlier")
     return (
         orders.unionByName(earlier, allowMissingColumns=True)
         .groupBy("customer_id", "order_id")
-        .agg(F.expr("nvl(array_except(max(places), max(earlier)), max(places)) AS places"))
+        .agg(F.expr("array_intersect(max(places), max(earlier)) AS places"))
     )
 
 
