@@ -58,15 +58,26 @@ class KeyedTable:
 
         `on` must include the column by which the rows are clustered. Every layer is narrowed first.
         """
-        # Keys are matched as structs, in which a null equals itself.
-        key = F.struct(*(on or self.keys)).alias("wanted")
-        buckets = F.array_join(F.collect_set(self._bucket(f"wanted.{self._cluster_by}")), ",")
-        keys = Lookup(wanted.select(key).distinct(), ["wanted"], buckets=buckets)
+        on = list(on or self.keys)
+        # Several columns are matched as a struct, in which a null equals itself. A single one is
+        # far smaller and faster as it is, and its null is looked for separately.
+        key = (F.struct(*on) if len(on) > 1 else F.col(on[0])).alias("wanted")
+        bucket = self._bucket(f"wanted.{self._cluster_by}" if len(on) > 1 else "wanted")
+        keys = Lookup(
+            wanted.select(key).distinct(),
+            ["wanted"],
+            buckets=F.array_join(F.collect_set(bucket), ","),
+            nulls=F.count_if(F.isnull("wanted")),
+        )
         named = keys.metrics["buckets"] or "NULL"
         in_reach = f"bucket IN ({named})" if named.count(",") < MAX_NAMED_BUCKETS else "true"
 
         def narrow(layer: DataFrame) -> DataFrame:
-            return keys.join(layer.where(in_reach).select("*", key), "left_semi").drop("wanted")
+            rows = layer.where(in_reach).select("*", key)
+            found = keys.matching(rows) if on == self.keys else keys.join(rows, "left_semi")
+            if keys.metrics["nulls"]:
+                found = found.unionByName(rows.where("wanted IS NULL"))
+            return found.drop("wanted")
 
         return self._resolve(narrow)
 

@@ -3,9 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from aislerank.operators.lookup import Lookup
 from aislerank.sinks.keyed import KeyedTable
 from aislerank.sinks.tables import Table
-from tests.support import configured, frame_of, rows, rows_scanned
+from tests.support import NO_BROADCASTS, configured, frame_of, rows, rows_scanned, watched_shuffles
 
 
 def days(spark, *records):
@@ -100,6 +101,18 @@ def test_a_few_keys_read_a_small_share_of_a_large_table(spark, output):
     assert rows_scanned(found) < 40_000
 
 
+def test_keys_too_many_to_broadcast_spare_most_of_the_table_a_shuffle(spark, output):
+    table = KeyedTable(spark, output, ["day"])
+    table.replace(spark.range(50_000).selectExpr("int(nullif(id, 1)) AS day", "'old' AS name"))
+    keys = [None, *range(0, 50_000, 10)]
+    wanted = days(spark, *[(key, "") for key in [*keys, -1]])
+    with configured(spark, NO_BROADCASTS), watched_shuffles() as shuffles:
+        found = rows(table.rows_for(wanted))
+    assert len(found) == len(keys) and set(found) == {(key, "old") for key in keys}
+    assert len(shuffles) == 1
+    assert 4999 < Lookup(wanted, ["day"]).screen(table.read()).count() < 5100
+
+
 def test_appended_folders_are_compacted_and_large_ones_left_alone(spark, output):
     table = Table(spark, output, partition_by="day")
     table.append(days(spark, *[(1, f"row {n}") for n in range(2000)], (2, "other")))
