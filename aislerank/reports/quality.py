@@ -12,6 +12,7 @@ from aislerank.functions.dates import (
     arrived_late,
     date_id,
     is_real_date,
+    to_day,
     to_month_id,
 )
 from aislerank.functions.keys import fold_key
@@ -20,7 +21,8 @@ from aislerank.operators.lookup import lookup_join
 from aislerank.plans import catalog
 from aislerank.plans.catalog import CATEGORY, LEVELS
 from aislerank.plans.sales import completed_sales, dated_between, recent_sales
-from aislerank.plans.scoring import LEVEL1, calendar_windows, is_scorable, values_by_window
+from aislerank.plans.scoring import LEVEL1, calendar_windows, is_scorable, member_values
+from aislerank.plans.summaries import PlacedSales
 from aislerank.settings import DEFAULTS, Settings
 from aislerank.sinks.folders import output_folder
 from aislerank.sinks.tables import publish_for_day
@@ -156,28 +158,39 @@ def scope_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAU
         .when(F.size("categories") == 0, "no_category")
     )
     sales = warehouse.sales.withColumnRenamed(SALE_DATE, "sale_date_id")
-    rows = lookup_join(sales, homes, ["item_id"], "left").withColumn("rejection", rejection)
+    placed = PlacedSales(sales, homes, ["customer_id"], "left")
 
-    usable = rows.where("rejection IS NULL").withColumn("category_level1", F.explode("categories"))
-    pair = F.struct(*LEVEL1.member).alias("pair")
+    def usable(rows: DataFrame) -> DataFrame:
+        return rows.where(rejection.isNull()).withColumn("category_level1", F.explode("categories"))
+
+    # As a struct, the null of the guests equals itself.
+    buyer = F.struct("customer_id").alias("buyer")
     repeat_buyers = (
-        values_by_window(usable, LEVEL1.member, [window])
+        member_values(placed, LEVEL1.member, window, usable)
         .where(F.col("order_count") >= settings.min_orders)
-        .select(pair, F.expr(is_scorable(settings)).alias("scored"))
+        .withColumn("last_purchase", F.datediff(F.lit(window.day), to_day("last_date_id")))
+        .groupBy(buyer)
+        .agg(
+            F.collect_list("category_level1").alias("repeated"),
+            F.expr(f"collect_list(if({is_scorable(settings)}, category_level1, NULL)) AS scored"),
+        )
     )
 
     # Rows of one customer with the same set of categories share their fate, so they travel as one.
-    bundle = ["rejection", "customer_id", "categories"]
-    outcome = "CASE scored WHEN true THEN 'scored' WHEN false THEN 'inactive' END"
+    outcome = """CASE
+        WHEN arrays_overlap(categories, scored) THEN 'scored'
+        WHEN arrays_overlap(categories, repeated) THEN 'inactive'
+        ELSE 'too_few_orders' END"""
     return (
-        rows.groupBy(*bundle)
+        placed.in_parts("customer_id", split_by="order_id")
+        .withColumn("rejection", rejection)
+        .withColumn("categories", F.expr("if(rejection IS NULL, categories, NULL)"))
+        .groupBy("customer_id", "part", "rejection", "categories")
         .agg(F.count("*").alias("sale_rows"), total().alias("nmv"))
-        .withColumn("category_level1", F.explode_outer("categories"))
-        .select("*", pair)
-        .join(repeat_buyers, "pair", "left")
-        .groupBy(*bundle, "sale_rows", "nmv")
-        .agg(F.max("scored").alias("scored"))
-        .groupBy(F.expr(f"coalesce(rejection, {outcome}, 'too_few_orders') AS outcome"))
+        .select("*", buyer)
+        .repartition(placed.tasks, "buyer")
+        .join(repeat_buyers.hint("merge"), "buyer", "left")
+        .groupBy(F.expr(f"coalesce(rejection, {outcome}) AS outcome"))
         .agg(
             F.sum("sale_rows").alias("sale_rows"),
             F.countDistinct("customer_id").alias("customers"),

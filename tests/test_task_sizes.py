@@ -27,6 +27,7 @@ def shop(tmp_path_factory):
     ("job", "key"),
     [
         ("stream_rfm_values", "customer_id"),
+        ("scope_funnel", "customer_id"),
     ],
 )
 def test_sales_are_grouped_in_tasks_of_bounded_size(spark, shop, job, key):
