@@ -34,7 +34,7 @@ class OrderLines:
         """Fill the table from the sales, without their repeated rows, unless it exists."""
         if not self.table.exists():
             lines = sales.selectExpr(*ORDER_LINE, "bigint(NULL) AS change_id", "false AS deleted")
-            self.table.replace(lines.dropDuplicates(["order_item_id"]))
+            self.table.replace_distinct(lines)
 
     def read(self) -> DataFrame:
         return self.table.read().where("NOT deleted").drop("deleted")

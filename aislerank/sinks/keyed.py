@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aislerank.operators.lookup import Lookup
+from aislerank.operators.skew import key_census
+from aislerank.session import tasks_for
 from aislerank.sinks.tables import Commit, Table
 
 # The bottom layer is rewritten only once the changes above it reach this share of its rows.
@@ -85,6 +87,26 @@ class KeyedTable:
         """Make `frame` the whole table."""
         self._commit_layers({}, frame.withColumn("tombstone", F.lit(False)), tags)
 
+    def replace_distinct(self, frame: DataFrame, **tags: Any) -> None:
+        """Make one row of each key in `frame` the whole table.
+
+        Rows of a key share a bucket, so the shuffle and sort that cluster them also find repeats.
+        Only buckets that are hot with repeats are reduced beforehand.
+        """
+        head, layer = self.head(), self._as_layer(frame.withColumn("tombstone", F.lit(False)), 0)
+        census = key_census(layer, ["bucket"])
+        if hot := [row.bucket for row in census.hot.collect()]:
+            is_hot = F.col("bucket").isin(hot)
+            layer = layer.where(~is_hot).union(layer.where(is_hot).dropDuplicates(self.keys))
+        same_key = Window.partitionBy("bucket", *self.keys).orderBy("bucket")
+        distinct = (
+            layer.repartition(tasks_for(frame.sparkSession, census.rows), "bucket")
+            .withColumn("copy_number", F.row_number().over(same_key))
+            .where("copy_number = 1")
+            .drop("copy_number")
+        )
+        self._commit_clustered(head, {}, distinct, tags)
+
     def merge(self, rows: DataFrame, removed: DataFrame | None = None, **tags: Any) -> None:
         """Delete the keys in `removed`, then give every key in `rows` those rows, in one commit."""
         layers = len(self.head().pieces)
@@ -110,7 +132,12 @@ class KeyedTable:
     def _commit_layers(self, below: dict[str, list[str]], rows: DataFrame, tags: dict) -> None:
         """Make the table the layers `below` and one more with `rows`, sorted by bucket."""
         head, layer = self.head(), self._as_layer(rows, len(below))
-        clustered = layer.hint("rebalance", "bucket").sortWithinPartitions("layer", "bucket")
+        self._commit_clustered(head, below, layer.hint("rebalance", "bucket"), tags)
+
+    def _commit_clustered(
+        self, head: Commit, below: dict[str, list[str]], layer: DataFrame, tags: dict
+    ) -> None:
+        clustered = layer.sortWithinPartitions("layer", "bucket")
         pieces = below | {str(len(below)): []} | self._layers.write(clustered)
         self._layers.commit(head, layer.schema, pieces, tags | {"keys": self.keys})
 

@@ -28,6 +28,7 @@ def shop(tmp_path_factory):
     [
         ("stream_rfm_values", "customer_id"),
         ("scope_funnel", "customer_id"),
+        ("sales_change_merge", "bucket"),
     ],
 )
 def test_sales_are_grouped_in_tasks_of_bounded_size(spark, shop, job, key):
