@@ -14,7 +14,14 @@ from aislerank.plans.scoring import HIERARCHY, LEVEL1
 from aislerank.sinks.tables import Table
 from aislerank.sources.schemas import InputError
 from tests.shops import product, sale, write_shop
-from tests.support import assert_matches, assert_same_rows, failing_commit, rows, run_sql
+from tests.support import (
+    assert_matches,
+    assert_same_rows,
+    failing_commit,
+    rows,
+    run_sql,
+    watched_sales,
+)
 
 NOW = Settings()
 BEFORE = Settings(run_day=NOW.previous_day, backdated=True)
@@ -76,6 +83,20 @@ def test_a_stopped_night_is_finished_by_its_restart(spark, awkward_shop, empty_s
     assert_matches(from_store, awkward_shop, "segment_migration")
 
 
+def test_a_restart_does_not_read_the_sales_again(spark, awkward_shop, output):
+    warehouse, scans_made = watched_sales(spark, awkward_shop)
+
+    def stop(job, part):
+        raise RunStopped
+
+    with pytest.raises(RunStopped):
+        jobs.nightly_run(spark, warehouse, NOW, output, stop)
+    scans = scans_made()
+    restarted = rows(jobs.nightly_run(spark, warehouse, NOW, output))
+    assert scans_made() == scans
+    assert restarted == rows(jobs.nightly_run(spark, awkward_shop, NOW))
+
+
 def test_history_is_the_same_after_a_stop_an_extension_and_a_rewrite(spark, awkward_shop, output):
     history = Snapshots(spark, output, LEVEL1, series="history")
     in_june = Settings(run_day=date(2025, 6, 15), backdated=True)
