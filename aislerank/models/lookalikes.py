@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislerank.functions.labels import is_high_value
-from aislerank.operators.cooccurrence import incidence_matrix
 from aislerank.operators.lookup import lookup_join
 from aislerank.operators.ordering import top_rows, with_positions
 from aislerank.operators.staging import stage, stage_measured
@@ -71,7 +72,8 @@ def nearest_sets(customers: DataFrame, count: int, min_gain: float, cell_size: i
 
 def _search(customers: DataFrame, count: int, min_gain: float, cell_size: int) -> DataFrame:
     """Each model's best finds, with their `similarity` and `place`."""
-    finds = _search_orderings(customers, count, range(FIRST_ORDERINGS), cell_size)
+    leaves = stage(customers.select(F.explode("leaves").alias("leaf")).distinct())
+    finds = _search_orderings(customers, leaves, count, range(FIRST_ORDERINGS), cell_size)
     tried, reached = FIRST_ORDERINGS, None
     while True:
         ranking = [F.desc("similarity"), "customer_id"]
@@ -81,12 +83,12 @@ def _search(customers: DataFrame, count: int, min_gain: float, cell_size: int) -
         )
         if reached is not None and measured["total"] <= reached * (1 + min_gain):
             return best
-        further = _search_orderings(customers, count, range(tried, 2 * tried), cell_size)
+        further = _search_orderings(customers, leaves, count, range(tried, 2 * tried), cell_size)
         finds, tried, reached = best.drop("place").union(further), 2 * tried, measured["total"]
 
 
 def _search_orderings(
-    customers: DataFrame, count: int, orderings: range, cell_size: int
+    customers: DataFrame, leaves: DataFrame, count: int, orderings: range, cell_size: int
 ) -> DataFrame:
     """Each model's best finds in each of the orderings.
 
@@ -94,32 +96,74 @@ def _search_orderings(
     into cells of `cell_size` customers, and every cell is searched by one matrix product. Unlike
     hash buckets, cells do not swell around popular leaves, and nobody is left out.
     """
-    numbers = F.explode(F.sequence(F.lit(orderings[0]), F.lit(orderings[-1])))
-    signed = customers.withColumn("ordering", numbers).selectExpr(
-        "*",
-        "sort_array(transform(leaves, leaf -> hash(ordering, leaf))) AS signature",
-        "hash(ordering, customer_id) AS lot",
-    )
+    signed, digit = _signatures(customers, leaves, orderings)
+    signed = signed.withColumn("lot", F.hash("ordering", "customer_id"))
 
     def search(cell: pa.Table) -> pa.Table:
-        return _search_cell(cell, count)
+        return _search_cell(cell, digit, count)
 
     return (
         with_positions(signed, ["ordering"], ["signature", "lot", "customer_id"])
-        .selectExpr(*customers.columns, "ordering", f"position div {cell_size} AS cell")
+        .withColumn("cell", F.expr(f"position div {cell_size}"))
+        .select("ordering", "cell", "customer_id", "is_model", "signature")
         .groupBy("ordering", "cell")
         .applyInArrow(search, "model_customer_id bigint, customer_id bigint, similarity double")
     )
 
 
-def _search_cell(cell: pa.Table, count: int) -> pa.Table:
+def _signatures(
+    customers: DataFrame, leaves: DataFrame, orderings: range
+) -> tuple[DataFrame, np.dtype]:
+    """Each customer's `signature` in each `ordering`, and the type of a signature's digits.
+
+    An ordering ranks the `leaves` of the category tree by a hash, and a signature is the sorted
+    ranks of a set as big-endian bytes. It sorts like the hashes and still names the set exactly,
+    so it is all that the shuffles have to carry.
+    """
+    hashes = f"transform(sequence({orderings[0]}, {orderings[-1]}), n -> hash(n, leaf)) AS hashes"
+    tree = leaves.selectExpr("leaf", hashes).toArrow().sort_by("leaf")
+    names = tree["leaf"].combine_chunks()
+    hashed = pc.list_flatten(tree["hashes"]).to_numpy().reshape(len(names), len(orderings))
+    ranks = hashed.T.argsort(kind="stable").argsort()
+    digit = np.dtype(">u2" if len(names) <= 1 << 16 else ">u4")
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["leaves"].value_lengths().to_numpy()
+            held = pc.index_in(batch["leaves"].flatten(), names).to_numpy()
+            bases = np.repeat(np.arange(len(batch)) * len(names), sizes)
+            offsets = (np.append(0, sizes.cumsum()) * digit.itemsize).astype(np.int32)
+            for ordering, rank in zip(orderings, ranks):
+                digits = (np.sort(bases + rank[held]) - bases).astype(digit)
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(digits.tobytes())]
+                columns = {
+                    "customer_id": batch["customer_id"],
+                    "is_model": batch["is_model"],
+                    "ordering": np.full(len(batch), ordering, np.int32),
+                    "signature": pa.Array.from_buffers(pa.binary(), len(batch), buffers),
+                }
+                yield pa.record_batch(columns)
+
+    returns = "customer_id bigint, is_model boolean, ordering int, signature binary"
+    return customers.mapInArrow(sign, returns), digit
+
+
+def _search_cell(cell: pa.Table, digit: np.dtype, count: int) -> pa.Table:
     cell = cell.sort_by("customer_id")
     ids, is_model = cell["customer_id"].to_numpy(), cell["is_model"].to_numpy()
-    leaves = cell["leaves"].combine_chunks()
-    bought = incidence_matrix(leaves, pc.unique(leaves.flatten())).astype(np.float32)
-    models, others = bought[is_model], bought[~is_model]
+    sizes = pc.binary_length(cell["signature"]).to_numpy() // digit.itemsize
+    ranks = np.frombuffer(b"".join(cell["signature"].to_numpy()), digit).astype(np.int64)
+    owners = np.repeat(np.arange(len(cell)), sizes)
+    # Only leaves that a model holds can be shared; all others go into one spare column.
+    shareable = np.unique(ranks[is_model[owners]])
+    columns = np.full(ranks.max(initial=0) + 1, len(shareable))
+    columns[shareable] = np.arange(len(shareable))
+    bought = np.zeros((len(cell), len(shareable) + 1), np.float32)
+    bought[owners, columns[ranks]] = 1
+    models, others, sizes = bought[is_model], bought[~is_model], sizes.astype(np.float32)
     shared = models @ others.T
-    either = models.sum(axis=1)[:, None] + others.sum(axis=1) - shared
+    either = sizes[is_model, None] + sizes[~is_model]
+    either -= shared
     similarity = np.divide(shared, either, dtype=np.float64)
 
     everyone = np.arange(len(models))
